@@ -1,0 +1,19 @@
+"""Telling the operator of a job what it left out."""
+
+from logging import WARNING, Logger
+
+from pyspark.sql import DataFrame
+
+_SHOWN = 5
+_SHOWN_CHARACTERS = 200
+
+
+def log_findings(logger: Logger, what: str, findings: DataFrame) -> None:
+    """Log a few examples. The jobs return the findings in full, since there may be very many."""
+    if not logger.isEnabledFor(WARNING):
+        return
+    examples = findings.take(_SHOWN + 1)
+    if examples:
+        shown = [str(row.asDict())[:_SHOWN_CHARACTERS] for row in examples[:_SHOWN]]
+        more = ["and more"] if len(examples) > _SHOWN else []
+        logger.warning("%s:\n  %s", what, "\n  ".join(shown + more))

@@ -1,0 +1,38 @@
+"""Ways to fold a batch into a stored table, reading only the partitions that the batch touches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from cardlake.operators.joins import join_by_key
+from cardlake.sources.scratch import cached
+from cardlake.sources.tables import Batch, KeyedTable, Table
+
+
+def accumulate(
+    table: KeyedTable, partials: DataFrame, combine: Sequence[Column], batch: Batch
+) -> None:
+    """Add a batch's totals, one row per key, to the stored ones. A replayed batch is skipped.
+
+    `combine` holds the aggregates that turn a stored row and a new row into one.
+    """
+    if table.has_applied(batch):
+        return
+    if not table.exists():
+        table.upsert(partials, batch, check_keys=False)
+        return
+    with cached(partials):
+        stored = table.read(table.partitions_of(partials))
+        touched = join_by_key(stored, partials.select(*table.keys), table.keys, "semi")
+        totals = touched.unionByName(partials).groupBy(*table.keys).agg(*combine)
+        table.upsert(totals, batch, check_keys=False)
+
+
+def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key is not stored yet. The partitioning must follow from the keys."""
+    if not table.exists():
+        table.append(rows)
+        return
+    with cached(rows):
+        stored = table.read(table.partitions_of(rows)).select(*keys)
+        table.append(join_by_key(rows, stored, keys, "anti"))

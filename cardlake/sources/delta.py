@@ -1,0 +1,38 @@
+"""Gold tables in Delta Lake, for sessions that were started with its package and extension."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardlake.sources.tables import require_unique_keys
+
+
+class DeltaKeyedTable:
+    """The part of `KeyedTable` that the gold streams need, done by Delta's MERGE."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        try:
+            from delta.tables import DeltaTable
+        except ImportError as missing:
+            raise RuntimeError("the delta table format needs the delta-spark package") from missing
+        self._delta = DeltaTable
+        self.spark = spark
+        self.path = path
+        self.keys = tuple(keys)
+
+    def exists(self) -> bool:
+        return self._delta.isDeltaTable(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format("delta").load(self.path)
+
+    def upsert(self, updates: DataFrame, check_keys: bool = True) -> None:
+        if check_keys:
+            require_unique_keys(updates, self.keys)
+        if not self.exists():
+            updates.write.format("delta").save(self.path)
+            return
+        same_key = " AND ".join(f"stored.`{key}` <=> changed.`{key}`" for key in self.keys)
+        stored = self._delta.forPath(self.spark, self.path).alias("stored")
+        merge = stored.merge(updates.alias("changed"), same_key)
+        merge.whenMatchedUpdateAll().whenNotMatchedInsertAll().execute()

@@ -1,0 +1,136 @@
+"""The few file operations that DataFrames lack, on any file system that Hadoop supports."""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import is_instance_of
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+class Storage:
+    """The file system that holds `location`. Paths are given in full, as text."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = self._hadoop_class("fs.Path")
+        self._fs = self._path(location).getFileSystem(self._conf)
+        # On a local disk Hadoop would leave a checksum file beside everything written here.
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem"):
+            self._fs = self._fs.getRaw()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def matches_any(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder that Spark does not hide; none if it is missing."""
+        if not self.exists(folder):
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in a folder and everything below it."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, path: str, text: str) -> "OwnPath":
+        """Write a small file that appears whole or not at all. It must not exist yet."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+        return OwnPath(self, path)
+
+    def pinned_text(self, path: str, first_value: Callable[[], str]) -> str:
+        """The content of a small file, which is created with `first_value` if it is missing."""
+        if not self.exists(path):
+            self.create_text(path, first_value())
+        return self.read_text(path)
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def replace_file(self, source: str, target: str) -> None:
+        """Put a file in the place of another, in one step where the file system can."""
+        rename = self._hadoop_class("fs.Options$Rename")
+        context = self._hadoop_class("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
+        options = self._array(rename, [rename.OVERWRITE])
+        context.rename(self._path(source), self._path(target), options)
+
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Join files, in order, into a new one.
+
+        HDFS relinks their blocks and moves no data. Other file systems get a buffered copy.
+        """
+        first, *others = (self._path(part) for part in parts)
+        if not others:
+            self.move(parts[0], target)
+        elif self._fs.getUri().getScheme() == "hdfs":
+            self._fs.concat(first, self._array(self._path, others))
+            self.move(parts[0], target)
+        else:
+            copy_bytes = self._hadoop_class("io.IOUtils").copyBytes
+            with closing(self._fs.create(self._path(target), False)) as joined:
+                for part in (first, *others):
+                    with closing(self._fs.open(part)) as stream:
+                        copy_bytes(stream, joined, _COPY_BUFFER_BYTES, False)
+
+    def new_folder(self, parent: str, label: str) -> "OwnPath":
+        """A folder name under `parent` that nothing else uses."""
+        return OwnPath(self, f"{parent}/{label}-{uuid4().hex}")
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new folder that Spark's readers skip, removed with its content after the block."""
+        folder = self.new_folder(parent, "_staging")
+        self.make_folder(folder.path)
+        try:
+            yield folder.path
+        finally:
+            folder.remove()
+
+    def _delete(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+
+    def _array(self, element_class, elements: Sequence):
+        array = self._gateway.new_array(element_class, len(elements))
+        for index, element in enumerate(elements):
+            array[index] = element
+        return array
+
+
+class OwnPath:
+    """A file or folder that this process made. The library has no way to remove anything else."""
+
+    def __init__(self, storage: Storage, path: str):
+        self._storage = storage
+        self.path = path
+
+    def child(self, name: str) -> "OwnPath":
+        return OwnPath(self._storage, f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        self._storage._delete(self.path)

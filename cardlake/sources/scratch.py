@@ -1,0 +1,76 @@
+"""Working space that every executor can reach, and that survives the loss of any of them."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cardlake.session import runs_on_one_machine
+from cardlake.sources.files import Storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="cardlake-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by spark.checkpoint.dir. Only a one-machine session may leave it unset."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Path(_process_folder().name).as_uri()
+
+
+def new_work_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for data that a returned DataFrame still reads."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder, removed with its content after the block."""
+    root = shared_folder(spark)
+    folder = Storage(spark, root).new_folder(root, "temporary")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute rows once into Parquet and read them from there, which also cuts their lineage."""
+    spark = rows.sparkSession
+    path = f"{parent or shared_folder(spark)}/rows-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def counting(
+    rows: DataFrame, **conditions: Column
+) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Count `rows`, and those that meet each condition, as a side effect of writing them.
+
+    Returns the rows to write, and a function that gives the counts once they are written.
+    """
+    counts = Observation()
+    matching = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.observe(counts, F.count("*").alias("rows"), *matching), lambda: counts.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that the block reads several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

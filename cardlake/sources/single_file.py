@@ -1,0 +1,32 @@
+"""Publishing one named text file, for tools that cannot read a folder."""
+
+from pyspark.sql import DataFrame
+
+from cardlake.sources.files import Storage
+from cardlake.sources.scratch import counting
+
+
+def publish_lines(lines: DataFrame, header: str, folder: str, name: str) -> int:
+    """Write `header`, then `line_text` in order of `file_name` and `line_no`, as one UTF-8 file.
+
+    The lines are sorted and written in parallel and the parts joined afterwards. The result
+    replaces the previous file in one rename. Without lines, that file is left alone. Returns
+    the number of lines after the header.
+    """
+    storage = Storage(lines.sparkSession, folder)
+    with storage.staging_folder(folder) as staging:
+        ordered, written = counting(lines.orderBy("file_name", "line_no").select("line_text"))
+        ordered.write.text(f"{staging}/parts", compression="none")
+        line_count = written()["rows"]
+        if line_count:
+            storage.create_text(f"{staging}/header", f"{header}\n")
+            names = sorted(storage.names(f"{staging}/parts"), key=_task_number)
+            parts = [f"{staging}/parts/{part}" for part in names]
+            filled = [part for part in parts if storage.size(part)]
+            storage.concatenate([f"{staging}/header", *filled], f"{staging}/joined")
+            storage.replace_file(f"{staging}/joined", f"{folder}/{name}")
+    return line_count
+
+
+def _task_number(part_name: str) -> int:
+    return int(part_name.split("-")[1])
