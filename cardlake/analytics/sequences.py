@@ -35,9 +35,9 @@ def user_velocity(transactions: DataFrame) -> DataFrame:
     paced = _with_pace(rows.where(~hot.holds_row()), ["user_id"])
     if hot:
         busy = rows.where(hot.holds_row())
-        paced = paced.unionByName(
-            lookup(busy, _pace_per_second(busy), ["user_id", "event_second"], hot=hot)
-        )
+        instant = ("user_id", "event_second")
+        busy_paced = lookup(busy.select("delivery_id", *instant), _pace_per_second(busy), instant, hot=hot)
+        paced = paced.unionByName(busy_paced)
     return paced.select(
         "delivery_id",
         "user_id",

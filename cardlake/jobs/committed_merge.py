@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from cardlake.jobs.reporting import log_findings
 from cardlake.schema import BRONZE, COMMITTED_FILE, TEXT_LINE
 from cardlake.sources.files import Storage
 from cardlake.sources.part_files import HEADER, committed_headers, data_lines, with_cells
-from cardlake.sources.scratch import counting
+from cardlake.sources.scratch import counting, temporary_folder
 from cardlake.sources.single_file import publish_lines
 from cardlake.sources.tables import store
+from cardlake.sources.text_folder import committed_files, read_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -137,6 +139,17 @@ class IncrementalExport:
         logger.info("export run %d added %d rows from %d files", run.number, added, new_files)
         return run
 
+    def run_on_folder(self, part_files: str) -> ExportRun:
+        """Run on the consumer's folder, opening no file older than the oldest new one."""
+        with temporary_folder(self.spark) as scratch:
+
+            def recent_lines(new: DataFrame) -> DataFrame:
+                oldest = new.agg(F.unix_seconds(F.min("committed_at"))).first()[0]
+                since = datetime.fromtimestamp(oldest, UTC)
+                return read_text_files(self.spark, part_files, scratch, since).all_lines()
+
+            return self.run(committed_files(self.spark, part_files), recent_lines)
+
     def taken_files(self) -> DataFrame:
         records = [f"{run}/_taken/files" for run in self._run_folders()]
         return self.spark.read.schema(COMMITTED_FILE).parquet(*records)

@@ -3,14 +3,16 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.jobs.reporting import log_findings
 from cardlake.operators.joins import lookup
 from cardlake.operators.messages import encode
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import materialize, temporary_folder
 from cardlake.sources.source_csv import column_places, parse_source_lines, stamp_ingest
+from cardlake.sources.tables import store
+from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -51,3 +53,12 @@ def publish_source_files(
     sound = lookup(lines, refused.select("file_name"), ["file_name"], "anti")
     topic.publish(encode(stamp_ingest(parse_source_lines(sound), now)))
     return refused
+
+
+def publish_folder(spark: SparkSession, pattern: str, topic: Topic, report: str) -> DataFrame:
+    """Publish the CSV files at a path or pattern. Those not published go in the table `report`."""
+    with temporary_folder(spark) as scratch:
+        folder = read_text_files(spark, pattern, scratch)
+        log_findings(logger, "unreadable source files", folder.unreadable)
+        refused = publish_source_files(folder.lines, topic, scratch=scratch)
+        return store(refused.unionByName(folder.unreadable, allowMissingColumns=True), report)

@@ -1,63 +1,59 @@
-"""Check stored user totals against the transactions, and repair what failed upserts left."""
+"""Check a gold table against bronze, and repair what failed upserts have left in it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.operators.joins import join_by_key
+from cardlake.analytics.gold import Analysis, exact_distinct
+from cardlake.sources.scratch import materialize, temporary_folder
 from cardlake.sources.tables import Table, store
 
-USER_TOTALS = "user_id STRING, transaction_count LONG, total_spent DOUBLE"
+_FINDING = """
+    CASE WHEN stored_rows = 0 THEN 'missing'
+         WHEN true_count IS NULL THEN 'orphaned'
+         WHEN stored_rows > 1 THEN 'duplicated'
+         WHEN NOT stored_count <=> true_count THEN 'stale'
+         ELSE 'ok' END AS finding
+"""
 
 
-def user_totals(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("user_id").agg(
-        F.count("*").alias("transaction_count"), F.sum("amount").alias("total_spent")
-    )
-
+def check_gold(stored: DataFrame, truth: DataFrame, analysis: Analysis) -> DataFrame:
+    """One `finding` per key, with the number of rows stored for it and their highest count.
 
-def check_user_totals(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """One `finding` per user, beside the user's true totals.
-
-    A user is 'missing', 'duplicated', 'stale' (stored with another row count), 'orphaned'
-    (stored without any transaction) or 'ok'. Both sides meet in a single aggregation.
+    A key is 'missing', 'duplicated', 'stale' (stored with another count), 'orphaned' (stored
+    without any transaction) or 'ok'.
     """
-    facts = transactions.select("user_id", "amount", F.lit(False).alias("is_stored"))
-    claims = stored.selectExpr("user_id", "transaction_count AS claimed", "true AS is_stored")
-    compared = (
-        facts.unionByName(claims, allowMissingColumns=True)
-        .groupBy("user_id")
+    claimed = stored.select(*analysis.keys, F.struct(analysis.count).alias("claim"))
+    actual = truth.select(*analysis.keys, F.col(analysis.count).alias("true_count"))
+    return (
+        claimed.unionByName(actual, allowMissingColumns=True)
+        .groupBy(*analysis.keys)
         .agg(
-            F.count_if("is_stored").alias("stored_rows"),
-            F.max("claimed").alias("stored_count"),
-            F.count_if(~F.col("is_stored")).alias("transaction_count"),
-            F.sum("amount").alias("total_spent"),
+            F.count("claim").alias("stored_rows"),
+            F.max(f"claim.{analysis.count}").alias("stored_count"),
+            F.max("true_count").alias("true_count"),
         )
+        .selectExpr(*analysis.keys, _FINDING, "stored_rows", "stored_count")
     )
-    finding = """
-        CASE WHEN stored_rows = 0 THEN 'missing'
-             WHEN transaction_count = 0 THEN 'orphaned'
-             WHEN stored_rows > 1 THEN 'duplicated'
-             WHEN NOT stored_count <=> transaction_count THEN 'stale'
-             ELSE 'ok' END AS finding
-    """
-    return compared.selectExpr("user_id", finding, *compared.columns[1:])
 
 
-def reconcile_user_totals(gold: Table, transactions: DataFrame, report_path: str) -> DataFrame:
-    """Store the findings at `report_path`, and repair `gold` if there are any.
+def reconcile_gold(
+    gold: Table, bronze: DataFrame, analysis: Analysis, report_path: str
+) -> DataFrame:
+    """Store the findings at `report_path` and return them. Unless all are 'ok', repair `gold`.
 
-    The repair is checked against the transactions once more before it takes effect. Returns the
-    findings beside the totals that the table holds afterwards.
+    The repaired files are checked in the same way before they take over. The table's stream
+    should be stopped meanwhile.
     """
-    findings = store(check_user_totals(gold.read(), transactions), report_path)
-
-    def check_again(repaired: DataFrame) -> None:
-        fault = check_user_totals(repaired, transactions).where("finding <> 'ok'").first()
-        if fault is not None:
-            raise RuntimeError(f"the repair would leave user {fault.user_id!r} {fault.finding}")
-
-    if not findings.where("finding <> 'ok'").isEmpty():
-        true_totals = findings.where("transaction_count > 0").select(*gold.schema.names)
-        gold.replace(true_totals, rebalance=False, verify=check_again)
-    before = findings.select("user_id", "finding", "stored_rows", "stored_count")
-    return join_by_key(before, gold.read(), ["user_id"], "left")
+    has_distinct = set(analysis.distinct) <= set(gold.schema.names)
+    with temporary_folder(gold.spark) as scratch:
+        truth = materialize(analysis(bronze, exact_distinct if has_distinct else None), scratch)
+        findings = store(check_gold(gold.read(), truth, analysis), report_path)
+
+        def check_again(repaired: DataFrame) -> None:
+            fault = check_gold(repaired, truth, analysis).where("finding <> 'ok'").first()
+            if fault is not None:
+                raise RuntimeError(f"the repair of {gold.path} would leave {fault}")
+
+        if not findings.where("finding <> 'ok'").isEmpty():
+            gold.replace(truth, rebalance=False, verify=check_again)
+    return findings

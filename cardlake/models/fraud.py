@@ -41,24 +41,21 @@ class FraudModel:
         Rows with equal features and label become one weighted example. That gives the same model,
         and the solver then iterates over those combinations instead of over the data.
         """
+        spark = transactions.sparkSession
         columns = ", ".join(f"{value} AS {name}" for name, value in _FEATURES.items())
         prepare = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
         hasher = FeatureHasher(
             inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
         )
-        examples = (
-            prepare.transform(transactions.where(is_labelled()))
-            .groupBy(*_FEATURES, is_fraud().cast("double").alias("label"))
-            .count()
-        )
-        with temporary_folder(transactions.sparkSession) as scratch:
-            examples = materialize(examples, scratch)
-            rows = examples.agg(F.sum("count")).first()[0]
-            if not rows:
-                raise ValueError("there is no labelled transaction to learn from")
-            learner = LogisticRegression(
-                weightCol="count", regParam=_PRIOR_ROWS / rows, maxIter=_MAX_ITERATIONS
-            )
+        labelled = prepare.transform(transactions.where(is_labelled()))
+        examples = labelled.groupBy(*_FEATURES, is_fraud().cast("long").alias("label")).count()
+        # One featureless example per label keeps the model defined when a label never occurs.
+        prior = spark.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
+        with temporary_folder(spark) as scratch:
+            smoothed = examples.unionByName(prior, allowMissingColumns=True)
+            examples = materialize(smoothed.hint("rebalance"), scratch)
+            penalty = _PRIOR_ROWS / examples.agg(F.sum("count")).first()[0]
+            learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_MAX_ITERATIONS)
             PipelineModel([prepare, hasher, learner.fit(hasher.transform(examples))]).save(path)
 
     @classmethod

@@ -1,13 +1,13 @@
 """Segments of users, learned from how often, how much, where and when they pay."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import date_of, falls_on_weekend, hour_of, timed
 from cardlake.functions.flags import ONLINE, filled
-from cardlake.sources.scratch import cached, counting, materialize
+from cardlake.sources.scratch import materialize
 
 FEATURES = ("log_count", "mean_log_amount", "online_share", "weekend_share", "night_share")
 NIGHT_FROM, NIGHT_UNTIL = 20, 5
@@ -30,21 +30,17 @@ def user_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(transactions: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
-    """Each user's features and `segment`: k-means on scaled features, the best of a few starts."""
-    users, written = counting(user_features(transactions))
-    users = materialize(users)
-    if written()["rows"] < 2:
+def segment_users(transactions: DataFrame, segments: int = 5) -> DataFrame:
+    """Each user's features and `segment`, by k-means on the features scaled to unit variance."""
+    users = materialize(user_features(transactions))
+    deviations = users.agg(*(F.stddev_pop(name).alias(name) for name in FEATURES)).first()
+    scaled = [F.col(name) / deviations[name] for name in FEATURES if deviations[name]]
+    if not scaled:
         return users.withColumn("segment", F.lit(0))
 
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled").transform(users)
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-    scaled = scaler.fit(vectors).transform(vectors)
-    with cached(scaled):
-        learner = KMeans(k=segments, predictionCol="segment", tol=0.01)
-        models = [learner.fit(scaled, {learner.seed: seed}) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*users.columns, "segment")
+    points = users.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=segments, predictionCol="segment", seed=0, tol=0.01).fit(points)
+    return model.transform(points).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import event_second
 from cardlake.functions.json_values import framed_object, parse_framed, utf8_text
 from cardlake.functions.text import empty_as_null
-from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS
+from cardlake.schema import DELIVERY, INTEGER_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS
 
 REQUIRED_FIELDS = ("user_id", "year", "month", "day", "time", "amount")
 
+_MOST_TOPIC_PARTITIONS = 100_000
+
 # Numbers are parsed as variants, which keep their JSON type, so that a wrongly typed field
 # costs only that field. Text fields take any JSON value, as its text.
 _PAYLOAD_TYPE = "STRUCT<{}>".format(
@@ -40,6 +42,12 @@ def decode(messages: DataFrame) -> DataFrame:
     return decoded.drop("message_value", "_payload")
 
 
+def deliveries(messages: DataFrame) -> DataFrame:
+    """Decode messages into DELIVERY rows, whose id combines the offset and the partition."""
+    delivery_id = F.col("kafka_offset") * _MOST_TOPIC_PARTITIONS + F.col("kafka_partition")
+    return decode(messages).withColumn("delivery_id", delivery_id).select(*DELIVERY.names)
+
+
 def validate(messages: DataFrame) -> DataFrame:
     """Add the record fields and `reason`: the first thing wrong with the message, or null."""
     mistyped = " OR ".join(

@@ -40,7 +40,8 @@ def stream_profile_alerts(
 ) -> DataFrame:
     """New cities and record amounts from `live_from` on, against profiles built before it."""
     data, at = Dataset(spark, data_dir), new_locations(spark, "profile_alerts")
-    alerts.UserProfiles(spark, at).rebuild(data.transactions().where(arrived_before(live_from)))
+    history = data.transactions().where(arrived_before(live_from))
+    alerts.UserProfiles(spark, at.tables).rebuild(history)
     live = data.transaction_stream().where(~arrived_before(live_from))
     return alerts.start_profile_alerts(live, at).result()
 

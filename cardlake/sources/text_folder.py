@@ -1,6 +1,7 @@
 """Text files as numbered lines, the form in which the CSV jobs take their input."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,21 +22,34 @@ class TextFolder:
     lines: DataFrame
     unreadable: DataFrame
 
+    def all_lines(self) -> DataFrame:
+        """The lines, for a job that must not go on without one of the files."""
+        skipped = self.unreadable.first()
+        if skipped is not None:
+            raise OSError(f"cannot read {skipped.file_name}: {skipped.reason}")
+        return self.lines
+
 
 def _file_name() -> Column:
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return F.url_decode(escaped).alias("file_name")
 
 
-def read_text_files(spark: SparkSession, pattern: str, scratch: str | None = None) -> TextFolder:
+def read_text_files(
+    spark: SparkSession, pattern: str, scratch: str | None = None, since: datetime | None = None
+) -> TextFolder:
     """Read a file, a folder or a pattern within one folder. Large files are read in parallel.
 
     The text is copied to `scratch` once, so that all later passes see the same lines even if
     the folder changes. A line's number is its place in its file split plus the lines in the
-    splits before; only those counts are ever sorted.
+    splits before; only those counts are ever sorted. Files older than `since` are not opened.
     """
     paths = [pattern] if Storage(spark, pattern).matches_any(pattern) else []
-    text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(paths)
+    recent = {}
+    if since is not None:
+        just_before = since.astimezone(UTC) - timedelta(seconds=1)
+        recent = {"modifiedAfter": f"{just_before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
+    text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **recent).text(paths)
     copy = materialize(
         text.select(
             _file_name(),
@@ -53,7 +67,7 @@ def read_text_files(spark: SparkSession, pattern: str, scratch: str | None = Non
         F.bool_and(F.is_valid_utf8("line_text")).alias("is_utf8"),
     )
     splits = materialize(splits, scratch)
-    listed = spark.read.format("binaryFile").load(paths).select(_file_name(), "length")
+    listed = spark.read.load(paths, "binaryFile", **recent).select(_file_name(), "length")
     unreadable = materialize(_unreadable(listed, splits), scratch)
 
     through_split = Window.partitionBy("file_name").orderBy("split_start")

@@ -131,10 +131,10 @@ def start_retry_matching(
 class UserProfiles:
     """What is known of each user: the cities seen, one row each, and the highest amount."""
 
-    def __init__(self, spark: SparkSession, at: Locations):
+    def __init__(self, spark: SparkSession, folder: str):
         city_schema = "user_id STRING, merchant_city STRING, history_max DOUBLE"
-        self.cities = Table(spark, at.table("profile_cities"), city_schema)
-        self.limits = Table(spark, at.table("profile_limits"), "user_id STRING, history_max DOUBLE")
+        self.cities = Table(spark, f"{folder}/profile_cities", city_schema)
+        self.limits = Table(spark, f"{folder}/profile_limits", "user_id STRING, history_max DOUBLE")
 
     def rebuild(self, history: DataFrame) -> None:
         visits = history.where(filled("user_id")).groupBy("user_id", "merchant_city")
@@ -162,7 +162,7 @@ def start_profile_alerts(
 ) -> StreamJob:
     """Append to `profile_alerts` the rows that break with the `UserProfiles` stored at `at`."""
     spark, name = transactions.sparkSession, "profile_alerts"
-    profiles = UserProfiles(spark, at)
+    profiles = UserProfiles(spark, at.tables)
     rows = transactions.where(filled("user_id"))
     rows = rows.select("delivery_id", "user_id", "amount", "merchant_city")
     schema = f"{rows.schema.toDDL()}, history_max DOUBLE, above_max BOOLEAN, new_city BOOLEAN"
