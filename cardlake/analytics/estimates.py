@@ -17,7 +17,7 @@ _SKETCH_BITS = 13
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
-    """Typical and extreme amounts per category and card use. Count, lowest and highest are exact."""
+    """Typical and extreme amounts per category and card use. Count and extremes are exact."""
     fractions = [percent / 100 for percent in PERCENTILES]
     quantiles = F.percentile_approx("amount", fractions, _QUANTILE_ACCURACY)
     groups = transactions.where(F.isnotnull("amount")).groupBy("mcc", "use_chip")

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.frames import stacked
 from cardlake.functions.flags import NO, has_error, is_fraud
 from cardlake.functions.money import percentage
 from cardlake.operators.enrich import clock
@@ -38,6 +38,7 @@ class Analysis:
 
     `count`, `total` and `mean` name the basic measures. Each of `flags` adds a count and a
     percentage. `distinct` names the optional distinct counts and the columns that they count.
+    `has_few_groups` says that the number of groups does not grow with the data.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Analysis:
     flags: tuple[str, ...] = ("fraud",)
     distinct: Mapping[str, str] = field(default_factory=lambda: {"unique_users": "user_id"})
     fraud_only: bool = False
+    has_few_groups: bool = False
 
     def __call__(
         self,
@@ -76,7 +78,7 @@ class Analysis:
         )
 
 
-HOURLY_PATTERNS = Analysis("hourly_patterns", ("hour",))
+HOURLY_PATTERNS = Analysis("hourly_patterns", ("hour",), has_few_groups=True)
 
 CITY_PERFORMANCE = Analysis(
     "city_performance",
@@ -106,7 +108,7 @@ USER_BEHAVIOR = Analysis(
     distinct={"cities_visited": "merchant_city", "merchants_used": "merchant_name"},
 )
 
-WEEKEND_ANALYSIS = Analysis("weekend_analysis", ("is_weekend",))
+WEEKEND_ANALYSIS = Analysis("weekend_analysis", ("is_weekend",), has_few_groups=True)
 
 ANALYSES = {
     analysis.name: analysis
@@ -123,17 +125,13 @@ ANALYSES = {
 ALL_KEYS = tuple(dict.fromkeys(key for analysis in ANALYSES.values() for key in analysis.keys))
 
 
-def _stacked(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
 def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
     """The results of all six analyses in one schema. Columns that an analysis lacks are null."""
     renamed = [
         results[name].withColumnsRenamed({each.total: "total_amount", each.mean: "avg_amount"})
         for name, each in ANALYSES.items()
     ]
-    return _stacked(renamed).select(
+    return stacked(renamed).select(
         "analysis_type",
         *ALL_KEYS,
         "transaction_count",
@@ -154,4 +152,4 @@ def distinct_counts(results: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, each in ANALYSES.items()
     ]
-    return _stacked(unpivoted).select("analysis_type", "measure", *ALL_KEYS, "estimate")
+    return stacked(unpivoted).select("analysis_type", "measure", *ALL_KEYS, "estimate")

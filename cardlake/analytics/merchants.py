@@ -1,8 +1,5 @@
 """Merchants: who leads, who grows, and how their codes and names change."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,33 +82,30 @@ def merchant_mcc_history(transactions: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("other_code_count"),
         )
     )
+    counts = ("transaction_count", "other_code_count")
     merchant = Window.partitionBy(*keys)
     by_month = merchant.orderBy("month_start")
     periods = (
         months.withColumn("changes", F.col("mcc") != F.lag("mcc").over(by_month))
         .withColumn("period", F.count_if("changes").over(by_month))
         .groupBy(*keys, "period", "mcc")
-        .agg(F.min("month_start").alias("valid_from"), *summed("transaction_count", "other_code_count"))
+        .agg(F.min("month_start").alias("valid_from"), *summed(*counts))
     )
     valid_to = F.lead("valid_from").over(merchant.orderBy("valid_from")).alias("valid_to")
-    return periods.select(
-        *keys, "valid_from", valid_to, "mcc", "transaction_count", "other_code_count"
-    )
+    return periods.select(*keys, "valid_from", valid_to, "mcc", *counts)
 
 
 def _match_form(name: Column) -> Column:
-    # Spark has no Unicode normalisation. Nested, the function reaches executors by value.
-    @F.pandas_udf("string")
-    def composed_lower(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFC", text).lower())
-
-    return F.trim(F.regexp_replace(composed_lower(name), " +", " "))
+    # Spark has no function for Unicode NFC, but it ships the ICU library, which has.
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.java_method(normalizer, F.lit("compose"), name, F.lit(False))
+    return F.trim(F.regexp_replace(F.lower(composed), " +", " "))
 
 
 def merchant_name_variants(transactions: DataFrame) -> DataFrame:
     """Map spellings that differ only in case, spacing or Unicode form to the commonest one.
 
-    Python sees each distinct spelling once, after the rows have been totalled.
+    Each distinct spelling is normalised once, after the rows have been totalled.
     """
     spellings = materialize(
         transactions.where(F.trim("merchant_name") != "")

@@ -28,8 +28,8 @@ def shared_card_groups(transactions: DataFrame) -> DataFrame:
     holders = uses.groupBy("card_number").agg(
         F.min("user_id").alias("holder"), F.count("*").alias("users")
     )
-    shared = holders.where("users > 1").select("card_number", "holder")
-    uses = lookup(uses, shared, ["card_number"], "left")
+    shared = materialize(holders.where("users > 1"))
+    uses = HotKeys(shared, ["card_number"], count="users").lookup(uses, shared, "left")
     links = uses.where("user_id <> holder").selectExpr("user_id AS a", "holder AS b")
     components = connected_components(links).withColumnRenamed("node", "user_id")
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.barrier import evaluated_once
 from cardlake.functions.calendar import DAY, timed, utc_date, utc_month
 from cardlake.functions.json_values import (
     framed_object,
+    layout,
     mark_strings,
     marked_value_type,
     parse_framed,
@@ -15,6 +17,8 @@ from cardlake.operators.messages import key_text
 from cardlake.operators.ordered import exact_percentile, ranked_values, with_preceding
 from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS
 
+DELAY_PERCENTILES = (50, 95, 99)
+
 
 def field_quality_profile(transactions: DataFrame) -> DataFrame:
     """Nulls, distinct values, blanks, padding and length of every record field, by arrival month.
@@ -27,9 +31,10 @@ def field_quality_profile(transactions: DataFrame) -> DataFrame:
         else f"'{name}', {name}, double(NULL)"
         for name in RECORD_FIELDS
     )
+    row_per_field = f"stack({len(RECORD_FIELDS)}, {cells}) AS (field_name, text, number)"
     values = (
         transactions.withColumn("arrival_month", utc_month("kafka_timestamp"))
-        .selectExpr("arrival_month", f"stack({len(RECORD_FIELDS)}, {cells}) AS (field_name, text, number)")
+        .selectExpr("arrival_month", row_per_field)
         .groupBy("arrival_month", "field_name", "text", "number")
         .count()
     )
@@ -51,36 +56,43 @@ def field_quality_profile(transactions: DataFrame) -> DataFrame:
 
 
 def message_schema_drift(messages: DataFrame) -> DataFrame:
-    """The top-level names and JSON types that messages really carry, against the declared ones."""
-    marked = mark_strings(utf8_text(F.col("message_value")))
-    objects = messages.select(
-        "kafka_timestamp", F.explode(F.array(parse_framed(marked, "MAP<STRING, STRING>")))
-    ).select("kafka_timestamp", framed_object(F.col("col")).alias("fields"))
+    """The top-level names and JSON types that messages really carry, against the declared ones.
+
+    Most messages share a few layouts, so those are counted first and each is parsed only once.
+    """
+    text = layout(utf8_text(F.col("message_value"))).alias("layout")
+    layouts = messages.groupBy(text).agg(
+        F.count("*").alias("message_count"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
+    )
+    parsed = parse_framed(mark_strings(F.col("layout")), "MAP<STRING, STRING>")
+    return (
+        layouts.withColumn("parsed", evaluated_once(parsed))
+        .select("*", F.inline(_last_entry_per_name(framed_object(F.col("parsed")))))
+        .withColumn("field_name", F.substr("key", F.lit(2)))
+        .withColumn("json_type", marked_value_type(F.col("value")))
+        .groupBy("field_name", "json_type", _field_status().alias("field_status"))
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
 
+def _field_status() -> Column:
     name, json_type = F.col("field_name"), F.col("json_type")
     fits = (
         F.when(name.isin(*INTEGER_FIELDS), json_type == "integer")
         .when(name.isin(*NUMERIC_FIELDS), json_type.isin("integer", "decimal"))
         .otherwise(json_type == "string")
     )
-    status = (
+    return (
         F.when(~name.isin(*RECORD_FIELDS), "unknown")
         .when(fits | (json_type == "null"), "ok")
         .otherwise("wrong_type")
     )
-    return (
-        objects.select("kafka_timestamp", F.inline(_last_entry_per_name(F.col("fields"))))
-        .groupBy(
-            F.substr("key", F.lit(2)).alias("field_name"),
-            marked_value_type(F.col("value")).alias("json_type"),
-        )
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
-        )
-        .select(name, json_type, status.alias("field_status"), "message_count", "first_seen", "last_seen")
-    )
 
 
 def _last_entry_per_name(fields: Column) -> Column:
@@ -120,9 +132,9 @@ def topic_offset_audit(messages: DataFrame) -> DataFrame:
         .groupBy("kafka_partition")
         .agg(
             F.min(F.struct(-F.col("count"), "message_key"))["message_key"].alias("message_key"),
-            F.max("count").alias("count"),
+            F.max("count").alias("top_key_count"),
         )
-        .select("kafka_partition", key_text().alias("top_key"), F.col("count").alias("top_key_count"))
+        .select("kafka_partition", key_text().alias("top_key"), "top_key_count")
     )
     return order.join(top_keys, "kafka_partition", "left").fillna({"top_key_count": 0})
 
@@ -138,6 +150,6 @@ def arrival_delay_profile(transactions: DataFrame) -> DataFrame:
         F.sum("value_rows").alias("row_count"),
         F.expr("sum(IF(delay < 0, value_rows, 0))").alias("early_count"),
         F.expr(f"sum(IF(delay > {DAY}, value_rows, 0))").alias("late_count"),
-        *(exact_percentile("delay", percent).alias(f"p{percent}_delay") for percent in (50, 95, 99)),
+        *(exact_percentile("delay", at).alias(f"p{at}_delay") for at in DELAY_PERCENTILES),
         F.max("delay").alias("max_delay"),
     )

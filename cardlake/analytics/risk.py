@@ -8,6 +8,7 @@ from cardlake.functions.flags import filled, has_error, is_fraud, is_labelled
 from cardlake.functions.money import activity, cents, from_cents, summed
 from cardlake.operators.joins import HotKeys, lookup
 from cardlake.operators.ordered import exact_percentile, ranked_values, with_preceding
+from cardlake.sources.scratch import materialize
 
 # A card was exposed at a merchant if it was used there this long before its first fraud.
 EXPOSURE_SECONDS = (1 * DAY, 30 * DAY)
@@ -25,7 +26,8 @@ def fraud_hotspots(transactions: DataFrame, min_rows: int = 30, min_z: float = 3
     groups = merchants.groupingSets([merchant, city], *merchant)
     overall = transactions.agg(F.try_divide(F.count_if(is_fraud()), F.count("*"))).scalar()
     expected = F.col("transaction_count") * F.col("overall")
-    z_score = F.try_divide(F.col("fraud_count") - expected, F.sqrt(expected * (1 - F.col("overall"))))
+    deviation = F.sqrt(expected * (1 - F.col("overall")))
+    z_score = F.try_divide(F.col("fraud_count") - expected, deviation)
     return (
         groups.agg(kind.alias("hotspot_kind"), *summed(*counts))
         .where(F.col("transaction_count") >= min_rows)
@@ -69,8 +71,8 @@ def users_above_average_risk(transactions: DataFrame) -> DataFrame:
               > CAST(everyone.{count} AS DECIMAL(18)) * CAST(transaction_count AS DECIMAL(18))"""
         )
 
-    on_fraud, on_errors = above("fraud_count"), above("error_count")
-    above_on = F.when(on_fraud & on_errors, "both").when(on_fraud, "fraud").when(on_errors, "errors")
+    fraud, errors = above("fraud_count"), above("error_count")
+    above_on = F.when(fraud & errors, "both").when(fraud, "fraud").when(errors, "errors")
     return (
         rows.groupBy("user_id")
         .agg(*counts)
@@ -92,7 +94,7 @@ def user_amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> Da
     purchases = transactions.where((F.col("amount") > 0) & filled("user_id")).select(
         "delivery_id", "user_id", cents().alias("amount"), "is_fraud"
     )
-    fences = (
+    fences = materialize(
         ranked_values(purchases, ["user_id"], "amount")
         .where(F.col("key_rows") >= min_purchases)
         .groupBy("user_id")
@@ -107,18 +109,16 @@ def user_amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> Da
 def common_points_of_purchase(transactions: DataFrame, min_cards: int = 2) -> DataFrame:
     """Merchants where several cards were used shortly before their first fraud."""
     merchant = ("merchant_name", "merchant_city")
-    rows = timed(transactions.where(filled("card_number")))
-    first_frauds = (
-        rows.where(is_fraud()).groupBy("card_number").agg(F.min("event_second").alias("first_fraud"))
-    )
-    visits = rows.where(filled("merchant_name"))
+    frauds = timed(transactions.where(is_fraud())).groupBy("card_number")
+    first_frauds = materialize(frauds.agg(F.min("event_second").alias("first_fraud")))
+    visits = timed(transactions.where(filled("card_number", "merchant_name")))
     visits = visits.select("delivery_id", "card_number", *merchant, "event_second")
 
     second = F.col("event_second")
     exposure = F.when((F.col("first_fraud") - second).between(*EXPOSURE_SECONDS), second)
-    hot = HotKeys.find(transactions, ["card_number"])
     return (
-        lookup(visits, first_frauds, ["card_number"], "left", hot)
+        HotKeys(transactions, ["card_number"])
+        .lookup(visits, first_frauds, "left")
         .groupBy(*merchant, "card_number")
         .agg(F.min(exposure).alias("first"), F.max(exposure).alias("last"))
         .groupBy(*merchant)

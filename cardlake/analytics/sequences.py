@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import DAY, HOUR, MINUTE, event_time, timed
 from cardlake.functions.flags import CHIP, SWIPE, filled, is_charge
 from cardlake.functions.money import cents, from_cents, summed
-from cardlake.operators.joins import HotKeys, lookup
+from cardlake.operators.joins import HotKeys
 from cardlake.operators.ordered import (
     BLOCK,
     in_own_block,
@@ -22,22 +22,24 @@ from cardlake.operators.ordered import (
     up_to,
     with_preceding,
 )
+from cardlake.sources.scratch import materialize
 
+_INSTANT = ("user_id", "event_second")
+_USE_ORDER = ("event_second", "delivery_id")
 _CHARGE = ("card_number", "merchant_name", "amount")
 
 
 def user_velocity(transactions: DataFrame) -> DataFrame:
     """Each transaction with its user's count over the last hour and day, and spend over the day."""
-    rows = timed(transactions.where(filled("user_id"))).select(
-        "delivery_id", "user_id", "event_second", F.lit(1).alias("uses"), cents().alias("cents")
-    )
-    hot = HotKeys.find(transactions, ["user_id"])
-    paced = _with_pace(rows.where(~hot.holds_row()), ["user_id"])
-    if hot:
-        busy = rows.where(hot.holds_row())
-        instant = ("user_id", "event_second")
-        busy_paced = lookup(busy.select("delivery_id", *instant), _pace_per_second(busy), instant, hot=hot)
-        paced = paced.unionByName(busy_paced)
+
+    def uses_where(condition: Column) -> DataFrame:
+        rows = timed(transactions.where(condition & filled("user_id")))
+        return rows.select("delivery_id", *_INSTANT, F.lit(1).alias("uses"), cents().alias("cents"))
+
+    hot_users = HotKeys(transactions, ["user_id"])
+    paced = _with_pace(uses_where(~hot_users.hold_row()), ["user_id"])
+    if hot_users.exist():
+        paced = paced.unionByName(_with_pace_by_second(uses_where(hot_users.hold_row())))
     return paced.select(
         "delivery_id",
         "user_id",
@@ -65,57 +67,64 @@ def _with_pace(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     ).drop("uses", "cents")
 
 
-def _pace_per_second(rows: DataFrame) -> DataFrame:
-    seconds = rows.groupBy("user_id", "event_second").agg(*summed("uses", "cents"))
+def _with_pace_by_second(rows: DataFrame) -> DataFrame:
+    """Work out the pace once per user and second, block by block, and hand it to the rows."""
+    seconds = materialize(rows.groupBy(*_INSTANT).agg(*summed("uses", "cents")))
     # The previous transaction may lie any number of blocks back. It joins in without weight.
     by_block = Window.partitionBy("user_id").orderBy(BLOCK)
     last_before = (
-        rows.groupBy("user_id", time_block().alias(BLOCK))
+        seconds.groupBy("user_id", time_block().alias(BLOCK))
         .agg(F.max("event_second").alias("last"))
         .select("user_id", BLOCK, F.lag("last").over(by_block).alias("event_second"))
         .where("event_second IS NOT NULL")
     )
     blocked = in_time_blocks(seconds, DAY).unionByName(last_before, allowMissingColumns=True)
-    return _with_pace(blocked, ["user_id", BLOCK]).where(in_own_block()).drop(BLOCK)
+    paced = _with_pace(blocked, ["user_id", BLOCK]).where(in_own_block()).drop(BLOCK)
+    return HotKeys(seconds, _INSTANT, count="uses").lookup(rows.drop("uses", "cents"), paced)
 
 
 def rapid_state_changes(transactions: DataFrame, within: int = HOUR) -> DataFrame:
     """In-person uses of a card that follow one in another state within the hour."""
     in_person = F.col("use_chip").isin(CHIP, SWIPE) & filled("card_number", "merchant_state")
-    use = F.struct("event_second", "delivery_id", F.upper("merchant_state").alias("state"))
-    uses = timed(transactions.where(in_person)).select("card_number", use.alias("use"))
-
-    hot = HotKeys.find(transactions, ["card_number"])
-    in_order = Window.partitionBy("card_number").orderBy("use")
-    pairs = uses.where(~hot.holds_row()).withColumn("before", F.lag("use").over(in_order))
-    if hot:
-        pairs = pairs.unionByName(_successive_uses(uses.where(hot.holds_row()), within))
+
+    def uses_where(condition: Column) -> DataFrame:
+        rows = timed(transactions.where(condition & in_person))
+        return rows.select("card_number", *_USE_ORDER, F.upper("merchant_state").alias("state"))
+
+    hot_cards = HotKeys(transactions, ["card_number"])
+    before = F.lag(_use()).over(Window.partitionBy("card_number").orderBy(*_USE_ORDER))
+    pairs = uses_where(~hot_cards.hold_row()).withColumn("before", before)
+    if hot_cards.exist():
+        pairs = pairs.unionByName(_with_use_before(uses_where(hot_cards.hold_row()), within))
     return pairs.selectExpr(
-        "use.delivery_id",
+        "delivery_id",
         "card_number",
-        "timestamp_seconds(use.event_second) AS event_time",
-        "use.state AS to_state",
+        "timestamp_seconds(event_second) AS event_time",
+        "state AS to_state",
         "before.delivery_id AS previous_delivery_id",
         "before.state AS from_state",
-        "use.event_second - before.event_second AS gap_seconds",
+        "event_second - before.event_second AS gap_seconds",
     ).where(f"to_state <> from_state AND gap_seconds <= {within}")
 
 
-def _successive_uses(uses: DataFrame, within: int) -> DataFrame:
+def _use() -> Column:
+    """A use of a card as one value, which sorts in the order of use."""
+    return F.struct(*_USE_ORDER, "state")
+
+
+def _with_use_before(uses: DataFrame, within: int) -> DataFrame:
     """Pair uses within each second, and each second's first use with the last one before it."""
-    instant = ("card_number", "event_second")
-    placed = uses.select("*", "use.event_second", "use.delivery_id")
-    same_second = with_preceding(placed, instant, "delivery_id", maxima={"before": F.col("use")})
+    uses, instant = materialize(uses), ("card_number", "event_second")
+    same_second = with_preceding(uses, instant, "delivery_id", maxima={"before": _use()})
 
-    seconds = placed.groupBy(*instant).agg(F.min("use").alias("use"), F.max("use").alias("last"))
+    seconds = uses.groupBy(*instant).agg(F.min(_use()).alias("first"), F.max(_use()).alias("last"))
     in_order = Window.partitionBy("card_number", BLOCK).orderBy("event_second")
     across_seconds = (
         in_time_blocks(seconds, within)
         .withColumn("before", F.lag("last").over(in_order))
         .where(in_own_block())
     )
-    pair = ("card_number", "use", "before")
-    return same_second.select(*pair).unionByName(across_seconds.select(*pair))
+    return same_second.unionByName(across_seconds.select("card_number", "first.*", "before"))
 
 
 def double_charges(transactions: DataFrame, within: int = 2 * MINUTE) -> DataFrame:

@@ -1,6 +1,6 @@
 """When and where trade happens: rankings, calendars and cubes for dashboards."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import date_of, dated, event_date, falls_on_weekend, hour_of, timed
@@ -40,15 +40,15 @@ def busiest_hours(transactions: DataFrame) -> DataFrame:
     every_hour = transactions.sparkSession.range(8 * 24, numPartitions=1).selectExpr(
         "int(id DIV 24) AS day_of_week", "int(id % 24) AS hour", "0L AS transaction_count"
     )
-    day = Window.partitionBy("day_of_week")
+    day, count = Window.partitionBy("day_of_week"), F.col("transaction_count")
     return (
         counted.unionByName(every_hour)
         .groupBy("day_of_week", "hour")
         .agg(*summed("transaction_count"))
         .withColumns(
             {
-                "day_share": F.try_divide("transaction_count", F.sum("transaction_count").over(day)),
-                "busy_rank": F.rank().over(day.orderBy(F.desc("transaction_count"))),
+                "day_share": F.try_divide(count, F.sum(count).over(day)),
+                "busy_rank": F.rank().over(day.orderBy(count.desc())),
             }
         )
     )
@@ -79,13 +79,14 @@ def top_cities_by_value(transactions: DataFrame, top: int = 10) -> DataFrame:
 def weekend_lift_by_category(transactions: DataFrame) -> DataFrame:
     """Each category's trade per weekend day against its trade per weekday."""
     weekend = falls_on_weekend(F.col("event_date"))
-    daily = materialize(dated(transactions).groupBy("mcc", "event_date").agg(*activity()[:2]))
+    sides = {"weekend": weekend, "weekday": ~weekend}
+    daily = materialize(dated(transactions).groupBy("mcc", "event_date").agg(*activity()))
     days = daily.select("event_date").distinct()
-    day_counts = F.struct(F.count_if(weekend).alias("weekend"), F.count_if(~weekend).alias("weekday"))
+    day_counts = F.struct(*(F.count_if(on_side).alias(side) for side, on_side in sides.items()))
 
     sums = [
         F.coalesce(F.sum(F.when(on_side, F.col(measure))), F.lit(0)).alias(f"{side}_{name}")
-        for side, on_side in (("weekend", weekend), ("weekday", ~weekend))
+        for side, on_side in sides.items()
         for name, measure in (("count", "transaction_count"), ("amount", "total_amount"))
     ]
     return (
@@ -156,22 +157,26 @@ def fraud_cube(transactions: DataFrame) -> DataFrame:
 
 
 def large_transactions_when_where(transactions: DataFrame) -> DataFrame:
-    """Per city and hour with large transactions: their number, value and share, and the largest."""
-    keys = (*_CITY, "hour")
-    rows = transactions.withColumn("hour", written_hour())
-    largest_first = F.struct((-F.col("amount")).alias("negated"), "delivery_id")
-    large = rows.where(F.col("amount") >= LARGE_FROM).groupBy(*keys)
-    large = large.agg(*activity(), F.min(largest_first).alias("largest"))
-    return join_by_key(large, rows.groupBy(*keys).count(), keys).selectExpr(
-        *keys,
-        "transaction_count AS large_count",
-        "total_amount AS large_amount",
-        "fraud_count AS large_fraud_count",
-        "transaction_count / count AS large_share",
-        "-largest.negated AS max_amount",
-        "largest.delivery_id AS max_delivery_id",
+    """Per city and hour with large transactions: their number, value, share and the largest."""
+    large_amount = F.when(F.col("amount") >= LARGE_FROM, F.col("amount")).alias("large")
+    # All rows below the limit fall together, so this is little more than one row per group.
+    per_amount = transactions.groupBy(*_CITY, written_hour().alias("hour"), large_amount).agg(
+        *activity(), F.min("delivery_id").alias("delivery_id")
     )
 
+    def of_large(measure: str) -> Column:
+        return F.sum(F.when(F.isnotnull("large"), F.col(measure)))
+
+    hours = per_amount.groupBy(*_CITY, "hour").agg(
+        of_large("transaction_count").alias("large_count"),
+        of_large("total_amount").alias("large_amount"),
+        of_large("fraud_count").alias("large_fraud_count"),
+        (of_large("transaction_count") / F.sum("transaction_count")).alias("large_share"),
+        F.max("large").alias("max_amount"),
+        F.max_by("delivery_id", "large").alias("max_delivery_id"),
+    )
+    return hours.where("large_count > 0")
+
 
 def error_type_breakdown(transactions: DataFrame) -> DataFrame:
     """Errors by type and card use. A row may name several types, separated by commas."""
@@ -194,9 +199,9 @@ def error_type_breakdown(transactions: DataFrame) -> DataFrame:
 
 def daily_dashboard(enriched: DataFrame) -> DataFrame:
     """Daily figures with a count per amount band. Rows without a real date form a null day."""
-    band = F.col("amount_category")
+    columns = {band: f"{band.lower().replace(' ', '_')}_count" for band in BANDS}
     return enriched.groupBy(event_date().alias("event_date")).agg(
         *activity(),
-        *(F.count_if(band == name).alias(f"{name.lower().replace(' ', '_')}_count") for name in BANDS),
+        *(F.count_if(F.col("amount_category") == band).alias(columns[band]) for band in BANDS),
         F.count_distinct(empty_as_null(F.col("user_id"))).alias("unique_users"),
     )

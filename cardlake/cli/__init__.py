@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from cardlake.cli import batch, streams
 from cardlake.session import DELTA_SETTINGS, build_session
+from cardlake.sources.scratch import ScratchScope
 
 logger = logging.getLogger("cardlake")
 
@@ -32,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for stop_signal in (signal.SIGINT, signal.SIGTERM):
         signal.signal(stop_signal, signal.default_int_handler)
     try:
-        args.run(spark, args)
+        with ScratchScope():
+            args.run(spark, args)
     except KeyboardInterrupt:
         logger.info("interrupted")
         raise SystemExit(_INTERRUPTED) from None

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.analytics.gold import ANALYSES
 from cardlake.cli.command import TABLES, TOPIC, Option, command
 from cardlake.jobs import committed_merge
-from cardlake.jobs.bi_export import merge_folder
 from cardlake.jobs.csv_load import CsvLoad
+from cardlake.jobs.incremental_export import IncrementalExport
 from cardlake.jobs.masked_export import export_masked
 from cardlake.jobs.monthly_bronze import TARGET_FILE_BYTES, MonthlyBronze
-from cardlake.jobs.plain_merge import EXPORT_NAME
+from cardlake.jobs.plain_merge import EXPORT_NAME, merge_folder
 from cardlake.jobs.publish import publish_folder
 from cardlake.jobs.reconcile import reconcile_gold
 from cardlake.jobs.star_schema import StarSchema
 from cardlake.models.fraud import FraudModel
 from cardlake.operators.enrich import enrich
 from cardlake.plans.catalog import PLANS
-from cardlake.sources.scratch import temporary_folder
-from cardlake.sources.tables import open_table, store
+from cardlake.sources.part_files import CommittedParts
+from cardlake.sources.tables import open_table, read_stored, store
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
 from cardlake.streaming.alerts import UserProfiles
@@ -33,27 +33,26 @@ def month(text: str) -> date:
 
 _CSV = Option("--csv", "the source CSV files: a file, a folder or a pattern")
 _PARTS = Option("--parts", "the folder of the consumer's part files")
-_TRANSACTIONS = Option("--transactions", "decoded transactions, as Parquet")
+_TRANSACTIONS = Option("--transactions", "decoded transactions, as Parquet or a stored table")
 _TABLE = Option("--table", "the table's folder")
 _REPORT = Option("--report", "where to store what the job left out or found")
 _ROWS = Option("--rows", "how many rows to print", type=int, default=20)
 
 
 def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.parquet(args.transactions)
+    return read_stored(spark, args.transactions)
 
 
 @command(_CSV, TOPIC, _REPORT)
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the rows of CSV files as JSON messages keyed by user. A bad file is refused whole."""
+    """Publish CSV rows as JSON messages keyed by user. A bad file is refused whole."""
     publish_folder(spark, args.csv, topic_at(args.topic), args.report)
 
 
 @command(_CSV, TABLES)
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files row by row into the tables accepted and quarantine."""
-    with temporary_folder(spark) as scratch:
-        CsvLoad(spark, args.tables).load(read_text_files(spark, args.csv, scratch).all_lines())
+    CsvLoad(spark, args.tables).load(read_text_files(spark, args.csv).all_lines())
 
 
 @command(
@@ -76,15 +75,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def merge_committed(spark: SparkSession, args: Namespace) -> None:
     """Merge the committed part files, respecting quotes."""
     committed = committed_files(spark, args.parts)
-    with temporary_folder(spark) as scratch:
-        lines = read_text_files(spark, args.parts, scratch).all_lines()
-        committed_merge.merge_committed_parts(lines, committed, args.target, args.report, args.one_file)
+    parts = CommittedParts(read_text_files(spark, args.parts).all_lines(), committed)
+    committed_merge.merge_committed(parts, args.target, args.report, args.one_file)
 
 
 @command(_PARTS, Option("--target", "the export's folder"))
 def merge_incremental(spark: SparkSession, args: Namespace) -> None:
     """Add the part files committed since the last run to a growing export."""
-    committed_merge.IncrementalExport(spark, args.target).run_on_folder(args.parts)
+    IncrementalExport(spark, args.target).run_on_folder(args.parts)
 
 
 @command(
@@ -103,7 +101,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     MonthlyBronze(spark, args.table).compact(args.file_bytes)
 
 
-@command(Option("analysis", "what the table holds", choices=ANALYSES), _TRANSACTIONS, _TABLE, _REPORT)
+@command(
+    Option("analysis", "what the table holds", choices=ANALYSES), _TRANSACTIONS, _TABLE, _REPORT
+)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check a gold table against the transactions, and repair it."""
     bronze = enrich(_transactions(spark, args))
@@ -152,7 +152,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 @command(_TABLE, _ROWS)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a stored table."""
-    open_table(spark, args.table).read().show(args.rows, truncate=False)
+    read_stored(spark, args.table).show(args.rows, truncate=False)
 
 
 @command(_TABLE)

@@ -3,13 +3,12 @@
 from argparse import Namespace
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.analytics.gold import ANALYSES
 from cardlake.cli.command import TABLES, TOPIC, Option, command
 from cardlake.operators.enrich import bronze_rows
 from cardlake.operators.messages import deliveries
-from cardlake.sources.scratch import temporary_folder
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import StartingPosition, topic_at
 from cardlake.streaming import alerts, cleaning, csv_consumer, leaders, windows
@@ -19,7 +18,7 @@ from cardlake.streaming.bronze import BronzeIngest
 from cardlake.streaming.medallion import MedallionApp
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger
 from cardlake.streaming.scoring import start_fraud_scoring
-from cardlake.streaming.seeded_gold import start_city_gold_from_history
+from cardlake.streaming.seeded_gold import SeededCityGold
 
 MONITORS = {
     "current-transactions": cleaning.start_current_transactions,
@@ -66,8 +65,9 @@ def _ingest(spark: SparkSession, args: Namespace, keep_positions: bool = False)
     return BronzeIngest(spark, topic, _locations(args), args.start, args.format, keep_positions)
 
 
-def _messages(spark: SparkSession, args: Namespace, job: str):
-    return topic_at(args.topic).stream(spark, _locations(args).checkpoint(f"start/{job}"), args.start)
+def _messages(spark: SparkSession, args: Namespace, job: str) -> DataFrame:
+    pinned_start = _locations(args).checkpoint(f"start/{job}")
+    return topic_at(args.topic).stream(spark, pinned_start, args.start)
 
 
 def _await(job: StreamJob, trigger: Trigger) -> None:
@@ -117,11 +117,10 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 @command(Option("--csv", "the historical CSV files: a path or pattern"), *_STREAM, _EVERY)
 def gold_from_history(spark: SparkSession, args: Namespace) -> None:
     """Start the city table from historical CSV files, and keep it current from the topic."""
-    topic, trigger = topic_at(args.topic), Trigger(args.every)
-    with temporary_folder(spark) as scratch:
-        lines = read_text_files(spark, args.csv, scratch).all_lines()
-        job = start_city_gold_from_history(lines, topic, _locations(args), trigger, args.start)
-    _await(job, trigger)
+    cities, trigger = SeededCityGold(spark, _locations(args)), Trigger(args.every)
+    if not cities.has_history():
+        cities.load_history(read_text_files(spark, args.csv).all_lines())
+    _await(cities.start(topic_at(args.topic), trigger, args.start), trigger)
 
 
 @command(*_STREAM, _CONTINUOUS, Option("--console", "also print the rows", action="store_true"))
@@ -162,4 +161,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
     _await(start_fraud_scoring(spark, topic, args.model, at, trigger, args.start), trigger)
 
 
-COMMANDS = (medallion, bronze, gold, gold_from_history, consume, quarantine, drop_resent, monitor, score)
+COMMANDS = (
+    medallion,
+    bronze,
+    gold,
+    gold_from_history,
+    consume,
+    quarantine,
+    drop_resent,
+    monitor,
+    score,
+)

@@ -11,19 +11,22 @@ DAY = 24 * HOUR
 
 SUNDAY, SATURDAY = 1, 7
 
-# Checked by arithmetic first, because make_date raises on an impossible date in ANSI mode.
-_EVENT_DATE = """
-    CASE WHEN year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND
+# Checked by arithmetic, because make_date raises on an impossible date in ANSI mode.
+_HAS_REAL_DATE = """
+    year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND
         CASE WHEN month IN (4, 6, 9, 11) THEN 30
              WHEN month <> 2 THEN 31
              WHEN year % 4 = 0 AND (year % 100 <> 0 OR year % 400 = 0) THEN 29
              ELSE 28 END
-    THEN make_date(year, month, day) END
 """
-
-_SECOND_OF_DAY = r"""
-    CASE WHEN time RLIKE r'^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z'
-    THEN int(substr(time, 1, 2)) * 3600 + int(substr(time, 4, 2)) * 60 + int(substr(time, 7, 2)) END
+_HAS_EXACT_TIME = r"time RLIKE r'^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z'"
+
+_EVENT_DATE = f"IF({_HAS_REAL_DATE}, make_date(year, month, day), NULL)"
+_EVENT_SECOND = f"""
+    unix_date({_EVENT_DATE}) * {DAY}L
+    + try_cast(substr(time, 1, 2) AS INT) * {HOUR}
+    + try_cast(substr(time, 4, 2) AS INT) * {MINUTE}
+    + try_cast(substr(time, 7, 2) AS INT)
 """
 
 
@@ -34,17 +37,18 @@ def event_date() -> Column:
 
 def event_second() -> Column:
     """The transaction's time in epoch seconds; null without a real date and an exact HH:mm:ss."""
-    return F.expr(f"unix_date({_EVENT_DATE}) * {DAY}L + {_SECOND_OF_DAY}")
+    return F.expr(f"IF({_HAS_EXACT_TIME}, {_EVENT_SECOND}, NULL)")
 
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions that have a real date, with it as `event_date`."""
-    return transactions.withColumn("event_date", event_date()).where("event_date IS NOT NULL")
+    return transactions.where(_HAS_REAL_DATE).withColumn("event_date", event_date())
 
 
 def timed(transactions: DataFrame) -> DataFrame:
     """The transactions that have a valid event time, with it as `event_second`."""
-    return transactions.withColumn("event_second", event_second()).where("event_second IS NOT NULL")
+    valid = transactions.where(f"{_HAS_REAL_DATE} AND {_HAS_EXACT_TIME}")
+    return valid.withColumn("event_second", F.expr(_EVENT_SECOND))
 
 
 def event_time() -> Column:

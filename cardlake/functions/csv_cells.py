@@ -38,7 +38,8 @@ def part_file_cells(line: Column) -> Column:
 def is_whole_part_file_row(line: Column, width: int) -> Column:
     """The line has exactly `width` cells, quotes respected, and leaves no quote open."""
     cell = f'(?:"{_BACKSLASHED}"|(?!"))[^,]*+'
-    return line.rlike(rf"(?s)^{cell}(?:,{cell}){{{width - 1}}}\z")
+    with_quotes = line.rlike(rf"(?s)^{cell}(?:,{cell}){{{width - 1}}}\z")
+    return F.when(line.contains('"'), with_quotes).otherwise(comma_width(line) == width)
 
 
 def comma_width(line: Column) -> Column:

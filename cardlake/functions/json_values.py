@@ -9,6 +9,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A member with a string or number. The groups are its name, and its value's quote or decimal point.
+_PLAIN_MEMBER = r"""(?x)
+    \G ( [{,] \x20? "\w*+" : \x20? )
+    (?: (") (?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+ "
+      | -? (?: 0 | [1-9]\d*+ ) (?: (\.) \d++ )?+
+    ) (?= [,}] )"""
+
 
 def parse_framed(text: Column, object_type: str) -> Column:
     """Parse JSON text as a struct or map type. `framed_object` takes the result out.
@@ -32,6 +39,15 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def layout(text: Column) -> Column:
+    """JSON text with plain member values replaced by "11", 11 or 1.1, according to type.
+
+    Messages that differ only in those values then compare equal. Replacing stops at the first
+    member that is in any way unusual, so names, types and faults all stay as they were.
+    """
+    return F.regexp_replace(text, _PLAIN_MEMBER, r"$1$2\1$3\1$2")
+
+
 def mark_strings(text: Column) -> Column:
     """Put an apostrophe at the start of every JSON string, names included.
 

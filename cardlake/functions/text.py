@@ -11,8 +11,13 @@ _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
 
 
 def stripped(text: Column) -> Column:
-    """The text without surrounding white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without surrounding white space of any kind.
+
+    `btrim` indexes every character, so text that starts and ends in visible ASCII bypasses it.
+    """
+    first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
+    is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -1,40 +1,16 @@
-"""The path from source CSV files to the one file that the BI tool opens."""
-
-import logging
+"""The path from the topic to the one file that the BI tool opens."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.jobs.plain_merge import EXPORT_NAME, PART_FILE_PATTERN, MergeReport, PlainMerge
-from cardlake.jobs.reporting import log_findings
+from cardlake.frames import no_rows
+from cardlake.jobs.plain_merge import EXPORT_NAME, MergeReport, merge_folder
 from cardlake.schema import BRONZE
 from cardlake.sources.files import Storage
 from cardlake.sources.part_files import CSV_OPTIONS
-from cardlake.sources.scratch import temporary_folder
-from cardlake.sources.tables import store
-from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
 from cardlake.streaming.csv_consumer import PART_FILES, start_csv_consumer
 from cardlake.streaming.runtime import Locations
 
-logger = logging.getLogger(__name__)
-
-
-def merge_folder(
-    spark: SparkSession, source: str, target: str, reports: str, name: str = EXPORT_NAME
-) -> MergeReport:
-    """Merge the part files in `source` into `target/name`. Fit to be run on a schedule.
-
-    Files that cannot be read are skipped. They and the malformed lines are stored under
-    `reports`, as the tables `unreadable_files` and `malformed_lines`.
-    """
-    with temporary_folder(spark) as scratch:
-        folder = read_text_files(spark, f"{source}/{PART_FILE_PATTERN}", scratch)
-        unreadable = store(folder.unreadable, f"{reports}/unreadable_files")
-        log_findings(logger, "unreadable part files", unreadable)
-        report = PlainMerge(folder.lines).publish(target, name)
-        malformed = store(report.malformed, f"{reports}/malformed_lines")
-    return MergeReport(report.files, report.data_rows, malformed)
-
 
 def refresh_export(spark: SparkSession, topic: Topic, at: Locations, target: str) -> MergeReport:
     """Drain the topic into part files and merge them. Without new messages, nothing changes."""
@@ -45,5 +21,6 @@ def refresh_export(spark: SparkSession, topic: Topic, at: Locations, target: str
 def read_export(spark: SparkSession, target: str, name: str = EXPORT_NAME) -> DataFrame:
     """The typed rows of the merged file; none if nothing has been published."""
     path = f"{target}/{name}"
-    paths = [path] if Storage(spark, path).exists(path) else []
-    return spark.read.schema(BRONZE).options(**CSV_OPTIONS).csv(paths)
+    if not Storage(spark, path).exists(path):
+        return no_rows(spark, BRONZE)
+    return spark.read.schema(BRONZE).options(**CSV_OPTIONS).csv(path)

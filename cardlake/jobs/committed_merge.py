@@ -1,25 +1,18 @@
 """Merge only committed part files with the right header, respecting quotes.
 
-No good row is lost and no stray row gets in. `IncrementalExport` does the same run by run.
+No good row is lost and no stray row gets in. `incremental_export` does the same run by run.
 """
 
-import json
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardlake.jobs.reporting import log_findings
-from cardlake.schema import BRONZE, COMMITTED_FILE, TEXT_LINE
+from cardlake.jobs.reporting import report_findings
+from cardlake.schema import BRONZE
 from cardlake.sources.files import Storage
-from cardlake.sources.part_files import HEADER, committed_headers, data_lines, with_cells
-from cardlake.sources.scratch import counting, temporary_folder
+from cardlake.sources.part_files import HEADER, CommittedParts, with_cells, write_part_files
 from cardlake.sources.single_file import publish_lines
-from cardlake.sources.tables import store
-from cardlake.sources.text_folder import committed_files, read_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -34,134 +27,34 @@ class CommittedMergeReport:
     other_headers: DataFrame
 
 
-def _write_csv(whole_lines: DataFrame, folder: str) -> int:
-    """Write lines as headed CSV files, cells unchanged, and return their number."""
-    cells, written = counting(with_cells(whole_lines).select(*BRONZE.names))
-    cells.write.mode("append").csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return written()["rows"]
-
-
-def merge_committed_parts(
-    lines: DataFrame, committed: DataFrame, target: str, quarantine: str, one_file: bool = False
+def merge_committed(
+    parts: CommittedParts, target: str, reports: str, one_file: bool = False
 ) -> CommittedMergeReport:
     """Merge into the new CSV folder `target`, or into the file `target`, which is replaced.
 
-    Nothing is published if no row is kept. Rejected lines replace the table at `quarantine`.
+    Nothing is published if no row is kept. What is left out is stored under `reports`, as the
+    tables `rejected_lines` and `other_headers`.
     """
-    data = data_lines(lines, committed)
-    kept = data.where("is_whole")
-    rejected = store(data.where("NOT is_whole").select(*TEXT_LINE.names), quarantine)
-    other_headers = committed_headers(lines, committed).where("NOT right_header").select("file_name")
-    log_findings(logger, "committed files set aside for their header", other_headers)
-
+    rejected = report_findings("rejected lines", parts.broken_lines, f"{reports}/rejected_lines")
+    other_headers = report_findings(
+        "files set aside for their header", parts.other_headers(), f"{reports}/other_headers"
+    )
     parent, _, name = target.rstrip("/").rpartition("/")
     if one_file:
-        data_rows = publish_lines(kept, HEADER, parent or ".", name)
+        data_rows = publish_lines(parts.whole_lines, HEADER, parent or ".", name)
     else:
-        storage = Storage(lines.sparkSession, target)
-        if storage.exists(target):
-            raise FileExistsError(target)
-        with storage.staging_folder(parent or ".") as staging:
-            data_rows = _write_csv(kept, f"{staging}/rows")
-            if data_rows:
-                storage.move(f"{staging}/rows", target)
+        data_rows = _publish_folder(parts.whole_lines, parent or ".", name)
     logger.info("merged %d rows into %s", data_rows, target)
-    rows = with_cells(kept).select("file_name", "line_no", *BRONZE.names)
-    return CommittedMergeReport(data_rows, rows, rejected, other_headers)
-
-
-def left_out(lines: DataFrame, committed: DataFrame) -> DataFrame:
-    """How many `files` and `lines` a committed merge leaves out, for each `reason`."""
-    logged = committed.select("file_name", F.lit(True).alias("logged")).distinct()
-    reason = F.when(F.isnull("logged"), "uncommitted").otherwise("other_header").alias("reason")
-    whole_files = (
-        lines.groupBy("file_name")
-        .count()
-        .join(committed_headers(lines, committed).where("right_header"), "file_name", "anti")
-        .join(logged, "file_name", "left")
-        .select(reason, "count")
-    )
-    broken = data_lines(lines, committed).where("NOT is_whole").groupBy("file_name").count()
-    return (
-        whole_files.unionByName(broken.select(F.lit("broken_line").alias("reason"), "count"))
-        .groupBy("reason")
-        .agg(F.count("*").alias("files"), F.sum("count").alias("lines"))
-    )
-
-
-@dataclass(frozen=True)
-class ExportRun:
-    """What one run of the incremental export took and added, and the rows in it afterwards."""
-
-    number: int
-    new_files: int
-    rows_added: int
-    export_rows: int
-
-
-class IncrementalExport:
-    """A folder of CSV files that grows by one subfolder, `run=<number>`, per run.
-
-    A run's folder also holds the names of the part files that it took, under `_taken`. It is put
-    together aside and appears in one rename, so rows and record never disagree: an interrupted
-    run leaves nothing, and a repeated one finds nothing new.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._storage = Storage(spark, folder)
-
-    def run(self, committed: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> ExportRun:
-        """Add the committed files that no earlier run took.
-
-        `lines_of` is given those files and returns their lines, and any others it likes.
-        """
-        runs = self._run_folders()
-        before = self._summary(runs[-1]) if runs else ExportRun(0, 0, 0, 0)
-        first_commit = F.min("committed_at").alias("committed_at")
-        new = committed.groupBy("file_name").agg(first_commit)
-        new, taken = counting(new.join(self.taken_files(), "file_name", "anti"))
-
-        with self._storage.staging_folder(self.folder) as staging:
-            draft = f"{staging}/run"
-            new.write.parquet(f"{draft}/_taken/files")
-            new_files = taken()["rows"]
-            if not new_files:
-                return ExportRun(before.number, 0, 0, before.export_rows)
-            files = self.spark.read.schema(COMMITTED_FILE).parquet(f"{draft}/_taken/files")
-            added = _write_csv(data_lines(lines_of(files), files).where("is_whole"), draft)
-            run = ExportRun(before.number + 1, new_files, added, before.export_rows + added)
-            self._storage.create_text(f"{draft}/_taken/run.json", json.dumps(asdict(run)))
-            self._storage.move(draft, f"{self.folder}/run={run.number:08d}")
-        logger.info("export run %d added %d rows from %d files", run.number, added, new_files)
-        return run
-
-    def run_on_folder(self, part_files: str) -> ExportRun:
-        """Run on the consumer's folder, opening no file older than the oldest new one."""
-        with temporary_folder(self.spark) as scratch:
-
-            def recent_lines(new: DataFrame) -> DataFrame:
-                oldest = new.agg(F.unix_seconds(F.min("committed_at"))).first()[0]
-                since = datetime.fromtimestamp(oldest, UTC)
-                return read_text_files(self.spark, part_files, scratch, since).all_lines()
-
-            return self.run(committed_files(self.spark, part_files), recent_lines)
-
-    def taken_files(self) -> DataFrame:
-        records = [f"{run}/_taken/files" for run in self._run_folders()]
-        return self.spark.read.schema(COMMITTED_FILE).parquet(*records)
-
-    def read(self) -> DataFrame:
-        """The export's rows, as text."""
-        as_text = ", ".join(f"{name} STRING" for name in BRONZE.names)
-        return self.spark.read.schema(as_text).csv(self._run_folders(), header=True)
-
-    def _run_folders(self) -> list[str]:
-        names = self._storage.names(self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.startswith("run=")]
-
-    def _summary(self, run_folder: str) -> ExportRun:
-        return ExportRun(**json.loads(self._storage.read_text(f"{run_folder}/_taken/run.json")))
+    kept = with_cells(parts.whole_lines).select("file_name", "line_no", *BRONZE.names)
+    return CommittedMergeReport(data_rows, kept, rejected, other_headers)
+
+
+def _publish_folder(whole_lines: DataFrame, parent: str, name: str) -> int:
+    storage, target = Storage(whole_lines.sparkSession, parent), f"{parent}/{name}"
+    if storage.exists(target):
+        raise FileExistsError(target)
+    with storage.staging_folder(parent) as staging:
+        data_rows = write_part_files(whole_lines, f"{staging}/rows")
+        if data_rows:
+            storage.move(f"{staging}/rows", target)
+    return data_rows

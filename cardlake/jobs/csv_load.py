@@ -5,32 +5,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardlake.operators.merge import insert_new
+from cardlake.operators.joins import lookup
 from cardlake.schema import RECORD, TEXT_LINE
-from cardlake.sources.source_csv import SOURCE_FIELDS, parse_source_lines, stamp_ingest
+from cardlake.sources.scratch import ScratchScope, materialize
+from cardlake.sources.source_csv import SOURCE_FIELDS, SourceFiles, stamp_ingest
 from cardlake.sources.tables import Table
 
-_LINE = ("file_name", "line_no")
+_LINE = ["file_name", "line_no"]
+
+ACCEPTED_LINE = StructType([*(TEXT_LINE[name] for name in _LINE), *RECORD])
+REJECTED_LINE = StructType([*TEXT_LINE]).add("reject_reason", "string")
 
 
 class CsvLoad:
     """The tables `accepted` (typed records) and `quarantine` (bad lines) under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        accepted = StructType([*(TEXT_LINE[name] for name in _LINE), *RECORD])
-        rejected = StructType([*TEXT_LINE]).add("reject_reason", "string")
-        self.accepted = Table(spark, f"{folder}/accepted", accepted)
-        self.quarantine = Table(spark, f"{folder}/quarantine", rejected)
+        self.accepted = Table(spark, f"{folder}/accepted", ACCEPTED_LINE)
+        self.quarantine = Table(spark, f"{folder}/quarantine", REJECTED_LINE)
 
     def load(self, lines: DataFrame, now: datetime | None = None) -> None:
         """Add the lines that are not stored yet. A line is known by its file name and number."""
-        parsed = parse_source_lines(lines)
-        good = stamp_ingest(parsed.where("reject_reason IS NULL"), now)
-        bad = parsed.where("reject_reason IS NOT NULL")
-        insert_new(self.accepted, good.select(*self.accepted.schema.names), _LINE)
-        insert_new(self.quarantine, bad.select(*self.quarantine.schema.names), _LINE)
+        with ScratchScope():
+            parsed = stamp_ingest(SourceFiles(lines).parsed(), now)
+            _add_new(self.accepted, parsed.where("reject_reason IS NULL"), lines)
+            _add_new(self.quarantine, parsed.where("reject_reason IS NOT NULL"), lines)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line: its `reject_reason`, or else its fields."""
         both = self.accepted.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
         return both.select(*_LINE, "reject_reason", *SOURCE_FIELDS)
+
+
+def _add_new(table: Table, rows: DataFrame, lines: DataFrame) -> None:
+    """Compare only with the stored lines of the same files, of which there are usually none."""
+    rows = rows.select(*table.schema.names)
+    if table.exists():
+        files = materialize(lines.select("file_name").distinct())
+        known = materialize(lookup(table.read().select(*_LINE), files, ["file_name"], "semi"))
+        rows = rows.join(known, _LINE, "anti")
+    table.append(rows, rebalance=False)

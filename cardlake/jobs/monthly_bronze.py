@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 
 from cardlake.functions.calendar import arrived_before, first_day_of, month_number, utc_month
 from cardlake.operators.enrich import enrich
+from cardlake.operators.layout import deal_out
 from cardlake.schema import BRONZE, DELIVERY
-from cardlake.sources.tables import Batch, Partitioning, Table
+from cardlake.sources.partitioning import Partitioning
+from cardlake.sources.tables import Table
+from cardlake.sources.versions import Batch
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -69,12 +72,13 @@ class MonthlyBronze:
             if found != expected:
                 raise RowCountError(f"compaction read {expected} but wrote {found}")
 
-        self.table.replace(self._into_files(rows, wanted), wanted, rebalance=False, verify=same_rows)
+        files = deal_out(rows, self.table.partitioning.number, wanted, "delivery_id")
+        self.table.replace(files, wanted, rebalance=False, verify=same_rows)
 
-    def files_per_month(self) -> DataFrame:
-        """The number of data `files` that hold each `arrival_month`."""
-        files = F.count_distinct("_metadata.file_path").alias("files")
-        return self.read().groupBy("arrival_month").agg(files)
+    def files_per_month(self) -> dict[date, int]:
+        """The number of data files that hold each arrival month."""
+        months = sorted(self.table.partitions())
+        return {first_day_of(month): self.table.file_count(month) for month in months}
 
     @staticmethod
     def _rows(deliveries: DataFrame) -> DataFrame:
@@ -84,12 +88,3 @@ class MonthlyBronze:
     @staticmethod
     def _rows_per_month(rows: DataFrame) -> dict[date, int]:
         return dict(rows.groupBy("arrival_month").count().collect())
-
-    def _into_files(self, rows: DataFrame, files_per_month: dict[int, int]) -> DataFrame:
-        """Give each month its own run of tasks, one per file, and deal its rows out over them."""
-        task, first_task = F.lit(None).cast("int"), 0
-        for month, files in files_per_month.items():
-            dealt = F.pmod(F.hash("delivery_id"), files) + first_task
-            task = F.when(self.table.partitioning.number == month, dealt).otherwise(task)
-            first_task += files
-        return rows.repartitionById(first_task, task)

@@ -1,37 +1,42 @@
 """Gold totals refreshed by a batch job, one arrival month at a time: by upsert, or by append."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import MERCHANT_PERFORMANCE
+from cardlake.frames import stacked
 from cardlake.functions.calendar import first_day_of, month_number, utc_month
 from cardlake.functions.money import ACTIVITY, activity, summed
 from cardlake.operators.merge import accumulate
 from cardlake.sources.files import Storage
-from cardlake.sources.scratch import temporary_folder
-from cardlake.sources.tables import Batch, KeyedTable, Table
+from cardlake.sources.scratch import ScratchScope, new_work_folder
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
 
 _WRITER = "arrival month"
 
 
-def _monthly_totals(
-    transactions: DataFrame, keys: Sequence[str], total: str
-) -> Iterator[tuple[Batch, DataFrame]]:
-    """Each arrival month's totals per key, in order, from one pass over the transactions."""
+def _for_each_month(
+    transactions: DataFrame,
+    keys: Sequence[str],
+    total: str,
+    apply: Callable[[DataFrame, Batch], None],
+) -> None:
+    """Hand each arrival month's totals per key to `apply`, in order, after one pass over all."""
     spark = transactions.sparkSession
     month = utc_month("kafka_timestamp").alias("batch_month")
     totals = transactions.groupBy(month, *keys).agg(*activity(total))
-    with temporary_folder(spark) as scratch:
+    with ScratchScope():
+        scratch = new_work_folder(spark, "monthly_totals")
         totals.write.partitionBy("batch_month").parquet(scratch)
         stored = spark.read.schema(totals.schema).parquet(scratch)
         for folder in Storage(spark, scratch).names(scratch):
             first_day = date.fromisoformat(folder.partition("=")[2])
             batch = Batch(_WRITER, month_number(first_day))
-            yield batch, stored.where(F.col("batch_month") == first_day)
+            apply(stored.where(F.col("batch_month") == first_day), batch)
 
 
 class MerchantTotals:
@@ -51,11 +56,14 @@ class MerchantTotals:
             F.min("first_month").alias("first_month"),
             F.max("last_month").alias("last_month"),
         ]
-        for batch, totals in _monthly_totals(transactions, self.table.keys, "total_amount"):
+
+        def upsert(totals: DataFrame, batch: Batch) -> None:
             dated = totals.withColumn("first_month", F.col("batch_month"))
             partials = dated.withColumnRenamed("batch_month", "last_month")
             accumulate(self.table, partials, combine, batch)
 
+        _for_each_month(transactions, self.table.keys, "total_amount", upsert)
+
     def versions(self) -> DataFrame:
         """The table after each `batch_month`, with what that batch did to each row."""
         stages = [self.table.read(()).withColumn("batch_month", F.lit(None).cast("date"))]
@@ -67,7 +75,7 @@ class MerchantTotals:
             .when(F.col("last_month") == F.col("batch_month"), "replaced")
             .otherwise("kept")
         )
-        return reduce(DataFrame.unionByName, stages).select(
+        return stacked(stages).select(
             "batch_month", *self.table.keys, *ACTIVITY, action.alias("upsert_action")
         )
 
@@ -86,9 +94,11 @@ class UserTotalsLog:
 
     def refresh(self, transactions: DataFrame) -> None:
         """Append the months after the last one appended. Each month must be given complete."""
-        for batch, totals in _monthly_totals(transactions, ["user_id"], "total_spent"):
-            if not self.table.has_applied(batch):
-                self.table.append(self._running_totals(totals), batch, rebalance=False)
+
+        def append(totals: DataFrame, batch: Batch) -> None:
+            self.table.append(self._running_totals(totals), batch, rebalance=False)
+
+        _for_each_month(transactions, ["user_id"], "total_spent", append)
 
     def read(self) -> DataFrame:
         """All rows, with `is_current` on each user's latest."""

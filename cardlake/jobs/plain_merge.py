@@ -8,13 +8,15 @@ files and drops rows with a comma in a value; `committed_merge` does neither.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.csv_cells import comma_width
 from cardlake.functions.text import stripped
-from cardlake.jobs.reporting import log_findings
+from cardlake.jobs.reporting import report_findings
+from cardlake.sources.scratch import ScratchScope
 from cardlake.sources.single_file import publish_lines
+from cardlake.sources.text_folder import read_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -65,19 +67,22 @@ class PlainMerge:
             "line_text",
         )
 
-    def publish(self, folder: str, name: str = EXPORT_NAME) -> MergeReport:
-        """Replace `folder/name` by the merged file. Without a data row, leave it as it is."""
+    def publish(self, folder: str, reports: str, name: str = EXPORT_NAME) -> MergeReport:
+        """Replace `folder/name` by the merged file. Without a data row, leave it as it is.
+
+        The lines that were dropped are stored in `reports/malformed_lines`.
+        """
+        path = f"{reports}/malformed_lines"
+        malformed = report_findings("malformed lines", self.malformed_lines(), path)
+        files = self._lines.where(_name_matches()).select("file_name").distinct().count()
         data_rows = 0
         if self.header is not None:
             data_rows = publish_lines(self.kept_lines(), self.header, folder, name)
-        files = self._lines.where(_name_matches()).select("file_name").distinct().count()
-        report = MergeReport(files, data_rows, self.malformed_lines())
-        log_findings(logger, "malformed lines", report.malformed)
         if data_rows:
             logger.info("merged %d rows from %d files into %s/%s", data_rows, files, folder, name)
         else:
             logger.warning("no data rows in %d files: nothing published", files)
-        return report
+        return MergeReport(files, data_rows, malformed)
 
     def file_report(self, committed: DataFrame) -> DataFrame:
         """Audit each file that is in the folder or committed: what the merge makes of it."""
@@ -91,14 +96,27 @@ class PlainMerge:
             F.count_if(is_data & ~self._fits).alias("malformed_lines"),
         )
         logged = committed.select("file_name", F.lit(True).alias("logged")).distinct()
+        header_state = "CASE same WHEN true THEN 'same' WHEN false THEN 'different' ELSE 'none' END"
         return counts.join(logged, "file_name", "full").select(
             "file_name",
             F.isnotnull("logged").alias("committed"),
             _name_matches().alias("name_matches"),
-            F.expr("CASE same WHEN true THEN 'same' WHEN false THEN 'different' ELSE 'none' END")
-            .alias("header_state"),
+            F.expr(header_state).alias("header_state"),
             *(
                 F.coalesce(name, F.lit(0)).alias(name)
                 for name in ("line_count", "blank_lines", "kept_lines", "malformed_lines")
             ),
         )
+
+
+def merge_folder(
+    spark: SparkSession, source: str, target: str, reports: str, name: str = EXPORT_NAME
+) -> MergeReport:
+    """Merge the part files in `source` into `target/name`. Fit to be run on a schedule.
+
+    Files that cannot be read are skipped, and stored in `reports/unreadable_files`.
+    """
+    with ScratchScope():
+        folder = read_text_files(spark, f"{source}/{PART_FILE_PATTERN}")
+        report_findings("unreadable files", folder.unreadable, f"{reports}/unreadable_files")
+        return PlainMerge(folder.lines).publish(target, reports, name)

@@ -1,64 +1,95 @@
 """Publish transaction CSV files to the topic. A file goes out whole or not at all."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.jobs.reporting import log_findings
-from cardlake.operators.joins import lookup
+from cardlake.jobs.reporting import report_findings
+from cardlake.operators.joins import HotKeys
 from cardlake.operators.messages import encode
-from cardlake.sources.scratch import materialize, temporary_folder
-from cardlake.sources.source_csv import column_places, parse_source_lines, stamp_ingest
-from cardlake.sources.tables import store
+from cardlake.operators.ordered import with_preceding
+from cardlake.sources.scratch import ScratchScope, materialize
+from cardlake.sources.source_csv import SourceFiles, stamp_ingest, with_source_fields
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
 
-logger = logging.getLogger(__name__)
-
-
-def refused_files(lines: DataFrame) -> DataFrame:
-    """The files that cannot be published, each with its first bad `line_no` and the `reason`."""
-    return _refusals(lines, parse_source_lines(lines))
-
-
-def _refusals(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    bad_headers = column_places(lines).where(F.size("lacks") > 0)
-    bad_lines = parsed.where("reject_reason IS NOT NULL")
-    faults = bad_headers.selectExpr(
-        "file_name", "0L AS line_no", "'header lacks ' || array_join(lacks, ', ') AS reason"
-    ).unionByName(
-        bad_lines.selectExpr(
-            "file_name",
-            "line_no",
-            "IF(reject_reason = 'header', 'no header', 'bad ' || reject_reason) AS reason",
-        )
-    )
-    first = faults.groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("fault"))
-    return first.select("file_name", "fault.*")
+# Files are lined up by the 64-bit hash of their names, in 1024 blocks.
+_FILE_BLOCK_BITS = 54
 
 
 def publish_source_files(
-    lines: DataFrame, topic: Topic, now: datetime | None = None, scratch: str | None = None
+    lines: DataFrame, topic: Topic, reports: str, now: datetime | None = None
 ) -> DataFrame:
-    """Publish every row of the sound files as JSON keyed by user. Returns the refused files.
+    """Publish every row of the sound files as JSON keyed by user.
 
     A file is refused if its header lacks a column or any line has a bad or missing number, so
-    that it can be corrected and sent again without sending any row twice.
+    that it can be corrected and sent again without sending any row twice. Returns the refused
+    files, which are also stored in `reports/refused_files`.
     """
-    parsed = parse_source_lines(lines)
-    refused = materialize(_refusals(lines, parsed), scratch)
-    log_findings(logger, "refused source files", refused)
-    sound = lookup(lines, refused.select("file_name"), ["file_name"], "anti")
-    topic.publish(encode(stamp_ingest(parse_source_lines(sound), now)))
+    with ScratchScope():
+        source = SourceFiles(lines)
+        files = materialize(_with_first_faults(source))
+        refused = report_findings("refused files", _refusals(files), f"{reports}/refused_files")
+        rows = _sequenced(source.data_lines, files.where("fault IS NULL"))
+        topic.publish(encode(stamp_ingest(with_source_fields(rows), now)))
     return refused
 
 
-def publish_folder(spark: SparkSession, pattern: str, topic: Topic, report: str) -> DataFrame:
-    """Publish the CSV files at a path or pattern. Those not published go in the table `report`."""
-    with temporary_folder(spark) as scratch:
-        folder = read_text_files(spark, pattern, scratch)
-        log_findings(logger, "unreadable source files", folder.unreadable)
-        refused = publish_source_files(folder.lines, topic, scratch=scratch)
-        return store(refused.unionByName(folder.unreadable, allowMissingColumns=True), report)
+def publish_folder(spark: SparkSession, pattern: str, topic: Topic, reports: str) -> DataFrame:
+    """Publish the CSV files at a path or pattern, and return those that were not published.
+
+    Files that cannot be read are skipped, and stored in `reports/unreadable_files`.
+    """
+    with ScratchScope():
+        folder = read_text_files(spark, pattern)
+        path = f"{reports}/unreadable_files"
+        unreadable = report_findings("unreadable files", folder.unreadable, path)
+        refused = publish_source_files(folder.lines, topic, reports)
+    return refused.unionByName(unreadable, allowMissingColumns=True)
+
+
+def refused_files(lines: DataFrame) -> DataFrame:
+    """The files that publishing would refuse, each with its first bad `line_no` and `reason`."""
+    return _refusals(_with_first_faults(SourceFiles(lines)))
+
+
+def _refusals(files: DataFrame) -> DataFrame:
+    return files.where("fault IS NOT NULL").select("file_name", "fault.*")
+
+
+def _with_first_faults(source: SourceFiles) -> DataFrame:
+    """Per file: its `places`, the number of its `last_line`, and its first `fault`, if any."""
+    line_fault = """
+        min(IF(reject_reason IS NULL, NULL, struct(
+            first_line AS line_no,
+            IF(reject_reason = 'header', 'no header', 'bad ' || reject_reason) AS reason)))
+    """
+    header_fault = "struct(0L AS line_no, 'header lacks ' || array_join(lacks, ', ') AS reason)"
+    return (
+        source.parsed()
+        .groupBy("file_name", "reject_reason")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .groupBy("file_name")
+        .agg(F.expr(line_fault).alias("fault"), F.max("last_line").alias("last_line"))
+        .join(source.headers, "file_name", "full")
+        .withColumn("fault", F.expr(f"IF(size(lacks) > 0, {header_fault}, fault)"))
+        .drop("lacks")
+    )
+
+
+def _sequenced(data_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of `files`, with `places` and a unique `sequence` that follows each file's order.
+
+    Each file is given its own range of numbers, so no line has to be sorted.
+    """
+    ranges = with_preceding(
+        files.withColumn("name_hash", F.xxhash64("file_name")),
+        [],
+        "name_hash",
+        sums={"range_start": F.col("last_line")},
+        block_bits=_FILE_BLOCK_BITS,
+    )
+    ranges = materialize(ranges.select("file_name", "places", "range_start"))
+    placed = HotKeys(files, ["file_name"], count="last_line").lookup(data_lines, ranges)
+    return placed.withColumn("sequence", F.col("range_start") + F.col("line_no"))

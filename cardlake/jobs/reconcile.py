@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import Analysis, exact_distinct
-from cardlake.sources.scratch import materialize, temporary_folder
+from cardlake.sources.scratch import ScratchScope, materialize
 from cardlake.sources.tables import Table, store
 
 _FINDING = """
@@ -45,8 +45,8 @@ def reconcile_gold(
     should be stopped meanwhile.
     """
     has_distinct = set(analysis.distinct) <= set(gold.schema.names)
-    with temporary_folder(gold.spark) as scratch:
-        truth = materialize(analysis(bronze, exact_distinct if has_distinct else None), scratch)
+    with ScratchScope():
+        truth = materialize(analysis(bronze, exact_distinct if has_distinct else None))
         findings = store(check_gold(gold.read(), truth, analysis), report_path)
 
         def check_again(repaired: DataFrame) -> None:

@@ -1,19 +1,22 @@
 """Telling the operator of a job what it left out."""
 
-from logging import WARNING, Logger
+import logging
 
 from pyspark.sql import DataFrame
 
-_SHOWN = 5
-_SHOWN_CHARACTERS = 200
+from cardlake.frames import counting
+from cardlake.sources.tables import store
 
+logger = logging.getLogger(__name__)
 
-def log_findings(logger: Logger, what: str, findings: DataFrame) -> None:
-    """Log a few examples. The jobs return the findings in full, since there may be very many."""
-    if not logger.isEnabledFor(WARNING):
-        return
-    examples = findings.take(_SHOWN + 1)
-    if examples:
-        shown = [str(row.asDict())[:_SHOWN_CHARACTERS] for row in examples[:_SHOWN]]
-        more = ["and more"] if len(examples) > _SHOWN else []
-        logger.warning("%s:\n  %s", what, "\n  ".join(shown + more))
+
+def report_findings(what: str, findings: DataFrame, path: str) -> DataFrame:
+    """Make the findings the content of the table at `path`, and read them from there.
+
+    Only their number is logged: there may be very many, and rejected lines hold card numbers.
+    """
+    findings, found = counting(findings)
+    stored = store(findings, path)
+    if found():
+        logger.warning("%s: %d, listed in %s", what, found(), path)
+    return stored

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import event_date, utc_month
-from cardlake.operators.joins import HotKeys, join_by_key, lookup
-from cardlake.sources.tables import Partitioning, Table
+from cardlake.operators.joins import HotKeys, join_by_key
+from cardlake.sources.partitioning import Partitioning
+from cardlake.sources.tables import Table
 
 CARD = ("user_id", "card_number")
 MERCHANT = ("merchant_name", "merchant_city", "merchant_state", "zip_code", "mcc")
@@ -55,17 +56,15 @@ class StarSchema:
 
     def load(self, deliveries: DataFrame) -> None:
         """Add new members, then new facts. A load can be repeated, also after an interruption."""
-        rows = deliveries.withColumns(
-            {"event_date": event_date(), "arrival_month": utc_month("kafka_timestamp")}
-        ).select("delivery_id", "event_date", "amount", "is_fraud", "arrival_month", *CARD, *MERCHANT)
-        facts = rows
+        dates = {"event_date": event_date(), "arrival_month": utc_month("kafka_timestamp")}
+        facts = deliveries.withColumns(dates)
+        facts = facts.select("delivery_id", "amount", "is_fraud", *dates, *CARD, *MERCHANT)
         if self.facts.exists():
-            loaded = self.facts.read(self.facts.partitions_of(rows))
-            facts = rows.join(loaded.select("delivery_id"), "delivery_id", "anti")
+            loaded = self.facts.read(self.facts.partitions_of(facts))
+            facts = facts.join(loaded.select("delivery_id"), "delivery_id", "anti")
         for dimension in self.dimensions:
-            dimension.add_members(rows)
-            hot = HotKeys.find(rows, dimension.attributes)
-            facts = lookup(facts, dimension.table.read(), dimension.attributes, hot=hot)
+            dimension.add_members(deliveries)
+            facts = HotKeys(deliveries, dimension.attributes).lookup(facts, dimension.table.read())
             facts = facts.drop(*dimension.attributes)
         self.facts.append(facts, rebalance=False)
 
@@ -73,6 +72,5 @@ class StarSchema:
         """Every fact with the attributes of its members."""
         facts = joined = self.facts.read().drop("arrival_month")
         for dimension in reversed(self.dimensions):
-            hot = HotKeys.find(facts, [dimension.key])
-            joined = lookup(joined, dimension.table.read(), [dimension.key], hot=hot)
+            joined = HotKeys(facts, [dimension.key]).lookup(joined, dimension.table.read())
         return joined

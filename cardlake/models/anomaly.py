@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.flags import CHIP, ONLINE, SWIPE
 from cardlake.functions.money import summed
 from cardlake.operators.enrich import written_hour
-from cardlake.operators.joins import HotKeys, lookup
+from cardlake.operators.joins import HotKeys
 from cardlake.sources.scratch import materialize
 
 # How many of a user's own rows weigh as much as the habits of the crowd.
@@ -44,12 +44,12 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         for kind in range(kinds)
     }
     places = materialize(rows.groupBy(*_PLACE).agg(*(v.alias(name) for name, v in sums.items())))
-    crowd = places.agg(*summed(*sums)).fillna(0).first().asDict()
-    users = places.groupBy("user_id").agg(*summed(*sums))
+    users = materialize(places.groupBy("user_id").agg(*summed(*sums)))
+    crowd = users.agg(*summed(*sums)).fillna(0).first().asDict()
     visits = places.select(*_PLACE, F.col("rows").alias("visits"))
 
-    hot = HotKeys.find(transactions, ["user_id"])
-    known = lookup(lookup(rows, visits, _PLACE, hot=hot), users, ["user_id"], hot=hot)
+    placed = HotKeys(places, _PLACE, count="rows").lookup(rows, visits)
+    known = HotKeys(users, ["user_id"], count="rows").lookup(placed, users)
     score = _place_surprise() + _size_surprise(crowd)
     for habit in _HABITS:
         score += _habit_surprise(habit, crowd)

@@ -7,7 +7,7 @@ shape of a day, so that quiet states are not forecast by their noise.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import HOUR, start_of, timed
@@ -33,7 +33,7 @@ def forecast_week(transactions: DataFrame, learn_from: date, week_start: date) -
     if span <= 0:
         raise ValueError(f"nothing to learn from between {learn_from} and {week_start}")
 
-    def weight(hour):
+    def weight(hour: Column | int) -> Column | float:
         return 0.5 ** (-hour / (WEEK_HOURS * _HALF_LIFE_WEEKS))
 
     hour, slot = F.col("hour"), F.col("slot")
@@ -51,11 +51,12 @@ def forecast_week(transactions: DataFrame, learn_from: date, week_start: date) -
     )
     weeks = sum(weight(past - past % WEEK_HOURS) for past in range(-span, 0)) / WEEK_HOURS
 
-    states = slots.groupBy("merchant_state").agg(F.sum("history").alias("volume")).where("volume > 0")
+    states = slots.groupBy("merchant_state").agg(F.sum("history").alias("volume"))
     common = F.posexplode(F.lit(_common_shape(slots))).alias("slot", "common_share")
     share = F.expr(f"(history + {_BLEND_ROWS} * common_share) / (volume + {_BLEND_ROWS})")
     return (
-        states.select("*", common)
+        states.where("volume > 0")
+        .select("*", common)
         .join(slots, ["merchant_state", "slot"], "left")
         .fillna(0)
         .select(

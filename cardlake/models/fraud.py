@@ -7,9 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.frames import stacked
 from cardlake.functions.flags import NO, is_fraud, is_labelled
 from cardlake.operators.ordered import with_preceding
-from cardlake.sources.scratch import materialize, temporary_folder
+from cardlake.sources.scratch import ScratchScope, materialize
 
 # Every feature has few values and a value for null, so no row is unfit for scoring.
 _FEATURES = {
@@ -34,14 +35,13 @@ class FraudModel:
     def __init__(self, stages: PipelineModel):
         self._stages = stages
 
-    @staticmethod
-    def train(transactions: DataFrame, path: str) -> None:
-        """Learn from all the labelled rows in one pass, and save to a path that is still free.
+    @classmethod
+    def train(cls, transactions: DataFrame) -> "FraudModel":
+        """Learn from all the labelled rows, in one pass over them.
 
         Rows with equal features and label become one weighted example. That gives the same model,
         and the solver then iterates over those combinations instead of over the data.
         """
-        spark = transactions.sparkSession
         columns = ", ".join(f"{value} AS {name}" for name, value in _FEATURES.items())
         prepare = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
         hasher = FeatureHasher(
@@ -50,18 +50,24 @@ class FraudModel:
         labelled = prepare.transform(transactions.where(is_labelled()))
         examples = labelled.groupBy(*_FEATURES, is_fraud().cast("long").alias("label")).count()
         # One featureless example per label keeps the model defined when a label never occurs.
-        prior = spark.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
-        with temporary_folder(spark) as scratch:
-            smoothed = examples.unionByName(prior, allowMissingColumns=True)
-            examples = materialize(smoothed.hint("rebalance"), scratch)
-            penalty = _PRIOR_ROWS / examples.agg(F.sum("count")).first()[0]
-            learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_MAX_ITERATIONS)
-            PipelineModel([prepare, hasher, learner.fit(hasher.transform(examples))]).save(path)
+        prior = transactions.sparkSession.sql("SELECT explode(array(0L, 1L)) AS label, 1L AS count")
+        with ScratchScope():
+            examples = materialize(stacked([examples, prior]).hint("rebalance"))
+            learner = LogisticRegression(
+                weightCol="count",
+                regParam=_PRIOR_ROWS / examples.agg(F.sum("count")).first()[0],
+                maxIter=_MAX_ITERATIONS,
+            )
+            return cls(PipelineModel([prepare, hasher, learner.fit(hasher.transform(examples))]))
 
     @classmethod
     def load(cls, path: str) -> "FraudModel":
         return cls(PipelineModel.load(path))
 
+    def save(self, path: str) -> None:
+        """Store the model with its feature preparation, at a path that is still free."""
+        self._stages.save(path)
+
     @property
     def uid(self) -> str:
         return self._stages.uid

@@ -4,82 +4,41 @@ Each pass is written to the shared folder, which keeps plans short and bounds wh
 costs. Joins from edges to nodes salt the hubs, and no node's neighbours are ever collected.
 """
 
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.frames import counting
 from cardlake.operators.joins import HotKeys, lookup
-from cardlake.sources.scratch import counting, materialize, temporary_folder
+from cardlake.sources.scratch import ScratchScope, materialize
 
 _PASSES_BETWEEN_CHAIN_CUTS = 6
 _STEPS_BETWEEN_WRITES = 5
 
 
-@dataclass(frozen=True)
-class _Stored:
-    """Rows in the scratch folder, and their number."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, scratch: str) -> "_Stored":
-        rows, written = counting(rows)
-        return cls(materialize(rows, scratch), written()["rows"])
-
-    def hubs(self, column: str) -> HotKeys:
-        return HotKeys.find(self.rows, [column], known_rows=self.size)
-
-    def join_ends(self, nodes: DataFrame, how: str) -> DataFrame:
-        """Join edges to `nodes` at both ends. Its other columns get the suffixes _a and _b."""
-        joined = self.rows
-        for end in ("a", "b"):
-            renamed = nodes.toDF(*(end if n == "node" else f"{n}_{end}" for n in nodes.columns))
-            joined = lookup(joined, renamed, [end], how, self.hubs(end))
-        return joined
-
-
-def _both_directions(edges: DataFrame, *keep: str) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *keep)
-
-
-def _degrees(edges: DataFrame) -> DataFrame:
-    return _both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"))
-
-
-def connected_components(edges: DataFrame, result_folder: str | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of the edges with its `component`, which is named after one of its nodes.
 
     In each pass every node merges into the neighbour, or itself, with the lowest hash. That
     shrinks the graph by a constant factor whatever its shape, so even a long chain needs only a
     logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    with temporary_folder(edges.sparkSession) as scratch:
-        graph = _Stored.of(edges.select("a", "b"), scratch)
-        merges: list[_Stored] = []
-        while graph.size:
-            merges.append(_Stored.of(_leaders(graph.rows, seed=len(merges)), scratch))
-            contracted = graph.join_ends(merges[-1].rows, "inner").selectExpr(
+    with ScratchScope() as scratch:
+        graph, edge_count = _materialize_and_count(edges.select("a", "b"))
+        merges: list[DataFrame] = []
+        while edge_count:
+            merges.append(materialize(_leaders(graph, seed=len(merges))))
+            contracted = _join_ends(graph, merges[-1], "inner").selectExpr(
                 "least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"
             )
-            graph = _Stored.of(contracted.where("a <> b").distinct(), scratch)
+            graph, edge_count = _materialize_and_count(contracted.where("a <> b").distinct())
 
         labels = edges.selectExpr("a AS node", "a AS component").limit(0)
         for merge in reversed(merges):
-            later = labels.withColumnRenamed("node", "leader")
-            followed = lookup(merge.rows, later, ["leader"], "left", merge.hubs("leader"))
+            followed = lookup(merge, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
             labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-        return materialize(labels, result_folder)
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
-
-    best = _both_directions(edges).groupBy("node").agg(F.min(ranked("neighbour")).alias("best"))
-    return best.select("node", F.least("best", ranked("node"))["name"].alias("leader"))
+        return scratch.keep(labels)
 
 
 def two_core(edges: DataFrame) -> DataFrame:
@@ -89,48 +48,80 @@ def two_core(edges: DataFrame) -> DataFrame:
     peeled until none is left. Since that takes a pass per node of a dangling chain, every few
     passes whole chains are found and cut at once.
     """
-    with temporary_folder(edges.sparkSession) as scratch:
-        graph = _Stored.of(edges, scratch)
+    is_leaf = F.col("degree") == 1
+    with ScratchScope() as scratch:
+        graph = materialize(edges)
         for passes in count(1):
-            degrees, found = counting(_degrees(graph.rows), leaves=F.col("degree") == 1)
-            degrees = materialize(degrees, scratch)
-            if not found()["leaves"]:
+            degrees, leaf_count = _materialize_and_count(_degrees(graph), is_leaf)
+            if not leaf_count:
                 break
-            doomed = degrees.where("degree = 1").select("node")
+            doomed = degrees.where(is_leaf).select("node")
             if passes % _PASSES_BETWEEN_CHAIN_CUTS == 0:
-                doomed = doomed.union(_dangling_chains(graph, degrees, scratch)).distinct()
-            graph = _Stored.of(graph.join_ends(doomed, "anti"), scratch)
-        return materialize(graph.join_ends(degrees, "inner"))
-
-
-def _dangling_chains(graph: _Stored, degrees: DataFrame, scratch: str) -> DataFrame:
-    """The nodes of every unbranched path that ends in a leaf."""
-    unbranched = graph.join_ends(degrees.where("degree <= 2").select("node"), "semi")
-    chains = connected_components(unbranched, scratch)
-    loose = chains.join(degrees.where("degree = 1"), "node", "semi").select("component").distinct()
-    return lookup(chains, loose, ["component"], "semi").select("node")
+                doomed = materialize(doomed.union(_dangling_chains(graph, degrees)).distinct())
+            graph = materialize(_join_ends(graph, doomed, "anti"))
+        return scratch.keep(_join_ends(graph, degrees, "inner"))
 
 
 def spread_scores(nodes: DataFrame, edges: DataFrame, restart: float, steps: int) -> DataFrame:
     """Let each node's `own` score spread along edges with a `weight`, and add the final `score`.
 
     In each step all nodes at once take `restart` times their own score, and for the rest the
-    weighted mean of their neighbours' previous scores. Every `node` needs an edge.
+    weighted mean of their neighbours' previous scores. Every `node` needs an edge. The edges
+    are read several times, so they should be stored.
     """
-    with temporary_folder(nodes.sparkSession) as scratch:
+    with ScratchScope() as scratch:
         # Numbers are cheaper to shuffle than names. They are stored before use, so they hold.
-        numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), scratch)
-        ends = _Stored.of(edges, scratch).join_ends(numbered.select("node", "id", "own"), "inner")
+        numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+        ends = _join_ends(edges, numbered.select("node", "id", "own"), "inner")
         directed = "stack(2, id_a, id_b, own_b, id_b, id_a, own_a) AS (id, target, own)"
-        flows = _Stored.of(ends.selectExpr(directed, "weight"), scratch)
-        hubs = flows.hubs("id")
+        flows = materialize(ends.selectExpr(directed, "weight"))
+        hubs = HotKeys(flows, ["id"])
 
         mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
         next_score = (restart * F.max("own") + (1 - restart) * mean).alias("score")
         scores = numbered.selectExpr("id", "own AS score")
         for step in range(1, steps + 1):
-            arriving = lookup(flows.rows, scores, ["id"], hot=hubs)
+            # Without hubs, the scores are joined as the step before left them partitioned.
+            arriving = hubs.lookup(flows, scores) if hubs.exist() else flows.join(scores, "id")
             scores = arriving.groupBy(F.col("target").alias("id")).agg(next_score)
             if step % _STEPS_BETWEEN_WRITES == 0 and step < steps:
-                scores = materialize(scores, scratch)
-        return materialize(numbered.join(scores, "id").drop("id"))
+                scores = materialize(scores)
+        return scratch.keep(numbered.join(scores, "id").drop("id"))
+
+
+def _materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    rows, written = counting(rows, where)
+    return materialize(rows), written()
+
+
+def _join_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """Join edges to `nodes` at both ends. Its other columns get the suffixes _a and _b."""
+    joined = edges
+    for end in ("a", "b"):
+        renamed = nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
+        joined = HotKeys(edges, [end]).lookup(joined, renamed, how)
+    return joined
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return _both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"))
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
+
+    best = _both_directions(edges).groupBy("node").agg(F.min(ranked("neighbour")).alias("best"))
+    return best.select("node", F.least("best", ranked("node"))["name"].alias("leader"))
+
+
+def _dangling_chains(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The nodes of every unbranched path that ends in a leaf."""
+    unbranched = _join_ends(edges, degrees.where("degree <= 2").select("node"), "semi")
+    chains = connected_components(unbranched)
+    loose = chains.join(degrees.where("degree = 1"), "node", "semi").select("component").distinct()
+    return lookup(chains, loose, ["component"], "semi").select("node")

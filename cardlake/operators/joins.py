@@ -1,22 +1,35 @@
 """Joins in which null matches null, and in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.frames import fits_broadcast
+
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cardlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
 # A key outside the largest MAX_HOT_KEYS holds less than one part in MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 4096
-MAX_SLICES = 2048
+MAX_SLICES = 8192
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+class DuplicateKeyError(ValueError):
+    """Rows that should have had one key each hold one twice."""
+
+
+def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first()
+    if repeated is not None:
+        key = {name: repeated[name] for name in keys}
+        raise DuplicateKeyError(f"{repeated['_rows']} rows have the key {key}")
+
+
 def join_by_key(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -26,75 +39,74 @@ def join_by_key(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The key values with too many rows for one task, known by their hashes.
+    """The values of `keys` that have too many `rows` for one task.
 
-    They are estimated, and decide only where a row is processed. Every row is processed either
-    way, so a key that is missed or wrongly included changes no result.
+    They are estimated when first needed, in one pass over the key columns. Rows that are already
+    totalled per key can name their `count` column instead. Hot keys decide only where a row is
+    processed, so a key that is missed or wrongly included changes no result.
     """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], known_rows: int | None = None) -> "HotKeys":
-        """Estimate the hot keys in one pass over the key columns, unless the rows are too few."""
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        if known_rows is not None and known_rows < limit:
-            return cls(tuple(keys))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        largest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg((F.count("*") / fraction).alias("key_rows"))
-            .where(F.col("key_rows") >= limit)
-            .orderBy(F.desc("key_rows"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not largest:
-            return cls(tuple(keys))
-        slices = min(MAX_SLICES, 4 * ceil(largest[0].key_rows / limit))
-        return cls(tuple(keys), tuple(row.key_hash for row in largest), slices)
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def holds_row(self) -> Column:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], count: str | None = None):
+        self._rows = rows
+        self._keys = tuple(keys)
+        self._count = count
+        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
+        self._hot_from = int(setting)
+
+    @cached_property
+    def sizes(self) -> dict[int, float]:
+        """The number of rows of each hot key, by the key's hash."""
+        key_hash = F.xxhash64(*self._keys)
+        if self._count:
+            sizes = self._rows.select(key_hash, F.col(self._count).alias("size"))
+        elif fits_broadcast(self._rows):
+            return {}
+        else:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / self._hot_from)
+            sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+            sizes = sample.groupBy(key_hash).agg((F.count("*") / fraction).alias("size"))
+        hot = sizes.where(F.col("size") >= self._hot_from)
+        return dict(hot.orderBy(F.desc("size")).take(MAX_HOT_KEYS))
+
+    def exist(self) -> bool:
+        return bool(self.sizes)
+
+    def hold_row(self) -> Column:
         """Whether a row has a hot key. Never null."""
-        if not self:
+        if not self.exist():
             return F.lit(False)
-        columns = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        columns = ", ".join(f"`{key}`" for key in self._keys)
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.sizes)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`. It follows from the row's content, so a retried task assigns the same."""
-        salt = F.pmod(F.xxhash64(*rows.columns), self.slices).cast("int")
-        return rows.withColumn("_slice", F.when(self.holds_row(), salt).otherwise(0))
+        """Add `_slice`. It follows from the row's content, so a retried task assigns the same.
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key for every `_slice` that `spread` can assign."""
-        last = F.when(self.holds_row(), self.slices - 1).otherwise(0)
-        return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), last)))
+        Rows need a column that tells copies apart, such as their id.
+        """
+        salt = F.pmod(F.xxhash64(*rows.columns), self._slices).cast("int")
+        return rows.withColumn("_slice", F.when(self.hold_row(), salt).otherwise(0))
+
+    def lookup(self, rows: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that have these hot keys to a dimension that has one row per key.
+
+        A dimension within Spark's size limit is broadcast, and skew does not matter. Otherwise
+        the rows of each hot key are cut into slices, and its one dimension row goes to them all.
+        """
+        if fits_broadcast(dimension) or not self.exist():
+            return join_by_key(rows, dimension, self._keys, how)
+        last_slice = F.when(self.hold_row(), self._slices - 1).otherwise(0)
+        repeated = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
+        return join_by_key(self.spread(rows), repeated, [*self._keys, "_slice"], how).drop("_slice")
+
+    @property
+    def _slices(self) -> int:
+        return min(MAX_SLICES, 4 * ceil(max(self.sizes.values(), default=1) / self._hot_from))
 
 
 def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a dimension that has one row per key, salting the hot keys.
-
-    Nothing is broadcast by force: Spark does so when it finds the dimension small. Pass `hot`
-    to reuse what was found for the same rows, on these keys or some of them.
-    """
-    if hot is None:
-        hot = HotKeys.find(rows, keys)
-    if not hot:
-        return join_by_key(rows, dimension, keys, how)
-    joined = join_by_key(hot.spread(rows), hot.replicate(dimension), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    """Join many rows to a dimension that has one row per key, however skewed the keys are."""
+    return HotKeys(rows, keys).lookup(rows, dimension, how)

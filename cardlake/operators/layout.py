@@ -1,0 +1,21 @@
+"""Deciding which task, and so which file, each row goes to."""
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def deal_out(rows: DataFrame, group: Column, tasks: Mapping[int, int], row_id: str) -> DataFrame:
+    """Give each value of the integer `group` so many `tasks` of its own, evenly filled.
+
+    Hash partitioning would let two groups share a task. `tasks` must name every group.
+    """
+    *first_tasks, task_count = accumulate(tasks.values(), initial=0)
+    entries = ", ".join(
+        f"{value}, array({first}, {count})"
+        for (value, count), first in zip(tasks.items(), first_tasks, strict=True)
+    )
+    run = F.expr(f"map({entries})")[group]
+    return rows.repartitionById(task_count, run[0] + F.pmod(F.hash(row_id), run[1]))

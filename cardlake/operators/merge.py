@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from cardlake.frames import cached
 from cardlake.operators.joins import join_by_key
-from cardlake.sources.scratch import cached
-from cardlake.sources.tables import Batch, KeyedTable, Table
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
 
 
 def accumulate(
@@ -16,16 +17,21 @@ def accumulate(
 
     `combine` holds the aggregates that turn a stored row and a new row into one.
     """
+
+    def added_to(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(partials).groupBy(*table.keys).agg(*combine)
+
     if table.has_applied(batch):
         return
     if not table.exists():
         table.upsert(partials, batch, check_keys=False)
-        return
-    with cached(partials):
-        stored = table.read(table.partitions_of(partials))
-        touched = join_by_key(stored, partials.select(*table.keys), table.keys, "semi")
-        totals = touched.unionByName(partials).groupBy(*table.keys).agg(*combine)
-        table.upsert(totals, batch, check_keys=False)
+    elif table.is_small():
+        table.replace(added_to(table.read()), batch=batch, rebalance=False)
+    else:
+        with cached(partials):
+            stored = table.read(table.partitions_of(partials))
+            touched = join_by_key(stored, partials.select(*table.keys), table.keys, "semi")
+            table.upsert(added_to(touched), batch, check_keys=False)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

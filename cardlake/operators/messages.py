@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import event_second
 from cardlake.functions.json_values import framed_object, parse_framed, utf8_text
 from cardlake.functions.text import empty_as_null
-from cardlake.schema import DELIVERY, INTEGER_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS
+from cardlake.schema import DELIVERY, INTEGER_FIELDS, NUMERIC_FIELDS, RECORD, RECORD_FIELDS
 
 REQUIRED_FIELDS = ("user_id", "year", "month", "day", "time", "amount")
 
@@ -14,7 +14,7 @@ _MOST_TOPIC_PARTITIONS = 100_000
 
 # Numbers are parsed as variants, which keep their JSON type, so that a wrongly typed field
 # costs only that field. Text fields take any JSON value, as its text.
-_PAYLOAD_TYPE = "STRUCT<{}>".format(
+_LOOSE_RECORD = "STRUCT<{}>".format(
     ", ".join(
         f"{name}: {'VARIANT' if name in NUMERIC_FIELDS else 'STRING'}" for name in RECORD_FIELDS
     )
@@ -39,7 +39,7 @@ def decode(messages: DataFrame) -> DataFrame:
     well-formed JSON object gives a row in which every field is null.
     """
     decoded = _with_fields(messages).withColumn("message_key", key_text())
-    return decoded.drop("message_value", "_payload")
+    return decoded.drop("message_value", "_declared", "_loose")
 
 
 def deliveries(messages: DataFrame) -> DataFrame:
@@ -51,18 +51,18 @@ def deliveries(messages: DataFrame) -> DataFrame:
 def validate(messages: DataFrame) -> DataFrame:
     """Add the record fields and `reason`: the first thing wrong with the message, or null."""
     mistyped = " OR ".join(
-        f"({name} IS NULL AND schema_of_variant(_payload.{name}) <> 'VOID')"
+        f"({name} IS NULL AND schema_of_variant(_loose.{name}) <> 'VOID')"
         for name in NUMERIC_FIELDS
     )
     incomplete = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS)
     reason = (
         F.when(F.expr("coalesce(length(message_value), 0) = 0"), "empty")
-        .when(F.isnull("_payload"), "not_object")
+        .when(F.isnull("_declared") & F.isnull("_loose"), "not_object")
         .when(F.expr(mistyped), "wrong_type")
         .when(F.expr(incomplete), "incomplete")
         .when(event_second().isNull(), "bad_event_time")
     )
-    return _with_fields(messages).withColumn("reason", reason).drop("_payload")
+    return _with_fields(messages).withColumn("reason", reason).drop("_declared", "_loose")
 
 
 def key_text() -> Column:
@@ -70,17 +70,24 @@ def key_text() -> Column:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    # The one-element explode keeps later filters from being rewritten into a parse per field.
-    frame = parse_framed(utf8_text(F.col("message_value")), _PAYLOAD_TYPE)
+    """Add the record fields, and the message as `_declared` or else as `_loose`.
+
+    Nearly every message fits the declared types. Only the rest are parsed a second time.
+    """
+    text = utf8_text(F.col("message_value"))
+    salvaged = ", ".join(f"{_typed_field(name)} AS {name}" for name in RECORD_FIELDS)
     return (
-        messages.withColumn("_payload", F.explode(F.array(frame)))
-        .withColumn("_payload", framed_object(F.col("_payload")))
-        .selectExpr("*", *(f"{_typed_field(name)} AS {name}" for name in RECORD_FIELDS))
+        messages.withColumn("_declared", parse_framed(text, RECORD.simpleString()))
+        .withColumn("_declared", framed_object(F.col("_declared")))
+        .withColumn("_loose", F.when(F.isnull("_declared"), parse_framed(text, _LOOSE_RECORD)))
+        .withColumn("_loose", framed_object(F.col("_loose")))
+        # As a generator, inline keeps later filters from being rewritten into a parse per field.
+        .selectExpr("*", f"inline(array(coalesce(_declared, struct({salvaged}))))")
     )
 
 
 def _typed_field(name: str) -> str:
-    value = f"_payload.{name}"
+    value = f"_loose.{name}"
     if name in INTEGER_FIELDS:
         return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS INT), NULL)"
     if name in NUMERIC_FIELDS:

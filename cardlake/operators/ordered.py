@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import HotKeys, lookup
+from cardlake.sources.scratch import materialize
 
 BLOCK = "_block"
 
@@ -35,8 +36,9 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that have a lower position.
 
-    `position` is an integer column that is unique within a key and never null. On a key's first
-    row `sums` are 0 and `maxima` are null. `totals` are sums over the whole key.
+    `position` is an integer column that is never null and seldom repeats within a key; rows that
+    share one are taken in any order. On a key's first row `sums` are 0 and `maxima` are null.
+    `totals` are sums over the whole key. The rows are read twice.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     running = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
@@ -124,23 +126,20 @@ def nearest_in_time(
     several at that time, the lowest `delivery_id` wins. Both sides are merged on one timeline,
     so no pairs are formed however many rows share a key.
     """
-    columns = [*keys, "event_second"]
-    probes = rows.select(*columns)
-    hot = HotKeys.find(probes.unionByName(candidates.select(*columns)), keys)
-    wanted = lookup(
-        candidates.select(*columns, "delivery_id"), rows.select(*keys).distinct(), keys, "semi", hot
-    )
-
-    timeline = (
-        wanted.unionByName(probes, allowMissingColumns=True)
-        .groupBy(*columns)
-        .agg(F.min("delivery_id").alias("id"), F.bool_or(F.isnull("delivery_id")).alias("asked"))
+    instant = [*keys, "event_second"]
+    rows = materialize(rows)
+    offered = candidates.select(*instant, "delivery_id")
+    timeline = materialize(
+        lookup(offered, rows.select(*keys).distinct(), keys, "semi")
+        .unionByName(rows.select(*instant), allowMissingColumns=True)
+        .groupBy(*instant)
+        .agg(F.min("delivery_id").alias("id"), F.count_if(F.isnull("delivery_id")).alias("asking"))
         .withColumn("place", F.col("event_second") * (-1 if forward else 1))
     )
     candidate = F.when(F.isnotnull("id"), F.struct("place", "event_second", "id"))
     matches = (
         with_preceding(timeline, keys, "place", maxima={"match": candidate}, block_bits=SECOND_BITS)
-        .where(f"asked AND place - match.place <= {within}")
-        .selectExpr(*columns, "match.id AS match_id", "match.event_second AS match_second")
+        .where(f"asking > 0 AND place - match.place <= {within}")
+        .selectExpr(*instant, "match.id AS match_id", "match.event_second AS match_second")
     )
-    return lookup(rows, matches, columns, "left", hot)
+    return HotKeys(timeline, instant, count="asking").lookup(rows, matches, "left")

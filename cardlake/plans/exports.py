@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.trade import daily_dashboard
 from cardlake.functions.calendar import arrived_before, utc_month
-from cardlake.jobs import committed_merge
 from cardlake.jobs.bi_export import read_export, refresh_export
+from cardlake.jobs.committed_merge import merge_committed
+from cardlake.jobs.incremental_export import IncrementalExport
 from cardlake.jobs.masked_export import export_masked
 from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge
 from cardlake.jobs.publish import publish_source_files
-from cardlake.jobs.reporting import log_findings
 from cardlake.jobs.star_schema import StarSchema
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.part_files import data_lines, with_typed_cells
+from cardlake.sources.part_files import CommittedParts, with_typed_cells
 from cardlake.sources.scratch import new_work_folder
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import FolderTopic
@@ -39,9 +39,9 @@ def csv_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the file that the plain merge publishes."""
-    target = new_work_folder(spark, "export")
-    PlainMerge(Dataset(spark, data_dir).export_lines()).publish(target)
-    published = read_text_files(spark, f"{target}/{EXPORT_NAME}").lines
+    merge, at = PlainMerge(Dataset(spark, data_dir).export_lines()), new_locations(spark, "merge")
+    merge.publish(at.table("export"), at.table("reports"))
+    published = read_text_files(spark, at.table(f"export/{EXPORT_NAME}")).lines
     return published.select(F.col("line_no").alias("line_position"), "line_text")
 
 
@@ -60,7 +60,7 @@ def csv_to_bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the merged file after publishing, consuming and merging the source files."""
     at = new_locations(spark, "bi_export")
     topic = FolderTopic(at.table("topic"))
-    publish_source_files(Dataset(spark, data_dir).source_lines(), topic)
+    publish_source_files(Dataset(spark, data_dir).source_lines(), topic, at.table("reports"))
     refresh_export(spark, topic, at, at.table("export"))
     rows = read_export(spark, at.table("export"))
     return without_clock(rows).drop("kafka_timestamp", "ingested_at")
@@ -69,22 +69,21 @@ def csv_to_bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_committed_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the merge of committed files keeps, with their files and lines."""
     data, at = Dataset(spark, data_dir), new_locations(spark, "committed_merge")
-    return committed_merge.merge_committed_parts(
-        data.export_lines(), data.commit_log(), at.table("export"), at.table("quarantine")
-    ).kept
+    parts = CommittedParts(data.export_lines(), data.commit_log())
+    return merge_committed(parts, at.table("export"), at.table("reports")).kept
 
 
 def merge_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files and lines the merge of committed files leaves out, and why."""
     data = Dataset(spark, data_dir)
-    return committed_merge.left_out(data.export_lines(), data.commit_log())
+    return CommittedParts(data.export_lines(), data.commit_log()).left_out()
 
 
 def incremental_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incremental export takes and adds when it runs at the end of every month."""
     data = Dataset(spark, data_dir)
     lines, log = data.export_lines(), data.commit_log()
-    export = committed_merge.IncrementalExport(spark, new_work_folder(spark, "export"))
+    export = IncrementalExport(spark, new_work_folder(spark, "export"))
     month = utc_month("committed_at")
     runs = []
     for (run_month,) in sorted(log.select(month).distinct().collect()):
@@ -98,9 +97,10 @@ def incremental_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dashboard figures straight from the committed part files."""
     data = Dataset(spark, data_dir)
-    lines, committed = data.export_lines(), data.commit_log()
-    log_findings(logger, "left out of the dashboard", committed_merge.left_out(lines, committed))
-    return daily_dashboard(with_typed_cells(data_lines(lines, committed).where("is_whole")))
+    parts = CommittedParts(data.export_lines(), data.commit_log())
+    for reason, files, lines in parts.left_out().collect():
+        logger.warning("left out of the dashboard (%s): %d lines in %d files", reason, lines, files)
+    return daily_dashboard(with_typed_cells(parts.whole_lines))
 
 
 def star_schema_load(

@@ -13,7 +13,7 @@ from cardlake.streaming.batch_log import BatchLog
 from cardlake.streaming.bronze import BronzeIngest
 from cardlake.streaming.gold import start_distinct_estimates, start_gold_table
 from cardlake.streaming.medallion import MedallionApp
-from cardlake.streaming.seeded_gold import start_city_gold_from_history
+from cardlake.streaming.seeded_gold import SeededCityGold
 
 
 def _in_batch(
@@ -142,8 +142,9 @@ def stream_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_from_files_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table started from the source files and continued from the topic."""
-    data, at = Dataset(spark, data_dir), new_locations(spark, "seeded_gold")
-    return start_city_gold_from_history(data.source_lines(), data.topic(), at).result()
+    data, cities = Dataset(spark, data_dir), SeededCityGold(spark, new_locations(spark, "cities"))
+    cities.load_history(data.source_lines())
+    return cities.start(data.topic()).result()
 
 
 def gold_upsert_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from cardlake.streaming.bronze import BronzeIngest
 
 def publish_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source files as keyed JSON messages, and read the messages back."""
-    topic = FolderTopic(new_work_folder(spark, "topic"))
-    publish_source_files(Dataset(spark, data_dir).source_lines(), topic)
+    at = new_locations(spark, "publish")
+    topic = FolderTopic(at.table("topic"))
+    publish_source_files(Dataset(spark, data_dir).source_lines(), topic, at.table("reports"))
     return decode(topic.read(spark)).select("message_key", *SOURCE_FIELDS, "source")
 
 

@@ -22,10 +22,11 @@ logger = logging.getLogger(__name__)
 def fraud_classifier(
     spark: SparkSession, data_dir: str, score_from: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """Fraud scores for the rows that arrived from `score_from` on, learned from the earlier ones."""
+    """Fraud scores for the rows that arrived from `score_from` on, learned from earlier ones."""
     transactions, at = Dataset(spark, data_dir).transactions(), new_locations(spark, "classifier")
-    FraudModel.train(transactions.where(arrived_before(score_from)), at.table("model"))
-    scored = FraudModel.load(at.table("model")).score(transactions.where(~arrived_before(score_from)))
+    model = FraudModel.train(transactions.where(arrived_before(score_from)))
+    model.save(at.table("model"))
+    scored = model.score(transactions.where(~arrived_before(score_from)))
     scores = store(scored.select("delivery_id", "is_fraud", "fraud_score"), at.table("scores"))
     logger.info("area under the ROC curve: %s", area_under_roc(scores, "fraud_score"))
     return scores
@@ -36,7 +37,7 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """A fraud score for every message, from a saved model of the rows before `learn_until`."""
     data, at = Dataset(spark, data_dir), new_locations(spark, "scoring")
-    FraudModel.train(data.transactions().where(arrived_before(learn_until)), at.table("model"))
+    FraudModel.train(data.transactions().where(arrived_before(learn_until))).save(at.table("model"))
     return start_fraud_scoring(spark, data.topic(), at.table("model"), at).result()
 
 

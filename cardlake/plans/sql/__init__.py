@@ -28,6 +28,7 @@ def statements() -> dict[str, str]:
     views = _texts(files(__name__) / "views")
     complete = {}
     for plan, text in _texts(files(__name__)).items():
-        defined = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _views_for(text, views).items())
+        needed = _views_for(text, views)
+        defined = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed.items())
         complete[plan] = f"WITH {defined}\nSELECT * FROM (\n{text})" if defined else text
     return complete

@@ -1,4 +1,4 @@
-"""The declared shapes of the data. Types are never inferred: zip codes and card numbers are text."""
+"""The declared shapes of the data. Types are never inferred: zip and card numbers are text."""
 
 from pyspark.sql.types import (
     BinaryType,

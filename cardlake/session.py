@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -31,6 +32,7 @@ def build_session(
     app_name: str = "cardlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` win over those of spark-submit, which win over the defaults."""
+    # Until the JVM is connected, a SparkConf does not see what spark-submit was given.
     SparkContext._ensure_initialized()
     conf = SparkConf().setAppName(app_name)
     for key, value in DEFAULT_SETTINGS.items():
@@ -43,3 +45,19 @@ def build_session(
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,6 +12,10 @@ from cardlake.sources.topics import FolderTopic
 
 _DAILY_PARTITIONS_FROM_BYTES = 8 << 30
 
+# Spark cuts files into tasks of at least 4 MB, but far less compressed JSON keeps a core busy.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_MESSAGE_BYTES_PER_TASK = 256 << 10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,7 +32,11 @@ class Dataset:
         return parquet_stream(self.spark, self._path("card_transactions"), DELIVERY)
 
     def topic(self) -> FolderTopic:
-        return FolderTopic(self._path("txn_messages"))
+        """The transaction messages. A small topic is dealt out, so that more cores decode it."""
+        size, cores = self._size("txn_messages"), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _MESSAGE_BYTES_PER_TASK)
+        is_worth_it = tasks > 1 and size < tasks * _SMALLEST_SPLIT_BYTES / 2
+        return FolderTopic(self._path("txn_messages"), tasks=tasks if is_worth_it else None)
 
     def messages(self) -> DataFrame:
         return self.topic().read(self.spark)
@@ -47,8 +55,10 @@ class Dataset:
 
     def partition_days(self) -> int:
         """A partition width for tables derived from the transactions that avoids tiny files."""
-        size = Storage(self.spark, self.folder).size(self._path("card_transactions"))
-        return 1 if size >= _DAILY_PARTITIONS_FROM_BYTES else 16
+        return 1 if self._size("card_transactions") >= _DAILY_PARTITIONS_FROM_BYTES else 16
+
+    def _size(self, name: str) -> int:
+        return Storage(self.spark, self.folder).size(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

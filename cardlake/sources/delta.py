@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.sources.tables import require_unique_keys
+from cardlake.frames import cached
+from cardlake.operators.joins import require_unique_keys
 
 
 class DeltaKeyedTable:
@@ -26,12 +27,19 @@ class DeltaKeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.format("delta").load(self.path)
 
-    def upsert(self, updates: DataFrame, check_keys: bool = True) -> None:
-        if check_keys:
-            require_unique_keys(updates, self.keys)
-        if not self.exists():
-            updates.write.format("delta").save(self.path)
-            return
+    def upsert(self, updates: DataFrame, check_keys: bool = True) -> int:
+        """Replace the rows whose key is in `updates`, insert the others, and return how many."""
+        with cached(updates):
+            changed = updates.count()
+            if check_keys:
+                require_unique_keys(updates, self.keys)
+            if changed and self.exists():
+                self._merge(updates)
+            elif changed:
+                updates.write.format("delta").save(self.path)
+        return changed
+
+    def _merge(self, updates: DataFrame) -> None:
         same_key = " AND ".join(f"stored.`{key}` <=> changed.`{key}`" for key in self.keys)
         stored = self._delta.forPath(self.spark, self.path).alias("stored")
         merge = stored.merge(updates.alias("changed"), same_key)

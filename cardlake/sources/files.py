@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -14,13 +15,17 @@ class Storage:
     """The file system that holds `location`. Paths are given in full, as text."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._hadoop_class("fs.Path")
-        self._fs = self._path(location).getFileSystem(self._conf)
-        # On a local disk Hadoop would leave a checksum file beside everything written here.
-        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem"):
-            self._fs = self._fs.getRaw()
+        self._context = spark.sparkContext
+        self._location = location
+
+    @cached_property
+    def is_mounted(self) -> bool:
+        """Whether it is a local disk or a network mount, which the operating system can open."""
+        return self._fs.getUri().getScheme() == "file"
+
+    def mounted_path(self, path: str) -> str:
+        """The name under which the operating system knows a path, if `is_mounted`."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -28,8 +33,8 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def matches_any(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def count_matches(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._path(pattern)) or ())
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark does not hide; none if it is missing."""
@@ -48,10 +53,11 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> "OwnPath":
         """Write a small file that appears whole or not at all. It must not exist yet."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
-        with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
-        self.move(draft, path)
+        draft = OwnPath(self, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+        with draft.removed_on_failure():
+            with closing(self._fs.create(self._path(draft.path), False)) as stream:
+                stream.write(text.encode())
+            self.move(draft.path, path)
         return OwnPath(self, path)
 
     def pinned_text(self, path: str, first_value: Callable[[], str]) -> str:
@@ -67,33 +73,40 @@ class Storage:
         """Rename a file or folder to a name that is free."""
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        self._rename(source, target)
 
     def replace_file(self, source: str, target: str) -> None:
         """Put a file in the place of another, in one step where the file system can."""
-        rename = self._hadoop_class("fs.Options$Rename")
-        context = self._hadoop_class("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-        options = self._array(rename, [rename.OVERWRITE])
-        context.rename(self._path(source), self._path(target), options)
-
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join files, in order, into a new one.
-
-        HDFS relinks their blocks and moves no data. Other file systems get a buffered copy.
-        """
-        first, *others = (self._path(part) for part in parts)
-        if not others:
-            self.move(parts[0], target)
-        elif self._fs.getUri().getScheme() == "hdfs":
-            self._fs.concat(first, self._array(self._path, others))
-            self.move(parts[0], target)
+        if not self.is_file(target):
+            self.move(source, target)
+        elif self.is_mounted:
+            self._rename(source, target)
         else:
-            copy_bytes = self._hadoop_class("io.IOUtils").copyBytes
-            with closing(self._fs.create(self._path(target), False)) as joined:
-                for part in (first, *others):
-                    with closing(self._fs.open(part)) as stream:
-                        copy_bytes(stream, joined, _COPY_BUFFER_BYTES, False)
+            rename = self._hadoop_class("fs.Options$Rename")
+            contexts = self._hadoop_class("fs.FileContext")
+            context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+            overwrite = self._array(rename, [rename.OVERWRITE])
+            context.rename(self._path(source), self._path(target), overwrite)
+
+    def can_relink(self) -> bool:
+        """Whether files can be joined without moving their bytes, as on HDFS."""
+        location = self._path(self._location)
+        can_concat = self._fs.hasPathCapability(location, "fs.capability.paths.concat")
+        return can_concat and not self.is_mounted
+
+    def relink(self, parts: Sequence[str], target: str) -> None:
+        """Turn two or more files of one folder into a new one, in order, if `can_relink`."""
+        first, *others = map(self._path, parts)
+        self._fs.concat(first, self._array(self._path, others))
+        self.move(parts[0], target)
+
+    def copy_joined(self, parts: Sequence[str], target: str) -> None:
+        """Copy files, in order, into a new one. The bytes stream through this process."""
+        copy_bytes = self._hadoop_class("io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path(target), False)) as joined:
+            for part in parts:
+                with closing(self._fs.open(self._path(part))) as stream:
+                    copy_bytes(stream, joined, _COPY_BUFFER_BYTES, False)
 
     def new_folder(self, parent: str, label: str) -> "OwnPath":
         """A folder name under `parent` that nothing else uses."""
@@ -109,14 +122,30 @@ class Storage:
         finally:
             folder.remove()
 
+    @cached_property
+    def _path(self):
+        return self._hadoop_class("fs.Path")
+
+    @cached_property
+    def _fs(self):
+        system = self._path(self._location).getFileSystem(self._context._jsc.hadoopConfiguration())
+        # On a local disk Hadoop would leave a checksum file beside everything written here.
+        if is_instance_of(self._context._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):
+            return system.getRaw()
+        return system
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
     def _delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
     def _hadoop_class(self, name: str):
-        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+        return getattr(self._context._gateway.jvm, f"org.apache.hadoop.{name}")
 
     def _array(self, element_class, elements: Sequence):
-        array = self._gateway.new_array(element_class, len(elements))
+        array = self._context._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):
             array[index] = element
         return array
@@ -134,3 +163,11 @@ class OwnPath:
 
     def remove(self) -> None:
         self._storage._delete(self.path)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
+from cardlake.frames import counting
+from cardlake.functions.barrier import evaluated_once
 from cardlake.functions.csv_cells import is_whole_part_file_row, part_file_cells
 from cardlake.functions.text import stripped, to_finite_number, to_integer
 from cardlake.operators.joins import lookup
 from cardlake.schema import BRONZE
+from cardlake.sources.scratch import materialize
 
 HEADER = ",".join(BRONZE.names)
 
@@ -27,28 +30,61 @@ def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(BRONZE).options(multiLine=True, **CSV_OPTIONS).csv(folder)
 
 
-def committed_headers(lines: DataFrame, committed: DataFrame) -> DataFrame:
-    """The committed files that have a line 0, with `right_header`."""
-    first_lines = lines.where("line_no = 0").join(committed, "file_name", "semi")
-    return first_lines.select(
-        "file_name", (stripped(F.col("line_text")) == HEADER).alias("right_header")
+def write_part_files(whole_lines: DataFrame, folder: str) -> int:
+    """Add lines to a folder as headed CSV files, cells unchanged, and return their number."""
+    cells, written = counting(with_cells(whole_lines).select(*BRONZE.names))
+    cells.write.mode("append").csv(
+        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    return written()
 
 
-def data_lines(lines: DataFrame, committed: DataFrame) -> DataFrame:
-    """The stripped data lines of the committed files that have the right header.
+class CommittedParts:
+    """The stripped data lines of the files that are committed and start with the right header.
 
-    `is_whole` says whether a line has all its cells, quotes respected. Blank lines and repeats
-    of the header are not data.
+    `whole_lines` have all their cells, quotes respected; `broken_lines` do not. Blank lines and
+    repeats of the header are not data.
     """
-    taken = committed_headers(lines, committed).where("right_header").select("file_name")
-    text = F.col("line_text")
-    return (
-        lookup(lines, taken, ["file_name"], "semi")
-        .withColumn("line_text", stripped(text))
-        .where(~text.isin("", HEADER))
-        .withColumn("is_whole", is_whole_part_file_row(text, len(BRONZE)))
-    )
+
+    def __init__(self, lines: DataFrame, committed: DataFrame):
+        self._lines = lines
+        self._committed = committed.select("file_name")
+        text = F.col("line_text")
+        self._headers = materialize(
+            lines.where("line_no = 0")
+            .select("file_name", (stripped(text) == HEADER).alias("right_header"))
+            .join(self._committed, "file_name", "semi")
+        )
+        self._taken = self._headers.where("right_header").select("file_name")
+        data = (
+            lookup(lines, self._taken, ["file_name"], "semi")
+            .withColumn("line_text", evaluated_once(stripped(text)))
+            .where(~text.isin("", HEADER))
+        )
+        is_whole = is_whole_part_file_row(text, len(BRONZE))
+        self.whole_lines = data.where(is_whole)
+        self.broken_lines = data.where(~is_whole)
+
+    def other_headers(self) -> DataFrame:
+        """The committed files whose line 0 is not the right header."""
+        return self._headers.where("NOT right_header").select("file_name")
+
+    def left_out(self) -> DataFrame:
+        """How many `files` and `lines` are not among the whole lines, for each `reason`."""
+        logged = self._committed.distinct().withColumn("reason", F.lit("other_header"))
+        whole_files = (
+            self._lines.groupBy("file_name")
+            .count()
+            .join(self._taken, "file_name", "anti")
+            .join(logged, "file_name", "left")
+            .fillna({"reason": "uncommitted"})
+        )
+        broken = self.broken_lines.groupBy("file_name").count()
+        return (
+            whole_files.unionByName(broken.withColumn("reason", F.lit("broken_line")))
+            .groupBy("reason")
+            .agg(F.count("*").alias("files"), F.sum("count").alias("lines"))
+        )
 
 
 def with_cells(lines: DataFrame) -> DataFrame:

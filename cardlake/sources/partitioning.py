@@ -1,0 +1,30 @@
+"""Dividing a table into calendar periods, so a batch reads and writes only the ones it needs."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardlake.functions.calendar import DAY, month_number
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """`number` gives a row's partition. `rule` is stored with the table, so it cannot change."""
+
+    rule: str
+    number: Column
+
+    @classmethod
+    def by_days(cls, second: Column, days: int) -> "Partitioning":
+        """Periods of `days` days, from a time in epoch seconds."""
+        return cls(f"{days} days", period_number(second, days))
+
+    @classmethod
+    def by_month(cls, day: Column) -> "Partitioning":
+        return cls("month", month_number(day))
+
+
+def period_number(second: Column, days: int) -> Column:
+    """The partition that `Partitioning.by_days` gives a time. Rows without one share number 0."""
+    return F.coalesce(F.floor(second / (days * DAY)), F.lit(0))

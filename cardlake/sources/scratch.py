@@ -1,20 +1,19 @@
 """Working space that every executor can reach, and that survives the loss of any of them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.session import runs_on_one_machine
-from cardlake.sources.files import Storage
+from cardlake.sources.files import OwnPath, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[OwnPath] | None] = ContextVar("scope_folders", default=None)
+
 
 @cache
 def _process_folder() -> TemporaryDirectory:
@@ -32,45 +31,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for data that a returned DataFrame still reads."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """An unused path in the shared folder, removed with its content after the block."""
+    """An unused path in the shared folder. It lasts until the enclosing `ScratchScope` ends."""
     root = shared_folder(spark)
-    folder = Storage(spark, root).new_folder(root, "temporary")
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
+    folder = Storage(spark, root).new_folder(root, label)
+    if (made := _scope_folders.get()) is not None:
+        made.append(folder)
+    return folder.path
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
-    """Compute rows once into Parquet and read them from there, which also cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{parent or shared_folder(spark)}/rows-{uuid4().hex}"
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a work folder and read them from there.
+
+    That cuts their lineage, and tells Spark their true size before it plans a join with them.
+    """
+    path = new_work_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counting(
-    rows: DataFrame, **conditions: Column
-) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """Count `rows`, and those that meet each condition, as a side effect of writing them.
+class ScratchScope:
+    """A block after which the work folders that its thread made in it are removed.
 
-    Returns the rows to write, and a function that gives the counts once they are written.
+    DataFrames are lazy, so finish reading a job's result inside the block. Outside any scope work
+    folders stay, as Spark's own checkpoints do.
     """
-    counts = Observation()
-    matching = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return rows.observe(counts, F.count("*").alias("rows"), *matching), lambda: counts.get
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that the block reads several times. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+
+    def __init__(self) -> None:
+        self._folders: list[OwnPath] = []
+        self._outer_folders = _scope_folders.get()
+
+    def __enter__(self) -> "ScratchScope":
+        _scope_folders.set(self._folders)
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        _scope_folders.set(self._outer_folders)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows so that they outlast this scope."""
+        inside = _scope_folders.set(self._outer_folders)
+        try:
+            return materialize(rows)
+        finally:
+            _scope_folders.reset(inside)

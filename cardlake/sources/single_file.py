@@ -1,9 +1,20 @@
 """Publishing one named text file, for tools that cannot read a folder."""
 
-from pyspark.sql import DataFrame
+import logging
+import os
+import shutil
+from collections.abc import Mapping
+from itertools import accumulate
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cardlake.frames import counting
 from cardlake.sources.files import Storage
-from cardlake.sources.scratch import counting
+
+logger = logging.getLogger(__name__)
+
+# Up to this size, copying the parts in one go is quicker than starting tasks for them.
+DIRECT_COPY_BYTES = 128 << 20
 
 
 def publish_lines(lines: DataFrame, header: str, folder: str, name: str) -> int:
@@ -13,20 +24,53 @@ def publish_lines(lines: DataFrame, header: str, folder: str, name: str) -> int:
     replaces the previous file in one rename. Without lines, that file is left alone. Returns
     the number of lines after the header.
     """
-    storage = Storage(lines.sparkSession, folder)
+    spark = lines.sparkSession
+    storage = Storage(spark, folder)
     with storage.staging_folder(folder) as staging:
+        parts = f"{staging}/parts"
         ordered, written = counting(lines.orderBy("file_name", "line_no").select("line_text"))
-        ordered.write.text(f"{staging}/parts", compression="none")
-        line_count = written()["rows"]
-        if line_count:
-            storage.create_text(f"{staging}/header", f"{header}\n")
-            names = sorted(storage.names(f"{staging}/parts"), key=_task_number)
-            parts = [f"{staging}/parts/{part}" for part in names]
-            filled = [part for part in parts if storage.size(part)]
-            storage.concatenate([f"{staging}/header", *filled], f"{staging}/joined")
+        ordered.write.option("maxRecordsPerFile", 0).text(parts, compression="none")
+        if written():
+            names = sorted(storage.names(parts), key=_task_number)
+            storage.create_text(f"{parts}/header", f"{header}\n")
+            _join_files(spark, [f"{parts}/{n}" for n in ("header", *names)], f"{staging}/joined")
             storage.replace_file(f"{staging}/joined", f"{folder}/{name}")
-    return line_count
+    return written()
 
 
 def _task_number(part_name: str) -> int:
     return int(part_name.split("-")[1])
+
+
+def _join_files(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Join files in order, without one process handling their bytes where that can be avoided."""
+    storage = Storage(spark, target)
+    sizes = {part: size for part in parts if (size := storage.size(part))}
+    if sum(sizes.values()) <= DIRECT_COPY_BYTES:
+        storage.copy_joined(list(sizes), target)
+    elif storage.is_mounted:
+        mounted = {storage.mounted_path(part): size for part, size in sizes.items()}
+        _copy_in_parallel(spark, mounted, storage.mounted_path(target))
+    elif storage.can_relink():
+        storage.relink(list(sizes), target)
+    else:
+        logger.warning("this file system cannot join files; a folder export would be quicker")
+        storage.copy_joined(list(sizes), target)
+
+
+def _copy_in_parallel(spark: SparkSession, sizes: Mapping[str, int], target: str) -> None:
+    """Each task writes one part at its own offset. A retried task writes the same bytes again."""
+
+    # Nested, the function reaches executors by value, so they need not have this package.
+    def copy(placed: tuple[str, int]) -> None:
+        part, offset = placed
+        with open(part, "rb") as source, open(target, "r+b") as joined:
+            joined.seek(offset)
+            shutil.copyfileobj(source, joined)
+            joined.flush()
+            os.fsync(joined.fileno())
+
+    *offsets, total = accumulate(sizes.values(), initial=0)
+    with open(target, "xb") as joined:
+        joined.truncate(total)
+    spark.sparkContext.parallelize(zip(sizes, offsets, strict=True), len(sizes)).foreach(copy)

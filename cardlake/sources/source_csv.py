@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.barrier import evaluated_once
 from cardlake.functions.csv_cells import source_cells
 from cardlake.functions.text import to_finite_number, to_integer
 from cardlake.operators.enrich import clock
 from cardlake.operators.joins import lookup
-from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS, TEXT_LINE
+from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS
+from cardlake.sources.scratch import materialize
 
 # The column names of a source file, and the record fields that they fill.
 SOURCE_COLUMNS = {
@@ -37,45 +39,42 @@ SOURCE_NAME = "csv_producer"
 _ISO_LOCAL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def column_places(lines: DataFrame) -> DataFrame:
-    """Per file with a line 0: where each source column is (`places`), and those it `lacks`.
+class SourceFiles:
+    """Source files, from their numbered lines.
 
-    If a header repeats a name, the last one counts.
+    `headers` has a row per file with a line 0: where each source column is (`places`), and the
+    names that it `lacks`. `data_lines` are the non-empty lines after line 0.
     """
-    names, header = F.lit(list(SOURCE_COLUMNS)), F.col("header")
-    headers = lines.where("line_no = 0").withColumn("header", source_cells(F.col("line_text")))
 
-    def place(name: Column) -> Column:
-        return (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
+    def __init__(self, lines: DataFrame):
+        self.headers = materialize(_column_places(lines.where("line_no = 0")))
+        self.data_lines = lines.where("line_no > 0 AND line_text <> ''")
 
-    return headers.select(
-        "file_name",
-        F.transform(names, place).alias("places"),
-        F.array_except(names, header).alias("lacks"),
-    )
+    def parsed(self) -> DataFrame:
+        """The data lines with their typed SOURCE_FIELDS and a `reject_reason`.
+
+        The reason is 'header' if the file has no complete header, else the first number that is
+        missing or bad, else null.
+        """
+        complete = self.headers.where(F.size("lacks") == 0).select("file_name", "places")
+        typed = with_source_fields(lookup(self.data_lines, complete, ["file_name"], "left"))
+        reason = F.when(F.isnull("places"), "header")
+        for name in NUMERIC_FIELDS:
+            reason = reason.when(F.isnull(name), name)
+        return typed.withColumn("reject_reason", reason).drop("places")
 
 
-def parse_source_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed SOURCE_FIELDS and a `reject_reason` to each non-empty line after line 0.
+def with_source_fields(lines: DataFrame) -> DataFrame:
+    """Add the typed SOURCE_FIELDS to lines that have their file's `places`.
 
-    The reason is 'header' if the file has no complete header, else the first number that is
-    missing or bad, else null. Text is unchanged; cells missing at the end of a line are null.
+    Text is unchanged. Bad numbers, and cells missing at the end of a line, are null.
     """
-    usable = column_places(lines).where(F.size("lacks") == 0).select("file_name", "places")
-    data = lookup(lines.where("line_no > 0 AND line_text <> ''"), usable, ["file_name"], "left")
-    texts = data.withColumn("cells", source_cells(F.col("line_text"))).selectExpr(
-        *TEXT_LINE.names,
-        "places IS NOT NULL AS has_header",
-        *(f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(SOURCE_FIELDS)),
-    )
-    typed = texts.withColumns(
+    cells = (f"get(_cells, places[{at}]) AS {name}" for at, name in enumerate(SOURCE_FIELDS))
+    split = lines.withColumn("_cells", evaluated_once(source_cells(F.col("line_text"))))
+    return split.selectExpr(*lines.columns, *cells).withColumns(
         {name: to_integer(F.col(name)) for name in INTEGER_FIELDS}
         | {"amount": to_finite_number(F.col("amount"))}
     )
-    reason = F.when(~F.col("has_header"), "header")
-    for name in NUMERIC_FIELDS:
-        reason = reason.when(F.isnull(name), name)
-    return typed.select(*TEXT_LINE.names, reason.alias("reject_reason"), *SOURCE_FIELDS)
 
 
 def stamp_ingest(rows: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -83,3 +82,17 @@ def stamp_ingest(rows: DataFrame, now: datetime | None = None) -> DataFrame:
     return rows.withColumns(
         {"ingested_at": F.date_format(clock(now), _ISO_LOCAL_TIME), "source": F.lit(SOURCE_NAME)}
     )
+
+
+def _column_places(header_lines: DataFrame) -> DataFrame:
+    """If a header repeats a name, the last one counts."""
+    names, header = F.lit(list(SOURCE_COLUMNS)), F.col("header")
+
+    def place(name: Column) -> Column:
+        return (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
+
+    return header_lines.withColumn("header", source_cells(F.col("line_text"))).select(
+        "file_name",
+        F.transform(names, place).alias("places"),
+        F.array_except(names, header).alias("lacks"),
+    )

@@ -1,106 +1,31 @@
 """Parquet tables that change in one step, which plain Parquet folders cannot.
 
-A write goes to a new folder under `data/`. It takes effect when a small file under `commits/`
-lists that folder. A job that dies halfway has therefore changed nothing, and a commit can carry
+A write goes to a new folder under `data/`. It takes effect when a small file under `versions/`
+lists that folder. A job that dies halfway has therefore changed nothing, and a version can carry
 the number of the batch that made it, so that a replayed batch is recognised.
 """
 
-import json
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.functions.calendar import DAY, month_number
-from cardlake.operators.joins import join_by_key
+from cardlake.frames import counting, no_rows, stacked
+from cardlake.operators.joins import join_by_key, require_unique_keys
 from cardlake.sources.files import OwnPath, Storage
-from cardlake.sources.scratch import counting
+from cardlake.sources.partitioning import Partitioning
+from cardlake.sources.versions import Batch, Piece, Version, VersionFiles
 
 _PARTITION = "partition"
 
 
-class DuplicateKeyError(ValueError):
-    """An upsert was given two rows for one key."""
-
-
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after this one opened it."""
 
 
-class Batch(NamedTuple):
-    """One of a writer's batches. Their numbers increase."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Divides a table into calendar periods, so a batch reads and writes only the ones it needs."""
-
-    rule: str
-    number: Column
-
-    @classmethod
-    def by_days(cls, second: Column, days: int) -> "Partitioning":
-        """Periods of `days` days, from a time in epoch seconds."""
-        return cls(f"{days} days", period_number(second, days))
-
-    @classmethod
-    def by_month(cls, day: Column) -> "Partitioning":
-        return cls("month", month_number(day))
-
-
-def period_number(second: Column, days: int) -> Column:
-    """The partition that `Partitioning.by_days` gives a time. Rows without one share number 0."""
-    return F.coalesce(F.floor(second / (days * DAY)), F.lit(0))
-
-
-class Piece(NamedTuple):
-    """The files that one write added to one partition."""
-
-    partition: int
-    folder: str
-    size: int
-
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    keys: Sequence[str] = ()
-    partitioning: str | None = None
-    pieces: Sequence[Piece] = ()
-    batches: dict[str, int] = field(default_factory=dict)
-
-
-def _commit_path(path: str, version: int) -> str:
-    return f"{path}/commits/{version:010d}.json"
-
-
-def _latest_version(storage: Storage, path: str) -> int:
-    return max((int(name.partition(".")[0]) for name in storage.names(f"{path}/commits")), default=0)
-
-
-def _load_commit(storage: Storage, path: str, version: int) -> _Commit:
-    if version == 0:
-        return _Commit()
-    stored = json.loads(storage.read_text(_commit_path(path, version)))
-    return _Commit(**{**stored, "pieces": [Piece(*piece) for piece in stored["pieces"]]})
-
-
-def _by_partition(pieces: Iterable[Piece]) -> list[list[Piece]]:
-    groups = defaultdict(list)
-    for piece in pieces:
-        groups[piece.partition].append(piece)
-    return list(groups.values())
-
-
 class Table:
     """A table as it stood when it was opened, plus what was written through this object.
 
@@ -125,35 +50,37 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
         self._storage = Storage(spark, path)
-        self._commit = _load_commit(self._storage, path, _latest_version(self._storage, path))
+        self._versions = VersionFiles(self._storage, self.path)
+        self._current = self._versions.load()
         self._keep_versions = keep_versions
         self._own: dict[str, OwnPath] = {}
         self._superseded: deque[list[OwnPath]] = deque()
 
     @property
     def version(self) -> int:
-        return self._commit.version
+        return self._current.number
 
     def exists(self) -> bool:
         return self.version > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
-        last = self._commit.batches.get(batch.writer) if batch else None
+        last = self._current.batches.get(batch.writer) if batch else None
         return last is not None and batch.number <= last
 
     def batches(self, version: int) -> dict[str, int]:
         """The number of each writer's last batch, as of a version."""
-        return _load_commit(self._storage, self.path, version).batches
+        return self._versions.load(version).batches
 
     def partitions(self) -> set[int]:
-        return {piece.partition for piece in self._commit.pieces}
+        return {piece.partition for piece in self._current.pieces}
 
     def size(self, partition: int) -> int:
         """The bytes that a partition takes."""
-        return sum(piece.size for piece in self._pieces_in(self._commit, [partition]))
+        return sum(piece.size for piece in _pieces_in(self._current, [partition]))
 
     def file_count(self, partition: int) -> int:
-        return len(self._scan(self._pieces_in(self._commit, [partition])).inputFiles())
+        pieces = _pieces_in(self._current, [partition])
+        return sum(self._storage.count_matches(f"{self.path}/{p.folder}/part-*") for p in pieces)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that rows belong in. The calendar bounds their number."""
@@ -165,20 +92,21 @@ class Table:
         self, partitions: Collection[int] | None = None, version: int | None = None
     ) -> DataFrame:
         """The table's rows, now or at an earlier version. A table not yet written is empty."""
-        commit = self._commit
-        if version is not None:
-            commit = _load_commit(self._storage, self.path, version)
-        return self._rows_of(self._pieces_in(commit, partitions))
+        wanted = self._current if version is None else self._versions.load(version)
+        return self._rows_of(_pieces_in(wanted, partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows, unless `batch` has been applied already.
 
         `rebalance` shuffles the rows into files of even size.
         """
-        if not self.has_applied(batch):
-            absorbed = self._pieces_to_absorb()
-            rows = self._rows_of(absorbed).unionByName(rows)
-            self._write(self._rebalanced(rows) if rebalance else rows, absorbed, batch)
+        if self.has_applied(batch):
+            return
+        absorbed = self._pieces_to_absorb()
+        rows = self._rows_of(absorbed).unionByName(rows)
+        added = self._write(self._rebalanced(rows) if rebalance or absorbed else rows)
+        if added:
+            self._commit(added, absorbed, batch)
 
     def replace(
         self,
@@ -192,14 +120,15 @@ class Table:
 
         `verify` sees the rows as read back from the new files. If it raises, the old files stay.
         """
-        if not self.has_applied(batch):
-            rows = self._scan([]).unionByName(rows)
-            replaced = self._pieces_in(self._commit, partitions)
-            self._write(self._rebalanced(rows) if rebalance else rows, replaced, batch, verify)
+        if self.has_applied(batch):
+            return
+        rows = self._conformed(rows)
+        added = self._write(self._rebalanced(rows) if rebalance else rows, verify)
+        self._commit(added, _pieces_in(self._current, partitions), batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and failed writes, for a retention policy to remove."""
-        used = {piece.folder for piece in self._commit.pieces}
+        used = {piece.folder for piece in self._current.pieces}
         return [
             f"{self.path}/data/{write}/{part}"
             for write in self._storage.names(f"{self.path}/data")
@@ -208,18 +137,22 @@ class Table:
             if f"data/{write}/{part}" not in used
         ]
 
-    @staticmethod
-    def _pieces_in(commit: _Commit, partitions: Collection[int] | None) -> list[Piece]:
-        return [p for p in commit.pieces if partitions is None or p.partition in partitions]
-
-    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
+    def _scan(self, pieces: Iterable[Piece]) -> DataFrame:
         folders = [f"{self.path}/{piece.folder}" for piece in pieces]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
         return self._scan(pieces)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns, and in the table's session.
+
+        A stateful stream hands its batches over in a session without adaptive execution.
+        """
+        return no_rows(self.spark, self.schema).unionByName(rows)
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None:
             return rows.hint("rebalance", *self.keys)
@@ -232,61 +165,44 @@ class Table:
         rewritten a logarithmic number of times.
         """
         absorbed = []
-        for pieces in _by_partition(self._commit.pieces):
+        for pieces in _by_partition(self._current.pieces):
             if len(pieces) >= self.max_pieces:
                 while len(pieces) > 2 and pieces[0].size > sum(p.size for p in pieces[1:]):
                     pieces = pieces[1:]
                 absorbed += pieces
         return absorbed
 
+    @property
+    def _rule(self) -> str | None:
+        return self.partitioning.rule if self.partitioning else None
+
     def _write(
-        self,
-        rows: DataFrame,
-        replaced: Sequence[Piece],
-        batch: Batch | None,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        rule = self.partitioning.rule if self.partitioning else None
-        before = self._commit
-        if self.exists() and (rule, self.keys) != (before.partitioning, tuple(before.keys)):
-            raise ValueError(
-                f"{self.path} has partitioning {before.partitioning!r} and keys {before.keys}"
-            )
-
-        folder = self._storage.new_folder(f"{self.path}/data", f"{before.version + 1:010d}")
-        try:
-            added = self._write_pieces(rows, folder)
+        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+    ) -> list[Piece]:
+        """Write rows to a new folder, which is no part of the table until it is committed."""
+        rule, keys = self._current.partitioning, tuple(self._current.keys)
+        if self.exists() and (rule, keys) != (self._rule, self.keys):
+            raise ValueError(f"{self.path} has partitioning {rule!r} and keys {keys}")
+
+        folder = self._storage.new_folder(f"{self.path}/data", f"{self.version + 1:010d}")
+        with folder.removed_on_failure():
+            pieces = self._write_pieces(rows, folder)
             if verify:
-                verify(self._scan(added))
-            if _latest_version(self._storage, self.path) != before.version:
-                raise ConcurrentWriteError(f"{self.path} changed after version {before.version}")
-        except BaseException:
-            folder.remove()
-            raise
-        if not added:
-            folder.remove()
-        if added or replaced:
-            dropped = set(replaced)
-            self._publish(
-                _Commit(
-                    version=before.version + 1,
-                    schema=self.schema.jsonValue(),
-                    keys=self.keys,
-                    partitioning=rule,
-                    pieces=[piece for piece in before.pieces if piece not in dropped] + added,
-                    batches=before.batches | ({batch.writer: batch.number} if batch else {}),
-                )
-            )
+                verify(self._scan(pieces))
+            if self._versions.latest_number() != self.version:
+                raise ConcurrentWriteError(f"{self.path} changed after version {self.version}")
+        return pieces
 
     def _write_pieces(self, rows: DataFrame, folder: OwnPath) -> list[Piece]:
         if self.partitioning is None:
             rows, written = counting(rows)
             rows.write.parquet(f"{folder.path}/{_PARTITION}=0")
-            if not written()["rows"]:
-                return []
         else:
-            numbered = rows.withColumn(_PARTITION, self.partitioning.number)
-            numbered.write.partitionBy(_PARTITION).parquet(folder.path)
+            rows, written = counting(rows.withColumn(_PARTITION, self.partitioning.number))
+            rows.write.partitionBy(_PARTITION).parquet(folder.path)
+        if not written():
+            folder.remove()
+            return []
         self._remember(folder)
         parts = {name: folder.child(name) for name in self._storage.names(folder.path)}
         return [
@@ -294,17 +210,27 @@ class Table:
             for name, part in parts.items()
         ]
 
+    def _commit(self, added: list[Piece], replaced: Iterable[Piece], batch: Batch | None) -> None:
+        dropped = set(replaced)
+        version = Version(
+            number=self.version + 1,
+            schema=self.schema.jsonValue(),
+            keys=self.keys,
+            partitioning=self._rule,
+            pieces=[piece for piece in self._current.pieces if piece not in dropped] + added,
+            batches=self._current.batches | ({batch.writer: batch.number} if batch else {}),
+        )
+        version_file = self._remember(self._versions.add(version))
+        self._current = version
+        folders = {piece.folder for piece in version.pieces}
+        self._expire_all_but({version_file, *folders, *(f.rpartition("/")[0] for f in folders)})
+
     def _remember(self, own: OwnPath) -> str:
         relative = own.path.removeprefix(f"{self.path}/")
         self._own[relative] = own
         return relative
 
-    def _publish(self, commit: _Commit) -> None:
-        path = _commit_path(self.path, commit.version)
-        needed = {self._remember(self._storage.create_text(path, json.dumps(asdict(commit))))}
-        self._commit = commit
-        for piece in commit.pieces:
-            needed |= {piece.folder, piece.folder.rpartition("/")[0]}
+    def _expire_all_but(self, needed: set[str]) -> None:
         superseded = [self._own.pop(name) for name in self._own.keys() - needed]
         if self._keep_versions is not None:
             self._superseded.append(superseded)
@@ -316,9 +242,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by upsert. Null is a key value like any other.
 
-    A small table is rewritten by every upsert. A large one stores just the changed rows and
-    lets them override older ones when read, so an upsert costs what it changes, not what is
-    stored. The partitioning must depend on the keys alone.
+    A small table is rewritten by every upsert. Any other stores just the changed rows and lets
+    them override older ones when read, so an upsert costs what it changes, not what is stored.
+    The partitioning must depend on the keys alone.
     """
 
     rewrite_below_bytes = 64 << 20
@@ -335,62 +261,80 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, partitioning, keep_versions)
         self.keys = tuple(keys)
 
+    def is_small(self) -> bool:
+        """Whether rewriting the whole table is cheap."""
+        return self.partitioning is None and self.size(0) < self.rewrite_below_bytes
+
     def upsert(
         self, updates: DataFrame, batch: Batch | None = None, check_keys: bool = True
-    ) -> None:
+    ) -> int:
         """Replace the rows whose key is in `updates` and insert the others. Safe to repeat.
 
-        `check_keys` can be turned off for updates that were grouped by the key.
+        `check_keys` can be turned off for updates that were grouped by the key; they are then
+        computed only once. Returns the number of rows replaced or inserted.
         """
         if self.has_applied(batch):
-            return
+            return 0
         if check_keys:
             require_unique_keys(updates, self.keys)
-        pieces = self._commit.pieces
-        is_small = sum(piece.size for piece in pieces) < self.rewrite_below_bytes
-        absorbed = pieces if is_small else self._pieces_to_absorb()
-        kept = self._rows_of(absorbed)
-        if absorbed:
-            kept = join_by_key(kept, updates.select(*self.keys), self.keys, "anti")
-        self._write(self._rebalanced(kept.unionByName(updates)), absorbed, batch)
+        absorbed = self._current.pieces if self.is_small() else self._pieces_to_absorb()
+        older = self._layers(absorbed)
+        rows = self._rebalanced(self._newest([*older, self._conformed(updates)]))
+        rows, changed = counting(rows, where=F.col("_layer") == len(older))
+        added = self._write(rows.drop("_layer"))
+        if added:
+            self._commit(added, absorbed, batch)
+        return changed()
 
     def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
-        layers = defaultdict(list)
-        for partition in _by_partition(pieces):
-            for age, piece in enumerate(partition):
-                layers[age].append(piece)
-        oldest = self._scan(layers.pop(0, []))
-        if not layers:
+        oldest, *changes = self._layers(pieces) or [self._scan([])]
+        if not changes:
             return oldest
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._scan(layer).withColumn("_layer", F.lit(age)) for age, layer in layers.items()),
-        )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_layer"))
-        newest = changes.withColumn("_layer", F.row_number().over(newest_first)).where("_layer = 1")
-        unchanged = join_by_key(oldest, changes.select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(newest.drop("_layer"))
+        unchanged = join_by_key(oldest, stacked(changes).select(*self.keys), self.keys, "anti")
+        return unchanged.unionByName(self._newest(changes).drop("_layer"))
+
+    def _layers(self, pieces: Sequence[Piece]) -> list[DataFrame]:
+        """The first piece of every partition, then the second, and so on. None repeats a key."""
+        return [self._scan(filter(None, layer)) for layer in zip_longest(*_by_partition(pieces))]
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer that has it, with that layer's index as `_layer`."""
+        rows = stacked(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+        if len(layers) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
 
+def _pieces_in(version: Version, partitions: Collection[int] | None) -> list[Piece]:
+    return [p for p in version.pieces if partitions is None or p.partition in partitions]
 
-def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first()
-    if repeated is not None:
-        key = {name: repeated[name] for name in keys}
-        raise DuplicateKeyError(f"{repeated['_rows']} rows have the key {key}")
+
+def _by_partition(pieces: Iterable[Piece]) -> list[list[Piece]]:
+    groups = defaultdict(list)
+    for piece in pieces:
+        groups[piece.partition].append(piece)
+    return list(groups.values())
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """Open an existing table for reading, with the schema and keys that it was written with."""
-    storage = Storage(spark, path)
-    commit = _load_commit(storage, path, _latest_version(storage, path))
-    if commit.version == 0:
+    latest = VersionFiles(Storage(spark, path), path).load()
+    if latest.number == 0:
         raise FileNotFoundError(f"no table at {path}")
-    schema = StructType.fromJson(commit.schema)
-    if commit.keys:
-        return KeyedTable(spark, path, schema, commit.keys)
+    schema = StructType.fromJson(latest.schema)
+    if latest.keys:
+        return KeyedTable(spark, path, schema, latest.keys)
     return Table(spark, path, schema)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table, or of plain Parquet such as a streaming sink leaves."""
+    if VersionFiles(Storage(spark, path), path).latest_number():
+        return open_table(spark, path).read()
+    return spark.read.parquet(path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make rows the whole content of the table at `path`, and read them from there."""
     table = Table(rows.sparkSession, path, rows.schema)

@@ -5,11 +5,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardlake.frames import no_rows
 from cardlake.schema import COMMITTED_FILE, TEXT_LINE
 from cardlake.sources.files import Storage
 from cardlake.sources.scratch import materialize
 
+_UNREADABLE_FILE = StructType().add("file_name", "string").add("reason", "string")
+
 # Bytes of a file that are in none of its lines: CR LF after each, and a byte order mark.
 _LINE_END_BYTES, _ORDER_MARK_BYTES = 2, 3
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
@@ -30,68 +34,37 @@ class TextFolder:
         return self.lines
 
 
-def _file_name() -> Column:
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
-
-
-def read_text_files(
-    spark: SparkSession, pattern: str, scratch: str | None = None, since: datetime | None = None
-) -> TextFolder:
+def read_text_files(spark: SparkSession, pattern: str, since: datetime | None = None) -> TextFolder:
     """Read a file, a folder or a pattern within one folder. Large files are read in parallel.
 
-    The text is copied to `scratch` once, so that all later passes see the same lines even if
+    The text is copied to a work folder once, so that all later passes see the same lines even if
     the folder changes. A line's number is its place in its file split plus the lines in the
     splits before; only those counts are ever sorted. Files older than `since` are not opened.
     """
-    paths = [pattern] if Storage(spark, pattern).matches_any(pattern) else []
+    if not Storage(spark, pattern).count_matches(pattern):
+        return TextFolder(no_rows(spark, TEXT_LINE), no_rows(spark, _UNREADABLE_FILE))
     recent = {}
     if since is not None:
         just_before = since.astimezone(UTC) - timedelta(seconds=1)
         recent = {"modifiedAfter": f"{just_before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
-    text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **recent).text(paths)
+
+    # Listed first: a file that appears in between then waits for the next run.
+    listed = spark.read.load(pattern, "binaryFile", **recent).select(_file_name(), "length")
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **recent)
     copy = materialize(
-        text.select(
+        reader.text(pattern).select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
-        ),
-        scratch,
-    )
-
-    splits = copy.groupBy("file_name", "split_start").agg(
-        F.min("read_order").alias("first_read"),
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("line_text") + _LINE_END_BYTES).alias("most_bytes"),
-        F.bool_and(F.is_valid_utf8("line_text")).alias("is_utf8"),
-    )
-    splits = materialize(splits, scratch)
-    listed = spark.read.load(paths, "binaryFile", **recent).select(_file_name(), "length")
-    unreadable = materialize(_unreadable(listed, splits), scratch)
-
-    through_split = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum("line_count").over(through_split) - F.col("line_count")
-    shifts = splits.join(unreadable, "file_name", "anti").select(
-        "file_name", "split_start", (lines_before - F.col("first_read")).alias("shift")
-    )
-    lines = copy.join(shifts, ["file_name", "split_start"])
-    numbered = lines.withColumn("line_no", F.col("read_order") + F.col("shift"))
-    return TextFolder(numbered.select(*TEXT_LINE.names), unreadable)
-
-
-def _unreadable(listed: DataFrame, splits: DataFrame) -> DataFrame:
-    """Spark skips the rest of a file after a read error, which shows as bytes unaccounted for."""
-    read = splits.groupBy("file_name").agg(
-        (F.sum("most_bytes") + _ORDER_MARK_BYTES).alias("most_bytes"),
-        F.bool_and("is_utf8").alias("is_utf8"),
+        )
     )
-    cut_short = (F.col("most_bytes") < F.col("length")) & ~F.col("file_name").rlike(_COMPRESSED)
-    reason = F.when(F.isnull("most_bytes") | cut_short, "read_error").when(
-        ~F.col("is_utf8"), "not_utf8"
+    splits = materialize(_checked_splits(listed, copy))
+    lines = copy.join(splits.where("reason IS NULL"), ["file_name", "split_start"])
+    return TextFolder(
+        lines.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*TEXT_LINE.names),
+        splits.where("reason IS NOT NULL").select(*_UNREADABLE_FILE.names).distinct(),
     )
-    checked = listed.where("length > 0").join(read, "file_name", "left")
-    return checked.select("file_name", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def committed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +72,39 @@ def committed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark lists such a folder from the sink's own log. No file is opened.
     """
-    paths = [folder] if Storage(spark, folder).exists(folder) else []
-    listed = spark.read.format("binaryFile").load(paths)
+    if not Storage(spark, folder).exists(folder):
+        return no_rows(spark, COMMITTED_FILE)
+    listed = spark.read.load(folder, "binaryFile")
     return listed.select(_file_name(), "modificationTime").toDF(*COMMITTED_FILE.names)
+
+
+def _file_name() -> Column:
+    """Spark gives the name as in a URI, where a space is %20 but a plus is itself."""
+    name = F.col("_metadata.file_name")
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name")
+
+
+def _checked_splits(listed: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per file split: the `shift` from read order to line number, and its file's fault, if any.
+
+    Spark skips the rest of a split after a read error, which shows as bytes unaccounted for.
+    """
+    splits = copy.groupBy("file_name", "split_start").agg(
+        F.min("read_order").alias("first_read"),
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("line_text") + _LINE_END_BYTES).alias("most_bytes"),
+        F.bool_and(F.is_valid_utf8("line_text")).alias("is_utf8"),
+    )
+    file = Window.partitionBy("file_name")
+    lines_before = F.sum("line_count").over(file.orderBy("split_start")) - F.col("line_count")
+    most_bytes = F.sum("most_bytes").over(file) + _ORDER_MARK_BYTES
+    cut_short = (most_bytes < F.col("length")) & ~F.col("file_name").rlike(_COMPRESSED)
+    reason = F.when(most_bytes.isNull() | cut_short, "read_error")
+    reason = reason.when(~F.bool_and("is_utf8").over(file), "not_utf8")
+    return (
+        listed.where("length > 0")
+        .join(splits, "file_name", "left")
+        .withColumns({"shift": lines_before - F.col("first_read"), "reason": reason})
+        .select("file_name", "split_start", "shift", "reason")
+    )

@@ -23,6 +23,9 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10",
 }
 
+# A busy key makes its partition much larger than the others. This cuts it into several tasks.
+CONSUMER_OPTIONS = {"maxRecordsPerPartition": "500000"}
+
 
 class Topic(Protocol):
     def stream(
@@ -34,7 +37,10 @@ class Topic(Protocol):
         """
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages, keeping those of one `message_key` and `file_name` in `line_no` order."""
+        """Add messages, keeping those of one `message_key` and `file_name` in order.
+
+        The order is that of `sequence`, a number that is unique among them and not negative.
+        """
 
 
 def _check_position(start: StartingPosition) -> None:
@@ -60,7 +66,7 @@ class KafkaTopic:
                 "startingOffsetsByTimestampStrategy": "latest",
             }
         connection = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
-        return connection | position | self.options
+        return connection | position | CONSUMER_OPTIONS | self.options
 
     def writer_options(self) -> dict[str, str]:
         connection = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
@@ -82,21 +88,25 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Kafka keeps order only per producer, so one task sends a user's messages from a file."""
-    sender = F.coalesce(F.col("message_key"), F.col("line_no").cast("string").cast("binary"))
+    sender = F.coalesce(F.col("message_key"), F.col("sequence").cast("string").cast("binary"))
     return (
         messages.repartition("file_name", sender)
-        .sortWithinPartitions("file_name", "line_no")
+        .sortWithinPartitions("sequence")
         .selectExpr("message_key AS key", "message_value AS value")
     )
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files in a folder. It takes one publisher at a time."""
+    """Messages as Parquet files in a folder. It takes one publisher at a time.
+
+    `tasks` deals each batch out over that many tasks, for files too few to occupy the cores.
+    """
 
     path: str
     limit: BatchLimit = DEFAULT_LIMIT
     partitions: int = 12
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -106,31 +116,31 @@ class FolderTopic:
         self, spark: SparkSession, checkpoint: str, start: StartingPosition = "earliest"
     ) -> DataFrame:
         messages = parquet_stream(spark, self.path, MESSAGE, self.limit)
-        skipped = self._pinned_start(spark, checkpoint, start)
-        if not skipped:
-            return messages
-        cases = " ".join(f"WHEN {part} THEN kafka_offset > {last}" for part, last in skipped)
-        return messages.where(f"CASE kafka_partition {cases} ELSE true END")
+        if skipped := self._pinned_start(spark, checkpoint, start):
+            cases = " ".join(f"WHEN {part} THEN kafka_offset > {last}" for part, last in skipped)
+            messages = messages.where(f"CASE kafka_partition {cases} ELSE true END")
+        return messages.repartition(self.tasks, "kafka_offset") if self.tasks else messages
 
     def publish(self, messages: DataFrame) -> None:
-        """Offsets follow one range sort by file and line, so no user or file loads one task.
+        """Offsets follow from `sequence`, so nothing is shuffled and no user loads one task.
 
-        They leave large gaps between tasks, which consumers of a topic have to expect anyway.
+        That leaves gaps within each partition, which consumers of a topic have to expect anyway.
         """
-        spark = messages.sparkSession
-        Storage(spark, self.path).make_folder(self.path)
-        next_offset = F.coalesce(F.max("kafka_offset") + 1, F.lit(0))
-        first_offset = self.read(spark).agg(next_offset).first()[0]
-        keyless_line = F.when(F.isnull("message_key"), F.col("line_no"))
-        placed = messages.orderBy("file_name", "line_no").withColumns(
+        keyless_spread = F.when(F.isnull("message_key"), F.col("sequence"))
+        placed = messages.withColumns(
             {
-                "kafka_offset": F.monotonically_increasing_id() + first_offset,
-                "kafka_partition": F.pmod(F.hash("message_key", keyless_line), self.partitions),
+                "kafka_offset": F.col("sequence") + self._next_offset(messages.sparkSession),
+                "kafka_partition": F.pmod(F.hash("message_key", keyless_spread), self.partitions),
                 "kafka_timestamp": F.current_timestamp(),
             }
         )
         placed.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        if not Storage(spark, self.path).exists(self.path):
+            return 0
+        return self.read(spark).agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
+
     def _pinned_start(
         self, spark: SparkSession, checkpoint: str, start: StartingPosition
     ) -> list[list[int]]:

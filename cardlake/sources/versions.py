@@ -1,0 +1,61 @@
+"""The small numbered files under a table's `versions/`, which say what Parquet folders it holds."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from cardlake.sources.files import OwnPath, Storage
+
+
+class Batch(NamedTuple):
+    """One of a writer's batches. Their numbers increase."""
+
+    writer: str
+    number: int
+
+
+class Piece(NamedTuple):
+    """The folder, relative to the table, that one write added to one partition, and its bytes."""
+
+    partition: int
+    folder: str
+    size: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table's pieces, oldest first, and each writer's last batch. Number 0 means no table."""
+
+    number: int = 0
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    partitioning: str | None = None
+    pieces: Sequence[Piece] = ()
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class VersionFiles:
+    """Reads and adds the versions of the table at `path`."""
+
+    def __init__(self, storage: Storage, path: str):
+        self._storage = storage
+        self._folder = f"{path}/versions"
+
+    def latest_number(self) -> int:
+        names = self._storage.names(self._folder)
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def load(self, number: int | None = None) -> Version:
+        """The version with that number, or else the latest."""
+        number = self.latest_number() if number is None else number
+        if number == 0:
+            return Version()
+        stored = json.loads(self._storage.read_text(self._path(number)))
+        return Version(**stored | {"pieces": [Piece(*piece) for piece in stored["pieces"]]})
+
+    def add(self, version: Version) -> OwnPath:
+        return self._storage.create_text(self._path(version.number), json.dumps(asdict(version)))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

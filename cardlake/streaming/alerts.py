@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.frames import cached
 from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, has_error
-from cardlake.operators.joins import HotKeys, join_by_key, lookup
+from cardlake.operators.joins import HotKeys, lookup
 from cardlake.operators.ordered import BLOCK, in_own_block, in_time_blocks, nearest_in_time, up_to
-from cardlake.sources.scratch import cached
-from cardlake.sources.tables import Batch, KeyedTable, Table
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around
-from cardlake.streaming.runtime import (
-    DRAIN,
-    Locations,
-    StreamGroup,
-    StreamJob,
-    Trigger,
-    for_each_batch,
-)
+from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 
 BURST_SPAN, BURST_USES = 10 * MINUTE, 3
 RETRY_WAIT = 5 * MINUTE
@@ -34,6 +28,7 @@ def bursts(uses: DataFrame) -> DataFrame:
     following = F.lead(second).over(Window.partitionBy(*group).orderBy(second))
     # The span opens with the use that follows the last one before it.
     burst_start = F.coalesce(F.max("following").over(before_span), F.min(second).over(so_far))
+    last_new_use = F.max(F.when(F.col("is_new"), second)).over(so_far)
     return (
         in_time_blocks(uses, BURST_SPAN)
         .withColumn("following", following)
@@ -41,7 +36,7 @@ def bursts(uses: DataFrame) -> DataFrame:
             {
                 "use_count": F.count("*").over(so_far) - F.count("*").over(before_span),
                 "burst_start": F.timestamp_seconds(burst_start),
-                "changed": F.max(F.when(F.col("is_new"), second)).over(so_far) >= second - BURST_SPAN,
+                "changed": last_new_use >= second - BURST_SPAN,
             }
         )
         .where(in_own_block() & F.col("changed") & (F.col("use_count") >= BURST_USES))
@@ -72,16 +67,15 @@ def start_card_bursts(
                 periods = periods_around(new_uses, partition_days, BURST_SPAN, BURST_SPAN)
                 nearby = past_uses.read(periods).withColumn("is_new", F.lit(False))
                 cards = new_uses.select("card_number").distinct()
-                both = join_by_key(nearby, cards, ["card_number"], "semi").unionByName(uses)
+                both = lookup(nearby, cards, ["card_number"], "semi").unionByName(uses)
                 uses = both.groupBy(*_USE).agg(F.bool_and("is_new").alias("is_new"))
-            with cached(bursts(uses)) as changed:
-                alerts.upsert(changed, check_keys=False)
+            alerts.upsert(bursts(uses), check_keys=False)
             past_uses.append(new_uses, batch)
 
     def read() -> DataFrame:
         return alerts.read().select("card_number", event_time(), "use_count", "burst_start")
 
-    return StreamJob(StreamGroup(for_each_batch(rows, apply, at.checkpoint(name), trigger)), read)
+    return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), read)
 
 
 def start_retry_matching(
@@ -90,7 +84,8 @@ def start_retry_matching(
     """Keep every failed transaction in `failures`, with its successful retry if there is one.
 
     A retry has the same card, merchant and amount and comes within five minutes. Either side may
-    arrive first, so successes are kept in `successes` and nearby failures are matched again.
+    arrive first, so successes are kept in `successes`, and a stored failure is matched again
+    when a success like it arrives.
     """
     spark, name = transactions.sparkSession, "failures"
     success_columns = ["delivery_id", *_ATTEMPT, "event_second"]
@@ -101,19 +96,23 @@ def start_retry_matching(
     by_day = by_event_second(partition_days)
     successes = Table(spark, at.table("successes"), rows.select(*success_columns).schema, by_day)
     unmatched = dict.fromkeys(("match_id", "match_second"), F.lit(None).cast("long"))
-    failures = Table(spark, at.table(name), rows.withColumns(unmatched).schema, by_day)
+    schema, key = rows.withColumns(unmatched).schema, ("delivery_id", "event_second")
+    failures = KeyedTable(spark, at.table(name), schema, key, by_day)
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
         if failures.has_applied(batch):
             return
         with cached(batch_rows):
-            successes.append(batch_rows.where(~has_error()).select(*success_columns), batch)
+            failed, succeeded = batch_rows.where(has_error()), batch_rows.where(~has_error())
+            successes.append(succeeded.select(*success_columns), batch)
             periods = periods_around(batch_rows, partition_days, before=RETRY_WAIT)
-            stored = failures.read(periods).select(*rows.columns)
-            failed = stored.unionByName(batch_rows.where(has_error()))
+            if failures.exists():
+                nearby = failures.read(periods).select(*rows.columns)
+                retried = lookup(nearby, succeeded.select(*_ATTEMPT).distinct(), _ATTEMPT, "semi")
+                failed = retried.unionByName(failed).distinct()
             retries = successes.read(periods | {period + 1 for period in periods})
             matched = nearest_in_time(failed, retries, _ATTEMPT, RETRY_WAIT, forward=True)
-            failures.replace(matched, periods, batch)
+            failures.upsert(matched, batch, check_keys=False)
 
     def read() -> DataFrame:
         return failures.read().select(
@@ -125,7 +124,7 @@ def start_retry_matching(
             (F.col("match_second") - F.col("event_second")).alias("retry_seconds"),
         )
 
-    return StreamJob(StreamGroup(for_each_batch(rows, apply, at.checkpoint(name), trigger)), read)
+    return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), read)
 
 
 class UserProfiles:
@@ -144,13 +143,13 @@ class UserProfiles:
 
     def alerts(self, live: DataFrame) -> DataFrame:
         """The rows of known users that name a new city or exceed the user's highest amount."""
-        hot = HotKeys.find(live, ["user_id"])
         seen = self.cities.read().select("user_id", "merchant_city", F.lit(True).alias("seen"))
-        known = lookup(live, self.limits.read(), ["user_id"], hot=hot)
+        known = lookup(live, self.limits.read(), ["user_id"])
         above_max = F.coalesce(F.col("amount") > F.col("history_max"), F.lit(False))
         new_city = F.coalesce(filled("merchant_city") & F.isnull("seen"), F.lit(False))
         return (
-            lookup(known, seen, ["user_id", "merchant_city"], "left", hot)
+            HotKeys(live, ["user_id", "merchant_city"])
+            .lookup(known, seen, "left")
             .withColumns({"above_max": above_max, "new_city": new_city})
             .where("above_max OR new_city")
             .drop("seen")
@@ -173,4 +172,4 @@ def start_profile_alerts(
             table.append(profiles.alerts(batch_rows), batch)
 
     query = for_each_batch(rows, apply, at.checkpoint(name), trigger)
-    return StreamJob(StreamGroup(query), table.read)
+    return StreamJob.of(query, table.read)

@@ -22,6 +22,16 @@ _ENTRY = (
 _EVENT_WAIT_SECONDS = 60
 
 
+def announce(
+    stream: str, batch: int | None, outcome: str, rows: int = 0, error: str | None = None
+) -> None:
+    """Say in the process's own log what became of a batch."""
+    if error is None:
+        logger.info("%s, batch %s: %s, %d rows", stream, batch, outcome, rows)
+    else:
+        logger.error("%s, batch %s: %s: %s", stream, batch, outcome, error)
+
+
 class BatchLog:
     """One entry per attempt at a batch. A batch that failed and was replayed has several."""
 
@@ -36,13 +46,14 @@ class BatchLog:
         self, stream: str, batch: int | None, outcome: str, rows: int = 0, error: str | None = None
     ) -> None:
         """Add an entry. Trouble with the log is reported but does not fail the stream."""
+        announce(stream, batch, outcome, rows, error)
         values = [*map(F.lit, (stream, batch, outcome, rows, error)), F.current_timestamp()]
         fields = zip(values, self._table.schema, strict=True)
         columns = [value.cast(field.dataType).alias(field.name) for value, field in fields]
         entry = self._table.spark.range(1, numPartitions=1).select(columns)
         try:
             with self._lock:
-                self._table.append(entry)
+                self._table.append(entry, rebalance=False)
         except Exception:
             logger.exception("could not log batch %s of %s", batch, stream)
 

@@ -9,12 +9,13 @@ from cardlake.functions.flags import all_null
 from cardlake.operators.merge import accumulate, insert_new
 from cardlake.operators.messages import decode, key_text, validate
 from cardlake.schema import IDENTITY_FIELDS, MESSAGE, RECORD, RECORD_FIELDS
-from cardlake.sources.tables import Batch, KeyedTable, Partitioning, Table
+from cardlake.sources.partitioning import Partitioning
+from cardlake.sources.tables import KeyedTable, Table
 from cardlake.sources.topics import StartingPosition, Topic
+from cardlake.sources.versions import Batch
 from cardlake.streaming.runtime import (
     DRAIN,
     Locations,
-    StreamGroup,
     StreamJob,
     Trigger,
     append_parquet,
@@ -83,7 +84,7 @@ def start_resend_filter(
         insert_new(table, rows.where(~all_null(*RECORD_FIELDS)).distinct(), RECORD_FIELDS)
 
     query = for_each_batch(records, apply, at.checkpoint(name), trigger)
-    return StreamJob(StreamGroup(query), table.read)
+    return StreamJob.of(query, table.read)
 
 
 def start_current_transactions(
@@ -121,4 +122,4 @@ def start_current_transactions(
             "delivery_count",
         )
 
-    return StreamJob(StreamGroup(for_each_batch(rows, apply, at.checkpoint(name), trigger)), read)
+    return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), read)

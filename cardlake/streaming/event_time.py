@@ -9,8 +9,8 @@ reads only the days that it touches, and the result is the same in any order.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.calendar import DAY, event_second
-from cardlake.sources.tables import Partitioning, period_number
+from cardlake.functions.calendar import DAY, event_second, timed
+from cardlake.sources.partitioning import Partitioning, period_number
 
 # How far a row's arrival may lie from its event time, in either direction.
 ALLOWED_DELAY = DAY
@@ -22,21 +22,20 @@ def _delay_micros(second: Column) -> Column:
     return F.unix_micros("kafka_timestamp") - second * _MICROS
 
 
+def _is_on_time(second: Column) -> Column:
+    return F.coalesce(F.abs(_delay_micros(second)) <= ALLOWED_DELAY * _MICROS, F.lit(False))
+
+
 def on_time(transactions: DataFrame) -> DataFrame:
     """The rows that count, with their `event_second`."""
-    timed = transactions.withColumn("event_second", event_second())
-    return timed.where(F.abs(_delay_micros(F.col("event_second"))) <= ALLOWED_DELAY * _MICROS)
+    return timed(transactions).where(_is_on_time(F.col("event_second")))
 
 
 def set_aside(transactions: DataFrame) -> DataFrame:
     """All other rows, with a `reason`: 'bad_event_time', 'late' or 'early'."""
     delay = _delay_micros(event_second())
-    reason = (
-        F.when(delay.isNull(), "bad_event_time")
-        .when(delay > ALLOWED_DELAY * _MICROS, "late")
-        .when(delay < -ALLOWED_DELAY * _MICROS, "early")
-    )
-    return transactions.withColumn("reason", reason).where("reason IS NOT NULL")
+    reason = F.when(delay > 0, "late").when(delay < 0, "early").otherwise("bad_event_time")
+    return transactions.where(~_is_on_time(event_second())).withColumn("reason", reason)
 
 
 def by_event_second(days: int) -> Partitioning:

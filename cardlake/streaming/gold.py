@@ -1,11 +1,9 @@
 """Gold: stored tables that a stream of enriched transactions keeps current."""
 
-import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.analytics.gold import (
     ANALYSES,
@@ -16,8 +14,8 @@ from cardlake.analytics.gold import (
     side_by_side,
 )
 from cardlake.sources.delta import DeltaKeyedTable
-from cardlake.sources.scratch import cached
-from cardlake.sources.tables import Batch, KeyedTable, Table
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
 from cardlake.streaming import batch_log
 from cardlake.streaming.batch_log import BatchLog
 from cardlake.streaming.runtime import (
@@ -29,10 +27,11 @@ from cardlake.streaming.runtime import (
     for_each_batch,
 )
 
-logger = logging.getLogger(__name__)
-
 CONTINUOUS = Trigger(seconds=6)
 
+# Every state partition is checkpointed in every batch, even if it holds no group.
+_PARTITIONS_FOR_FEW_GROUPS = 2
+
 
 def start_gold_table(
     enriched: DataFrame,
@@ -51,18 +50,24 @@ def start_gold_table(
     """
     spark, name = enriched.sparkSession, f"gold/{analysis.name}"
     totals = analysis(enriched, count_distinct)
+    record = log.record if log else batch_log.announce
     if table_format == "delta":
         table = DeltaKeyedTable(spark, at.table(name), analysis.keys)
     else:
         table = KeyedTable(spark, at.table(name), totals.schema, analysis.keys)
 
-    def upsert(changed: DataFrame, batch: Batch) -> str:
+    def upsert(changed: DataFrame, batch: Batch) -> None:
         outcome = batch_log.MERGED if table.exists() else batch_log.CREATED
-        table.upsert(changed, check_keys=False)
-        return outcome
+        try:
+            rows = table.upsert(changed, check_keys=False)
+        except Exception as error:
+            record(name, batch.number, batch_log.FAILED, error=str(error))
+            raise
+        record(name, batch.number, outcome if rows else batch_log.EMPTY, rows)
 
-    query = on_changed_groups(totals, upsert, at, name, trigger, log)
-    return StreamJob(StreamGroup(query), table.read)
+    partitions = _PARTITIONS_FOR_FEW_GROUPS if analysis.has_few_groups else None
+    query = for_each_batch(totals, upsert, at.checkpoint(name), trigger, "update", partitions)
+    return StreamJob.of(query, table.read)
 
 
 def start_gold_history(
@@ -76,42 +81,18 @@ def start_gold_history(
     schema = totals.withColumn("batch_id", F.lit(0).cast("long")).schema
     table = Table(enriched.sparkSession, at.table(name), schema)
 
-    def append(changed: DataFrame, batch: Batch) -> str:
+    def append(changed: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
+            # A replayed batch must still be computed, or the stream's state would fall behind.
+            changed.count()
         table.append(changed.withColumn("batch_id", F.lit(batch.number)), batch)
-        return batch_log.APPENDED
 
     def read() -> DataFrame:
         newest = F.max("batch_id").over(Window.partitionBy(*analysis.keys))
         return table.read().withColumn("is_current", F.col("batch_id") == newest)
 
-    return StreamJob(StreamGroup(on_changed_groups(totals, append, at, name, trigger)), read)
-
-
-def on_changed_groups(
-    totals: DataFrame,
-    write: Callable[[DataFrame, Batch], str],
-    at: Locations,
-    name: str,
-    trigger: Trigger,
-    log: BatchLog | None = None,
-) -> StreamingQuery:
-    """Hand the groups that a batch changed, if any, to `write`, which says what it did."""
-
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        try:
-            with cached(changed):
-                # Counting visits every state partition, as Spark requires of each batch.
-                rows = changed.count()
-                outcome = write(changed, batch) if rows else batch_log.EMPTY
-        except Exception as error:
-            if log:
-                log.record(name, batch.number, batch_log.FAILED, error=str(error))
-            raise
-        logger.info("%s, batch %d: %s, %d rows", name, batch.number, outcome, rows)
-        if log:
-            log.record(name, batch.number, outcome, rows)
-
-    return for_each_batch(totals, apply, at.checkpoint(name), trigger, output_mode="update")
+    query = for_each_batch(totals, append, at.checkpoint(name), trigger, "update")
+    return StreamJob.of(query, read)
 
 
 def start_gold_tables(

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.frames import cached
 from cardlake.functions.flags import filled
 from cardlake.functions.money import cents, from_cents
 from cardlake.operators.joins import lookup
-from cardlake.sources.scratch import cached
-from cardlake.sources.tables import Batch, KeyedTable, Table
-from cardlake.streaming import batch_log
-from cardlake.streaming.gold import on_changed_groups
-from cardlake.streaming.runtime import (
-    DRAIN,
-    Locations,
-    StreamGroup,
-    StreamJob,
-    Trigger,
-    for_each_batch,
-)
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
+from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 
 WATCHED_FIELDS = ("user_id", "card_number", "merchant_name")
 
@@ -60,16 +52,14 @@ def start_city_leaderboard(
     board_schema = city_leaders(totals.read(()), places).schema
     board = KeyedTable(spark, at.table(name), board_schema, (*_CITY, "place"))
 
-    def update(changed: DataFrame, _: Batch) -> str:
-        is_first = not totals.exists()
-        totals.upsert(changed, check_keys=False)
-        contenders = totals.read()
-        if not is_first:
-            contenders = lookup(contenders, changed.select(*_CITY).distinct(), _CITY, "semi")
-        board.upsert(city_leaders(contenders, places), check_keys=False)
-        return batch_log.CREATED if is_first else batch_log.MERGED
+    def update(changed: DataFrame, _: Batch) -> None:
+        with cached(changed):
+            totals.upsert(changed, check_keys=False)
+            contenders = lookup(totals.read(), changed.select(*_CITY).distinct(), _CITY, "semi")
+            board.upsert(city_leaders(contenders, places), check_keys=False)
 
-    return StreamJob(StreamGroup(on_changed_groups(running, update, at, name, trigger)), board.read)
+    query = for_each_batch(running, update, at.checkpoint(name), trigger, "update")
+    return StreamJob.of(query, board.read)
 
 
 def merge_counters(summary: DataFrame, rows: DataFrame) -> DataFrame:
@@ -104,7 +94,11 @@ def merge_counters(summary: DataFrame, rows: DataFrame) -> DataFrame:
     )
     # The totals have one row per watched field.
     return highest.join(F.broadcast(totals), "field_name").selectExpr(
-        "field_name", "field_value", "counter - cut AS counter", "total_rows", "slack + cut AS slack"
+        "field_name",
+        "field_value",
+        "counter - cut AS counter",
+        "total_rows",
+        "slack + cut AS slack",
     )
 
 
@@ -129,4 +123,4 @@ def start_heavy_hitters(
             "field_name", "field_value", "counter + slack DIV 2 AS estimated_count", "total_rows"
         )
 
-    return StreamJob(StreamGroup(for_each_batch(rows, apply, at.checkpoint(name), trigger)), read)
+    return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), read)

@@ -2,8 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from threading import Lock
@@ -11,16 +10,21 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardlake.session import runs_on_one_machine
+from cardlake.session import changed_settings, runs_on_one_machine
 from cardlake.sources.files import Storage
-from cardlake.sources.tables import Batch
+from cardlake.sources.scratch import ScratchScope
+from cardlake.sources.versions import Batch
 
 logger = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _LEAST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 1
-_settings_lock = Lock()
+_start_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -110,45 +114,37 @@ class StreamJob:
     streams: StreamGroup
     read: Callable[[], DataFrame]
 
+    @classmethod
+    def of(cls, query: StreamingQuery, read: Callable[[], DataFrame]) -> "StreamJob":
+        return cls(StreamGroup(query), read)
+
     def result(self) -> DataFrame:
         """Wait for draining streams to end, and read what they stored."""
         self.streams.await_all()
         return self.read()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves unset, while a starting stream copies them.
-
-    State goes to RocksDB because user and merchant totals outgrow the heap. The number of state
-    partitions is frozen into a checkpoint, so it should be set by hand for a large cluster.
-    """
-    partitions = spark.sparkContext.defaultParallelism
-    if not runs_on_one_machine(spark):
-        partitions = max(partitions, _LEAST_CLUSTER_PARTITIONS)
-    defaults = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: Trigger,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream. It is named after its checkpoint, which no other stream may share."""
+    """Start a stream. It is named after its checkpoint, which no other stream may share.
+
+    `state_partitions` overrides the session's number of shuffle partitions. Either is frozen
+    into the checkpoint by the first run.
+    """
+    defaults = _default_settings(spark, checkpoint)
     named = writer.option("checkpointLocation", checkpoint).queryName(checkpoint)
-    with _stream_defaults(spark):
-        query = trigger.applied_to(named).start()
+    with _start_lock:
+        settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        if state_partitions:
+            settings[_PARTITIONS_SETTING] = str(state_partitions)
+        # A stream copies the session's settings as it starts.
+        with changed_settings(spark, settings):
+            query = trigger.applied_to(named).start()
     logger.info("started the stream at %s", checkpoint)
     return query
 
@@ -160,7 +156,7 @@ def append_parquet(
     spark, path = rows.sparkSession, at.table(name)
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     query = start(spark, writer, at.checkpoint(name), trigger)
-    return StreamJob(StreamGroup(query), lambda: spark.read.schema(rows.schema).parquet(path))
+    return StreamJob.of(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def for_each_batch(
@@ -169,11 +165,12 @@ def for_each_batch(
     checkpoint: str,
     trigger: Trigger,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply`. If that raises, the stream fails and replays it later.
 
     Batches are identified by the id in the checkpoint, so a stream with a fresh checkpoint is
-    not mistaken for a replay of an old one.
+    not mistaken for a replay of an old one. A batch's work folders are removed after it.
     """
     spark = rows.sparkSession
 
@@ -182,7 +179,24 @@ def for_each_batch(
         return json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
 
     def identified(batch_rows: DataFrame, number: int) -> None:
-        apply(batch_rows, Batch(stream_id(), number))
+        with ScratchScope():
+            apply(batch_rows, Batch(stream_id(), number))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(identified)
-    return start(spark, writer, checkpoint, trigger)
+    return start(spark, writer, checkpoint, trigger, state_partitions)
+
+
+def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """State goes to RocksDB because user and merchant totals outgrow the heap."""
+    partitions = spark.sparkContext.defaultParallelism
+    if not runs_on_one_machine(spark):
+        partitions = max(partitions, _LEAST_CLUSTER_PARTITIONS)
+    settings = {
+        _PARTITIONS_SETTING: str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if Storage(spark, checkpoint).is_mounted:
+        # A plain rename is atomic there, and the default manager starts processes for each one.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return settings

@@ -1,67 +1,68 @@
 """A city gold table that starts from historical CSV files and goes on from the live topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import CITY_PERFORMANCE
+from cardlake.frames import no_rows
 from cardlake.functions.money import ACTIVITY, activity, percentage, summed
-from cardlake.jobs.csv_load import CsvLoad
+from cardlake.jobs.csv_load import REJECTED_LINE
+from cardlake.jobs.reporting import report_findings
 from cardlake.operators.merge import accumulate
 from cardlake.operators.messages import decode
-from cardlake.sources.tables import Batch, KeyedTable
+from cardlake.schema import RECORD
+from cardlake.sources.scratch import ScratchScope
+from cardlake.sources.source_csv import SourceFiles
+from cardlake.sources.tables import KeyedTable
 from cardlake.sources.topics import StartingPosition, Topic
-from cardlake.streaming.runtime import (
-    DRAIN,
-    Locations,
-    StreamGroup,
-    StreamJob,
-    Trigger,
-    for_each_batch,
-)
+from cardlake.sources.versions import Batch
+from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 
 NAME = "gold/city_performance_with_history"
+QUARANTINE = "history_quarantine"
 
 _CITY = CITY_PERFORMANCE.keys
 _SUMS = (*ACTIVITY, "amount_count", "history_count")
 _HISTORY = Batch("history", 0)
 
 
-def _city_sums(records: DataFrame, from_history: bool) -> DataFrame:
-    return records.groupBy(*_CITY).agg(
-        *activity(),
-        F.count("amount").alias("amount_count"),
-        F.count_if(F.lit(from_history)).alias("history_count"),
-    )
-
-
-def start_city_gold_from_history(
-    source_lines: DataFrame,
-    topic: Topic,
-    at: Locations,
-    trigger: Trigger = DRAIN,
-    start_at: StartingPosition = "earliest",
-) -> StreamJob:
-    """Load the history once, with its bad lines in quarantine under `history`; then add messages.
+class SeededCityGold:
+    """City totals over the history and the live messages together.
 
     Stream state cannot start from stored totals, so each batch is added to the table itself. The
     table records the history and every batch that it has taken, and takes none twice.
     """
-    spark = source_lines.sparkSession
-    live = decode(topic.stream(spark, at.checkpoint(NAME), start_at))
-    live = live.select(*_CITY, "amount", "is_fraud")
-    table = KeyedTable(spark, at.table(NAME), _city_sums(live, from_history=False).schema, _CITY)
 
-    if not table.has_applied(_HISTORY):
-        history = CsvLoad(spark, at.table("history"))
-        history.load(source_lines)
-        sums = _city_sums(history.accepted.read(), from_history=True)
-        accumulate(table, sums, summed(*_SUMS), _HISTORY)
+    def __init__(self, spark: SparkSession, at: Locations):
+        self._spark = spark
+        self._at = at
+        schema = _city_sums(no_rows(spark, RECORD), from_history=False).schema
+        self._table = KeyedTable(spark, at.table(NAME), schema, _CITY)
+
+    def has_history(self) -> bool:
+        return self._table.has_applied(_HISTORY)
 
-    def apply(records: DataFrame, batch: Batch) -> None:
-        accumulate(table, _city_sums(records, from_history=False), summed(*_SUMS), batch)
+    def load_history(self, source_lines: DataFrame) -> None:
+        """Add the good rows of the source files, once. Bad lines go to `history_quarantine`."""
+        if self.has_history():
+            return
+        with ScratchScope():
+            parsed = SourceFiles(source_lines).parsed()
+            rejected = parsed.where("reject_reason IS NOT NULL").select(*REJECTED_LINE.names)
+            report_findings("rejected history lines", rejected, self._at.table(QUARANTINE))
+            self._add(parsed.where("reject_reason IS NULL"), _HISTORY)
 
-    def read() -> DataFrame:
-        return table.read().select(
+    def start(
+        self, topic: Topic, trigger: Trigger = DRAIN, start_at: StartingPosition = "earliest"
+    ) -> StreamJob:
+        """Add every message, undecodable ones included, to its city's totals."""
+        checkpoint = self._at.checkpoint(NAME)
+        records = decode(topic.stream(self._spark, checkpoint, start_at))
+        live = records.select(*_CITY, "amount", "is_fraud")
+        return StreamJob.of(for_each_batch(live, self._add, checkpoint, trigger), self.read)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
             *_CITY,
             "transaction_count",
             "total_amount",
@@ -71,4 +72,13 @@ def start_city_gold_from_history(
             "history_count",
         )
 
-    return StreamJob(StreamGroup(for_each_batch(live, apply, at.checkpoint(NAME), trigger)), read)
+    def _add(self, records: DataFrame, batch: Batch) -> None:
+        accumulate(self._table, _city_sums(records, batch == _HISTORY), summed(*_SUMS), batch)
+
+
+def _city_sums(records: DataFrame, from_history: bool) -> DataFrame:
+    return records.groupBy(*_CITY).agg(
+        *activity(),
+        F.count("amount").alias("amount_count"),
+        F.count_if(F.lit(from_history)).alias("history_count"),
+    )

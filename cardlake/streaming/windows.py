@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.frames import cached
 from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, is_fraud
 from cardlake.functions.money import ACTIVITY, activity, summed
 from cardlake.operators.joins import join_by_key
 from cardlake.operators.merge import accumulate
-from cardlake.sources.scratch import cached
-from cardlake.sources.tables import Batch, KeyedTable, Partitioning, Table, period_number
+from cardlake.sources.partitioning import Partitioning, period_number
+from cardlake.sources.scratch import materialize
+from cardlake.sources.tables import KeyedTable, Table
+from cardlake.sources.versions import Batch
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around, set_aside
 from cardlake.streaming.runtime import (
     DRAIN,
     Locations,
-    StreamGroup,
     StreamJob,
     Trigger,
     append_parquet,
@@ -29,6 +31,10 @@ SESSION_GAP = 30 * MINUTE
 _CITY = ("merchant_city", "merchant_state")
 _MERCHANT = ("merchant_name", "merchant_city")
 _ALERT_MEASURES = ("transaction_count", "fraud_count", "fraud_amount")
+_ALERT = (
+    "window_start TIMESTAMP, merchant_name STRING, merchant_city STRING, transaction_count LONG,"
+    " fraud_count LONG, fraud_amount DOUBLE"
+)
 
 
 def city_hours(rows: DataFrame) -> DataFrame:
@@ -73,16 +79,26 @@ def merchant_steps(rows: DataFrame) -> DataFrame:
 
 
 def fraud_windows(steps: DataFrame, min_frauds: int) -> DataFrame:
-    """The sliding hours with enough fraud. Steps, not rows, are copied into their four windows."""
+    """The merchants and sliding hours with enough fraud, from the few steps that have any."""
     sliding = F.window(event_time(), f"{ALERT_WINDOW} seconds", f"{ALERT_STEP} seconds")
     return (
-        steps.groupBy(sliding, *_MERCHANT)
-        .agg(*summed(*_ALERT_MEASURES))
+        steps.where("fraud_count > 0")
+        .groupBy(sliding, *_MERCHANT)
+        .agg(*summed("fraud_count"))
         .where(F.col("fraud_count") >= min_frauds)
-        .selectExpr("window.start AS window_start", *_MERCHANT, *_ALERT_MEASURES)
+        .selectExpr("window.start AS window_start", *_MERCHANT)
     )
 
 
+def window_totals(windows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add up the four steps of each merchant's sliding hours."""
+    start = F.unix_seconds("window_start")
+    step_starts = F.sequence(start, start + ALERT_WINDOW - ALERT_STEP, F.lit(ALERT_STEP))
+    wanted = windows.withColumn("event_second", F.explode(step_starts))
+    found = join_by_key(steps, wanted, (*_MERCHANT, "event_second"))
+    return found.groupBy("window_start", *_MERCHANT).agg(*summed(*_ALERT_MEASURES))
+
+
 def start_merchant_fraud_alerts(
     transactions: DataFrame,
     at: Locations,
@@ -105,23 +121,19 @@ def start_merchant_fraud_alerts(
         (*_MERCHANT, "event_second"),
         by_event_second(partition_days),
     )
-    alert_schema = fraud_windows(steps.read(()), min_frauds).schema
-    alerts = KeyedTable(spark, at.table(name), alert_schema, ("window_start", *_MERCHANT))
+    alerts = KeyedTable(spark, at.table(name), _ALERT, ("window_start", *_MERCHANT))
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
         with cached(merchant_steps(batch_rows)) as new_steps:
-            reach = ALERT_WINDOW - ALERT_STEP
-            periods = periods_around(new_steps, partition_days, before=reach, after=reach)
-            starts = periods_around(new_steps, partition_days, before=reach)
+            starts = periods_around(new_steps, partition_days, before=ALERT_WINDOW - ALERT_STEP)
             accumulate(steps, new_steps, summed(*_ALERT_MEASURES), batch)
-        # A window that starts elsewhere is unchanged, and may reach into a period not read.
+        # Only windows that start in these periods can have changed. They may end in the next.
+        nearby = steps.read(starts | {period + 1 for period in starts})
         start_period = period_number(F.unix_seconds("window_start"), partition_days)
-        changed = fraud_windows(steps.read(periods), min_frauds).where(start_period.isin(starts))
-        with cached(changed):
-            alerts.upsert(changed, check_keys=False)
+        changed = materialize(fraud_windows(nearby, min_frauds).where(start_period.isin(starts)))
+        alerts.upsert(window_totals(changed, nearby), check_keys=False)
 
-    query = for_each_batch(rows, apply, at.checkpoint(name), trigger)
-    return StreamJob(StreamGroup(query), alerts.read)
+    return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), alerts.read)
 
 
 def session_fragments(rows: DataFrame) -> DataFrame:
@@ -189,4 +201,4 @@ def start_user_sessions(
                 table.replace(joined, periods, batch)
 
     query = for_each_batch(rows, apply, at.checkpoint(name), trigger)
-    return StreamJob(StreamGroup(query), table.read)
+    return StreamJob.of(query, table.read)

@@ -1,12 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cardlake.operators.joins import HOT_KEY_ROWS_SETTING
-from cardlake.session import build_session
+from cardlake.session import build_session, changed_settings
 from cardlake.streaming.runtime import Locations
 from tests import awkward
 
@@ -31,30 +31,18 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 @pytest.fixture
 def configure(spark):
     """Change a session setting for one test."""
     with ExitStack() as changes:
-        yield lambda key, value: changes.enter_context(_setting(spark, key, value))
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture
 def hot_keys(configure) -> None:
-    """Make keys with a few dozen rows hot, so that small input takes the paths for skewed data."""
+    """Make small input take the paths for large, skewed data: no broadcasts, and many hot keys."""
     configure(HOT_KEY_ROWS_SETTING, "40")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture

@@ -48,9 +48,9 @@ def fragmented(spark, tmp_path, small_data) -> MonthlyBronze:
 def test_compaction_keeps_every_row_and_meets_the_target_size(fragmented):
     before = rows_of(fragmented.read())
     fragmented.compact(target_bytes=fragmented.table.size(month_number(JANUARY)) // 2 + 1)
-    assert dict(rows_of(fragmented.files_per_month()))[JANUARY] == 2
+    assert fragmented.files_per_month()[JANUARY] == 2
     fragmented.compact()
-    assert set(dict(rows_of(fragmented.files_per_month())).values()) == {1}
+    assert set(fragmented.files_per_month().values()) == {1}
     assert_same_rows(fragmented.read(), before)
 
     version = fragmented.table.version
@@ -60,7 +60,7 @@ def test_compaction_keeps_every_row_and_meets_the_target_size(fragmented):
 
 def test_compacted_files_with_missing_rows_never_take_over(spark, fragmented, monkeypatch):
     files = sorted(fragmented.read().inputFiles())
-    monkeypatch.setattr(MonthlyBronze, "_into_files", lambda _, rows, files: rows.limit(5))
+    monkeypatch.setattr("cardlake.jobs.monthly_bronze.deal_out", lambda rows, *_: rows.limit(5))
     with pytest.raises(RowCountError):
         fragmented.compact()
     assert sorted(MonthlyBronze(spark, fragmented.table.path).read().inputFiles()) == files

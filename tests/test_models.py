@@ -27,7 +27,7 @@ from tests.made_up import frame, happening_at, record, transactions
 @pytest.fixture(scope="module")
 def model_path(spark, awkward_data, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("fraud") / "model")
-    FraudModel.train(Dataset(spark, awkward_data).transactions(), path)
+    FraudModel.train(Dataset(spark, awkward_data).transactions()).save(path)
     return path
 
 
@@ -61,7 +61,7 @@ def test_scores_cover_every_row_and_depend_only_on_the_transaction(spark, awkwar
 @pytest.mark.parametrize("label", ["No", "Yes", None])
 def test_a_history_without_both_labels_still_gives_scores(spark, tmp_path, label):
     rows, path = transactions(spark, record(is_fraud=label)), str(tmp_path / "model")
-    FraudModel.train(rows, path)
+    FraudModel.train(rows).save(path)
     assert 0 <= FraudModel.load(path).score(rows).first().fraud_score <= 1
 
 
@@ -76,7 +76,7 @@ def test_the_stream_scores_each_message_once_with_one_model(spark, awkward_data,
     unless_empty = F.when(~all_null(*RECORD_FIELDS), F.col("fraud_score"))
     assert_same_rows(streamed, at_once.select(*streamed.columns[:-1], unless_empty))
 
-    FraudModel.train(data.transactions(), str(tmp_path / "other"))
+    FraudModel.train(data.transactions()).save(str(tmp_path / "other"))
     with pytest.raises(ValueError, match="belongs to model"):
         start_fraud_scoring(spark, topic, str(tmp_path / "other"), at)
 

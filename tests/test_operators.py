@@ -29,9 +29,9 @@ def test_salting_changes_no_result(spark, skewed, hot_keys, how):
 
 
 def test_hot_keys_are_spread_thinly_and_others_not_at_all(skewed, hot_keys):
-    hot = HotKeys.find(skewed, ["key"])
+    hot = HotKeys(skewed, ["key"])
     groups = rows_of(hot.spread(skewed).groupBy("key", "_slice").count())
-    assert len(hot.hashes) == 2
+    assert len(hot.sizes) == 2
     assert max(count for *_, count in groups) < 40
     assert all(part == 0 for key, part, _ in groups if key)
 

@@ -23,7 +23,7 @@ from cardlake.streaming.bronze import BronzeIngest
 from cardlake.streaming.csv_consumer import start_csv_consumer
 from cardlake.streaming.gold import start_gold_history, start_gold_table
 from cardlake.streaming.medallion import MedallionApp
-from cardlake.streaming.seeded_gold import start_city_gold_from_history
+from cardlake.streaming.seeded_gold import SeededCityGold
 from tests import awkward
 from tests.comparing import assert_matches_plan_sql
 from tests.feeding import feed_in_pieces
@@ -95,7 +95,7 @@ def test_dying_between_two_tables_loses_nothing(
     def failing_write(table, *arguments):
         if table.path.endswith(second_table):
             raise OSError("disk full")
-        write(table, *arguments)
+        return write(table, *arguments)
 
     def fail_then_resume(rows: DataFrame) -> DataFrame:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
@@ -161,6 +161,9 @@ def test_quarantine(spark, feed_messages, at, awkward_data):
 
 
 def test_history_is_counted_once(spark, feed_messages, at, awkward_data):
-    history = Dataset(spark, awkward_data).source_lines()
-    rows = feed_messages(lambda topic: start_city_gold_from_history(history, topic, at).result())
-    assert_matches_plan_sql(rows, awkward_data, "gold_from_files_and_topic")
+    def run(topic: FolderTopic) -> DataFrame:
+        cities = SeededCityGold(spark, at)
+        cities.load_history(Dataset(spark, awkward_data).source_lines())
+        return cities.start(topic).result()
+
+    assert_matches_plan_sql(feed_messages(run), awkward_data, "gold_from_files_and_topic")

@@ -109,7 +109,7 @@ def test_a_failed_write_stops_everything_is_logged_and_loses_no_batch(spark, top
     def failing_upsert(table, *arguments, **options):
         if table.path.endswith("user_behavior"):
             raise OSError("disk full")
-        upsert(table, *arguments, **options)
+        return upsert(table, *arguments, **options)
 
     send(topic, 0)
     app.run()
@@ -162,6 +162,7 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "payments",
         "startingOffsets": "latest",
+        "maxRecordsPerPartition": "500000",
     }
     from_time = topic.reader_options(datetime(2024, 3, 1, tzinfo=UTC))
     assert from_time["startingTimestamp"] == "1709251200000"
@@ -184,6 +185,6 @@ def test_kafka_rows(spark):
     outgoing = frame(
         spark,
         [("f", number, b"u1", bytes([number])) for number in range(50)],
-        "file_name STRING, line_no LONG, message_key BINARY, message_value BINARY",
+        "file_name STRING, sequence LONG, message_key BINARY, message_value BINARY",
     )
     assert rows_of(to_kafka_rows(outgoing.repartition(4))) == [(b"u1", bytes([n])) for n in range(50)]
