@@ -8,7 +8,7 @@ from cardlake.functions.flags import filled
 from cardlake.functions.money import cents, from_cents, summed
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import descending_ranks, highest_values
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 
 def top_merchants(transactions: DataFrame, top: int = 20) -> DataFrame:

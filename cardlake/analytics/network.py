@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.flags import filled, is_fraud
 from cardlake.operators.graph import connected_components, spread_scores, two_core
-from cardlake.operators.joins import lookup
-from cardlake.sources.scratch import materialize
+from cardlake.operators.joins import HotKeys, lookup
+from cardlake.storage.scratch import materialize
 
 
 def _node(kind: str, column: str) -> Column:

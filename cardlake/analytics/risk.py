@@ -8,7 +8,7 @@ from cardlake.functions.flags import filled, has_error, is_fraud, is_labelled
 from cardlake.functions.money import activity, cents, from_cents, summed
 from cardlake.operators.joins import HotKeys, lookup
 from cardlake.operators.ordered import exact_percentile, ranked_values, with_preceding
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 # A card was exposed at a merchant if it was used there this long before its first fraud.
 EXPOSURE_SECONDS = (1 * DAY, 30 * DAY)

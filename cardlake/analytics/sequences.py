@@ -22,7 +22,7 @@ from cardlake.operators.ordered import (
     up_to,
     with_preceding,
 )
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 _INSTANT = ("user_id", "event_second")
 _USE_ORDER = ("event_second", "delivery_id")

@@ -20,7 +20,7 @@ from cardlake.functions.text import empty_as_null
 from cardlake.operators.enrich import written_hour
 from cardlake.operators.joins import join_by_key
 from cardlake.operators.ranking import highest_values
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 CUBE_DIMENSIONS = ("merchant_state", "mcc", "use_chip", "amount_category")
 LARGE_FROM = BAND_LIMITS["Medium"]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from cardlake.cli import batch, streams
 from cardlake.session import DELTA_SETTINGS, build_session
-from cardlake.sources.scratch import ScratchScope
+from cardlake.storage.scratch import ScratchScope
 
 logger = logging.getLogger("cardlake")
 

@@ -21,10 +21,10 @@ from cardlake.models.fraud import FraudModel
 from cardlake.operators.enrich import enrich
 from cardlake.plans.catalog import PLANS
 from cardlake.sources.part_files import CommittedParts
-from cardlake.sources.tables import open_table, read_stored, store
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
 from cardlake.streaming.alerts import UserProfiles
+from cardlake.tables.stored import open_table, read_stored, store
 
 
 def month(text: str) -> date:

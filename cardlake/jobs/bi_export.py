@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.frames import no_rows
 from cardlake.jobs.plain_merge import EXPORT_NAME, MergeReport, merge_folder
 from cardlake.schema import BRONZE
-from cardlake.sources.files import Storage
 from cardlake.sources.part_files import CSV_OPTIONS
 from cardlake.sources.topics import Topic
+from cardlake.storage.files import Storage
 from cardlake.streaming.csv_consumer import PART_FILES, start_csv_consumer
 from cardlake.streaming.runtime import Locations
 

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cardlake.jobs.reporting import report_findings
 from cardlake.schema import BRONZE
-from cardlake.sources.files import Storage
 from cardlake.sources.part_files import HEADER, CommittedParts, with_cells, write_part_files
-from cardlake.sources.single_file import publish_lines
+from cardlake.storage.files import Storage
+from cardlake.storage.single_file import publish_lines
+from cardlake.tables.stored import report_findings
 
 logger = logging.getLogger(__name__)
 

@@ -7,14 +7,13 @@ from pyspark.sql.types import StructType
 
 from cardlake.operators.joins import lookup
 from cardlake.schema import RECORD, TEXT_LINE
-from cardlake.sources.scratch import ScratchScope, materialize
-from cardlake.sources.source_csv import SOURCE_FIELDS, SourceFiles, stamp_ingest
-from cardlake.sources.tables import Table
+from cardlake.sources.source_csv import REJECTED_LINE, SOURCE_FIELDS, SourceFiles, stamp_ingest
+from cardlake.storage.scratch import ScratchScope, materialize
+from cardlake.tables.table import Table
 
 _LINE = ["file_name", "line_no"]
 
 ACCEPTED_LINE = StructType([*(TEXT_LINE[name] for name in _LINE), *RECORD])
-REJECTED_LINE = StructType([*TEXT_LINE]).add("reject_reason", "string")
 
 
 class CsvLoad:

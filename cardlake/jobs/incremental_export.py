@@ -12,10 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlake.frames import counting, no_rows
 from cardlake.schema import BRONZE, COMMITTED_FILE
-from cardlake.sources.files import Storage
 from cardlake.sources.part_files import CommittedParts, write_part_files
-from cardlake.sources.scratch import ScratchScope
 from cardlake.sources.text_folder import committed_files, read_text_files
+from cardlake.storage.files import Storage
+from cardlake.storage.scratch import ScratchScope
 
 logger = logging.getLogger(__name__)
 

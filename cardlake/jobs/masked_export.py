@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import empty_as_null
-from cardlake.sources.tables import store
+from cardlake.tables.stored import store
 
 _SHOWN_CHARACTERS = 4
 _UNCHANGED = ("year", "month", "day", "time", "amount", "merchant_name", "merchant_city", "mcc")

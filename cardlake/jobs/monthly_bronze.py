@@ -14,9 +14,9 @@ from cardlake.functions.calendar import arrived_before, first_day_of, month_numb
 from cardlake.operators.enrich import enrich
 from cardlake.operators.layout import deal_out
 from cardlake.schema import BRONZE, DELIVERY
-from cardlake.sources.partitioning import Partitioning
-from cardlake.sources.tables import Table
-from cardlake.sources.versions import Batch
+from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 TARGET_FILE_BYTES = 128 << 20
 

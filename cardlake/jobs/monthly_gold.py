@@ -10,11 +10,12 @@ from cardlake.analytics.gold import MERCHANT_PERFORMANCE
 from cardlake.frames import stacked
 from cardlake.functions.calendar import first_day_of, month_number, utc_month
 from cardlake.functions.money import ACTIVITY, activity, summed
-from cardlake.operators.merge import accumulate
-from cardlake.sources.files import Storage
-from cardlake.sources.scratch import ScratchScope, new_work_folder
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
+from cardlake.storage.files import Storage
+from cardlake.storage.scratch import ScratchScope, new_work_folder
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.merge import accumulate
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 _WRITER = "arrival month"
 

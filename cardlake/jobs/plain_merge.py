@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.csv_cells import comma_width
 from cardlake.functions.text import stripped
-from cardlake.jobs.reporting import report_findings
-from cardlake.sources.scratch import ScratchScope
-from cardlake.sources.single_file import publish_lines
 from cardlake.sources.text_folder import read_text_files
+from cardlake.storage.scratch import ScratchScope
+from cardlake.storage.single_file import publish_lines
+from cardlake.tables.stored import report_findings
 
 logger = logging.getLogger(__name__)
 

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.jobs.reporting import report_findings
 from cardlake.operators.joins import HotKeys
 from cardlake.operators.messages import encode
 from cardlake.operators.ordered import with_preceding
-from cardlake.sources.scratch import ScratchScope, materialize
 from cardlake.sources.source_csv import SourceFiles, stamp_ingest, with_source_fields
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
+from cardlake.storage.scratch import ScratchScope, materialize
+from cardlake.tables.stored import report_findings
 
 # Files are lined up by the 64-bit hash of their names, in 1024 blocks.
 _FILE_BLOCK_BITS = 54

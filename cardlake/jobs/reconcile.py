@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import Analysis, exact_distinct
-from cardlake.sources.scratch import ScratchScope, materialize
-from cardlake.sources.tables import Table, store
+from cardlake.storage.scratch import ScratchScope, materialize
+from cardlake.tables.stored import store
+from cardlake.tables.table import Table
 
 _FINDING = """
     CASE WHEN stored_rows = 0 THEN 'missing'

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import event_date, utc_month
 from cardlake.operators.joins import HotKeys, join_by_key
-from cardlake.sources.partitioning import Partitioning
-from cardlake.sources.tables import Table
+from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.table import Table
 
 CARD = ("user_id", "card_number")
 MERCHANT = ("merchant_name", "merchant_city", "merchant_state", "zip_code", "mcc")

@@ -12,7 +12,7 @@ from cardlake.functions.flags import CHIP, ONLINE, SWIPE
 from cardlake.functions.money import summed
 from cardlake.operators.enrich import written_hour
 from cardlake.operators.joins import HotKeys
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 # How many of a user's own rows weigh as much as the habits of the crowd.
 _CROWD_ROWS = 10

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import HOUR, start_of, timed
 from cardlake.functions.flags import filled
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 WEEK_HOURS = 7 * 24
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.frames import stacked
 from cardlake.functions.flags import NO, is_fraud, is_labelled
 from cardlake.operators.ordered import with_preceding
-from cardlake.sources.scratch import ScratchScope, materialize
+from cardlake.storage.scratch import ScratchScope, materialize
 
 # Every feature has few values and a value for null, so no row is unfit for scoring.
 _FEATURES = {
@@ -36,8 +36,8 @@ class FraudModel:
         self._stages = stages
 
     @classmethod
-    def train(cls, transactions: DataFrame) -> "FraudModel":
-        """Learn from all the labelled rows, in one pass over them.
+    def train(cls, transactions: DataFrame, path: str) -> "FraudModel":
+        """Learn from all the labelled rows in one pass, and save the model at a free path.
 
         Rows with equal features and label become one weighted example. That gives the same model,
         and the solver then iterates over those combinations instead of over the data.
@@ -58,16 +58,14 @@ class FraudModel:
                 regParam=_PRIOR_ROWS / examples.agg(F.sum("count")).first()[0],
                 maxIter=_MAX_ITERATIONS,
             )
-            return cls(PipelineModel([prepare, hasher, learner.fit(hasher.transform(examples))]))
+            PipelineModel([prepare, hasher, learner.fit(hasher.transform(examples))]).save(path)
+        # A freshly fitted model carries its training summary, which cannot be sent to executors.
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "FraudModel":
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Store the model with its feature preparation, at a path that is still free."""
-        self._stages.save(path)
-
     @property
     def uid(self) -> str:
         return self._stages.uid

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import date_of, falls_on_weekend, hour_of, timed
 from cardlake.functions.flags import ONLINE, filled
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 FEATURES = ("log_count", "mean_log_amount", "online_share", "weekend_share", "night_share")
 NIGHT_FROM, NIGHT_UNTIL = 20, 5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlake.frames import counting
 from cardlake.operators.joins import HotKeys, lookup
-from cardlake.sources.scratch import ScratchScope, materialize
+from cardlake.storage.scratch import ScratchScope, materialize
 
 _PASSES_BETWEEN_CHAIN_CUTS = 6
 _STEPS_BETWEEN_WRITES = 5
@@ -98,8 +98,8 @@ def _join_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Join edges to `nodes` at both ends. Its other columns get the suffixes _a and _b."""
     joined = edges
     for end in ("a", "b"):
-        renamed = nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
-        joined = HotKeys(edges, [end]).lookup(joined, renamed, how)
+        names = (end if name == "node" else f"{name}_{end}" for name in nodes.columns)
+        joined = HotKeys(edges, [end]).lookup(joined, nodes.toDF(*names), how)
     return joined
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import HotKeys, lookup
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 BLOCK = "_block"
 

@@ -20,9 +20,9 @@ from cardlake.jobs.star_schema import StarSchema
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.part_files import CommittedParts, with_typed_cells
-from cardlake.sources.scratch import new_work_folder
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import FolderTopic
+from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.csv_consumer import start_csv_consumer
 
 logger = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
 from cardlake.operators.enrich import enrich
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.scratch import new_work_folder
+from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.batch_log import BatchLog
 from cardlake.streaming.bronze import BronzeIngest
 from cardlake.streaming.gold import start_distinct_estimates, start_gold_table

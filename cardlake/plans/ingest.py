@@ -13,9 +13,9 @@ from cardlake.operators.messages import decode
 from cardlake.plans.workspace import drain_by_day, new_locations, without_clock
 from cardlake.schema import MESSAGE_POSITION
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.scratch import new_work_folder
 from cardlake.sources.source_csv import SOURCE_FIELDS
 from cardlake.sources.topics import FolderTopic, StartingPosition
+from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming import cleaning
 from cardlake.streaming.bronze import BronzeIngest
 

@@ -12,9 +12,9 @@ from cardlake.models.fraud import FraudModel, area_under_roc
 from cardlake.models.segments import describe_segments, segment_users
 from cardlake.plans.workspace import new_locations
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.scratch import new_work_folder
-from cardlake.sources.tables import store
+from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.scoring import start_fraud_scoring
+from cardlake.tables.stored import store
 
 logger = logging.getLogger(__name__)
 
@@ -24,8 +24,7 @@ def fraud_classifier(
 ) -> DataFrame:
     """Fraud scores for the rows that arrived from `score_from` on, learned from earlier ones."""
     transactions, at = Dataset(spark, data_dir).transactions(), new_locations(spark, "classifier")
-    model = FraudModel.train(transactions.where(arrived_before(score_from)))
-    model.save(at.table("model"))
+    model = FraudModel.train(transactions.where(arrived_before(score_from)), at.table("model"))
     scored = model.score(transactions.where(~arrived_before(score_from)))
     scores = store(scored.select("delivery_id", "is_fraud", "fraud_score"), at.table("scores"))
     logger.info("area under the ROC curve: %s", area_under_roc(scores, "fraud_score"))
@@ -37,7 +36,7 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """A fraud score for every message, from a saved model of the rows before `learn_until`."""
     data, at = Dataset(spark, data_dir), new_locations(spark, "scoring")
-    FraudModel.train(data.transactions().where(arrived_before(learn_until))).save(at.table("model"))
+    FraudModel.train(data.transactions().where(arrived_before(learn_until)), at.table("model"))
     return start_fraud_scoring(spark, data.topic(), at.table("model"), at).result()
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.analytics import customers, estimates, merchants, trade
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.scratch import new_work_folder
-from cardlake.sources.tables import store
+from cardlake.storage.scratch import new_work_folder
+from cardlake.tables.stored import store
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.scratch import new_work_folder
+from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.runtime import Locations, StreamJob
 
 

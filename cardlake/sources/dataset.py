@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from cardlake.schema import COMMITTED_FILE, DELIVERY, TEXT_LINE
 from cardlake.sources.file_streams import parquet_stream
-from cardlake.sources.files import Storage
 from cardlake.sources.topics import FolderTopic
+from cardlake.storage.files import Storage
 
 _DAILY_PARTITIONS_FROM_BYTES = 8 << 30
 

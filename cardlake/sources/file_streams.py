@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardlake.sources.files import Storage
+from cardlake.storage.files import Storage
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from cardlake.functions.csv_cells import is_whole_part_file_row, part_file_cells
 from cardlake.functions.text import stripped, to_finite_number, to_integer
 from cardlake.operators.joins import lookup
 from cardlake.schema import BRONZE
-from cardlake.sources.scratch import materialize
+from cardlake.storage.scratch import materialize
 
 HEADER = ",".join(BRONZE.names)
 

@@ -4,14 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.functions.barrier import evaluated_once
 from cardlake.functions.csv_cells import source_cells
 from cardlake.functions.text import to_finite_number, to_integer
 from cardlake.operators.enrich import clock
 from cardlake.operators.joins import lookup
-from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS
-from cardlake.sources.scratch import materialize
+from cardlake.schema import INTEGER_FIELDS, NUMERIC_FIELDS, TEXT_LINE
+from cardlake.storage.scratch import materialize
 
 # The column names of a source file, and the record fields that they fill.
 SOURCE_COLUMNS = {
@@ -36,6 +37,9 @@ SOURCE_FIELDS = tuple(SOURCE_COLUMNS.values())
 # The `source` of every record that is read from these files.
 SOURCE_NAME = "csv_producer"
 
+# A line that could not be read as a record, as quarantines hold it.
+REJECTED_LINE = StructType([*TEXT_LINE]).add("reject_reason", "string")
+
 _ISO_LOCAL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 

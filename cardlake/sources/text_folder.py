@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from cardlake.frames import no_rows
 from cardlake.schema import COMMITTED_FILE, TEXT_LINE
-from cardlake.sources.files import Storage
-from cardlake.sources.scratch import materialize
+from cardlake.storage.files import Storage
+from cardlake.storage.scratch import materialize
 
 _UNREADABLE_FILE = StructType().add("file_name", "string").add("reason", "string")
 

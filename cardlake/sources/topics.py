@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlake.schema import MESSAGE
 from cardlake.sources.file_streams import DEFAULT_LIMIT, BatchLimit, parquet_stream
-from cardlake.sources.files import Storage
+from cardlake.storage.files import Storage
 
 StartingPosition = Literal["earliest", "latest"] | datetime
 

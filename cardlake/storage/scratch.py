@@ -8,7 +8,7 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.session import runs_on_one_machine
-from cardlake.sources.files import OwnPath, Storage
+from cardlake.storage.files import OwnPath, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.frames import counting
-from cardlake.sources.files import Storage
+from cardlake.storage.files import Storage
 
 logger = logging.getLogger(__name__)
 

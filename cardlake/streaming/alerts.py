@@ -8,10 +8,11 @@ from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, has_error
 from cardlake.operators.joins import HotKeys, lookup
 from cardlake.operators.ordered import BLOCK, in_own_block, in_time_blocks, nearest_in_time, up_to
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 BURST_SPAN, BURST_USES = 10 * MINUTE, 3
 RETRY_WAIT = 5 * MINUTE

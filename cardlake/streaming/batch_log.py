@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from cardlake.sources.tables import Table
+from cardlake.tables.table import Table
 
 logger = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from cardlake.operators.enrich import bronze_rows
 from cardlake.schema import BRONZE, MESSAGE, MESSAGE_POSITION
 from cardlake.sources.file_streams import parquet_stream
-from cardlake.sources.files import Storage
 from cardlake.sources.topics import StartingPosition, Topic
+from cardlake.storage.files import Storage
 from cardlake.streaming import runtime
 from cardlake.streaming.runtime import DRAIN, Locations, StreamGroup, Trigger
 

@@ -6,13 +6,9 @@ from pyspark.sql.types import StructType
 
 from cardlake.functions.calendar import DAY, event_date
 from cardlake.functions.flags import all_null
-from cardlake.operators.merge import accumulate, insert_new
 from cardlake.operators.messages import decode, key_text, validate
 from cardlake.schema import IDENTITY_FIELDS, MESSAGE, RECORD, RECORD_FIELDS
-from cardlake.sources.partitioning import Partitioning
-from cardlake.sources.tables import KeyedTable, Table
 from cardlake.sources.topics import StartingPosition, Topic
-from cardlake.sources.versions import Batch
 from cardlake.streaming.runtime import (
     DRAIN,
     Locations,
@@ -21,6 +17,11 @@ from cardlake.streaming.runtime import (
     append_parquet,
     for_each_batch,
 )
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.merge import accumulate, insert_new
+from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 VALIDATED = "validated_messages"
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import DAY, event_second, timed
-from cardlake.sources.partitioning import Partitioning, period_number
+from cardlake.tables.partitioning import Partitioning, period_number
 
 # How far a row's arrival may lie from its event time, in either direction.
 ALLOWED_DELAY = DAY

@@ -13,9 +13,6 @@ from cardlake.analytics.gold import (
     estimated_distinct,
     side_by_side,
 )
-from cardlake.sources.delta import DeltaKeyedTable
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
 from cardlake.streaming import batch_log
 from cardlake.streaming.batch_log import BatchLog
 from cardlake.streaming.runtime import (
@@ -26,6 +23,10 @@ from cardlake.streaming.runtime import (
     Trigger,
     for_each_batch,
 )
+from cardlake.tables.delta import DeltaKeyedTable
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 CONTINUOUS = Trigger(seconds=6)
 

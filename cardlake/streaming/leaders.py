@@ -7,9 +7,10 @@ from cardlake.frames import cached
 from cardlake.functions.flags import filled
 from cardlake.functions.money import cents, from_cents
 from cardlake.operators.joins import lookup
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 WATCHED_FIELDS = ("user_id", "card_number", "merchant_name")
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.session import changed_settings, runs_on_one_machine
-from cardlake.sources.files import Storage
-from cardlake.sources.scratch import ScratchScope
-from cardlake.sources.versions import Batch
+from cardlake.storage.files import Storage
+from cardlake.storage.scratch import ScratchScope
+from cardlake.tables.versions import Batch
 
 logger = logging.getLogger(__name__)
 

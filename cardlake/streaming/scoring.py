@@ -7,8 +7,8 @@ from cardlake.functions.flags import all_null
 from cardlake.models.fraud import FraudModel
 from cardlake.operators.messages import decode
 from cardlake.schema import MESSAGE_POSITION, RECORD_FIELDS
-from cardlake.sources.files import Storage
 from cardlake.sources.topics import StartingPosition, Topic
+from cardlake.storage.files import Storage
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, append_parquet
 
 NAME = "fraud_scores"

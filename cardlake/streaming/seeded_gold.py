@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from cardlake.analytics.gold import CITY_PERFORMANCE
 from cardlake.frames import no_rows
 from cardlake.functions.money import ACTIVITY, activity, percentage, summed
-from cardlake.jobs.csv_load import REJECTED_LINE
-from cardlake.jobs.reporting import report_findings
-from cardlake.operators.merge import accumulate
 from cardlake.operators.messages import decode
 from cardlake.schema import RECORD
-from cardlake.sources.scratch import ScratchScope
-from cardlake.sources.source_csv import SourceFiles
-from cardlake.sources.tables import KeyedTable
+from cardlake.sources.source_csv import REJECTED_LINE, SourceFiles
 from cardlake.sources.topics import StartingPosition, Topic
-from cardlake.sources.versions import Batch
+from cardlake.storage.scratch import ScratchScope
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.merge import accumulate
+from cardlake.tables.stored import report_findings
+from cardlake.tables.versions import Batch
 
 NAME = "gold/city_performance_with_history"
 QUARANTINE = "history_quarantine"

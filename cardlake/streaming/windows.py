@@ -8,11 +8,7 @@ from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, is_fraud
 from cardlake.functions.money import ACTIVITY, activity, summed
 from cardlake.operators.joins import join_by_key
-from cardlake.operators.merge import accumulate
-from cardlake.sources.partitioning import Partitioning, period_number
-from cardlake.sources.scratch import materialize
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
+from cardlake.storage.scratch import materialize
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around, set_aside
 from cardlake.streaming.runtime import (
     DRAIN,
@@ -22,6 +18,11 @@ from cardlake.streaming.runtime import (
     append_parquet,
     for_each_batch,
 )
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.merge import accumulate
+from cardlake.tables.partitioning import Partitioning, period_number
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 SET_ASIDE = "set_aside"
 

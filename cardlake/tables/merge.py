@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 
 from cardlake.frames import cached
 from cardlake.operators.joins import join_by_key
-from cardlake.sources.tables import KeyedTable, Table
-from cardlake.sources.versions import Batch
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.table import Table
+from cardlake.tables.versions import Batch
 
 
 def accumulate(

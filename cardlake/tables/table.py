@@ -5,19 +5,16 @@ lists that folder. A job that dies halfway has therefore changed nothing, and a
 the number of the batch that made it, so that a replayed batch is recognised.
 """
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardlake.frames import counting, no_rows, stacked
-from cardlake.operators.joins import join_by_key, require_unique_keys
-from cardlake.sources.files import OwnPath, Storage
-from cardlake.sources.partitioning import Partitioning
-from cardlake.sources.versions import Batch, Piece, Version, VersionFiles
+from cardlake.frames import counting, no_rows
+from cardlake.storage.files import OwnPath, Storage
+from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.versions import Batch, Piece, Version, VersionFiles, by_partition
 
 _PARTITION = "partition"
 
@@ -76,10 +73,10 @@ class Table:
 
     def size(self, partition: int) -> int:
         """The bytes that a partition takes."""
-        return sum(piece.size for piece in _pieces_in(self._current, [partition]))
+        return sum(piece.size for piece in self._current.pieces_in([partition]))
 
     def file_count(self, partition: int) -> int:
-        pieces = _pieces_in(self._current, [partition])
+        pieces = self._current.pieces_in([partition])
         return sum(self._storage.count_matches(f"{self.path}/{p.folder}/part-*") for p in pieces)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -93,7 +90,7 @@ class Table:
     ) -> DataFrame:
         """The table's rows, now or at an earlier version. A table not yet written is empty."""
         wanted = self._current if version is None else self._versions.load(version)
-        return self._rows_of(_pieces_in(wanted, partitions))
+        return self._rows_of(wanted.pieces_in(partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Add rows, unless `batch` has been applied already.
@@ -124,7 +121,7 @@ class Table:
             return
         rows = self._conformed(rows)
         added = self._write(self._rebalanced(rows) if rebalance else rows, verify)
-        self._commit(added, _pieces_in(self._current, partitions), batch)
+        self._commit(added, self._current.pieces_in(partitions), batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and failed writes, for a retention policy to remove."""
@@ -165,7 +162,7 @@ class Table:
         rewritten a logarithmic number of times.
         """
         absorbed = []
-        for pieces in _by_partition(self._current.pieces):
+        for pieces in by_partition(self._current.pieces):
             if len(pieces) >= self.max_pieces:
                 while len(pieces) > 2 and pieces[0].size > sum(p.size for p in pieces[1:]):
                     pieces = pieces[1:]
@@ -237,106 +234,3 @@ class Table:
             if len(self._superseded) >= self._keep_versions:
                 for own in self._superseded.popleft():
                     own.remove()
-
-
-class KeyedTable(Table):
-    """A table with one row per key, kept current by upsert. Null is a key value like any other.
-
-    A small table is rewritten by every upsert. Any other stores just the changed rows and lets
-    them override older ones when read, so an upsert costs what it changes, not what is stored.
-    The partitioning must depend on the keys alone.
-    """
-
-    rewrite_below_bytes = 64 << 20
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partitioning: Partitioning | None = None,
-        keep_versions: int | None = 100,
-    ):
-        super().__init__(spark, path, schema, partitioning, keep_versions)
-        self.keys = tuple(keys)
-
-    def is_small(self) -> bool:
-        """Whether rewriting the whole table is cheap."""
-        return self.partitioning is None and self.size(0) < self.rewrite_below_bytes
-
-    def upsert(
-        self, updates: DataFrame, batch: Batch | None = None, check_keys: bool = True
-    ) -> int:
-        """Replace the rows whose key is in `updates` and insert the others. Safe to repeat.
-
-        `check_keys` can be turned off for updates that were grouped by the key; they are then
-        computed only once. Returns the number of rows replaced or inserted.
-        """
-        if self.has_applied(batch):
-            return 0
-        if check_keys:
-            require_unique_keys(updates, self.keys)
-        absorbed = self._current.pieces if self.is_small() else self._pieces_to_absorb()
-        older = self._layers(absorbed)
-        rows = self._rebalanced(self._newest([*older, self._conformed(updates)]))
-        rows, changed = counting(rows, where=F.col("_layer") == len(older))
-        added = self._write(rows.drop("_layer"))
-        if added:
-            self._commit(added, absorbed, batch)
-        return changed()
-
-    def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
-        oldest, *changes = self._layers(pieces) or [self._scan([])]
-        if not changes:
-            return oldest
-        unchanged = join_by_key(oldest, stacked(changes).select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(self._newest(changes).drop("_layer"))
-
-    def _layers(self, pieces: Sequence[Piece]) -> list[DataFrame]:
-        """The first piece of every partition, then the second, and so on. None repeats a key."""
-        return [self._scan(filter(None, layer)) for layer in zip_longest(*_by_partition(pieces))]
-
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has it, with that layer's index as `_layer`."""
-        rows = stacked(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-        if len(layers) == 1:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def _pieces_in(version: Version, partitions: Collection[int] | None) -> list[Piece]:
-    return [p for p in version.pieces if partitions is None or p.partition in partitions]
-
-
-def _by_partition(pieces: Iterable[Piece]) -> list[list[Piece]]:
-    groups = defaultdict(list)
-    for piece in pieces:
-        groups[piece.partition].append(piece)
-    return list(groups.values())
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """Open an existing table for reading, with the schema and keys that it was written with."""
-    latest = VersionFiles(Storage(spark, path), path).load()
-    if latest.number == 0:
-        raise FileNotFoundError(f"no table at {path}")
-    schema = StructType.fromJson(latest.schema)
-    if latest.keys:
-        return KeyedTable(spark, path, schema, latest.keys)
-    return Table(spark, path, schema)
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table, or of plain Parquet such as a streaming sink leaves."""
-    if VersionFiles(Storage(spark, path), path).latest_number():
-        return open_table(spark, path).read()
-    return spark.read.parquet(path)
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make rows the whole content of the table at `path`, and read them from there."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows, rebalance=False)
-    return table.read()

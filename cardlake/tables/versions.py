@@ -1,11 +1,12 @@
 """The small numbered files under a table's `versions/`, which say what Parquet folders it holds."""
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from cardlake.sources.files import OwnPath, Storage
+from cardlake.storage.files import OwnPath, Storage
 
 
 class Batch(NamedTuple):
@@ -23,6 +24,14 @@ class Piece(NamedTuple):
     size: int
 
 
+def by_partition(pieces: Iterable[Piece]) -> list[list[Piece]]:
+    """The pieces of each partition, in the given order."""
+    groups = defaultdict(list)
+    for piece in pieces:
+        groups[piece.partition].append(piece)
+    return list(groups.values())
+
+
 @dataclass(frozen=True)
 class Version:
     """A table's pieces, oldest first, and each writer's last batch. Number 0 means no table."""
@@ -34,6 +43,10 @@ class Version:
     pieces: Sequence[Piece] = ()
     batches: dict[str, int] = field(default_factory=dict)
 
+    def pieces_in(self, partitions: Collection[int] | None) -> list[Piece]:
+        """The pieces of some partitions, or of all."""
+        return [p for p in self.pieces if partitions is None or p.partition in partitions]
+
 
 class VersionFiles:
     """Reads and adds the versions of the table at `path`."""

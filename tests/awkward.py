@@ -45,10 +45,11 @@ _VARYING = {
     "errors": ["No"] * 8 + ["PIN", "", "PIN, Funds,PIN,", " , "],
     "is_fraud": ["No"] * 5 + ["Yes"] * 3 + ["yes"],
 }
+_ODD_TIMES = ("noon", "25:61:00", "24:00:00", "7:05:09", " 08:00:00", "-3", "", "1.5:0")
 _DAMAGE = [
     *({name: None} for name in RECORD_FIELDS),
     *({name: ""} for name in ("user_id", "card_number", "merchant_name", "merchant_city", "mcc")),
-    *({"time": t} for t in ("noon", "25:61:00", "24:00:00", "7:05:09", " 08:00:00", "-3", "", "1.5:0")),
+    *({"time": time} for time in _ODD_TIMES),
     *({"amount": amount} for amount in (0.0, -0.0, 0.004, -2.675, 98_765_432.1, 499.999)),
     *({"year": year} for year in (0, 24, 1969, 2042, 10_000)),
     {"month": 13},
@@ -109,7 +110,8 @@ def transaction_rows() -> list[dict]:
             row = record(**usual, **varying, **happening_at(moment))
             if chance.random() < 0.15:
                 row["amount"] = -row["amount"]
-            rows.append(row | {"kafka_timestamp": moment + timedelta(seconds=chance.choice(_DELAYS))})
+            arrival = moment + timedelta(seconds=chance.choice(_DELAYS))
+            rows.append(row | {"kafka_timestamp": arrival})
             second += chance.choice(_LONG_GAPS if run % 3 == 0 else _GAPS)
 
     rows += [chance.choice(rows) | damage for damage in _DAMAGE * 2]

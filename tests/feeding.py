@@ -22,7 +22,11 @@ def forget_last_batches(at: Locations) -> None:
 
 
 def feed_in_pieces(
-    rows: list[dict], schema: StructType, folder: Path, at: Locations, drain: Callable[[], DataFrame]
+    rows: list[dict],
+    schema: StructType,
+    folder: Path,
+    at: Locations,
+    drain: Callable[[], DataFrame],
 ) -> DataFrame:
     """Deal the rows out over several files, and start and drain the stream anew after each."""
     for piece in range(PIECES):

@@ -91,7 +91,7 @@ def part_file_line(**changes) -> str:
     return ",".join(map(str, ("u1", stamp, *record(**changes).values(), *derived, stamp)))
 
 
-def frame(spark: SparkSession, rows: list[dict] | list[tuple], schema: StructType | str) -> DataFrame:
+def frame(spark: SparkSession, rows: list[dict | tuple], schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

@@ -7,7 +7,7 @@ import pytest
 
 from cardlake.cli import build_parser
 from cardlake.jobs.plain_merge import EXPORT_NAME
-from cardlake.sources.tables import open_table
+from cardlake.tables.stored import open_table
 from tests.made_up import SOURCE_HEADER, source_line
 
 STREAM = "--topic {0}/topic --tables {0}/tables --checkpoints {0}/checkpoints"
@@ -50,10 +50,11 @@ def test_from_csv_files_to_the_exports(published, run, tmp_path):
 
 
 def test_from_the_topic_to_gold_and_its_check(published, run, rows_in, capsys):
+    bronze = "--transactions {0}/tables/bronze/transactions"
     users = "--table {0}/tables/gold/user_behavior"
     run(f"medallion {STREAM} --batch-log --estimate-distinct")
     run(f"bronze {STREAM}")
-    run(f"reconcile user_behavior --transactions {{0}}/tables/bronze/transactions {users} --report {{0}}/r")
+    run(f"reconcile user_behavior {bronze} {users} --report {{0}}/r")
     run(f"show {users}")
     run(f"unused {users}")
     assert "cities_visited" in capsys.readouterr().out

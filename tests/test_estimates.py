@@ -15,9 +15,9 @@ from cardlake.plans.reports import approx_amount_quantiles, approx_rolling_activ
 from cardlake.schema import DELIVERY
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.file_streams import parquet_stream
-from cardlake.sources.tables import open_table
 from cardlake.streaming.gold import start_distinct_estimates
 from cardlake.streaming.leaders import COUNTERS, WATCHED_FIELDS, start_heavy_hitters
+from cardlake.tables.stored import open_table
 from tests import awkward
 from tests.comparing import assert_same_rows, rows_of
 from tests.feeding import feed_in_pieces
@@ -36,7 +36,7 @@ def test_distinct_estimates_are_close(spark, large_data):
     assert all(row[-1] == pytest.approx(exact[row[:-1]], rel=0.06, abs=1) for row in estimated)
 
 
-def test_distinct_estimates_survive_restarts_and_count_empty_text(spark, awkward_data, tmp_path, at):
+def test_estimates_survive_restarts_and_count_empty_text(spark, awkward_data, tmp_path, at):
     def drain():
         stream = parquet_stream(spark, str(tmp_path / "input"), DELIVERY)
         return start_distinct_estimates(enrich(stream), at).result()
@@ -52,7 +52,8 @@ def test_quantiles_are_amounts_at_nearly_the_right_position(spark, request, data
     for mcc, use, amount in rows_of(rows.select("mcc", "use_chip", "amount")):
         groups[mcc, use].append(amount)
 
-    for mcc, use, count, lowest, *quantiles, highest in rows_of(approx_amount_quantiles(spark, folder)):
+    estimated = rows_of(approx_amount_quantiles(spark, folder))
+    for mcc, use, count, lowest, *quantiles, highest in estimated:
         amounts = sorted(groups.pop((mcc, use)))
         assert (count, lowest, highest) == (len(amounts), amounts[0], amounts[-1])
         for share, amount in zip((0.5, 0.9, 0.99), quantiles, strict=True):
@@ -74,7 +75,8 @@ def test_rolling_active_users_are_close(spark, request, data):
     for state, day, count, *estimates in estimated:
         assert count == len(users[state, day.toordinal()])
         for span, estimate in zip((1, 7, 30), estimates, strict=True):
-            active = set().union(*(users.get((state, day.toordinal() - n), ()) for n in range(span)))
+            days = (day.toordinal() - back for back in range(span))
+            active = set().union(*(users.get((state, earlier), ()) for earlier in days))
             assert estimate == pytest.approx(len(active), rel=0.05, abs=1)
 
 
@@ -106,5 +108,6 @@ def test_heavy_hitters_keep_bounded_state_across_restarts(spark, tmp_path, at):
         stream = parquet_stream(spark, str(tmp_path / "input"), DELIVERY)
         return start_heavy_hitters(stream, at).result()
 
-    check_heavy_hitters(rows_of(feed_in_pieces(rows, DELIVERY, tmp_path / "input", at, drain)), rows)
+    reported = feed_in_pieces(rows, DELIVERY, tmp_path / "input", at, drain)
+    check_heavy_hitters(rows_of(reported), rows)
     assert open_table(spark, at.table("heavy_hitters")).read().count() <= 2 * COUNTERS

@@ -53,5 +53,5 @@ def test_every_analysis_adds_up_to_the_whole(spark, awkward_data):
     together = gold.side_by_side({name: each(rows) for name, each in gold.ANALYSES.items()})
     assert_same_rows(
         together.groupBy("analysis_type").sum("transaction_count", "fraud_count"),
-        [(name, None if each.fraud_only else count, frauds) for name, each in gold.ANALYSES.items()],
+        [(name, None if name == "fraud_patterns" else count, frauds) for name in gold.ANALYSES],
     )

@@ -18,7 +18,7 @@ from cardlake.jobs.star_schema import CARD, MERCHANT, StarSchema
 from cardlake.plans.exports import card_masked_export, star_schema_load
 from cardlake.plans.workspace import without_clock
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.tables import Table
+from cardlake.tables.table import Table
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import record, transactions
 
@@ -34,7 +34,8 @@ def test_reloading_a_month_replaces_it_and_touches_no_other(spark, tmp_path):
     bronze.load(transactions(spark, arriving(1), arriving(1), arriving(2)))
     february = bronze.table.read([month_number(FEBRUARY)]).inputFiles()
     bronze.load(transactions(spark, arriving(1, amount=1.0), arriving(2, amount=1.0)), [JANUARY])
-    assert_same_rows(bronze.read().select("arrival_month", "amount"), [(JANUARY, 1.0), (FEBRUARY, 12.5)])
+    amounts = bronze.read().select("arrival_month", "amount")
+    assert_same_rows(amounts, [(JANUARY, 1.0), (FEBRUARY, 12.5)])
     assert bronze.table.read([month_number(FEBRUARY)]).inputFiles() == february
 
 
@@ -114,7 +115,8 @@ def test_facts_carry_their_members_under_one_key_each(spark, awkward_data, hot_k
     assert_same_rows(attributes, source.select(*attributes.columns))
     for key, member in (("card_key", CARD), ("merchant_key", MERCHANT)):
         pairs = set(rows_of(facts.select(key, *member)))
-        assert len({pair[0] for pair in pairs} - {None}) == len({pair[1:] for pair in pairs}) == len(pairs)
+        keys, members = {pair[0] for pair in pairs} - {None}, {pair[1:] for pair in pairs}
+        assert len(keys) == len(members) == len(pairs)
 
 
 def test_later_loads_keep_keys_and_repeat_no_fact(spark, tmp_path):
@@ -141,7 +143,7 @@ def test_masks_and_tokens(spark, tmp_path):
     export_masked(rows, str(tmp_path), "an earlier made-up secret")
     assert_same_rows(
         export_masked(rows, str(tmp_path), secret).select("masked_card", "card_token"),
-        [*((mask, expected_token(card)) for card, mask in masks.items()), (None, None), (None, None)],
+        [(mask, expected_token(card)) for card, mask in masks.items()] + [(None, None)] * 2,
     )
     stored = b"".join(path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file())
     assert b"card_number" not in stored and secret.encode() not in stored

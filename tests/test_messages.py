@@ -26,8 +26,8 @@ NOT_OBJECTS = [
 
 
 def filled_fields(decoded) -> list[dict]:
-    rows = decoded.orderBy("kafka_offset").select(*RECORD_FIELDS).collect()
-    return [{name: value for name, value in row.asDict().items() if value is not None} for row in rows]
+    rows = decoded.orderBy("kafka_offset").select(*RECORD_FIELDS).toArrow().to_pylist()
+    return [{name: value for name, value in row.items() if value is not None} for row in rows]
 
 
 def test_a_value_that_is_not_one_object_keeps_its_row_with_null_fields(spark):
@@ -41,7 +41,8 @@ def test_a_wrongly_typed_field_costs_only_itself(spark):
         '{"month": 1.0, "day": 1e1, "year": 2147483648, "amount": 1e2}': {"amount": 100.0},
         '{"amount": "NaN", "mcc": ""}': {"mcc": ""},
         '{"amount": 123456789012345678901234567890}': {"amount": 1.2345678901234568e29},
-        '{"user_id": 7, "mcc": true, "time": [1, {}]}': {"user_id": "7", "mcc": "true", "time": "[1,{}]"},
+        '{"user_id": 7, "mcc": true}': {"user_id": "7", "mcc": "true"},
+        '{"time": [1, {}]}': {"time": "[1,{}]"},
         '{"year": 1, "year": "x", "day": "x", "day": 2}': {"day": 2},
         '{"Amount": 1.0, "broken": "x", "complete": false, "month": -0}': {"month": 0},
     }

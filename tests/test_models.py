@@ -27,7 +27,7 @@ from tests.made_up import frame, happening_at, record, transactions
 @pytest.fixture(scope="module")
 def model_path(spark, awkward_data, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("fraud") / "model")
-    FraudModel.train(Dataset(spark, awkward_data).transactions()).save(path)
+    FraudModel.train(Dataset(spark, awkward_data).transactions(), path)
     return path
 
 
@@ -61,11 +61,13 @@ def test_scores_cover_every_row_and_depend_only_on_the_transaction(spark, awkwar
 @pytest.mark.parametrize("label", ["No", "Yes", None])
 def test_a_history_without_both_labels_still_gives_scores(spark, tmp_path, label):
     rows, path = transactions(spark, record(is_fraud=label)), str(tmp_path / "model")
-    FraudModel.train(rows).save(path)
+    FraudModel.train(rows, path)
     assert 0 <= FraudModel.load(path).score(rows).first().fraud_score <= 1
 
 
-def test_the_stream_scores_each_message_once_with_one_model(spark, awkward_data, model_path, tmp_path, at):
+def test_the_stream_scores_each_message_once_with_one_model(
+    spark, awkward_data, model_path, tmp_path, at
+):
     topic, data = FolderTopic(str(tmp_path / "topic")), Dataset(spark, awkward_data)
 
     def drain():
@@ -76,7 +78,7 @@ def test_the_stream_scores_each_message_once_with_one_model(spark, awkward_data,
     unless_empty = F.when(~all_null(*RECORD_FIELDS), F.col("fraud_score"))
     assert_same_rows(streamed, at_once.select(*streamed.columns[:-1], unless_empty))
 
-    FraudModel.train(data.transactions()).save(str(tmp_path / "other"))
+    FraudModel.train(data.transactions(), str(tmp_path / "other"))
     with pytest.raises(ValueError, match="belongs to model"):
         start_fraud_scoring(spark, topic, str(tmp_path / "other"), at)
 
@@ -116,7 +118,7 @@ def test_features_of_very_few_users(spark, users):
         {"amount": -1.0},
         {"time": "noon"},
     ]
-    rows = transactions(spark, *(record(user_id=user, **row) for user in users for row in purchases))
+    rows = transactions(spark, *(record(user_id=u, **row) for u in users for row in purchases))
     expected = [(user, math.log(2), 2.0, 0.5, 0.5, 0.5, 0) for user in users]
     assert_same_rows(segment_users(rows), expected)
 
@@ -126,7 +128,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_data):
     forecast = forecast_week(rows, date(2023, 11, 1), date(2024, 4, 24))
     errors = forecast_errors(forecast)
     assert errors.forecast < 0.8 * errors.week_earlier
-    assert_same_rows(learning.hourly_volume_forecast(spark, medium_data), forecast.drop("week_earlier_count"))
+    planned = learning.hourly_volume_forecast(spark, medium_data)
+    assert_same_rows(planned, forecast.drop("week_earlier_count"))
 
 
 def test_only_the_learning_span_shapes_the_forecast(spark):
@@ -139,7 +142,8 @@ def test_only_the_learning_span_shapes_the_forecast(spark):
         return forecast_week(transactions(spark, *rows), date(2024, 1, 1), start.date())
 
     history = [at_hour(-WEEK_HOURS), at_hour(-2 * WEEK_HOURS)]
-    noisy = forecast(*history, at_hour(-2 * WEEK_HOURS - 1), at_hour(5), at_hour(0, "XB"), at_hour(-1, ""))
+    outside = [at_hour(-2 * WEEK_HOURS - 1), at_hour(5), at_hour(0, "XB"), at_hour(-1, "")]
+    noisy = forecast(*history, *outside)
     assert_same_rows(noisy.drop("actual_count"), forecast(*history).drop("actual_count"))
     totals = noisy.agg(F.count("*"), F.sum("actual_count"), F.sum("forecast_count"))
     assert_same_rows(totals, [(WEEK_HOURS, 1, 1.0)])

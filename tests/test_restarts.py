@@ -16,7 +16,6 @@ from cardlake.plans.workspace import without_clock
 from cardlake.schema import DELIVERY, MESSAGE, MESSAGE_POSITION
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.file_streams import parquet_stream
-from cardlake.sources.tables import KeyedTable, Table
 from cardlake.sources.topics import FolderTopic
 from cardlake.streaming import alerts, cleaning, leaders, windows
 from cardlake.streaming.bronze import BronzeIngest
@@ -24,6 +23,8 @@ from cardlake.streaming.csv_consumer import start_csv_consumer
 from cardlake.streaming.gold import start_gold_history, start_gold_table
 from cardlake.streaming.medallion import MedallionApp
 from cardlake.streaming.seeded_gold import SeededCityGold
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.table import Table
 from tests import awkward
 from tests.comparing import assert_matches_plan_sql
 from tests.feeding import feed_in_pieces
@@ -98,9 +99,10 @@ def test_dying_between_two_tables_loses_nothing(
         return write(table, *arguments)
 
     def fail_then_resume(rows: DataFrame) -> DataFrame:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_write", failing_write)
-            TRANSACTION_STREAMS[plan](rows, at).result()
+            with pytest.raises(StreamingQueryException, match="disk full"):
+                TRANSACTION_STREAMS[plan](rows, at).result()
         return TRANSACTION_STREAMS[plan](rows, at).result()
 
     assert_matches_plan_sql(feed_transactions(fail_then_resume), awkward_data, plan)
@@ -109,7 +111,8 @@ def test_dying_between_two_tables_loses_nothing(
 def test_counted_and_set_aside_rows_make_up_the_input(spark, at, awkward_data):
     data = Dataset(spark, awkward_data)
     hours = windows.start_city_hours(data.transaction_stream(), at, **WEEKLY).result()
-    aside = dict(spark.read.parquet(at.table(windows.SET_ASIDE)).groupBy("reason").count().collect())
+    side_table = spark.read.parquet(at.table(windows.SET_ASIDE))
+    aside = dict(side_table.groupBy("reason").count().collect())
     counted = hours.agg(F.sum("transaction_count")).first()[0]
     assert set(aside) == {"bad_event_time", "late", "early"}
     assert counted + sum(aside.values()) == data.transactions().count()

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from cardlake.analytics.gold import ANALYSES, FRAUD_PATTERNS
 from cardlake.schema import BRONZE, MESSAGE
 from cardlake.sources.file_streams import BatchLimit
-from cardlake.sources.tables import KeyedTable, open_table
 from cardlake.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -24,6 +23,8 @@ from cardlake.streaming.csv_consumer import start_csv_consumer
 from cardlake.streaming.gold import start_gold_table
 from cardlake.streaming.medallion import MedallionApp
 from cardlake.streaming.runtime import Trigger
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.stored import open_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import ARRIVAL, frame, message_rows, record, write_parquet
 
@@ -102,7 +103,7 @@ def test_the_running_application_takes_up_new_messages_and_stops_as_one(spark, t
     assert not spark.streams.active
 
 
-def test_a_failed_write_stops_everything_is_logged_and_loses_no_batch(spark, topic, at, monkeypatch):
+def test_a_failed_write_stops_all_is_logged_and_loses_no_batch(spark, topic, at, monkeypatch):
     log, upsert = BatchLog(spark, at.table("batch_log")), KeyedTable.upsert
     app = MedallionApp(BronzeIngest(spark, topic, at), log=log)
 
@@ -187,4 +188,5 @@ def test_kafka_rows(spark):
         [("f", number, b"u1", bytes([number])) for number in range(50)],
         "file_name STRING, sequence LONG, message_key BINARY, message_value BINARY",
     )
-    assert rows_of(to_kafka_rows(outgoing.repartition(4))) == [(b"u1", bytes([n])) for n in range(50)]
+    sent = rows_of(to_kafka_rows(outgoing.repartition(4)))
+    assert sent == [(b"u1", bytes([number])) for number in range(50)]

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import DAY
 from cardlake.functions.money import summed
 from cardlake.operators.joins import DuplicateKeyError
-from cardlake.operators.merge import accumulate, insert_new
-from cardlake.sources.delta import DeltaKeyedTable
-from cardlake.sources.partitioning import Partitioning
-from cardlake.sources.tables import ConcurrentWriteError, KeyedTable, Table, open_table
-from cardlake.sources.versions import Batch
+from cardlake.tables.delta import DeltaKeyedTable
+from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.merge import accumulate, insert_new
+from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.stored import open_table
+from cardlake.tables.table import ConcurrentWriteError, Table
+from cardlake.tables.versions import Batch
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
 

@@ -7,16 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from cardlake.jobs import committed_merge
-from cardlake.jobs.bi_export import merge_folder, read_export, refresh_export
+from cardlake.jobs.bi_export import read_export, refresh_export
+from cardlake.jobs.committed_merge import merge_committed
 from cardlake.jobs.csv_load import CsvLoad
-from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge
+from cardlake.jobs.incremental_export import ExportRun, IncrementalExport
+from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge, merge_folder
 from cardlake.jobs.publish import publish_folder, publish_source_files
 from cardlake.schema import COMMITTED_FILE, MESSAGE
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.part_files import HEADER
+from cardlake.sources.part_files import HEADER, CommittedParts
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import FolderTopic
+from cardlake.storage import single_file
 from cardlake.streaming.csv_consumer import PART_FILES, start_csv_consumer
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import (
@@ -32,6 +34,11 @@ from tests.made_up import (
 )
 
 
+@pytest.fixture
+def reports(tmp_path) -> str:
+    return str(tmp_path / "reports")
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
@@ -80,12 +87,13 @@ def test_publishing_refuses_a_bad_file_and_says_why(spark, tmp_path):
     assert topic.read(spark).count() == 1
 
 
-def test_a_users_messages_share_a_partition_and_keep_their_order(spark, tmp_path, configure):
+def test_a_users_messages_stay_together_and_in_order(spark, tmp_path, configure, reports):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     topic, now = FolderTopic(str(tmp_path / "topic")), datetime(2030, 1, 2, tzinfo=UTC)
     for first in (0, 100):
         texts = [source_line(user_id=f"u{n % 2}", amount=n) for n in range(first, first + 100)]
-        publish_source_files(lines(spark, {"f": [SOURCE_HEADER, *texts]}).repartition(3), topic, now)
+        scattered = lines(spark, {"f": [SOURCE_HEADER, *texts]}).repartition(3)
+        publish_source_files(scattered, topic, reports, now)
 
     sent = topic.read(spark).where("message_key = binary('u0')").orderBy("kafka_offset").collect()
     assert len({row.kafka_partition for row in sent}) == 1
@@ -107,8 +115,8 @@ def test_loading_files_again_adds_only_what_is_new(spark, tmp_path):
     assert_same_rows(load.quarantine.read(), [("a.csv", 3, source_line(year=""), "year")])
 
 
-def test_the_plain_merge_replaces_its_file_and_leaves_nothing_else(spark, tmp_path):
-    target, reports = tmp_path / "new" / "export", str(tmp_path / "reports")
+def test_the_plain_merge_replaces_its_file_and_leaves_nothing_else(spark, tmp_path, reports):
+    target = tmp_path / "new" / "export"
     first = {"part-1.csv": 'a,b\n1,"x,y"\n2\n3,4,5\n\n 6,ok\t\n', "other.csv": "a,b\n0,0\n"}
     # The last part is corrupted on purpose.
     later = {"part-2.csv": "c,d\n8,\n9,fine", "part-3.csv": "", "part-4.csv": b"a,b\n1,\xff\n"}
@@ -131,22 +139,27 @@ def test_without_data_the_previous_export_stays(spark, tmp_path, files):
         write_files(tmp_path / "parts", files)
     report = merge_folder(spark, str(tmp_path / "parts"), target, str(tmp_path / "reports"))
     assert report.data_rows == 0
-    assert {path.name: path.read_text() for path in Path(target).iterdir()} == {EXPORT_NAME: "previous"}
+    left = {path.name: path.read_text() for path in Path(target).iterdir()}
+    assert left == {EXPORT_NAME: "previous"}
 
 
-def test_parts_written_by_many_tasks_are_joined_in_order(spark, tmp_path, configure):
+@pytest.mark.parametrize("direct_copy_bytes", [0, single_file.DIRECT_COPY_BYTES])
+def test_parts_written_by_many_tasks_are_joined_in_order(
+    spark, tmp_path, configure, monkeypatch, reports, direct_copy_bytes
+):
+    monkeypatch.setattr(single_file, "DIRECT_COPY_BYTES", direct_copy_bytes)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "13")
     files = {f"part-{name}.csv": ["h", *(f"{name}{n}" for n in range(200))] for name in "BaÉ"}
-    PlainMerge(lines(spark, files).repartition(5)).publish(str(tmp_path))
+    PlainMerge(lines(spark, files).repartition(5)).publish(str(tmp_path), reports)
     expected = ["h", *(line for content in files.values() for line in content[1:])]
     assert (tmp_path / EXPORT_NAME).read_text("utf-8").splitlines() == expected
 
 
-def test_refreshing_the_export_without_new_messages_changes_no_row(spark, tmp_path, at):
+def test_refreshing_the_export_without_new_messages_changes_no_row(spark, tmp_path, at, reports):
     topic, target = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "export")
     texts = [SOURCE_HEADER, source_line(), source_line(), source_line(merchant_name='"Inn, Ltd."')]
-    publish_source_files(lines(spark, {"f": texts}), topic)
+    publish_source_files(lines(spark, {"f": texts}), topic, reports)
     report = refresh_export(spark, topic, at, target)
     before = rows_of(read_export(spark, target))
     assert (report.data_rows, report.malformed.count(), len(before)) == (2, 1, 2)
@@ -155,11 +168,12 @@ def test_refreshing_the_export_without_new_messages_changes_no_row(spark, tmp_pa
 
 
 @pytest.mark.parametrize("one_file", [False, True])
-def test_the_committed_merge_publishes_the_rows_that_it_reports(spark, awkward_data, tmp_path, one_file):
+def test_the_committed_merge_publishes_the_rows_that_it_reports(
+    spark, awkward_data, tmp_path, reports, one_file
+):
     data, target = Dataset(spark, awkward_data), str(tmp_path / "out" / "merged")
-    report = committed_merge.merge_committed_parts(
-        data.export_lines(), data.commit_log(), target, str(tmp_path / "quarantine"), one_file
-    )
+    parts = CommittedParts(data.export_lines(), data.commit_log())
+    report = merge_committed(parts, target, reports, one_file)
     assert Path(target).is_file() == one_file
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["merged"]
     assert_same_rows(spark.read.csv(target, header=True), report.kept.drop("file_name", "line_no"))
@@ -167,17 +181,17 @@ def test_the_committed_merge_publishes_the_rows_that_it_reports(spark, awkward_d
     assert {name[:6] for (name,) in rows_of(report.other_headers)} == {"part-0", "part-3", "part-4"}
 
 
-def test_the_committed_merge_publishes_nothing_without_a_row(spark, tmp_path):
-    folder = lines(spark, {"part-1.csv": [HEADER, "cut,off"], "part-2.csv": [HEADER, part_file_line()]})
+def test_the_committed_merge_publishes_nothing_without_a_row(spark, tmp_path, reports):
+    files = {"part-1.csv": [HEADER, "cut,off"], "part-2.csv": [HEADER, part_file_line()]}
     committed = frame(spark, [("part-1.csv", ARRIVAL)], COMMITTED_FILE)
     target = tmp_path / "merged"
-    committed_merge.merge_committed_parts(folder, committed, str(target), str(tmp_path / "bad"))
+    merge_committed(CommittedParts(lines(spark, files), committed), str(target), reports)
     assert not target.exists()
 
 
 def test_the_incremental_export_takes_each_committed_file_once(spark, tmp_path, at):
     topic, parts = FolderTopic(str(tmp_path / "topic")), at.table(PART_FILES)
-    export = committed_merge.IncrementalExport(spark, str(tmp_path / "export"))
+    export = IncrementalExport(spark, str(tmp_path / "export"))
 
     def consume(name: str, offset: int) -> None:
         rows = message_rows([record(merchant_name=name)], offset)
@@ -189,11 +203,11 @@ def test_the_incremental_export_takes_each_committed_file_once(spark, tmp_path,
 
     consume('The "Inn", Ltd.', 0)
     write_files(Path(parts), {"part-stray.csv": f"{HEADER}\n{part_file_line()}\n"})
-    assert export.run_on_folder(parts) == committed_merge.ExportRun(1, 1, 1, 1)
-    assert export.run_on_folder(parts) == committed_merge.ExportRun(1, 0, 0, 1)
+    assert export.run_on_folder(parts) == ExportRun(1, 1, 1, 1)
+    assert export.run_on_folder(parts) == ExportRun(1, 0, 0, 1)
 
     consume("Later", 1)
     with pytest.raises(KeyboardInterrupt):
         export.run(committed_files(spark, parts), interrupted)
-    assert export.run_on_folder(parts) == committed_merge.ExportRun(2, 1, 1, 2)
+    assert export.run_on_folder(parts) == ExportRun(2, 1, 1, 2)
     assert_same_rows(export.read().select("merchant_name"), [('The "Inn", Ltd.',), ("Later",)])
