@@ -1 +1,6 @@
-"""Reports on transactions. Each takes a DataFrame and returns one."""
+"""Reports, each a function from DataFrames to a DataFrame.
+
+Unless a report says otherwise, it counts every delivery, resent ones too, compares text exactly,
+and treats null as a group of its own. Reports by date or time leave out rows without a valid one.
+Where amounts are ranked or compared they are taken in whole cents, so that ties are real ties.
+"""

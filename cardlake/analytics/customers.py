@@ -15,7 +15,11 @@ MONTHLY_GAP_DAYS = (28, 31)
 
 
 def user_cohort_retention(transactions: DataFrame) -> DataFrame:
-    """For the users who started in each month: how many are active, and spend what, later on."""
+    """For the users who started in each month: how many are active, and spend what, later on.
+
+    A user starts with their earliest dated transaction. `retention` is the part of the cohort that
+    has a transaction `months_since` months later; months in which none has get no row.
+    """
     user_months = (
         dated(transactions.where(filled("user_id")))
         .groupBy("user_id", month_start())
@@ -39,7 +43,12 @@ def user_cohort_retention(transactions: DataFrame) -> DataFrame:
 
 
 def card_monthly_statements(transactions: DataFrame) -> DataFrame:
-    """Monthly charges, refunds, failures and running total per user and card, resends once."""
+    """Monthly charges, refunds, failures and running total per user and card, resends once.
+
+    Deliveries that agree in everything but label and ingest stamps are one transaction. Attempts
+    that failed are counted but move no money. `refunds` is a positive number, and `running_total`
+    is charges less refunds since the card's first month.
+    """
     account = ("user_id", "card_number")
     usable = transactions.where(filled(*account) & F.isnotnull("amount"))
     charged = went_through() & (F.col("amount") > 0)
@@ -62,7 +71,11 @@ def card_monthly_statements(transactions: DataFrame) -> DataFrame:
 
 
 def recurring_charges(transactions: DataFrame, min_charges: int = 3) -> DataFrame:
-    """Subscriptions: runs of equal charges by one merchant on one card, about a month apart."""
+    """Subscriptions: runs of equal charges by one merchant on one card, about a month apart.
+
+    Only charges that went through count, each date once. Any gap outside MONTHLY_GAP_DAYS ends a
+    run, so a paused subscription shows as two.
+    """
     keys = ("card_number", "merchant_name", "amount_cents")
     charges = dated(transactions.where(is_charge())).withColumn("amount_cents", cents())
     by_date = Window.partitionBy(*keys).orderBy("event_date")

@@ -17,7 +17,11 @@ _SKETCH_BITS = 13
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
-    """Typical and extreme amounts per category and card use. Count and extremes are exact."""
+    """Typical and extreme amounts per category and card use. Count and extremes are exact.
+
+    They show whether the fixed amount bands suit a category. Each quantile is an amount that
+    occurs.
+    """
     fractions = [percent / 100 for percent in PERCENTILES]
     quantiles = F.percentile_approx("amount", fractions, _QUANTILE_ACCURACY)
     groups = transactions.where(F.isnotnull("amount")).groupBy("mcc", "use_chip")

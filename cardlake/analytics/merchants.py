@@ -12,7 +12,11 @@ from cardlake.storage.scratch import materialize
 
 
 def top_merchants(transactions: DataFrame, top: int = 20) -> DataFrame:
-    """The merchants that lead by volume or by value, ties included, with both exact ranks."""
+    """The merchants that lead by volume or by value, ties included, with both exact ranks.
+
+    A merchant is a name, city and category code. One that leads in one way may stand far down in
+    the other, so ranks are read off a running count over the distinct totals of all merchants.
+    """
     keys = ("merchant_name", "merchant_city", "mcc")
     merchants = materialize(
         transactions.where(filled("merchant_name"))
@@ -41,7 +45,11 @@ def top_merchants(transactions: DataFrame, top: int = 20) -> DataFrame:
 
 
 def merchant_monthly_growth(transactions: DataFrame) -> DataFrame:
-    """Each merchant name's monthly value, its change on the month before and its share."""
+    """Each merchant name's monthly value, its change on the month before and its share.
+
+    Chains are totalled across their cities. After a month without trade there is nothing to compare
+    with, and `growth` is null, as it is when the month before did not end above zero.
+    """
     monthly = materialize(
         dated(transactions.where(filled("merchant_name") & F.isnotnull("amount")))
         .groupBy("merchant_name", month_start())
@@ -68,7 +76,12 @@ def merchant_monthly_growth(transactions: DataFrame) -> DataFrame:
 
 
 def merchant_mcc_history(transactions: DataFrame) -> DataFrame:
-    """The periods in which each merchant traded mainly under one category code."""
+    """The periods in which each merchant traded mainly under one category code.
+
+    Gold splits a merchant's totals when its code changes, and this shows when that happened. Each
+    month goes to the code with most rows, or the lowest of equals. A period lasts until a month
+    goes to another code; `valid_to` is exclusive, and null for the current period.
+    """
     keys = ("merchant_name", "merchant_city")
     most_used = F.min(F.struct(-F.col("count"), "mcc"))["mcc"]
     months = (
@@ -105,7 +118,9 @@ def _match_form(name: Column) -> Column:
 def merchant_name_variants(transactions: DataFrame) -> DataFrame:
     """Map spellings that differ only in case, spacing or Unicode form to the commonest one.
 
-    Each distinct spelling is normalised once, after the rows have been totalled.
+    Joining reports to this mapping brings a merchant's trade together again. Accents and
+    punctuation still tell names apart. Each distinct spelling is normalised once, after the rows
+    have been totalled.
     """
     spellings = materialize(
         transactions.where(F.trim("merchant_name") != "")

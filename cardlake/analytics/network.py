@@ -74,7 +74,12 @@ def fraud_ring_cores(transactions: DataFrame) -> DataFrame:
 def fraud_risk_propagation(
     transactions: DataFrame, restart: float = 0.15, steps: int = 10
 ) -> DataFrame:
-    """Score users and merchants by how close they are to known fraud, weighted by their trade."""
+    """Score users and merchants by how close they are to known fraud, weighted by their trade.
+
+    `own_risk` is a node's share of fraud rows. `spread_risk` is that after `steps` exchanges with
+    the nodes that it trades with, so a user without any fraud still stands out for shopping where
+    fraud is common.
+    """
     pairs = materialize(
         transactions.where(filled("user_id", "merchant_name"))
         .groupBy(_node("user", "user_id").alias("a"), _node("merchant", "merchant_name").alias("b"))

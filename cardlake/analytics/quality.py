@@ -58,7 +58,9 @@ def field_quality_profile(transactions: DataFrame) -> DataFrame:
 def message_schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level names and JSON types that messages really carry, against the declared ones.
 
-    Most messages share a few layouts, so those are counted first and each is parsed only once.
+    Decoding silently ignores an 'unknown' field and nulls one of the 'wrong_type'; this shows how
+    often and since when. Most messages share a few layouts, so those are counted first and each is
+    parsed only once.
     """
     text = layout(utf8_text(F.col("message_value"))).alias("layout")
     layouts = messages.groupBy(text).agg(
@@ -108,7 +110,12 @@ def _last_entry_per_name(fields: Column) -> Column:
 
 
 def topic_offset_audit(messages: DataFrame) -> DataFrame:
-    """Per partition: gaps in offsets, timestamps out of order, and the key with most messages."""
+    """Per partition: gaps in offsets, timestamps out of order, and the key with most messages.
+
+    Gaps may be lost messages, disorder makes a replay from a time take in older ones, and a
+    dominant key explains a partition that lags. A message is out of order if any earlier offset has
+    a later timestamp.
+    """
     offset, stamp = F.col("kafka_offset"), F.col("kafka_timestamp")
     in_order = with_preceding(
         messages.select("kafka_partition", offset, stamp),
@@ -140,7 +147,11 @@ def topic_offset_audit(messages: DataFrame) -> DataFrame:
 
 
 def arrival_delay_profile(transactions: DataFrame) -> DataFrame:
-    """Per arrival day, the exact percentiles of the seconds from event time to arrival."""
+    """Per arrival day, the exact percentiles of the seconds from event time to arrival.
+
+    They say how long event-time streams should wait. `late_count` is the rows that took over a day,
+    and `early_count` those that arrived before they happened, which points to a wrong clock.
+    """
     delays = timed(transactions).select(
         utc_date("kafka_timestamp").alias("arrival_date"),
         (F.unix_seconds("kafka_timestamp") - F.col("event_second")).alias("delay"),

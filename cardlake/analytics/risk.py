@@ -17,7 +17,12 @@ FENCE_WIDTH = 3
 
 
 def fraud_hotspots(transactions: DataFrame, min_rows: int = 30, min_z: float = 3) -> DataFrame:
-    """The cities and merchants with more fraud than chance explains, by a binomial z-score."""
+    """The cities and merchants with more fraud than chance explains, by a binomial z-score.
+
+    A plain fraud rate would put a shop with one transaction on top. Here a group's fraud count is
+    set against what its volume would bring at the overall rate, and groups below `min_rows` are too
+    small to judge.
+    """
     city = ("merchant_city", "merchant_state")
     merchant = ("merchant_name", *city)
     counts = ("transaction_count", "fraud_count")
@@ -39,7 +44,11 @@ def fraud_hotspots(transactions: DataFrame, min_rows: int = 30, min_z: float = 3
 
 
 def daily_fraud_trend(transactions: DataFrame) -> DataFrame:
-    """Each city's fraud per day, with its rate over the last seven days and the seven before."""
+    """Each city's fraud per day, with its rate over the last seven days and the seven before.
+
+    The rates are percentages over calendar days, so a quiet day still uses up its place in a week.
+    The windows run over daily totals and not over rows.
+    """
     city = ("merchant_city", "merchant_state")
     by_day = Window.partitionBy(*city).orderBy(F.unix_date("event_date"))
 
@@ -52,7 +61,11 @@ def daily_fraud_trend(transactions: DataFrame) -> DataFrame:
 
 
 def users_above_average_risk(transactions: DataFrame) -> DataFrame:
-    """The users whose share of fraud or of errors is above that of all users' rows together."""
+    """The users whose share of fraud or of errors is above that of all users' rows together.
+
+    A lift of 2 means twice the overall share, and `above_on` says whether that holds for 'fraud',
+    'errors' or 'both'. Rows without a user are left out on both sides.
+    """
     rows = transactions.where(filled("user_id"))
     counts = [
         F.count("*").alias("transaction_count"),
@@ -90,7 +103,12 @@ def users_above_average_risk(transactions: DataFrame) -> DataFrame:
 
 
 def user_amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> DataFrame:
-    """Purchases more than three interquartile ranges above their user's exact upper quartile."""
+    """Purchases more than three interquartile ranges above their user's exact upper quartile.
+
+    What is large for one user is ordinary for another, so each gets their own `upper_fence`; users
+    with fewer than `min_purchases` get none. Quartiles are read off a histogram of cents, which
+    stays small for the busiest user too.
+    """
     purchases = transactions.where((F.col("amount") > 0) & filled("user_id")).select(
         "delivery_id", "user_id", cents().alias("amount"), "is_fraud"
     )
@@ -107,7 +125,11 @@ def user_amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> Da
 
 
 def common_points_of_purchase(transactions: DataFrame, min_cards: int = 2) -> DataFrame:
-    """Merchants where several cards were used shortly before their first fraud."""
+    """Merchants where several cards were used shortly before their first fraud.
+
+    Those are the likely places of a card theft. A large merchant sees many such cards by chance, so
+    `exposed_share` sets them against all the cards used there.
+    """
     merchant = ("merchant_name", "merchant_city")
     frauds = timed(transactions.where(is_fraud())).groupBy("card_number")
     first_frauds = materialize(frauds.agg(F.min("event_second").alias("first_fraud")))
@@ -134,7 +156,11 @@ def common_points_of_purchase(transactions: DataFrame, min_cards: int = 2) -> Da
 
 
 def amount_threshold_backtest(transactions: DataFrame) -> DataFrame:
-    """For every amount that occurs: what the rule "flag from this amount up" flags and catches."""
+    """For every amount that occurs: what the rule "flag from this amount up" flags and catches.
+
+    Together the rows are the precision-recall curve of a plain amount limit, from which a limit can
+    be chosen. Only rows with an amount and a clear label take part.
+    """
     per_amount = (
         transactions.where(F.isnotnull("amount") & is_labelled())
         .groupBy(cents().alias("threshold_cents"))

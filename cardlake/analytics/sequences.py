@@ -20,17 +20,21 @@ from cardlake.operators.ordered import (
     nearest_in_time,
     time_block,
     up_to,
-    with_preceding,
+    with_previous,
 )
 from cardlake.storage.scratch import materialize
 
 _INSTANT = ("user_id", "event_second")
-_USE_ORDER = ("event_second", "delivery_id")
 _CHARGE = ("card_number", "merchant_name", "amount")
 
 
 def user_velocity(transactions: DataFrame) -> DataFrame:
-    """Each transaction with its user's count over the last hour and day, and spend over the day."""
+    """Each transaction with its user's count over the last hour and day, and spend over the day.
+
+    A sudden pace is a sign of a stolen card. A span ends with the transaction's own second, all of
+    whose rows count, and leaves out the second at which it starts. `seconds_since_previous` is null
+    for a user's first.
+    """
 
     def uses_where(condition: Column) -> DataFrame:
         rows = timed(transactions.where(condition & filled("user_id")))
@@ -84,51 +88,41 @@ def _with_pace_by_second(rows: DataFrame) -> DataFrame:
 
 
 def rapid_state_changes(transactions: DataFrame, within: int = HOUR) -> DataFrame:
-    """In-person uses of a card that follow one in another state within the hour."""
-    in_person = F.col("use_chip").isin(CHIP, SWIPE) & filled("card_number", "merchant_state")
+    """In-person uses of a card that follow one in another state within the hour.
+
+    Few people travel that fast, so the card may have been copied. Each use is compared with the
+    one just before it; uses in the same second go by delivery id. A state's case does not matter.
+    """
+    card = ["card_number"]
+    in_person = F.col("use_chip").isin(CHIP, SWIPE) & filled(*card, "merchant_state")
+    use = F.struct("event_second", "delivery_id", F.upper("merchant_state").alias("state"))
 
     def uses_where(condition: Column) -> DataFrame:
-        rows = timed(transactions.where(condition & in_person))
-        return rows.select("card_number", *_USE_ORDER, F.upper("merchant_state").alias("state"))
+        return timed(transactions.where(condition & in_person)).select(*card, use.alias("later"))
 
-    hot_cards = HotKeys(transactions, ["card_number"])
-    before = F.lag(_use()).over(Window.partitionBy("card_number").orderBy(*_USE_ORDER))
-    pairs = uses_where(~hot_cards.hold_row()).withColumn("before", before)
+    hot_cards = HotKeys(transactions, card)
+    earlier = F.lag("later").over(Window.partitionBy(card).orderBy("later"))
+    pairs = uses_where(~hot_cards.hold_row()).withColumn("earlier", earlier)
     if hot_cards.exist():
-        pairs = pairs.unionByName(_with_use_before(uses_where(hot_cards.hold_row()), within))
+        hot_pairs = with_previous(uses_where(hot_cards.hold_row()), card, "later", "earlier")
+        pairs = pairs.unionByName(hot_pairs)
     return pairs.selectExpr(
-        "delivery_id",
+        "later.delivery_id",
         "card_number",
-        "timestamp_seconds(event_second) AS event_time",
-        "state AS to_state",
-        "before.delivery_id AS previous_delivery_id",
-        "before.state AS from_state",
-        "event_second - before.event_second AS gap_seconds",
+        "timestamp_seconds(later.event_second) AS event_time",
+        "later.state AS to_state",
+        "earlier.delivery_id AS previous_delivery_id",
+        "earlier.state AS from_state",
+        "later.event_second - earlier.event_second AS gap_seconds",
     ).where(f"to_state <> from_state AND gap_seconds <= {within}")
 
 
-def _use() -> Column:
-    """A use of a card as one value, which sorts in the order of use."""
-    return F.struct(*_USE_ORDER, "state")
-
-
-def _with_use_before(uses: DataFrame, within: int) -> DataFrame:
-    """Pair uses within each second, and each second's first use with the last one before it."""
-    uses, instant = materialize(uses), ("card_number", "event_second")
-    same_second = with_preceding(uses, instant, "delivery_id", maxima={"before": _use()})
-
-    seconds = uses.groupBy(*instant).agg(F.min(_use()).alias("first"), F.max(_use()).alias("last"))
-    in_order = Window.partitionBy("card_number", BLOCK).orderBy("event_second")
-    across_seconds = (
-        in_time_blocks(seconds, within)
-        .withColumn("before", F.lag("last").over(in_order))
-        .where(in_own_block())
-    )
-    return same_second.unionByName(across_seconds.select("card_number", "first.*", "before"))
-
-
 def double_charges(transactions: DataFrame, within: int = 2 * MINUTE) -> DataFrame:
-    """Charges that repeat the previous one soon after. Copies of one record are a single charge."""
+    """Charges that repeat the previous one soon after. Copies of one record are a single charge.
+
+    A repeat has the same card, merchant and amount but a later time, which is what tells it from a
+    message that was delivered twice. Attempts that failed are not charges.
+    """
     charges = (
         timed(transactions.where(is_charge()))
         .groupBy(*_CHARGE, "event_second")
@@ -148,7 +142,11 @@ def double_charges(transactions: DataFrame, within: int = 2 * MINUTE) -> DataFra
 
 
 def refund_matching(transactions: DataFrame, within: int = 60 * DAY) -> DataFrame:
-    """Each refund with the latest earlier purchase of that amount, card and merchant, if any."""
+    """Each refund with the latest earlier purchase of that amount, card and merchant, if any.
+
+    A refund without a purchase is worth a look. Purchases must have gone through, at most `within`
+    seconds before. They are not used up, so two refunds of one purchase both point to it.
+    """
     amount = F.col("amount")
     refunds = timed(transactions.where(amount < 0)).withColumn("amount", -amount)
     purchases = timed(transactions.where(is_charge()))

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.calendar import date_of, dated, event_date, falls_on_weekend, hour_of, timed
+from cardlake.frames import stacked
+from cardlake.functions.calendar import (
+    date_of,
+    dated,
+    event_date,
+    falls_on_weekend,
+    hour_of,
+    month_start,
+    timed,
+)
 from cardlake.functions.flags import filled, has_error, is_fraud
 from cardlake.functions.money import (
     ACTIVITY,
@@ -29,7 +38,11 @@ _CITY = ("merchant_city", "merchant_state")
 
 
 def busiest_hours(transactions: DataFrame) -> DataFrame:
-    """All 24 hours ranked by volume, per day of the week (1 is Sunday) and for all days (0)."""
+    """All 24 hours ranked by volume, per day of the week (1 is Sunday) and for all days (0).
+
+    Hours without trade are listed with a count of 0, so a chart has no holes. `day_share` is the
+    hour's part of its day, and hours with equal counts share a `busy_rank`.
+    """
     second = F.col("event_second")
     counted = (
         timed(transactions)
@@ -55,7 +68,12 @@ def busiest_hours(transactions: DataFrame) -> DataFrame:
 
 
 def top_cities_by_value(transactions: DataFrame, top: int = 10) -> DataFrame:
-    """The cities with the highest total value, ties included, and their share of all value."""
+    """The cities with the highest total value, ties included, and their share of all value.
+
+    A city is a name within a state, and refunds lower its value. Rows without a city or an amount
+    are left out. Ranks come from comparing with the `top` highest totals, so the cities are never
+    sorted as a whole.
+    """
     cities = (
         transactions.where(filled("merchant_city") & F.isnotnull("amount"))
         .groupBy(*_CITY)
@@ -77,7 +95,12 @@ def top_cities_by_value(transactions: DataFrame, top: int = 10) -> DataFrame:
 
 
 def weekend_lift_by_category(transactions: DataFrame) -> DataFrame:
-    """Each category's trade per weekend day against its trade per weekday."""
+    """Each category's trade per weekend day against its trade per weekday.
+
+    Plain totals favour weekdays, of which there are more. Each side is therefore divided by the
+    number of its dates that occur in the data. A `weekend_lift` above 1 means that the category has
+    more transactions on a weekend day.
+    """
     weekend = falls_on_weekend(F.col("event_date"))
     sides = {"weekend": weekend, "weekday": ~weekend}
     daily = materialize(dated(transactions).groupBy("mcc", "event_date").agg(*activity()))
@@ -108,34 +131,66 @@ def weekend_lift_by_category(transactions: DataFrame) -> DataFrame:
 def calendar_rollup(transactions: DataFrame) -> DataFrame:
     """Volume, value, fraud and exact distinct users by day, month, quarter, year and overall.
 
-    The coarse grains are built from each user's months, so the rows themselves are not multiplied.
+    A dashboard cannot add up distinct users itself, so every grain gets its own rows. Here each
+    user is counted on their first active day of a period, after which all grains are plain sums
+    over days. Rows without a real date are left out.
     """
-    rows = dated(transactions).withColumn("user_id", empty_as_null(F.col("user_id")))
-    period = ("period_grain", "period_start")
-    user_days = rows.groupBy(
-        F.lit("day").alias("period_grain"), F.col("event_date").alias("period_start"), "user_id"
-    ).agg(*activity())
-    coarser_periods = """
-        stack(4, 'month', month_start,
-                 'quarter', trunc(month_start, 'quarter'),
-                 'year', trunc(month_start, 'year'),
-                 'all', NULL) AS (period_grain, period_start)
+    rows = dated(transactions)
+    days = stacked([rows.groupBy("event_date").agg(*activity()), _newly_active_users(rows)])
+    periods = [
+        F.struct(
+            F.lit(grain).alias("period_grain"),
+            start.alias("period_start"),
+            F.coalesce(f"{grain}_users", F.lit(0)).alias("unique_users"),
+        )
+        for grain, start in _period_starts().items()
+    ]
+    return (
+        days.select(F.inline(F.array(*periods)), *ACTIVITY)
+        .groupBy("period_grain", "period_start")
+        .agg(*summed(*ACTIVITY, "unique_users"))
+    )
+
+
+def _period_starts() -> dict[str, Column]:
+    """For each grain, the first day of the period that holds `event_date`."""
+    truncated = {grain: F.trunc("event_date", grain) for grain in ("month", "quarter", "year")}
+    return {"day": F.col("event_date"), **truncated, "all": F.lit(None).cast("date")}
+
+
+def _newly_active_users(rows: DataFrame) -> DataFrame:
+    """Per day and grain, the users who are active for the first time in that day's period.
+
+    A user's days in one month travel as the bits of a number, so one row a month is shuffled.
     """
-    user_periods = (
-        rows.groupBy(F.trunc("event_date", "month").alias("month_start"), "user_id")
-        .agg(*activity())
-        .selectExpr(coarser_periods, "user_id", *ACTIVITY)
-        .groupBy(*period, "user_id")
-        .agg(*summed(*ACTIVITY))
+    last_month = F.lag("month_start").over(Window.partitionBy("user_id").orderBy("month_start"))
+    active_days = (
+        rows.where(filled("user_id"))
+        .groupBy("user_id", month_start())
+        .agg(F.expr("bit_or(shiftleft(1L, day - 1)) AS day_bits"))
+        .withColumn("last_month", last_month)
+        .withColumn("bit", F.explode(F.lit(list(range(31)))))
+        .where("getbit(day_bits, bit) = 1")
+        .selectExpr(
+            "date_add(month_start, bit) AS event_date",
+            "IF(day_bits % shiftleft(1L, bit) = 0, last_month, month_start) AS last_active_month",
+        )
+    )
+    before = F.col("last_active_month")
+    return active_days.groupBy("event_date").agg(
+        *(
+            F.count_if(before.isNull() | (before < start)).alias(f"{grain}_users")
+            for grain, start in _period_starts().items()
+        )
     )
-    periods = user_days.unionByName(user_periods).groupBy(*period)
-    return periods.agg(*summed(*ACTIVITY), F.count("user_id").alias("unique_users"))
 
 
 def fraud_cube(transactions: DataFrame) -> DataFrame:
     """Volume and fraud for every subset of the dimensions. `rolled_up` has a bit per one left out.
 
-    The cube is taken of the finest totals, so those are multiplied by 16 and not the rows.
+    With it a BI tool can slice any way without touching transactions. The bits tell a subtotal from
+    a value that is really null. The cube is taken of the finest totals, so those are multiplied by
+    16 and not the rows.
     """
     finest = (
         transactions.withColumn("amount_category", amount_category())
@@ -157,7 +212,11 @@ def fraud_cube(transactions: DataFrame) -> DataFrame:
 
 
 def large_transactions_when_where(transactions: DataFrame) -> DataFrame:
-    """Per city and hour with large transactions: their number, value, share and the largest."""
+    """Per city and hour with large transactions: their number, value, share and the largest.
+
+    Large means from the 'Large' band up. `large_share` is their part of all rows of that city and
+    hour, and `max_delivery_id` leads to the largest one, or to the first of equal ones.
+    """
     large_amount = F.when(F.col("amount") >= LARGE_FROM, F.col("amount")).alias("large")
     # All rows below the limit fall together, so this is little more than one row per group.
     per_amount = transactions.groupBy(*_CITY, written_hour().alias("hour"), large_amount).agg(
@@ -179,7 +238,12 @@ def large_transactions_when_where(transactions: DataFrame) -> DataFrame:
 
 
 def error_type_breakdown(transactions: DataFrame) -> DataFrame:
-    """Errors by type and card use. A row may name several types, separated by commas."""
+    """Errors by type and card use. A row may name several types, separated by commas.
+
+    A row counts once for each type that it names, or as 'Unspecified' if its error is blank.
+    `error_rate` is a percentage of all rows with that card use, so that chip, swipe and online can
+    be compared.
+    """
     pieces = F.transform(F.split("errors", ","), lambda piece: F.trim(piece))
     named = F.array_remove(F.array_distinct(pieces), "")
     per_type = (

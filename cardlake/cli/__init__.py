@@ -5,7 +5,7 @@ import signal
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from cardlake.cli import batch, streams
+from cardlake.cli import batch, reports, streams
 from cardlake.session import DELTA_SETTINGS, build_session
 from cardlake.storage.scratch import ScratchScope
 
@@ -17,7 +17,7 @@ _INTERRUPTED = 130
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("cardlake", description="Card-transaction analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in (*streams.COMMANDS, *batch.COMMANDS):
+    for command in (*streams.COMMANDS, *batch.COMMANDS, *reports.COMMANDS):
         command.add_to(subparsers)
     return parser
 

@@ -1,30 +1,40 @@
-"""Commands that run once: loads, merges, maintenance and reports."""
+"""Commands that run once: loads, merges, exports and maintenance."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cardlake.analytics.gold import ANALYSES
-from cardlake.cli.command import TABLES, TOPIC, Option, command
+from cardlake.cli.command import (
+    PARTS,
+    TABLE,
+    TABLES,
+    TOPIC,
+    TRANSACTIONS,
+    Option,
+    command,
+    committed_parts_of,
+    transactions_of,
+)
+from cardlake.functions.calendar import arrived_before
 from cardlake.jobs import committed_merge
 from cardlake.jobs.csv_load import CsvLoad
 from cardlake.jobs.incremental_export import IncrementalExport
 from cardlake.jobs.masked_export import export_masked
 from cardlake.jobs.monthly_bronze import TARGET_FILE_BYTES, MonthlyBronze
+from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
 from cardlake.jobs.plain_merge import EXPORT_NAME, merge_folder
 from cardlake.jobs.publish import publish_folder
 from cardlake.jobs.reconcile import reconcile_gold
 from cardlake.jobs.star_schema import StarSchema
 from cardlake.models.fraud import FraudModel
 from cardlake.operators.enrich import enrich
-from cardlake.plans.catalog import PLANS
-from cardlake.sources.part_files import CommittedParts
-from cardlake.sources.text_folder import committed_files, read_text_files
+from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import topic_at
 from cardlake.streaming.alerts import UserProfiles
-from cardlake.tables.stored import open_table, read_stored, store
+from cardlake.tables.stored import open_table
 
 
 def month(text: str) -> date:
@@ -32,15 +42,7 @@ def month(text: str) -> date:
 
 
 _CSV = Option("--csv", "the source CSV files: a file, a folder or a pattern")
-_PARTS = Option("--parts", "the folder of the consumer's part files")
-_TRANSACTIONS = Option("--transactions", "decoded transactions, as Parquet or a stored table")
-_TABLE = Option("--table", "the table's folder")
 _REPORT = Option("--report", "where to store what the job left out or found")
-_ROWS = Option("--rows", "how many rows to print", type=int, default=20)
-
-
-def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_stored(spark, args.transactions)
 
 
 @command(_CSV, TOPIC, _REPORT)
@@ -56,7 +58,7 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    _PARTS,
+    PARTS,
     Option("--target", "the folder for the merged file"),
     _REPORT,
     Option("--name", "the merged file's name", default=EXPORT_NAME),
@@ -67,99 +69,77 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    _PARTS,
+    PARTS,
     Option("--target", "the new folder, or the file to replace"),
     _REPORT,
     Option("--one-file", "publish one file instead of a folder", action="store_true"),
 )
 def merge_committed(spark: SparkSession, args: Namespace) -> None:
     """Merge the committed part files, respecting quotes."""
-    committed = committed_files(spark, args.parts)
-    parts = CommittedParts(read_text_files(spark, args.parts).all_lines(), committed)
+    parts = committed_parts_of(spark, args)
     committed_merge.merge_committed(parts, args.target, args.report, args.one_file)
 
 
-@command(_PARTS, Option("--target", "the export's folder"))
+@command(PARTS, Option("--target", "the export's folder"))
 def merge_incremental(spark: SparkSession, args: Namespace) -> None:
     """Add the part files committed since the last run to a growing export."""
     IncrementalExport(spark, args.target).run_on_folder(args.parts)
 
 
 @command(
-    _TRANSACTIONS,
-    _TABLE,
+    TRANSACTIONS,
+    TABLE,
     Option("--month", "reload only this arrival month, as YYYY-MM", type=month, action="append"),
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Enrich stored transactions into a bronze table divided by arrival month."""
-    MonthlyBronze(spark, args.table).load(_transactions(spark, args), args.month)
+    MonthlyBronze(spark, args.table).load(transactions_of(spark, args), args.month)
 
 
-@command(_TABLE, Option("--file-bytes", "the size to aim for", type=int, default=TARGET_FILE_BYTES))
+@command(TABLE, Option("--file-bytes", "the size to aim for", type=int, default=TARGET_FILE_BYTES))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the small files of that bronze table into few large ones."""
+    """Rewrite the small files of a backfilled bronze table into few large ones."""
     MonthlyBronze(spark, args.table).compact(args.file_bytes)
 
 
-@command(
-    Option("analysis", "what the table holds", choices=ANALYSES), _TRANSACTIONS, _TABLE, _REPORT
-)
+@command(TRANSACTIONS, TABLES)
+def monthly_totals(spark: SparkSession, args: Namespace) -> None:
+    """Add the finished months that are new to the tables merchant_totals and user_totals_log."""
+    this_month = datetime.now(UTC).date().replace(day=1)
+    finished = transactions_of(spark, args).where(arrived_before(this_month))
+    MerchantTotals(spark, f"{args.tables}/merchant_totals").refresh(finished)
+    UserTotalsLog(spark, f"{args.tables}/user_totals_log").refresh(finished)
+
+
+@command(Option("analysis", "what the table holds", choices=ANALYSES), TRANSACTIONS, TABLE, _REPORT)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check a gold table against the transactions, and repair it."""
-    bronze = enrich(_transactions(spark, args))
+    bronze = enrich(transactions_of(spark, args))
     reconcile_gold(open_table(spark, args.table), bronze, ANALYSES[args.analysis], args.report)
 
 
-@command(_TRANSACTIONS, TABLES)
+@command(TRANSACTIONS, TABLES)
 def star(spark: SparkSession, args: Namespace) -> None:
     """Add transactions to the fact table and its card and merchant dimensions."""
-    StarSchema(spark, args.tables).load(_transactions(spark, args))
+    StarSchema(spark, args.tables).load(transactions_of(spark, args))
 
 
-@command(_TRANSACTIONS, _TABLE, Option("--secret-file", "a local file with the secret", type=Path))
+@command(TRANSACTIONS, TABLE, Option("--secret-file", "a local file with the secret", type=Path))
 def mask(spark: SparkSession, args: Namespace) -> None:
     """Export the transactions with card numbers masked and tokenised."""
-    export_masked(_transactions(spark, args), args.table, args.secret_file.read_text().strip())
+    export_masked(transactions_of(spark, args), args.table, args.secret_file.read_text().strip())
 
 
-@command(_TRANSACTIONS, TABLES)
+@command(TRANSACTIONS, TABLES)
 def profiles(spark: SparkSession, args: Namespace) -> None:
     """Build the user profiles that the profile-alerts monitor checks against."""
-    UserProfiles(spark, args.tables).rebuild(_transactions(spark, args))
+    UserProfiles(spark, args.tables).rebuild(transactions_of(spark, args))
 
 
-@command(_TRANSACTIONS, Option("--model", "where to save the model"))
+@command(TRANSACTIONS, Option("--model", "where to save the model"))
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the fraud model on labelled transactions."""
-    FraudModel.train(_transactions(spark, args), args.model)
-
-
-@command(
-    Option("plan", "one of: %(choices)s", choices=PLANS, metavar="PLAN"),
-    Option("--data", "the folder of input tables"),
-    Option("--output", "store the result in this table instead of printing it", default=None),
-    _ROWS,
-)
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run a report or any other ready-made plan on a folder of input tables."""
-    result = PLANS[args.plan](spark, args.data)
-    if args.output:
-        store(result, args.output)
-    else:
-        result.show(args.rows, truncate=False)
-
-
-@command(_TABLE, _ROWS)
-def show(spark: SparkSession, args: Namespace) -> None:
-    """Print the first rows of a stored table."""
-    read_stored(spark, args.table).show(args.rows, truncate=False)
-
-
-@command(_TABLE)
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a stored table that its current version no longer needs."""
-    for folder in open_table(spark, args.table).unused_folders():
-        print(folder)
+    FraudModel.train(transactions_of(spark, args), args.model)
 
 
 COMMANDS = (
@@ -170,12 +150,10 @@ COMMANDS = (
     merge_incremental,
     backfill,
     compact,
+    monthly_totals,
     reconcile,
     star,
     mask,
     profiles,
     train,
-    run,
-    show,
-    unused,
 )

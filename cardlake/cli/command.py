@@ -1,10 +1,15 @@
-"""Declaring a command next to the function that runs it."""
+"""Declaring a command next to the function that runs it, and the options that commands share."""
 
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cardlake.operators.messages import as_deliveries
+from cardlake.sources.part_files import CommittedParts
+from cardlake.sources.text_folder import committed_files, read_text_files
+from cardlake.tables.stored import read_stored
 
 Run = Callable[[SparkSession, Namespace], None]
 
@@ -21,6 +26,8 @@ class Option:
 
 @dataclass(frozen=True)
 class Command:
+    """A command that takes its name and its help text from the function that runs it."""
+
     run: Run
     options: tuple[Option, ...]
 
@@ -38,3 +45,15 @@ def command(*options: Option) -> Callable[[Run], Command]:
 
 TOPIC = Option("--topic", "kafka://host:port/name, or a folder that stands in for a topic")
 TABLES = Option("--tables", "the folder for the job's tables")
+TABLE = Option("--table", "the table's folder")
+PARTS = Option("--parts", "the folder of the consumer's part files")
+TRANSACTIONS = Option("--transactions", "bronze or other decoded transactions: a table, or Parquet")
+
+
+def transactions_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    return as_deliveries(read_stored(spark, args.transactions))
+
+
+def committed_parts_of(spark: SparkSession, args: Namespace) -> CommittedParts:
+    committed = committed_files(spark, args.parts)
+    return CommittedParts(read_text_files(spark, args.parts).all_lines(), committed)

@@ -54,15 +54,16 @@ _STREAM = (
 _CONTINUOUS = Option("--continuous", "keep running after the backlog", action="store_true")
 _EVERY = Option("--every", "keep running, a batch every so many seconds", type=int, default=None)
 _FORMAT = Option("--format", "the table format", choices=("parquet", "delta"), default="parquet")
+_POSITIONS = Option("--positions", "keep partition and offset in bronze", action="store_true")
 
 
 def _locations(args: Namespace) -> Locations:
     return Locations(args.tables, args.checkpoints)
 
 
-def _ingest(spark: SparkSession, args: Namespace, keep_positions: bool = False) -> BronzeIngest:
+def _ingest(spark: SparkSession, args: Namespace) -> BronzeIngest:
     topic = topic_at(args.topic)
-    return BronzeIngest(spark, topic, _locations(args), args.start, args.format, keep_positions)
+    return BronzeIngest(spark, topic, _locations(args), args.start, args.format, args.positions)
 
 
 def _messages(spark: SparkSession, args: Namespace, job: str) -> DataFrame:
@@ -77,21 +78,17 @@ def _await(job: StreamJob, trigger: Trigger) -> None:
         job.streams.await_any()
 
 
-@command(
-    *_STREAM,
-    _CONTINUOUS,
-    _FORMAT,
-    Option("--positions", "also store each message's partition and offset", action="store_true"),
-)
+@command(*_STREAM, _CONTINUOUS, _FORMAT, _POSITIONS)
 def bronze(spark: SparkSession, args: Namespace) -> None:
     """Decode and enrich the messages, and append them to the bronze table."""
-    _ingest(spark, args, args.positions).run(args.continuous)
+    _ingest(spark, args).run(args.continuous)
 
 
 @command(
     *_STREAM,
     _CONTINUOUS,
     _FORMAT,
+    _POSITIONS,
     Option("--estimate-distinct", "add estimated distinct counts to gold", action="store_true"),
     Option("--batch-log", "record every batch in the table batch_log", action="store_true"),
 )

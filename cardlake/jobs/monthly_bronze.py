@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardlake.frames import stacked
 from cardlake.functions.calendar import arrived_before, first_day_of, month_number, utc_month
 from cardlake.operators.enrich import enrich
-from cardlake.operators.layout import deal_out
 from cardlake.schema import BRONZE, DELIVERY
+from cardlake.session import changed_settings
 from cardlake.tables.partitioning import Partitioning
 from cardlake.tables.table import Table
 from cardlake.tables.versions import Batch
@@ -55,7 +56,8 @@ class MonthlyBronze:
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite each month that has more files than its size needs.
 
-        The new files take over in one commit, after their rows have been counted.
+        Each task packs a run of small files into a large one, so nothing is shuffled. The new
+        files take over in one commit, after their rows have been counted.
         """
         wanted = {
             month: files
@@ -64,16 +66,17 @@ class MonthlyBronze:
         }
         if not wanted:
             return
-        rows = self.table.read(wanted)
-        expected = self._rows_per_month(rows)
+        expected = self._rows_per_month(self.table.read(wanted))
 
         def same_rows(rewritten: DataFrame) -> None:
             found = self._rows_per_month(rewritten)
             if found != expected:
                 raise RowCountError(f"compaction read {expected} but wrote {found}")
 
-        files = deal_out(rows, self.table.partitioning.number, wanted, "delivery_id")
-        self.table.replace(files, wanted, rebalance=False, verify=same_rows)
+        # Otherwise a union gives all the months that need just one file to the same task.
+        with changed_settings(self.table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            packed = (self.table.read([month]).coalesce(files) for month, files in wanted.items())
+            self.table.replace(stacked(packed), wanted, rebalance=False, verify=same_rows)
 
     def files_per_month(self) -> dict[date, int]:
         """The number of data files that hold each arrival month."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import MERCHANT_PERFORMANCE
 from cardlake.frames import stacked
-from cardlake.functions.calendar import first_day_of, month_number, utc_month
+from cardlake.functions.calendar import arrived_before, first_day_of, month_number, utc_month
 from cardlake.functions.money import ACTIVITY, activity, summed
 from cardlake.storage.files import Storage
 from cardlake.storage.scratch import ScratchScope, new_work_folder
@@ -20,6 +20,14 @@ from cardlake.tables.versions import Batch
 _WRITER = "arrival month"
 
 
+def _not_yet_in(table: Table, transactions: DataFrame) -> DataFrame:
+    """The rows of the months after the table's last, so that a refresh skips the older files."""
+    last_month = table.batches(table.version).get(_WRITER)
+    if last_month is None:
+        return transactions
+    return transactions.where(~arrived_before(first_day_of(last_month + 1)))
+
+
 def _for_each_month(
     transactions: DataFrame,
     keys: Sequence[str],
@@ -63,7 +71,8 @@ class MerchantTotals:
             partials = dated.withColumnRenamed("batch_month", "last_month")
             accumulate(self.table, partials, combine, batch)
 
-        _for_each_month(transactions, self.table.keys, "total_amount", upsert)
+        new_rows = _not_yet_in(self.table, transactions)
+        _for_each_month(new_rows, self.table.keys, "total_amount", upsert)
 
     def versions(self) -> DataFrame:
         """The table after each `batch_month`, with what that batch did to each row."""
@@ -99,7 +108,7 @@ class UserTotalsLog:
         def append(totals: DataFrame, batch: Batch) -> None:
             self.table.append(self._running_totals(totals), batch, rebalance=False)
 
-        _for_each_month(transactions, ["user_id"], "total_spent", append)
+        _for_each_month(_not_yet_in(self.table, transactions), ["user_id"], "total_spent", append)
 
     def read(self) -> DataFrame:
         """All rows, with `is_current` on each user's latest."""

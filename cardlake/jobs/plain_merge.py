@@ -39,32 +39,46 @@ def _name_matches() -> Column:
     return F.col("file_name").like(PART_FILE_PATTERN.replace("*", "%"))
 
 
+def _text() -> Column:
+    return stripped(F.col("line_text"))
+
+
+def _width() -> Column:
+    return comma_width(F.col("line_text"))
+
+
 class PlainMerge:
-    """The merge of a folder's lines. Its header is the first non-blank line 0, by file name."""
+    """The merge of a folder's lines. Its header is the first non-blank line 0, by file name.
+
+    Lines are stripped and blank ones ignored. Every other line 0 is dropped without a look at it.
+    """
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines.withColumn("line_text", stripped(F.col("line_text")))
-        self._content = self._lines.where(_name_matches() & (F.col("line_text") != ""))
-        first = self._content.where("line_no = 0").orderBy("file_name").first()
-        self.header = first.line_text if first else None
+        self._lines = lines
+        self._data = lines.where(_name_matches() & (F.col("line_no") > 0))
+        candidate = F.when(_text() != "", F.struct("file_name", _text().alias("text")))
+        first_lines = lines.where(_name_matches() & (F.col("line_no") == 0))
+        self.files, first = first_lines.agg(F.count("*"), F.min(candidate)).first()
+        self.header = first.text if first else None
         # Files that precede the header's file have no width to meet, so all their lines fail.
         self._expected_width = F.lit(None).cast("int")
         if first:
             width = self.header.count(",") + 1
             self._expected_width = F.when(F.col("file_name") >= first.file_name, width)
-        self._fits = self._expected_width.eqNullSafe(comma_width(F.col("line_text")))
+        self._fits = self._expected_width.eqNullSafe(_width())
 
     def kept_lines(self) -> DataFrame:
-        return self._content.where("line_no > 0").where(self._fits)
+        """The data lines with as many commas as the header."""
+        return self._data.where(self._fits & (_text() != "")).withColumn("line_text", _text())
 
     def malformed_lines(self) -> DataFrame:
-        rejected = self._content.where("line_no > 0").where(~self._fits)
-        return rejected.select(
+        """The other data lines, with the number of cells expected and found."""
+        return self._data.where(~self._fits & (_text() != "")).select(
             "file_name",
             "line_no",
             self._expected_width.alias("expected_width"),
-            comma_width(F.col("line_text")).alias("found_width"),
-            "line_text",
+            _width().alias("found_width"),
+            _text().alias("line_text"),
         )
 
     def publish(self, folder: str, reports: str, name: str = EXPORT_NAME) -> MergeReport:
@@ -74,26 +88,26 @@ class PlainMerge:
         """
         path = f"{reports}/malformed_lines"
         malformed = report_findings("malformed lines", self.malformed_lines(), path)
-        files = self._lines.where(_name_matches()).select("file_name").distinct().count()
         data_rows = 0
         if self.header is not None:
             data_rows = publish_lines(self.kept_lines(), self.header, folder, name)
         if data_rows:
-            logger.info("merged %d rows from %d files into %s/%s", data_rows, files, folder, name)
+            logger.info("merged %d rows from %d files into %s", data_rows, self.files, name)
         else:
-            logger.warning("no data rows in %d files: nothing published", files)
-        return MergeReport(files, data_rows, malformed)
+            logger.warning("no data rows in %d files: nothing published", self.files)
+        return MergeReport(self.files, data_rows, malformed)
 
     def file_report(self, committed: DataFrame) -> DataFrame:
         """Audit each file that is in the folder or committed: what the merge makes of it."""
         text, is_first = F.col("line_text"), F.col("line_no") == 0
         is_data = _name_matches() & (F.col("line_no") > 0) & (text != "")
-        counts = self._lines.groupBy("file_name").agg(
+        lines = self._lines.withColumns({"line_text": _text(), "fits": self._fits})
+        counts = lines.groupBy("file_name").agg(
             F.bool_or(F.when(is_first & (text != ""), text.eqNullSafe(self.header))).alias("same"),
             F.count("*").alias("line_count"),
             F.count_if(text == "").alias("blank_lines"),
-            F.count_if(is_data & self._fits).alias("kept_lines"),
-            F.count_if(is_data & ~self._fits).alias("malformed_lines"),
+            F.count_if(is_data & F.col("fits")).alias("kept_lines"),
+            F.count_if(is_data & ~F.col("fits")).alias("malformed_lines"),
         )
         logged = committed.select("file_name", F.lit(True).alias("logged")).distinct()
         header_state = "CASE same WHEN true THEN 'same' WHEN false THEN 'different' ELSE 'none' END"

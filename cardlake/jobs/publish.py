@@ -88,7 +88,7 @@ def _sequenced(data_lines: DataFrame, files: DataFrame) -> DataFrame:
         [],
         "name_hash",
         sums={"range_start": F.col("last_line")},
-        block_bits=_FILE_BLOCK_BITS,
+        block=F.shiftright("name_hash", _FILE_BLOCK_BITS),
     )
     ranges = materialize(ranges.select("file_name", "places", "range_start"))
     placed = HotKeys(files, ["file_name"], count="last_line").lookup(data_lines, ranges)

@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import event_second
 from cardlake.functions.json_values import framed_object, parse_framed, utf8_text
 from cardlake.functions.text import empty_as_null
-from cardlake.schema import DELIVERY, INTEGER_FIELDS, NUMERIC_FIELDS, RECORD, RECORD_FIELDS
+from cardlake.schema import (
+    DELIVERY,
+    INTEGER_FIELDS,
+    MESSAGE_POSITION,
+    NUMERIC_FIELDS,
+    RECORD,
+    RECORD_FIELDS,
+)
 
 REQUIRED_FIELDS = ("user_id", "year", "month", "day", "time", "amount")
 
-_MOST_TOPIC_PARTITIONS = 100_000
+_OFFSETS_PER_PARTITION = 1 << 48
 
 # Numbers are parsed as variants, which keep their JSON type, so that a wrongly typed field
 # costs only that field. Text fields take any JSON value, as its text.
@@ -43,9 +50,20 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def deliveries(messages: DataFrame) -> DataFrame:
-    """Decode messages into DELIVERY rows, whose id combines the offset and the partition."""
-    delivery_id = F.col("kafka_offset") * _MOST_TOPIC_PARTITIONS + F.col("kafka_partition")
-    return decode(messages).withColumn("delivery_id", delivery_id).select(*DELIVERY.names)
+    """Decode messages into DELIVERY rows."""
+    return as_deliveries(decode(messages))
+
+
+def as_deliveries(decoded: DataFrame) -> DataFrame:
+    """The DELIVERY columns of decoded or bronze rows.
+
+    Rows that still have their place in the topic get their `delivery_id` from it. Rows with
+    neither serve every job that does not name single transactions.
+    """
+    if set(MESSAGE_POSITION) <= set(decoded.columns):
+        place = F.col("kafka_partition") * _OFFSETS_PER_PARTITION + F.col("kafka_offset")
+        decoded = decoded.withColumn("delivery_id", place)
+    return decoded.select([name for name in DELIVERY.names if name in decoded.columns])
 
 
 def validate(messages: DataFrame) -> DataFrame:

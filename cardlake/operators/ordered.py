@@ -32,19 +32,19 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
-    block_bits: int = POSITION_BITS,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that have a lower position.
 
-    `position` is an integer column that is never null and seldom repeats within a key; rows that
-    share one are taken in any order. On a key's first row `sums` are 0 and `maxima` are null.
-    `totals` are sums over the whole key. The rows are read twice.
+    `position` is a column that is never null and seldom repeats within a key; rows that share one
+    are taken in any order. On a key's first row `sums` are 0 and `maxima` are null. `totals` are
+    sums over the whole key. `block` is a number that never falls as the position rises; by default
+    it cuts an integer position every 2^POSITION_BITS. The rows are read twice.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     running = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    blocked = rows.withColumns(
-        {BLOCK: F.shiftright(position, block_bits), **sums, **maxima, **totals}
-    )
+    block = F.shiftright(position, POSITION_BITS) if block is None else block
+    blocked = rows.withColumns({BLOCK: block, **sums, **maxima, **totals})
 
     # One opening row per block stands for all earlier blocks. Its null position sorts first.
     openings = (
@@ -71,6 +71,17 @@ def with_preceding(
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+    """Add the next lower `position` of the same key, as `lag` would, for a position of any type.
+
+    The blocks are Spark's range partitions, so they are even however the positions are spread.
+    They come from a sample, and are therefore stored before they are read twice.
+    """
+    ranges = rows.repartitionByRange(*keys, position).withColumn(BLOCK, F.spark_partition_id())
+    previous = {name: F.col(position)}
+    return with_preceding(materialize(ranges), keys, position, maxima=previous, block=F.col(BLOCK))
+
+
 def time_block(second: Column | str = "event_second") -> Column:
     return F.shiftright(second, SECOND_BITS)
 
@@ -136,9 +147,9 @@ def nearest_in_time(
         .agg(F.min("delivery_id").alias("id"), F.count_if(F.isnull("delivery_id")).alias("asking"))
         .withColumn("place", F.col("event_second") * (-1 if forward else 1))
     )
-    candidate = F.when(F.isnotnull("id"), F.struct("place", "event_second", "id"))
+    latest = {"match": F.when(F.isnotnull("id"), F.struct("place", "event_second", "id"))}
     matches = (
-        with_preceding(timeline, keys, "place", maxima={"match": candidate}, block_bits=SECOND_BITS)
+        with_preceding(timeline, keys, "place", maxima=latest, block=time_block("place"))
         .where(f"asking > 0 AND place - match.place <= {within}")
         .selectExpr(*instant, "match.id AS match_id", "match.event_second AS match_second")
     )

@@ -1,6 +1,5 @@
 """Getting transactions out to BI tools: part files, merged exports and BI tables."""
 
-import logging
 from dataclasses import asdict
 from datetime import date
 
@@ -8,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.analytics.trade import daily_dashboard
 from cardlake.functions.calendar import arrived_before, utc_month
 from cardlake.jobs.bi_export import read_export, refresh_export
 from cardlake.jobs.committed_merge import merge_committed
+from cardlake.jobs.dashboard import dashboard_of
 from cardlake.jobs.incremental_export import IncrementalExport
 from cardlake.jobs.masked_export import export_masked
 from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge
@@ -19,14 +18,12 @@ from cardlake.jobs.publish import publish_source_files
 from cardlake.jobs.star_schema import StarSchema
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
-from cardlake.sources.part_files import CommittedParts, with_typed_cells
+from cardlake.sources.part_files import CommittedParts
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import FolderTopic
 from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.csv_consumer import start_csv_consumer
 
-logger = logging.getLogger(__name__)
-
 # Made up, for trying the masked export on sample data. The command line insists on a real one.
 SAMPLE_SECRET = "for sample data only"
 
@@ -97,10 +94,7 @@ def incremental_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dashboard figures straight from the committed part files."""
     data = Dataset(spark, data_dir)
-    parts = CommittedParts(data.export_lines(), data.commit_log())
-    for reason, files, lines in parts.left_out().collect():
-        logger.warning("left out of the dashboard (%s): %d lines in %d files", reason, lines, files)
-    return daily_dashboard(with_typed_cells(parts.whole_lines))
+    return dashboard_of(CommittedParts(data.export_lines(), data.commit_log()))
 
 
 def star_schema_load(

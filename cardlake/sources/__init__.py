@@ -1 +1 @@
-"""Where data comes from and goes to: topics, text folders and stored tables."""
+"""Where data comes from and goes to: topics, source CSV files and the consumer's part files."""

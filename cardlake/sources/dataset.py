@@ -1,6 +1,7 @@
 """A folder that holds the input of every job as Parquet tables."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +11,8 @@ from cardlake.sources.file_streams import parquet_stream
 from cardlake.sources.topics import FolderTopic
 from cardlake.storage.files import Storage
 
-_DAILY_PARTITIONS_FROM_BYTES = 8 << 30
+_DAILY_PARTITIONS_FROM_BYTES = 1 << 30
+_MOST_PARTITION_DAYS = 32
 
 # Spark cuts files into tasks of at least 4 MB, but far less compressed JSON keeps a core busy.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -55,7 +57,8 @@ class Dataset:
 
     def partition_days(self) -> int:
         """A partition width for tables derived from the transactions that avoids tiny files."""
-        return 1 if self._size("card_transactions") >= _DAILY_PARTITIONS_FROM_BYTES else 16
+        days = ceil(_DAILY_PARTITIONS_FROM_BYTES / max(self._size("card_transactions"), 1))
+        return min(days, _MOST_PARTITION_DAYS)
 
     def _size(self, name: str) -> int:
         return Storage(self.spark, self.folder).size(self._path(name))

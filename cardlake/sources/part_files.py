@@ -48,45 +48,48 @@ class CommittedParts:
 
     def __init__(self, lines: DataFrame, committed: DataFrame):
         self._lines = lines
-        self._committed = committed.select("file_name")
-        text = F.col("line_text")
-        self._headers = materialize(
-            lines.where("line_no = 0")
-            .select("file_name", (stripped(text) == HEADER).alias("right_header"))
-            .join(self._committed, "file_name", "semi")
-        )
-        self._taken = self._headers.where("right_header").select("file_name")
-        data = (
-            lookup(lines, self._taken, ["file_name"], "semi")
-            .withColumn("line_text", evaluated_once(stripped(text)))
-            .where(~text.isin("", HEADER))
-        )
-        is_whole = is_whole_part_file_row(text, len(BRONZE))
-        self.whole_lines = data.where(is_whole)
-        self.broken_lines = data.where(~is_whole)
+        right_header = (stripped(F.col("line_text")) == HEADER).alias("right_header")
+        headers = lines.where("line_no = 0").select("file_name", right_header)
+        logged = committed.select("file_name", F.lit(True).alias("committed")).distinct()
+        self._files = materialize(logged.join(headers, "file_name", "left"))
+
+        taken = lookup(lines, self._files.where("right_header"), ["file_name"], "semi")
+        data = _with_stripped_text(taken).where(_is_data())
+        self.whole_lines = data.where(_is_whole())
+        self.broken_lines = data.where(~_is_whole())
 
     def other_headers(self) -> DataFrame:
         """The committed files whose line 0 is not the right header."""
-        return self._headers.where("NOT right_header").select("file_name")
+        return self._files.where("NOT right_header").select("file_name")
 
     def left_out(self) -> DataFrame:
         """How many `files` and `lines` are not among the whole lines, for each `reason`."""
-        logged = self._committed.distinct().withColumn("reason", F.lit("other_header"))
-        whole_files = (
-            self._lines.groupBy("file_name")
-            .count()
-            .join(self._taken, "file_name", "anti")
-            .join(logged, "file_name", "left")
-            .fillna({"reason": "uncommitted"})
+        reason = (
+            F.when(F.isnull("committed"), "uncommitted")
+            .when(F.expr("right_header IS NOT TRUE"), "other_header")
+            .when(_is_data() & ~_is_whole(), "broken_line")
         )
-        broken = self.broken_lines.groupBy("file_name").count()
         return (
-            whole_files.unionByName(broken.withColumn("reason", F.lit("broken_line")))
+            _with_stripped_text(lookup(self._lines, self._files, ["file_name"], "left"))
+            .select("file_name", reason.alias("reason"))
+            .where("reason IS NOT NULL")
             .groupBy("reason")
-            .agg(F.count("*").alias("files"), F.sum("count").alias("lines"))
+            .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines"))
         )
 
 
+def _with_stripped_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", evaluated_once(stripped(F.col("line_text"))))
+
+
+def _is_data() -> Column:
+    return ~F.col("line_text").isin("", HEADER)
+
+
+def _is_whole() -> Column:
+    return is_whole_part_file_row(F.col("line_text"), len(BRONZE))
+
+
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add a line's cells as text, under the header's names. Empty cells are null."""
     cells = (f"nullif(get(_cells, {at}), '') AS {name}" for at, name in enumerate(BRONZE.names))

@@ -28,6 +28,11 @@ CONSUMER_OPTIONS = {"maxRecordsPerPartition": "500000"}
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All the messages that the topic holds now."""
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: StartingPosition = "earliest"
     ) -> DataFrame:
@@ -72,6 +77,10 @@ class KafkaTopic:
         connection = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
         return connection | PRODUCER_OPTIONS | self.options
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format("kafka").options(**self.reader_options("earliest"))
+        return from_kafka_rows(reader.load())
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: StartingPosition = "earliest"
     ) -> DataFrame:
@@ -83,6 +92,7 @@ class KafkaTopic:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
+    """The Kafka connector's rows as MESSAGE rows."""
     return rows.select("offset", "partition", "timestamp", "key", "value").toDF(*MESSAGE.names)
 
 
@@ -109,7 +119,6 @@ class FolderTopic:
     tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(

@@ -96,7 +96,10 @@ def start_current_transactions(
     The latest delivery is decided by arrival time and then id, not by the order of reading.
     """
     name = "current_transactions"
+    # Led by a hash, the key sorts as quickly as a number. The fields still decide what is equal.
+    key = ("identity_hash", *IDENTITY_FIELDS)
     rows = deliveries.where(~all_null(*IDENTITY_FIELDS)).select(
+        F.hash(*IDENTITY_FIELDS).alias("identity_hash"),
         *IDENTITY_FIELDS,
         F.struct("kafka_timestamp", "delivery_id", "is_fraud").alias("latest"),
         F.col("kafka_timestamp").alias("first_seen"),
@@ -108,10 +111,10 @@ def start_current_transactions(
         F.sum("delivery_count").alias("delivery_count"),
     ]
     by_date = _by_event_date(partition_days)
-    table = KeyedTable(rows.sparkSession, at.table(name), rows.schema, IDENTITY_FIELDS, by_date)
+    table = KeyedTable(rows.sparkSession, at.table(name), rows.schema, key, by_date)
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
-        accumulate(table, batch_rows.groupBy(*IDENTITY_FIELDS).agg(*combine), combine, batch)
+        accumulate(table, batch_rows.groupBy(*key).agg(*combine), combine, batch)
 
     def read() -> DataFrame:
         return table.read().select(

@@ -6,10 +6,11 @@ last windows. These streams keep their state in tables divided by event day inst
 reads only the days that it touches, and the result is the same in any order.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.calendar import DAY, event_second, timed
+from cardlake.functions.barrier import evaluated_once
+from cardlake.functions.calendar import DAY, event_second
 from cardlake.tables.partitioning import Partitioning, period_number
 
 # How far a row's arrival may lie from its event time, in either direction.
@@ -18,24 +19,26 @@ ALLOWED_DELAY = DAY
 _MICROS = 1_000_000
 
 
-def _delay_micros(second: Column) -> Column:
-    return F.unix_micros("kafka_timestamp") - second * _MICROS
-
-
-def _is_on_time(second: Column) -> Column:
-    return F.coalesce(F.abs(_delay_micros(second)) <= ALLOWED_DELAY * _MICROS, F.lit(False))
+def _judged(transactions: DataFrame) -> DataFrame:
+    """Add `event_second`, and the `reason` why the row does not count, if there is one."""
+    delay = F.unix_micros("kafka_timestamp") - F.col("event_second") * _MICROS
+    reason = (
+        F.when(F.isnull("event_second"), "bad_event_time")
+        .when(delay > ALLOWED_DELAY * _MICROS, "late")
+        .when(delay < -ALLOWED_DELAY * _MICROS, "early")
+    )
+    with_time = transactions.withColumn("event_second", evaluated_once(event_second()))
+    return with_time.withColumn("reason", reason)
 
 
 def on_time(transactions: DataFrame) -> DataFrame:
     """The rows that count, with their `event_second`."""
-    return timed(transactions).where(_is_on_time(F.col("event_second")))
+    return _judged(transactions).where("reason IS NULL").drop("reason")
 
 
 def set_aside(transactions: DataFrame) -> DataFrame:
     """All other rows, with a `reason`: 'bad_event_time', 'late' or 'early'."""
-    delay = _delay_micros(event_second())
-    reason = F.when(delay > 0, "late").when(delay < 0, "early").otherwise("bad_event_time")
-    return transactions.where(~_is_on_time(event_second())).withColumn("reason", reason)
+    return _judged(transactions).where("reason IS NOT NULL").drop("event_second")
 
 
 def by_event_second(days: int) -> Partitioning:

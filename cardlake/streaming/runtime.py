@@ -195,6 +195,8 @@ def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         _PARTITIONS_SETTING: str(partitions),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # By default a task sorts all its rows once it holds 128 sketches, most of them tiny.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     }
     if Storage(spark, checkpoint).is_mounted:
         # A plain rename is atomic there, and the default manager starts processes for each one.

@@ -26,10 +26,11 @@ def open_table(spark: SparkSession, path: str) -> Table:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table, or of plain Parquet such as a streaming sink leaves."""
-    if VersionFiles(Storage(spark, path), path).latest_number():
+    """The rows of a table, a Delta table, or plain Parquet such as a streaming sink leaves."""
+    storage = Storage(spark, path)
+    if VersionFiles(storage, path).latest_number():
         return open_table(spark, path).read()
-    return spark.read.parquet(path)
+    return spark.read.load(path, "delta" if storage.exists(f"{path}/_delta_log") else "parquet")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from cardlake.cli import build_parser
 from cardlake.jobs.plain_merge import EXPORT_NAME
+from cardlake.schema import RECORD
 from cardlake.tables.stored import open_table
 from tests.made_up import SOURCE_HEADER, source_line
 
@@ -34,12 +35,15 @@ def published(run, tmp_path) -> None:
     run("publish --csv {0}/source.csv --topic {0}/topic --report {0}/refused")
 
 
-def test_from_csv_files_to_the_exports(published, run, tmp_path):
+def test_from_csv_files_to_the_exports(published, run, rows_in, tmp_path):
     parts = "--parts {0}/tables/csv_parts"
     run(f"consume {STREAM} --start 2020-01-01")
     run(f"merge {parts} --target {{0}}/bi --report {{0}}/merge_report")
     run(f"merge-committed {parts} --target {{0}}/bi/all.csv --report {{0}}/rejected --one-file")
     run(f"merge-incremental {parts} --target {{0}}/growing")
+    (tmp_path / "tables/csv_parts/stray.csv").write_text("left,behind\n")
+    run(f"dashboard {parts} --output {{0}}/days")
+    run(f"audit-parts {parts} --output {{0}}/files")
 
     def data_rows(*files: Path) -> int:
         return sum(len(file.read_text().splitlines()) - 1 for file in files)
@@ -47,6 +51,8 @@ def test_from_csv_files_to_the_exports(published, run, tmp_path):
     assert data_rows(tmp_path / "bi" / EXPORT_NAME) == 2
     assert data_rows(tmp_path / "bi" / "all.csv") == 3
     assert data_rows(*tmp_path.glob("growing/run=*/*.csv")) == 3
+    assert rows_in("days") == 1
+    assert rows_in("files") == len(list(tmp_path.glob("tables/csv_parts/*.csv")))
 
 
 def test_from_the_topic_to_gold_and_its_check(published, run, rows_in, capsys):
@@ -61,6 +67,21 @@ def test_from_the_topic_to_gold_and_its_check(published, run, rows_in, capsys):
     assert (rows_in("tables/batch_log"), rows_in("r")) == (7, 2)
 
 
+def test_reports_on_bronze_and_on_the_topic(spark, published, run, rows_in, tmp_path):
+    bronze = "--transactions {0}/tables/bronze/transactions"
+    run(f"bronze {STREAM} --positions")
+    run(f"report user_velocity {bronze} --output {{0}}/pace")
+    run(f"active-users {bronze} --sketches {{0}}/sketches --output {{0}}/active")
+    run(f"forecast {bronze} --learn-from 2024-01-01 --week-start 2024-01-22 --output {{0}}/week")
+    run("audit-topic schema --topic {0}/topic --output {0}/fields")
+    run("snapshot --table {0}/pace --target {0}/plain")
+
+    pace = spark.read.parquet(str(tmp_path / "plain")).collect()
+    assert len({row.delivery_id for row in pace}) == 3
+    assert sorted(row.count_1h for row in pace) == [1, 2, 2]
+    assert (rows_in("active"), rows_in("week"), rows_in("fields")) == (1, 7 * 24, len(RECORD))
+
+
 def test_the_other_streams(published, run, rows_in, tmp_path):
     run(f"gold hourly_patterns {STREAM} --append")
     run(f"gold-from-history --csv {{0}}/source.csv {STREAM}")
@@ -83,6 +104,7 @@ def test_jobs_on_stored_transactions(spark, published, run, rows_in, small_data,
     run(f"backfill {stored} --table {{0}}/bronze")
     run(f"backfill {stored} --table {{0}}/bronze --month 2023-12 --month 2024-01")
     run("compact --table {0}/bronze")
+    run(f"monthly-totals {stored} --tables {{0}}/tables")
     run(f"star {stored} --tables {{0}}/star")
     run(f"mask {stored} --table {{0}}/masked --secret-file {{0}}/secret")
     run(f"profiles {stored} --tables {{0}}/tables")
@@ -91,7 +113,7 @@ def test_jobs_on_stored_transactions(spark, published, run, rows_in, small_data,
 
     expected = spark.read.parquet(path).count()
     assert rows_in("bronze") == rows_in("star/fact_transaction") == rows_in("masked") == expected
-    assert rows_in("tables/profile_limits") > 0
+    assert rows_in("tables/profile_limits") > 0 and rows_in("tables/merchant_totals") > 0
     assert spark.read.parquet(str(tmp_path / "tables/fraud_scores")).count() == 3
 
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import USER_BEHAVIOR
+from cardlake.frames import stacked
 from cardlake.functions.calendar import arrived_before, event_date, month_number
+from cardlake.jobs import monthly_bronze
 from cardlake.jobs.masked_export import export_masked, token
 from cardlake.jobs.monthly_bronze import MonthlyBronze, RowCountError
 from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
@@ -61,7 +63,7 @@ def test_compaction_keeps_every_row_and_meets_the_target_size(fragmented):
 
 def test_compacted_files_with_missing_rows_never_take_over(spark, fragmented, monkeypatch):
     files = sorted(fragmented.read().inputFiles())
-    monkeypatch.setattr("cardlake.jobs.monthly_bronze.deal_out", lambda rows, *_: rows.limit(5))
+    monkeypatch.setattr(monthly_bronze, "stacked", lambda months: stacked(months).limit(5))
     with pytest.raises(RowCountError):
         fragmented.compact()
     assert sorted(MonthlyBronze(spark, fragmented.table.path).read().inputFiles()) == files

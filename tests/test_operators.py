@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.graph import connected_components, two_core
 from cardlake.operators.joins import HotKeys, join_by_key, lookup
-from cardlake.operators.ordered import nearest_in_time, with_preceding
+from cardlake.operators.ordered import nearest_in_time, with_preceding, with_previous
 from cardlake.operators.ranking import descending_ranks
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import frame
@@ -51,7 +51,7 @@ def test_running_values_cross_block_edges(spark):
         sums={"sum": value},
         maxima={"max": value},
         totals={"total": value},
-        block_bits=2,
+        block=F.shiftright("position", 2),
     )
 
     def expected(key, position, own):
@@ -62,6 +62,15 @@ def test_running_values_cross_block_edges(spark):
     assert_same_rows(found, [expected(*row) for row in values])
 
 
+def test_the_previous_position_is_found_across_range_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = {"busy": [f"{number:03d}" for number in range(300)], None: ["a", "b"], "lone": ["c"]}
+    values = [(key, name) for key, ordered in names.items() for name in reversed(ordered)]
+    rows = frame(spark, values, "key STRING, name STRING")
+    expected = [(key, *pair) for key, run in names.items() for pair in zip(run, [None, *run])]
+    assert_same_rows(with_previous(rows, ["key"], "name", "before"), expected)
+
+
 def test_ties_share_a_rank(spark):
     values = frame(spark, [(v,) for v in (10**15, 5, 5, 0, -(10**9))], "value LONG")
     ranks = descending_ranks(values, "value", "rank")

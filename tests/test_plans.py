@@ -23,3 +23,12 @@ def test_awkward_data_with_hot_keys(spark, awkward_data, hot_keys, plan):
     _, expected = duckdb_result(awkward_data, STATEMENTS[plan])
     assert expected, "the data gives this plan nothing to find"
     assert_matches_sql(PLANS[plan](spark, awkward_data), awkward_data, STATEMENTS[plan])
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_empty_input(spark, empty_data, plan):
+    always_listed = 8 * 24 if plan == "busiest_hours" else 0
+    rows = PLANS[plan](spark, empty_data)
+    if plan == "stream_batch_log":
+        rows = rows.where("outcome <> 'empty'")
+    assert rows.count() == always_listed

@@ -64,7 +64,9 @@ def test_two_rows_for_one_key_are_refused(spark, path, rows):
 def test_an_interrupted_upsert_leaves_the_previous_table(spark, path, rows):
     table = KeyedTable(spark, path, SCHEMA, ["day"])
     table.upsert(rows((1, 10)))
-    failing = spark.range(9).selectExpr("int(id) AS day", "IF(id = 7, raise_error('lost'), id) AS total")
+    failing = spark.range(9).selectExpr(
+        "int(id) AS day", "IF(id = 7, raise_error('lost'), id) AS total"
+    )
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert_same_rows(open_table(spark, path).read(), [(1, 10)])
