@@ -17,30 +17,41 @@ ACCEPTED_LINE = StructType([*(TEXT_LINE[name] for name in _LINE), *RECORD])
 
 
 class CsvLoad:
-    """The tables `accepted` (typed records) and `quarantine` (bad lines) under one folder."""
+    """The tables `accepted` (typed records) and `quarantine` (bad lines) under one folder.
+
+    A third, `files`, names every file that a load has begun on. Only when one of those comes
+    again are the stored lines read, so a load of new files costs nothing more as the tables grow.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.accepted = Table(spark, f"{folder}/accepted", ACCEPTED_LINE)
         self.quarantine = Table(spark, f"{folder}/quarantine", REJECTED_LINE)
+        self._files = Table(spark, f"{folder}/files", "file_name STRING")
 
     def load(self, lines: DataFrame, now: datetime | None = None) -> None:
         """Add the lines that are not stored yet. A line is known by its file name and number."""
         with ScratchScope():
+            repeated_files = self._register(lines.select("file_name").distinct())
             parsed = stamp_ingest(SourceFiles(lines).parsed(), now)
-            _add_new(self.accepted, parsed.where("reject_reason IS NULL"), lines)
-            _add_new(self.quarantine, parsed.where("reject_reason IS NOT NULL"), lines)
+            _add_new(self.accepted, parsed.where("reject_reason IS NULL"), repeated_files)
+            _add_new(self.quarantine, parsed.where("reject_reason IS NOT NULL"), repeated_files)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line: its `reject_reason`, or else its fields."""
         both = self.accepted.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
         return both.select(*_LINE, "reject_reason", *SOURCE_FIELDS)
 
+    def _register(self, files: DataFrame) -> DataFrame | None:
+        """Note the files, and return those that were noted before, if there are any."""
+        known = self._files.read()
+        self._files.append(files.join(known, "file_name", "anti"), rebalance=False)
+        repeated = known.join(files, "file_name", "semi")
+        return None if repeated.isEmpty() else materialize(repeated)
+
 
-def _add_new(table: Table, rows: DataFrame, lines: DataFrame) -> None:
-    """Compare only with the stored lines of the same files, of which there are usually none."""
+def _add_new(table: Table, rows: DataFrame, repeated_files: DataFrame | None) -> None:
     rows = rows.select(*table.schema.names)
-    if table.exists():
-        files = materialize(lines.select("file_name").distinct())
-        known = materialize(lookup(table.read().select(*_LINE), files, ["file_name"], "semi"))
-        rows = rows.join(known, _LINE, "anti")
+    if repeated_files is not None:
+        stored = lookup(table.read().select(*_LINE), repeated_files, ["file_name"], "semi")
+        rows = rows.join(materialize(stored), _LINE, "anti")
     table.append(rows, rebalance=False)

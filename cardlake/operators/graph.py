@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.frames import counting
+from cardlake.frames import counting, fits_broadcast
 from cardlake.operators.joins import HotKeys, lookup
 from cardlake.storage.scratch import ScratchScope, materialize
 
@@ -74,16 +74,22 @@ def spread_scores(nodes: DataFrame, edges: DataFrame, restart: float, steps: int
         numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
         ends = _join_ends(edges, numbered.select("node", "id", "own"), "inner")
         directed = "stack(2, id_a, id_b, own_b, id_b, id_a, own_a) AS (id, target, own)"
-        flows = materialize(ends.selectExpr(directed, "weight"))
-        hubs = HotKeys(flows, ["id"])
+        # With a target's flows side by side, a task can total most of them before the shuffle.
+        flows = materialize(ends.selectExpr(directed, "weight").hint("rebalance", "target"))
+        scores = numbered.selectExpr("id", "own AS score")
+        # Every step has one score per node, so this size holds for all of them.
+        are_few, hubs = fits_broadcast(scores), HotKeys(flows, ["id"])
+
+        def sent_along_flows(scores: DataFrame) -> DataFrame:
+            if are_few:
+                return flows.join(F.broadcast(scores), "id")
+            # Without hubs, the scores are joined as the step before left them partitioned.
+            return hubs.lookup(flows, scores) if hubs.exist() else flows.join(scores, "id")
 
         mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
         next_score = (restart * F.max("own") + (1 - restart) * mean).alias("score")
-        scores = numbered.selectExpr("id", "own AS score")
         for step in range(1, steps + 1):
-            # Without hubs, the scores are joined as the step before left them partitioned.
-            arriving = hubs.lookup(flows, scores) if hubs.exist() else flows.join(scores, "id")
-            scores = arriving.groupBy(F.col("target").alias("id")).agg(next_score)
+            scores = sent_along_flows(scores).groupBy(F.col("target").alias("id")).agg(next_score)
             if step % _STEPS_BETWEEN_WRITES == 0 and step < steps:
                 scores = materialize(scores)
         return scratch.keep(numbered.join(scores, "id").drop("id"))

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Above 2000 partitions Spark averages shuffle block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parquet cannot skip row groups by a timestamp in the default type, INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,12 +33,12 @@ def build_session(
     app_name: str = "cardlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` win over those of spark-submit, which win over the defaults."""
+    given = list((settings or {}).items())
     # Until the JVM is connected, a SparkConf does not see what spark-submit was given.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(app_name)
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAppName(app_name).setAll(given)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

@@ -4,6 +4,7 @@ import json
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,10 +174,11 @@ class FolderTopic:
 
 
 def topic_at(location: str, limit: BatchLimit = DEFAULT_LIMIT) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else in the folder at that path."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or in that folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(location, limit)
-    brokers, _, name = location.removeprefix("kafka://").partition("/")
-    if not brokers or not name:
-        raise ValueError(f"expected kafka://host:port/name, got {location}")
-    return KafkaTopic(brokers, name)
+    address = urlsplit(location)
+    name = address.path.removeprefix("/")
+    if not address.netloc or not name:
+        raise ValueError("expected a topic of the form kafka://host:port/name")
+    return KafkaTopic(address.netloc, name, dict(parse_qsl(address.query)))

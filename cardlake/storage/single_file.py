@@ -1,6 +1,5 @@
 """Publishing one named text file, for tools that cannot read a folder."""
 
-import logging
 import os
 import shutil
 from collections.abc import Mapping
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.frames import counting
 from cardlake.storage.files import Storage
 
-logger = logging.getLogger(__name__)
-
 # Up to this size, copying the parts in one go is quicker than starting tasks for them.
 DIRECT_COPY_BYTES = 128 << 20
 
@@ -43,7 +40,7 @@ def _task_number(part_name: str) -> int:
 
 
 def _join_files(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Join files in order, without one process handling their bytes where that can be avoided."""
+    """Join files in order. No single process handles more than DIRECT_COPY_BYTES or one part."""
     storage = Storage(spark, target)
     sizes = {part: size for part in parts if (size := storage.size(part))}
     if sum(sizes.values()) <= DIRECT_COPY_BYTES:
@@ -54,8 +51,7 @@ def _join_files(spark: SparkSession, parts: list[str], target: str) -> None:
     elif storage.can_relink():
         storage.relink(list(sizes), target)
     else:
-        logger.warning("this file system cannot join files; a folder export would be quicker")
-        storage.copy_joined(list(sizes), target)
+        raise OSError("this file system cannot join so large a file; export a folder instead")
 
 
 def _copy_in_parallel(spark: SparkSession, sizes: Mapping[str, int], target: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from cardlake.operators.joins import HOT_KEY_ROWS_SETTING
 from cardlake.session import build_session, changed_settings
+from cardlake.storage.scratch import ScratchScope
 from cardlake.streaming.runtime import Locations
 from tests import awkward
 
@@ -17,11 +18,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "cardlake tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and off the full hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
             "spark.ui.retainedJobs": "10",
             "spark.ui.retainedStages": "10",
         },
@@ -31,6 +37,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def scratch_scope() -> Iterator[None]:
+    """Leave no work folders behind in the shared folder."""
+    with ScratchScope():
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change a session setting for one test."""

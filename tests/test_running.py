@@ -174,6 +174,12 @@ def test_kafka_options():
         topic_at("kafka://one:9092")
 
 
+def test_options_in_a_kafka_address_reach_reader_and_writer():
+    topic = topic_at("kafka://one:9093/payments?kafka.security.protocol=SSL&kafka.linger.ms=50")
+    assert topic.reader_options("earliest")["kafka.security.protocol"] == "SSL"
+    assert topic.writer_options()["kafka.linger.ms"] == "50"
+
+
 def test_kafka_rows(spark):
     received = frame(
         spark,

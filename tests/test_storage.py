@@ -1,6 +1,7 @@
 """Working space and file operations: where things go, and that only a run's own files go away."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -25,10 +26,17 @@ def test_a_scope_removes_its_own_folders_and_no_others(spark, shared):
     assert kept.count() == 2
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "runs_on_one_machine", lambda _: False)
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_only_one_machine_may_do_without_a_shared_folder():
+    named = {scratch.SHARED_FOLDER_SETTING: "hdfs:///scratch/"}
+    assert shared_folder(session_on("yarn", named)) == "hdfs:///scratch"
+    assert shared_folder(session_on("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(session_on("yarn", {}))
 
 
 def test_a_small_file_is_never_overwritten(spark, tmp_path):

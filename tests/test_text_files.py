@@ -19,6 +19,7 @@ from cardlake.sources.part_files import HEADER, CommittedParts
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import FolderTopic
 from cardlake.storage import single_file
+from cardlake.storage.files import Storage
 from cardlake.streaming.csv_consumer import PART_FILES, start_csv_consumer
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import (
@@ -156,6 +157,16 @@ def test_parts_written_by_many_tasks_are_joined_in_order(
     assert (tmp_path / EXPORT_NAME).read_text("utf-8").splitlines() == expected
 
 
+def test_a_store_that_cannot_join_files_refuses_a_large_one(spark, tmp_path, monkeypatch, reports):
+    monkeypatch.setattr(single_file, "DIRECT_COPY_BYTES", 0)
+    monkeypatch.setattr(Storage, "is_mounted", False)
+    monkeypatch.setattr(Storage, "can_relink", lambda _: False)
+    target = write_files(tmp_path / "export", {EXPORT_NAME: "previous"})
+    with pytest.raises(OSError, match="export a folder"):
+        PlainMerge(lines(spark, {"part-1.csv": ["h", "row"]})).publish(target, reports)
+    assert [path.read_text() for path in Path(target).iterdir()] == ["previous"]
+
+
 def test_refreshing_the_export_without_new_messages_changes_no_row(spark, tmp_path, at, reports):
     topic, target = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "export")
     texts = [SOURCE_HEADER, source_line(), source_line(), source_line(merchant_name='"Inn, Ltd."')]
