@@ -11,6 +11,7 @@ from cardlake.analytics import (
     merchants,
     network,
     quality,
+    redelivery,
     risk,
     sequences,
     trade,
@@ -28,7 +29,7 @@ from cardlake.cli.command import (
 from cardlake.jobs.dashboard import dashboard_of
 from cardlake.jobs.plain_merge import PlainMerge
 from cardlake.models import anomaly, segments
-from cardlake.models.forecast import forecast_week
+from cardlake.models.forecast import forecast_week, unusual_hours
 from cardlake.plans.catalog import PLANS
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
@@ -68,6 +69,8 @@ REPORTS = {
         network.fraud_risk_propagation,
         quality.field_quality_profile,
         quality.arrival_delay_profile,
+        redelivery.resend_inflation,
+        redelivery.fraud_label_corrections,
         anomaly.anomaly_scores,
         segments.segment_users,
     )
@@ -107,12 +110,14 @@ def active_users(spark: SparkSession, args: Namespace) -> None:
     TRANSACTIONS,
     Option("--learn-from", "the first day to learn from", type=date.fromisoformat),
     Option("--week-start", "the first day to forecast", type=date.fromisoformat),
+    Option("--unusual", "keep only the hours that turned out far from it", action="store_true"),
     _OUTPUT,
     _ROWS,
 )
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast each state's number of transactions for every hour of a week."""
-    _deliver(forecast_week(transactions_of(spark, args), args.learn_from, args.week_start), args)
+    hours = forecast_week(transactions_of(spark, args), args.learn_from, args.week_start)
+    _deliver(unusual_hours(hours) if args.unusual else hours, args)
 
 
 @command(PARTS, _OUTPUT, _ROWS)

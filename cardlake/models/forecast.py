@@ -1,11 +1,12 @@
 """Next week's hourly number of transactions per state, as a baseline for spotting unusual hours.
 
-A forecast is the state's weekly volume times the share of that hour of the week. Recent weeks
-weigh more. A state's own shares are blended with those of all states, and those with the plain
-shape of a day, so that quiet states are not forecast by their noise.
+A forecast is the week's overall volume, times the state's part of it, times the share of that hour
+of the week. Recent weeks weigh more. Each factor follows the data only as far as there is enough
+of it, so that a quiet state or a short history is not forecast by its noise.
 """
 
 from datetime import date
+from statistics import fmean, linear_regression
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from cardlake.storage.scratch import materialize
 WEEK_HOURS = 7 * 24
 
 _HALF_LIFE_WEEKS = 12
+_TREND_WEEKS = 12
 
-# How many transactions of its own weigh as much as the broader shape that a shape is blended with.
+# How many transactions it takes for a shape or a trend to weigh as much as its plainer stand-in.
 _BLEND_ROWS = 20_000
 
 
@@ -33,27 +35,21 @@ def forecast_week(transactions: DataFrame, learn_from: date, week_start: date) -
     if span <= 0:
         raise ValueError(f"nothing to learn from between {learn_from} and {week_start}")
 
-    def weight(hour: Column | int) -> Column | float:
-        return 0.5 ** (-hour / (WEEK_HOURS * _HALF_LIFE_WEEKS))
+    hours = materialize(_hourly_counts(transactions, origin, span))
+    week, slot, count = F.col("week"), F.col("slot"), F.col("count")
+    # One row per hour of the span, however many states and transactions there are.
+    overall = hours.where(week < 0).groupBy(week, slot).agg(F.sum(count)).collect()
+    weighted_total = sum(_weight(past) * rows for past, _, rows in overall) or 1.0
 
-    hour, slot = F.col("hour"), F.col("slot")
-    slots = materialize(
-        timed(transactions.where(filled("merchant_state")))
-        .withColumn("hour", F.floor((F.col("event_second") - origin) / HOUR))
-        .where(hour.between(-span, WEEK_HOURS - 1))
-        .withColumn("slot", F.pmod(hour, WEEK_HOURS).cast("int"))
-        .groupBy("merchant_state", "slot")
-        .agg(
-            F.sum(F.when(hour < 0, weight(hour - slot)).otherwise(0.0)).alias("history"),
-            F.count_if(hour >= 0).alias("actual_count"),
-            F.count_if(hour - slot == -WEEK_HOURS).alias("week_earlier_count"),
-        )
+    slots = hours.groupBy("merchant_state", slot).agg(
+        F.sum(F.when(week < 0, _weight(week) * count)).alias("history"),
+        F.sum(F.when(week == 0, count)).alias("actual_count"),
+        F.sum(F.when(week == -1, count)).alias("week_earlier_count"),
     )
-    weeks = sum(weight(past - past % WEEK_HOURS) for past in range(-span, 0)) / WEEK_HOURS
-
     states = slots.groupBy("merchant_state").agg(F.sum("history").alias("volume"))
-    common = F.posexplode(F.lit(_common_shape(slots))).alias("slot", "common_share")
+    common = F.posexplode(F.lit(_common_shape(overall))).alias("slot", "common_share")
     share = F.expr(f"(history + {_BLEND_ROWS} * common_share) / (volume + {_BLEND_ROWS})")
+    state_volume = _week_volume(overall, span) * F.col("volume") / weighted_total
     return (
         states.where("volume > 0")
         .select("*", common)
@@ -63,27 +59,66 @@ def forecast_week(transactions: DataFrame, learn_from: date, week_start: date) -
             "merchant_state",
             F.timestamp_seconds(slot.cast("long") * HOUR + origin).alias("hour_start"),
             "actual_count",
-            (F.col("volume") / weeks * share).alias("forecast_count"),
+            (state_volume * share).alias("forecast_count"),
             "week_earlier_count",
         )
     )
 
 
-def _common_shape(slots: DataFrame) -> list[float]:
-    """The share of each of the 168 hours of the week over all states."""
-    counted = dict(slots.groupBy("slot").agg(F.sum("history")).collect())
-    week = [counted.get(slot, 0.0) for slot in range(WEEK_HOURS)]
-    total = sum(week) or 1.0
-    day = [sum(week[hour::24]) / total / 7 for hour in range(24)]
-    return [
-        (rows + _BLEND_ROWS * day[slot % 24]) / (total + _BLEND_ROWS)
-        for slot, rows in enumerate(week)
-    ]
-
-
 def forecast_errors(forecast: DataFrame) -> Row:
     """The root mean squared error of the `forecast`, and of repeating the `week_earlier`."""
     return forecast.selectExpr(
         "sqrt(avg(pow(forecast_count - actual_count, 2))) AS forecast",
         "sqrt(avg(pow(week_earlier_count - actual_count, 2))) AS week_earlier",
     ).first()
+
+
+def unusual_hours(forecast: DataFrame, min_z: float = 2) -> DataFrame:
+    """The hours of a finished week that were much busier than forecast, or much quieter.
+
+    The `z_score` compares square roots (Anscombe, 1948), whose spread is the same at any volume.
+    A plain z-score would raise an alarm for every transaction in a quiet state's night.
+    """
+    z_score = F.expr("2 * (sqrt(actual_count + 3 / 8) - sqrt(forecast_count + 3 / 8))")
+    return forecast.withColumn("z_score", z_score).where(F.abs("z_score") >= min_z)
+
+
+def _hourly_counts(transactions: DataFrame, origin: int, span: int) -> DataFrame:
+    """Rows per state, `week` (0 is the one to forecast, -1 the one before) and hour of it."""
+    hour = F.col("hour")
+    return (
+        timed(transactions.where(filled("merchant_state")))
+        .groupBy("merchant_state", F.floor((F.col("event_second") - origin) / HOUR).alias("hour"))
+        .count()
+        .where(hour.between(-span, WEEK_HOURS - 1))
+        .withColumns({"week": F.floor(hour / WEEK_HOURS), "slot": F.pmod(hour, WEEK_HOURS)})
+    )
+
+
+def _weight(week: Column | int) -> Column | float:
+    return 0.5 ** (-week / _HALF_LIFE_WEEKS)
+
+
+def _week_volume(overall: list[Row], span: int) -> float:
+    """The coming week's total: between the weighted mean and the trend of the last whole weeks."""
+    weeks = sum(_weight(hour // WEEK_HOURS) for hour in range(-span, 0)) / WEEK_HOURS
+    mean = sum(_weight(week) * rows for week, _, rows in overall) / weeks
+    if span < _TREND_WEEKS * WEEK_HOURS:
+        return mean
+    recent = range(-_TREND_WEEKS, 0)
+    totals = [sum(rows for week, _, rows in overall if week == wanted) for wanted in recent]
+    trend = max(linear_regression(recent, totals).intercept, 0.0)
+    return fmean([trend, mean], weights=[sum(totals), _BLEND_ROWS])
+
+
+def _common_shape(overall: list[Row]) -> list[float]:
+    """The share of each hour of the week over all states, blended with the plain shape of a day."""
+    slots = [0.0] * WEEK_HOURS
+    for week, slot, rows in overall:
+        slots[slot] += _weight(week) * rows
+    total = sum(slots) or 1.0
+    day = [sum(slots[hour::24]) / total / 7 for hour in range(24)]
+    return [
+        (rows + _BLEND_ROWS * day[slot % 24]) / (total + _BLEND_ROWS)
+        for slot, rows in enumerate(slots)
+    ]

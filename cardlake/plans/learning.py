@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.calendar import arrived_before
 from cardlake.models.anomaly import anomaly_scores
-from cardlake.models.forecast import forecast_errors, forecast_week
+from cardlake.models.forecast import forecast_errors, forecast_week, unusual_hours
 from cardlake.models.fraud import FraudModel, area_under_roc
 from cardlake.models.segments import describe_segments, segment_users
 from cardlake.plans.workspace import new_locations
@@ -18,6 +18,9 @@ from cardlake.tables.stored import store
 
 logger = logging.getLogger(__name__)
 
+# The history and the week of a forecast, unless others are given.
+LEARN_FROM, WEEK_START = date(2023, 11, 1), date(2024, 4, 24)
+
 
 def fraud_classifier(
     spark: SparkSession, data_dir: str, score_from: date = date(2024, 4, 1)
@@ -53,13 +56,18 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_volume_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    learn_from: date = date(2023, 11, 1),
-    week_start: date = date(2024, 4, 24),
+    spark: SparkSession, data_dir: str, learn_from: date = LEARN_FROM, week_start: date = WEEK_START
 ) -> DataFrame:
     """Each state's forecast and actual number of transactions in the hours of one week."""
     forecast = forecast_week(Dataset(spark, data_dir).transactions(), learn_from, week_start)
     forecast = store(forecast, new_work_folder(spark, "forecast"))
     logger.info("root mean squared error: %s", forecast_errors(forecast).asDict())
     return forecast.drop("week_earlier_count")
+
+
+def unusual_state_hours(
+    spark: SparkSession, data_dir: str, learn_from: date = LEARN_FROM, week_start: date = WEEK_START
+) -> DataFrame:
+    """The hours of that week in which a state was far from its forecast."""
+    forecast = forecast_week(Dataset(spark, data_dir).transactions(), learn_from, week_start)
+    return unusual_hours(forecast).drop("week_earlier_count")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.analytics import quality
+from cardlake.analytics import quality, redelivery
 from cardlake.sources.dataset import Dataset
 
 
@@ -16,6 +16,16 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_delay_profile(Dataset(spark, data_dir).transactions())
 
 
+def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated deliveries inflate each day's volume and value."""
+    return redelivery.resend_inflation(Dataset(spark, data_dir).transactions())
+
+
+def fraud_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fraud labels are reversed, and after how many days."""
+    return redelivery.fraud_label_corrections(Dataset(spark, data_dir).transactions())
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that messages really carry."""
     return quality.message_schema_drift(Dataset(spark, data_dir).messages())

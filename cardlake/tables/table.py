@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from cardlake.frames import counting, no_rows
 from cardlake.storage.files import OwnPath, Storage
@@ -151,8 +151,13 @@ class Table:
         return no_rows(self.spark, self.schema).unionByName(rows)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into files of even size. Spark splits the groups that are too large.
+
+        No double decides where a row goes: a retried task may round a sum differently.
+        """
         if self.partitioning is None:
-            return rows.hint("rebalance", *self.keys)
+            exact = [field.name for field in self.schema if field.dataType != DoubleType()]
+            return rows.hint("rebalance", *(self.keys or exact))
         return rows.withColumn(_PARTITION, self.partitioning.number).hint("rebalance", _PARTITION)
 
     def _pieces_to_absorb(self) -> list[Piece]:

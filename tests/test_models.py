@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.calendar import arrived_before
 from cardlake.functions.flags import all_null
 from cardlake.models.anomaly import anomaly_scores
-from cardlake.models.forecast import WEEK_HOURS, forecast_errors, forecast_week
+from cardlake.models.forecast import WEEK_HOURS, forecast_errors, forecast_week, unusual_hours
 from cardlake.models.fraud import FraudModel, area_under_roc
 from cardlake.models.segments import FEATURES, describe_segments, segment_users
 from cardlake.operators.messages import decode
@@ -147,3 +147,23 @@ def test_only_the_learning_span_shapes_the_forecast(spark):
     assert_same_rows(noisy.drop("actual_count"), forecast(*history).drop("actual_count"))
     totals = noisy.agg(F.count("*"), F.sum("actual_count"), F.sum("forecast_count"))
     assert_same_rows(totals, [(WEEK_HOURS, 1, 1.0)])
+
+
+def test_with_enough_rows_the_forecast_follows_a_trend(spark):
+    monday = "date_add(DATE '2024-01-01', int(id) * 7)"
+    growing = spark.range(12).selectExpr(
+        "explode(sequence(1, 10000 + 1000 * id))",
+        *(f"{part}({monday}) AS {part}" for part in ("year", "month", "day")),
+        "'12:00:00' AS time",
+        "'XA' AS merchant_state",
+    )
+    forecast = forecast_week(growing, date(2024, 1, 1), date(2024, 3, 25))
+    last_week, next_week = 21_000, 22_000
+    assert last_week < forecast.agg(F.sum("forecast_count")).first()[0] <= next_week
+
+
+def test_surges_and_outages_are_unusual_but_one_sale_at_night_is_not(spark):
+    hours = [("surge", 140, 100.0), ("outage", 0, 9.0), ("usual", 110, 100.0), ("night", 1, 0.01)]
+    forecast = frame(spark, hours, "name STRING, actual_count LONG, forecast_count DOUBLE")
+    found = unusual_hours(forecast).select("name", F.signum("z_score"))
+    assert_same_rows(found, [("surge", 1.0), ("outage", -1.0)])
