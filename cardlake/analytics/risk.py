@@ -21,7 +21,7 @@ def fraud_hotspots(transactions: DataFrame, min_rows: int = 30, min_z: float = 3
 
     A plain fraud rate would put a shop with one transaction on top. Here a group's fraud count is
     set against what its volume would bring at the overall rate, and groups below `min_rows` are too
-    small to judge.
+    small to tell.
     """
     city = ("merchant_city", "merchant_state")
     merchant = ("merchant_name", *city)

@@ -38,6 +38,7 @@ from cardlake.tables.stored import open_table
 
 
 def month(text: str) -> date:
+    """The first day of a month written as YYYY-MM."""
     return date.fromisoformat(f"{text}-01")
 
 

@@ -40,6 +40,7 @@ class Command:
 
 
 def command(*options: Option) -> Callable[[Run], Command]:
+    """Make a function the command of the same name, with these options."""
     return lambda run: Command(run, options)
 
 
@@ -51,9 +52,11 @@ TRANSACTIONS = Option("--transactions", "bronze or other decoded transactions: a
 
 
 def transactions_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows that --transactions names."""
     return as_deliveries(read_stored(spark, args.transactions))
 
 
 def committed_parts_of(spark: SparkSession, args: Namespace) -> CommittedParts:
+    """The committed files in the folder that --parts names."""
     committed = committed_files(spark, args.parts)
     return CommittedParts(read_text_files(spark, args.parts).all_lines(), committed)

@@ -34,6 +34,7 @@ MONITORS = {
 
 
 def starting_position(text: str) -> StartingPosition:
+    """The value of --start. A time without a zone is UTC."""
     if text in ("earliest", "latest"):
         return text
     moment = datetime.fromisoformat(text)

@@ -62,10 +62,12 @@ def month_start() -> Column:
 
 
 def date_of(second: Column) -> Column:
+    """The date of a time in epoch seconds."""
     return F.date_from_unix_date(F.floor(second / DAY).cast("int"))
 
 
 def hour_of(second: Column) -> Column:
+    """The hour of day, 0 to 23, of a time in epoch seconds."""
     return (F.pmod(second, DAY) / HOUR).cast("int")
 
 
@@ -74,6 +76,7 @@ def falls_on_weekend(day: Column) -> Column:
 
 
 def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column."""
     return date_of(F.unix_seconds(timestamp))
 
 

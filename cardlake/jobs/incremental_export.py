@@ -86,6 +86,7 @@ class IncrementalExport:
         return ExportRun(**json.loads(self._storage.read_text(f"{runs[-1]}/{_SUMMARY}")))
 
     def taken_files(self) -> DataFrame:
+        """The committed files that some run has taken, whether or not they gave it a row."""
         return self._taken_by(self._run_folders())
 
     def read(self) -> DataFrame:

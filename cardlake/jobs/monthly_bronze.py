@@ -43,6 +43,7 @@ class MonthlyBronze:
         return self.table.read()
 
     def append(self, deliveries: DataFrame, batch: Batch | None = None) -> None:
+        """Add deliveries to their months, in new files. A repeated `batch` is skipped."""
         self.table.append(self._rows(deliveries), batch, rebalance=False)
 
     def load(self, deliveries: DataFrame, months: Collection[date] | None = None) -> None:

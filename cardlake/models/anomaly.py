@@ -1,8 +1,8 @@
 """How unusual a transaction is for its user, learned without fraud labels.
 
 The score adds up surprises (negative log-probabilities) in place, time of day, card use and
-amount. Each user's habits are blended with everyone's, so a user with few rows is judged mostly
-by the crowd. All statistics are integer sums, so equal rows get equal scores in every run.
+amount. Each user's habits are blended with everyone's, so a user with few rows is held mostly
+against the crowd. All statistics are integer sums, so equal rows get equal scores in every run.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -24,6 +24,7 @@ class DuplicateKeyError(ValueError):
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise `DuplicateKeyError`, naming the key, if two rows share one."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").first()
     if repeated is not None:
         key = {name: repeated[name] for name in keys}

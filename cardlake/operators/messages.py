@@ -84,6 +84,7 @@ def validate(messages: DataFrame) -> DataFrame:
 
 
 def key_text() -> Column:
+    """`message_key` as text, with a replacement character for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("message_key").cast("string"))
 
 

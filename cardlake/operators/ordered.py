@@ -83,6 +83,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: str, name: str
 
 
 def time_block(second: Column | str = "event_second") -> Column:
+    """The number of the twelve-day block that holds a time in epoch seconds."""
     return F.shiftright(second, SECOND_BITS)
 
 
@@ -99,6 +100,7 @@ def in_time_blocks(instants: DataFrame, look_back: int) -> DataFrame:
 
 
 def in_own_block() -> Column:
+    """False for the rows that `in_time_blocks` repeated in the next block."""
     return F.col(BLOCK) == time_block()
 
 

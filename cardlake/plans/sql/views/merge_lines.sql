@@ -1,4 +1,4 @@
--- Those lines as the plain merge judges them.
+-- The stripped lines, with what the plain merge makes of each.
 WITH header AS (
     SELECT min(file_name) AS header_file, arg_min(line_text, file_name) AS header
     FROM stripped_lines WHERE name_matches AND line_no = 0 AND line_text <> ''

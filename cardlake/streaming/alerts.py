@@ -137,6 +137,7 @@ class UserProfiles:
         self.limits = Table(spark, f"{folder}/profile_limits", "user_id STRING, history_max DOUBLE")
 
     def rebuild(self, history: DataFrame) -> None:
+        """Replace the profiles by those of these transactions. Streams see them once restarted."""
         visits = history.where(filled("user_id")).groupBy("user_id", "merchant_city")
         self.cities.replace(visits.agg(F.max("amount").alias("history_max")), rebalance=False)
         users = self.cities.read().groupBy("user_id")

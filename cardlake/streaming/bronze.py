@@ -63,11 +63,13 @@ class BronzeIngest:
             StreamGroup(self.start()).await_any()
 
     def read(self) -> DataFrame:
+        """The rows committed so far."""
         if self.table_format == "parquet":
             return self.spark.read.schema(self.schema).parquet(self.path)
         return self.spark.read.format(self.table_format).load(self.path)
 
     def read_stream(self) -> DataFrame:
+        """The table as a stream: the rows committed so far, and then each later batch."""
         if self.table_format == "parquet":
             return parquet_stream(self.spark, self.path, self.schema)
         return self.spark.readStream.format(self.table_format).load(self.path)

@@ -19,7 +19,7 @@ ALLOWED_DELAY = DAY
 _MICROS = 1_000_000
 
 
-def _judged(transactions: DataFrame) -> DataFrame:
+def _with_reason(transactions: DataFrame) -> DataFrame:
     """Add `event_second`, and the `reason` why the row does not count, if there is one."""
     delay = F.unix_micros("kafka_timestamp") - F.col("event_second") * _MICROS
     reason = (
@@ -33,12 +33,12 @@ def _judged(transactions: DataFrame) -> DataFrame:
 
 def on_time(transactions: DataFrame) -> DataFrame:
     """The rows that count, with their `event_second`."""
-    return _judged(transactions).where("reason IS NULL").drop("reason")
+    return _with_reason(transactions).where("reason IS NULL").drop("reason")
 
 
 def set_aside(transactions: DataFrame) -> DataFrame:
     """All other rows, with a `reason`: 'bad_event_time', 'late' or 'early'."""
-    return _judged(transactions).where("reason IS NOT NULL").drop("event_second")
+    return _with_reason(transactions).where("reason IS NOT NULL").drop("event_second")
 
 
 def by_event_second(days: int) -> Partitioning:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -83,28 +84,29 @@ class StreamGroup:
 
     def await_all(self) -> None:
         """Wait until every stream has ended. The first failure stops the others and is raised."""
-        self._await(lambda active: not active)
+        with self:
+            while running := self._running():
+                running[0].awaitTermination(_POLL_SECONDS)
 
     def await_any(self) -> None:
         """Wait until one stream ends, fails or the process is interrupted; then stop them all."""
-        self._await(lambda active: len(active) < len(self.queries))
+        try:
+            while len(self._running()) == len(self.queries):
+                time.sleep(_POLL_SECONDS)
+        finally:
+            self.stop()
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
 
-    def _await(self, is_over: Callable[[list[StreamingQuery]], bool]) -> None:
-        try:
-            while True:
-                active = [query for query in self.queries if query.isActive]
-                for query in self.queries:
-                    if query not in active:
-                        query.awaitTermination()
-                if is_over(active):
-                    return
-                active[0].awaitTermination(_POLL_SECONDS)
-        finally:
-            self.stop()
+    def _running(self) -> list[StreamingQuery]:
+        """The streams that have not ended. Raises the error of one that has failed."""
+        running = [query for query in self.queries if query.isActive]
+        for query in self.queries:
+            if query not in running:
+                query.awaitTermination()
+        return running
 
 
 @dataclass(frozen=True)

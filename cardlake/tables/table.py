@@ -61,6 +61,7 @@ class Table:
         return self.version > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the table already holds this batch, so that applying it would be a replay."""
         last = self._current.batches.get(batch.writer) if batch else None
         return last is not None and batch.number <= last
 
