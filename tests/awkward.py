@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql.types import StructType
 
+from cardlake.operators.joins import HOT_KEY_ROWS_SETTING
 from cardlake.operators.ordered import SECOND_BITS
 from cardlake.schema import COMMITTED_FILE, DELIVERY, MESSAGE, RECORD_FIELDS, TEXT_LINE
 from cardlake.sources.part_files import HEADER
@@ -26,6 +27,9 @@ from tests.made_up import (
     write_parquet,
 )
 
+# Settings that make small input take the paths for large, skewed data.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DAY = 86_400
 _GAPS = [0, 0, 1, 59, 120, 121, 300, 301, 600, 601, 900, 1800, 1801, 3599, 3600, 3601, _DAY]
 _LONG_GAPS = [_DAY - 1, _DAY, 27 * _DAY, 28 * _DAY, 30 * _DAY, 31 * _DAY, 32 * _DAY, 60 * _DAY]

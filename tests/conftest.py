@@ -5,7 +5,6 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from cardlake.operators.joins import HOT_KEY_ROWS_SETTING
 from cardlake.session import build_session, changed_settings
 from cardlake.storage.scratch import ScratchScope
 from cardlake.streaming.runtime import Locations
@@ -19,8 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and off the full hour: no result may depend on the session's zone.
@@ -53,9 +51,8 @@ def configure(spark):
 
 @pytest.fixture
 def hot_keys(configure) -> None:
-    """Make small input take the paths for large, skewed data: no broadcasts, and many hot keys."""
-    configure(HOT_KEY_ROWS_SETTING, "40")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in awkward.AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture

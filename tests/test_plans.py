@@ -1,34 +1,74 @@
-"""Every plan against its statement in DuckDB SQL."""
+"""Every plan against its statement in DuckDB SQL, and on tables without rows."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cardlake.plans import sql
 from cardlake.plans.catalog import PLANS
+from cardlake.session import changed_settings
+from cardlake.storage.scratch import ScratchScope
+from tests.awkward import AS_IF_LARGE
 from tests.comparing import assert_matches_sql, duckdb_result
 
 STATEMENTS = sql.statements()
+CHECKS_AT_ONCE = 4
 
 
-def test_every_statement_belongs_to_a_plan():
-    assert set(STATEMENTS) <= set(PLANS)
-
-
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_sample_data(spark, medium_data, plan):
-    assert_matches_sql(PLANS[plan](spark, medium_data), medium_data, STATEMENTS[plan])
+def on_sample_data(spark: SparkSession, folder: str, plan: str) -> None:
+    assert_matches_sql(PLANS[plan](spark, folder), folder, STATEMENTS[plan])
 
 
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_awkward_data_with_hot_keys(spark, awkward_data, hot_keys, plan):
-    _, expected = duckdb_result(awkward_data, STATEMENTS[plan])
+def on_awkward_data_with_hot_keys(spark: SparkSession, folder: str, plan: str) -> None:
+    _, expected = duckdb_result(folder, STATEMENTS[plan])
     assert expected, "the data gives this plan nothing to find"
-    assert_matches_sql(PLANS[plan](spark, awkward_data), awkward_data, STATEMENTS[plan])
+    with changed_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(PLANS[plan](spark, folder), folder, STATEMENTS[plan])
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_empty_input(spark, empty_data, plan):
+def on_empty_tables(spark: SparkSession, folder: str, plan: str) -> None:
     always_listed = 8 * 24 if plan == "busiest_hours" else 0
-    rows = PLANS[plan](spark, empty_data)
+    rows = PLANS[plan](spark, folder)
     if plan == "stream_batch_log":
         rows = rows.where("outcome <> 'empty'")
     assert rows.count() == always_listed
+
+
+CASES = [
+    *((on_sample_data, plan) for plan in STATEMENTS),
+    *((on_awkward_data_with_hot_keys, plan) for plan in STATEMENTS),
+    *((on_empty_tables, plan) for plan in PLANS),
+]
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, medium_data, awkward_data, empty_data) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running side by side in sessions of their own.
+
+    On data this small Spark mostly plans, so one case at a time would leave most cores idle.
+    """
+    folders = {
+        on_sample_data: medium_data,
+        on_awkward_data_with_hot_keys: awkward_data,
+        on_empty_tables: empty_data,
+    }
+
+    def run(check, plan: str) -> None:
+        with ScratchScope():
+            check(spark.newSession(), folders[check], plan)
+
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_plan]
+    pool = ThreadPoolExecutor(CHECKS_AT_ONCE)
+    yield {(case["check"], case["plan"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("check", "plan"), CASES)
+def test_plan(started, check, plan):
+    started[check, plan].result()
+
+
+def test_every_statement_belongs_to_a_plan():
+    assert set(STATEMENTS) <= set(PLANS)
