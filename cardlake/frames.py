@@ -38,8 +38,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """spark.sql.autoBroadcastJoinThreshold in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows within spark.sql.autoBroadcastJoinThreshold. Runs no job."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    """Whether Spark sizes the rows within the broadcast limit. Runs no job."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(rows.sparkSession)

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.frames import fits_broadcast
+from cardlake.frames import broadcast_limit, fits_broadcast
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cardlake.hotKeyRows"
@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 4096
 MAX_SLICES = 8192
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_HASH_BYTES = 8
+
 
 class DuplicateKeyError(ValueError):
     """Rows that should have had one key each hold one twice."""
@@ -40,6 +42,18 @@ def join_by_key(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a join with a small batch, weed out stored rows that cannot match. Some may remain.
+
+    Wide keys soon outgrow the broadcast limit, and the join would then shuffle all that is stored.
+    Their hashes fit for far longer. The batch is read twice, so it should be cached.
+    """
+    if fits_broadcast(stored) or batch.count() * _HASH_BYTES > broadcast_limit(stored.sparkSession):
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
 class HotKeys:
     """The values of `keys` that have too many `rows` for one task.
 

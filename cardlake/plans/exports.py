@@ -1,5 +1,6 @@
 """Getting transactions out to BI tools: part files, merged exports and BI tables."""
 
+import logging
 from dataclasses import asdict
 from datetime import date
 
@@ -24,6 +25,8 @@ from cardlake.sources.topics import FolderTopic
 from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.csv_consumer import start_csv_consumer
 
+logger = logging.getLogger(__name__)
+
 # Made up, for trying the masked export on sample data. The command line insists on a real one.
 SAMPLE_SECRET = "for sample data only"
 
@@ -112,5 +115,7 @@ def card_masked_export(
     spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET
 ) -> DataFrame:
     """The transactions as BI users get them, with card numbers masked and tokenised."""
+    if secret == SAMPLE_SECRET:
+        logger.warning("these tokens use the sample secret; export real data with the mask command")
     transactions = Dataset(spark, data_dir).transactions()
     return export_masked(transactions, new_work_folder(spark, "masked"), secret)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.frames import cached
 from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, has_error
-from cardlake.operators.joins import HotKeys, lookup
+from cardlake.operators.joins import HotKeys, lookup, narrowed_to
 from cardlake.operators.ordered import BLOCK, in_own_block, in_time_blocks, nearest_in_time, up_to
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
@@ -145,13 +145,14 @@ class UserProfiles:
 
     def alerts(self, live: DataFrame) -> DataFrame:
         """The rows of known users that name a new city or exceed the user's highest amount."""
-        seen = self.cities.read().select("user_id", "merchant_city", F.lit(True).alias("seen"))
-        known = lookup(live, self.limits.read(), ["user_id"])
+        user, visit = ["user_id"], ["user_id", "merchant_city"]
+        seen = self.cities.read().select(*visit, F.lit(True).alias("seen"))
+        known = lookup(live, narrowed_to(self.limits.read(), live, user), user)
         above_max = F.coalesce(F.col("amount") > F.col("history_max"), F.lit(False))
         new_city = F.coalesce(filled("merchant_city") & F.isnull("seen"), F.lit(False))
         return (
-            HotKeys(live, ["user_id", "merchant_city"])
-            .lookup(known, seen, "left")
+            HotKeys(live, visit)
+            .lookup(known, narrowed_to(seen, live, visit), "left")
             .withColumns({"above_max": above_max, "new_city": new_city})
             .where("above_max OR new_city")
             .drop("seen")

@@ -109,25 +109,21 @@ def start_merchant_fraud_alerts(
 ) -> StreamJob:
     """Keep one row in `merchant_alerts` per merchant and sliding hour in which fraud piles up.
 
-    Counts only grow, so an alert is updated but never withdrawn. Alerts are derived from the
-    stored steps, so a batch that died between the two writes is completed by its replay.
+    Each batch appends its own totals to `merchant_steps`, and alerts are added up from there, so
+    a batch that died between the two writes is completed by its replay. Counts only grow, so an
+    alert is updated but never withdrawn.
     """
     spark, name = transactions.sparkSession, "merchant_alerts"
     rows = on_time(transactions.where(filled("merchant_name")))
     rows = rows.select(*_MERCHANT, "event_second", "amount", "is_fraud")
-    steps = KeyedTable(
-        spark,
-        at.table("merchant_steps"),
-        merchant_steps(rows).schema,
-        (*_MERCHANT, "event_second"),
-        by_event_second(partition_days),
-    )
+    by_day = by_event_second(partition_days)
+    steps = Table(spark, at.table("merchant_steps"), merchant_steps(rows).schema, by_day)
     alerts = KeyedTable(spark, at.table(name), _ALERT, ("window_start", *_MERCHANT))
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
         with cached(merchant_steps(batch_rows)) as new_steps:
             starts = periods_around(new_steps, partition_days, before=ALERT_WINDOW - ALERT_STEP)
-            accumulate(steps, new_steps, summed(*_ALERT_MEASURES), batch)
+            steps.append(new_steps, batch)
         # Only windows that start in these periods can have changed. They may end in the next.
         nearby = steps.read(starts | {period + 1 for period in starts})
         start_period = period_number(F.unix_seconds("window_start"), partition_days)

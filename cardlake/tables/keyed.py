@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.frames import counting, stacked
-from cardlake.operators.joins import join_by_key, require_unique_keys
+from cardlake.operators.joins import join_by_key, narrowed_to, require_unique_keys
 from cardlake.tables.partitioning import Partitioning
 from cardlake.tables.table import Table
 from cardlake.tables.versions import Batch, Piece, by_partition
@@ -40,6 +40,13 @@ class KeyedTable(Table):
         """Whether rewriting the whole table is cheap."""
         return self.partitioning is None and self.size(0) < self.rewrite_below_bytes
 
+    def read_matching(self, batch_rows: DataFrame) -> DataFrame:
+        """The current rows for the keys of a batch. No other key's versions are compared."""
+        layers = self._layers(self._current.pieces_in(self.partitions_of(batch_rows)))
+        versions = narrowed_to(_numbered(layers or [self._scan([])]), batch_rows, self.keys)
+        matching = join_by_key(versions, batch_rows.select(*self.keys), self.keys, "semi")
+        return self._newest(matching).drop("_layer")
+
     def upsert(
         self, updates: DataFrame, batch: Batch | None = None, check_keys: bool = True
     ) -> int:
@@ -54,7 +61,8 @@ class KeyedTable(Table):
             require_unique_keys(updates, self.keys)
         absorbed = self._current.pieces if self.is_small() else self._pieces_to_absorb()
         older = self._layers(absorbed)
-        rows = self._rebalanced(self._newest([*older, self._conformed(updates)]))
+        versions = _numbered([*older, self._conformed(updates)])
+        rows = self._rebalanced(self._newest(versions) if older else versions)
         rows, changed = counting(rows, where=F.col("_layer") == len(older))
         added = self._write(rows.drop("_layer"))
         if added:
@@ -66,16 +74,18 @@ class KeyedTable(Table):
         if not changes:
             return oldest
         unchanged = join_by_key(oldest, stacked(changes).select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(self._newest(changes).drop("_layer"))
+        return unchanged.unionByName(self._newest(_numbered(changes)).drop("_layer"))
 
     def _layers(self, pieces: Sequence[Piece]) -> list[DataFrame]:
         """The first piece of every partition, then the second, and so on. None repeats a key."""
         return [self._scan(filter(None, layer)) for layer in zip_longest(*by_partition(pieces))]
 
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has it, with that layer's index as `_layer`."""
-        rows = stacked(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-        if len(layers) == 1:
-            return rows
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Each key's row with the highest `_layer`."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all layers, each with the index of its own as `_layer`."""
+    return stacked(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))

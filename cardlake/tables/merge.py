@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from cardlake.frames import cached
-from cardlake.operators.joins import join_by_key
+from cardlake.operators.joins import join_by_key, narrowed_to
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.table import Table
 from cardlake.tables.versions import Batch
@@ -30,9 +30,7 @@ def accumulate(
         table.replace(added_to(table.read()), batch=batch, rebalance=False)
     else:
         with cached(partials):
-            stored = table.read(table.partitions_of(partials))
-            touched = join_by_key(stored, partials.select(*table.keys), table.keys, "semi")
-            table.upsert(added_to(touched), batch, check_keys=False)
+            table.upsert(added_to(table.read_matching(partials)), batch, check_keys=False)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -42,4 +40,4 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         return
     with cached(rows):
         stored = table.read(table.partitions_of(rows)).select(*keys)
-        table.append(join_by_key(rows, stored, keys, "anti"))
+        table.append(join_by_key(rows, narrowed_to(stored, rows, keys), keys, "anti"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.operators.graph import connected_components, two_core
-from cardlake.operators.joins import HotKeys, join_by_key, lookup
+from cardlake.operators.joins import HotKeys, join_by_key, lookup, narrowed_to
 from cardlake.operators.ordered import nearest_in_time, with_preceding, with_previous
 from cardlake.operators.ranking import descending_ranks
 from tests.comparing import assert_same_rows, rows_of
@@ -28,6 +28,14 @@ def test_salting_changes_no_result(spark, skewed, hot_keys, how):
     )
 
 
+def test_stored_rows_are_narrowed_only_to_a_batch_whose_hashes_fit(spark, skewed, configure):
+    batch = frame(spark, [(None,), (2,), (2,), (-1,)], "key LONG")
+    configure("spark.sql.autoBroadcastJoinThreshold", "32")
+    assert_same_rows(narrowed_to(skewed, batch, ["key"]), skewed.where("key IS NULL OR key = 2"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "31")
+    assert narrowed_to(skewed, batch, ["key"]) is skewed
+
+
 def test_hot_keys_are_spread_thinly_and_others_not_at_all(skewed, hot_keys):
     hot = HotKeys(skewed, ["key"])
     groups = rows_of(hot.spread(skewed).groupBy("key", "_slice").count())

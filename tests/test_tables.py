@@ -110,6 +110,18 @@ def test_a_replayed_batch_is_skipped_but_another_writer_is_not(spark, path, rows
     assert_same_rows(table.read(), [(1, 3), (None, 6)])
 
 
+def test_a_small_batch_is_folded_into_a_table_too_large_to_broadcast(spark, path, rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64")
+    totals = KeyedTable(spark, f"{path}/totals", SCHEMA, ["day"], by_day(100))
+    firsts = Table(spark, f"{path}/firsts", SCHEMA, by_day(100))
+    for number, days in enumerate([(None, 1, 2, 3), (None, 1, 4), (1,)]):
+        batch_rows = rows(*((day, 10**number) for day in days))
+        accumulate(totals, batch_rows, summed("total"), Batch("a", number))
+        insert_new(firsts, batch_rows, ["day"])
+    assert_same_rows(totals.read(), [(None, 11), (1, 111), (2, 1), (3, 1), (4, 10)])
+    assert_same_rows(firsts.read(), [(None, 1), (1, 1), (2, 1), (3, 1), (4, 10)])
+
+
 def test_insert_new_adds_only_unknown_keys(spark, path, rows):
     table = Table(spark, path, SCHEMA, by_day())
     insert_new(table, rows((1, 1), (None, 1)), ["day"])
