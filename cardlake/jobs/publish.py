@@ -2,20 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import HotKeys
 from cardlake.operators.messages import encode
-from cardlake.operators.ordered import with_preceding
 from cardlake.sources.source_csv import SourceFiles, stamp_ingest, with_source_fields
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
 from cardlake.storage.scratch import ScratchScope, materialize
 from cardlake.tables.stored import report_findings
 
-# Files are lined up by the 64-bit hash of their names, in 1024 blocks.
-_FILE_BLOCK_BITS = 54
+_LANES = 64
 
 
 def publish_source_files(
@@ -29,7 +27,7 @@ def publish_source_files(
     """
     with ScratchScope():
         source = SourceFiles(lines)
-        files = materialize(_with_first_faults(source))
+        files = materialize(_lined_up(_with_first_faults(source)))
         refused = report_findings("refused files", _refusals(files), f"{reports}/refused_files")
         rows = _sequenced(source.data_lines, files.where("fault IS NULL"))
         topic.publish(encode(stamp_ingest(with_source_fields(rows), now)))
@@ -78,18 +76,18 @@ def _with_first_faults(source: SourceFiles) -> DataFrame:
     )
 
 
+def _lined_up(files: DataFrame) -> DataFrame:
+    """Put each file in a `lane`, and give it the line numbers there that follow `lane_start`."""
+    lane = F.pmod(F.hash("file_name"), F.lit(_LANES))
+    lane_end = F.sum("last_line").over(Window.partitionBy("lane").orderBy("file_name"))
+    return files.withColumn("lane", lane).withColumn("lane_start", lane_end - F.col("last_line"))
+
+
 def _sequenced(data_lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of `files`, with `places` and a unique `sequence` that follows each file's order.
 
-    Each file is given its own range of numbers, so no line has to be sorted.
+    The lanes take turns at the numbers, so they need not know of each other and no line is sorted.
     """
-    ranges = with_preceding(
-        files.withColumn("name_hash", F.xxhash64("file_name")),
-        [],
-        "name_hash",
-        sums={"range_start": F.col("last_line")},
-        block=F.shiftright("name_hash", _FILE_BLOCK_BITS),
-    )
-    ranges = materialize(ranges.select("file_name", "places", "range_start"))
-    placed = HotKeys(files, ["file_name"], count="last_line").lookup(data_lines, ranges)
-    return placed.withColumn("sequence", F.col("range_start") + F.col("line_no"))
+    slots = files.select("file_name", "places", "lane", "lane_start")
+    placed = HotKeys(files, ["file_name"], count="last_line").lookup(data_lines, slots)
+    return placed.withColumn("sequence", F.expr(f"(lane_start + line_no) * {_LANES} + lane"))

@@ -104,6 +104,14 @@ def test_a_users_messages_stay_together_and_in_order(spark, tmp_path, configure,
     ]
 
 
+def test_the_messages_of_many_files_get_offsets_of_their_own(spark, tmp_path, reports):
+    files = {f"{n}.csv": [SOURCE_HEADER, *[source_line()] * (n % 4)] for n in range(400)}
+    topic = FolderTopic(str(tmp_path / "topic"))
+    publish_source_files(lines(spark, files), topic, reports)
+    offsets = rows_of(topic.read(spark).select("kafka_offset"))
+    assert len(set(offsets)) == len(offsets) == 600
+
+
 def test_loading_files_again_adds_only_what_is_new(spark, tmp_path):
     first = {"a.csv": [SOURCE_HEADER, source_line(), source_line(), source_line(year="")]}
     for files in (first, first | {"b.csv": [SOURCE_HEADER, source_line()]}):
