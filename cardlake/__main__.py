@@ -1,3 +1,6 @@
+"""Entry point for `python -m cardlake` and for spark-submit."""
+
 from cardlake.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

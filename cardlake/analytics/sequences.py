@@ -1,7 +1,7 @@
 """What a transaction means next to the ones before it: pace, travel, double charges, refunds.
 
 Where rows cannot be reduced first, ordinary keys get one plain window. Only the hot keys take
-the longer way through per-second totals and time blocks, which gives the same result.
+the longer way through blocks, which gives the same result.
 """
 
 from collections.abc import Sequence
@@ -43,7 +43,8 @@ def user_velocity(transactions: DataFrame) -> DataFrame:
     hot_users = HotKeys(transactions, ["user_id"])
     paced = _with_pace(uses_where(~hot_users.hold_row()), ["user_id"])
     if hot_users.exist():
-        paced = paced.unionByName(_with_pace_by_second(uses_where(hot_users.hold_row())))
+        hot_uses = materialize(uses_where(hot_users.hold_row()))
+        paced = paced.unionByName(_with_pace_by_second(hot_uses))
     return paced.select(
         "delivery_id",
         "user_id",
@@ -104,8 +105,8 @@ def rapid_state_changes(transactions: DataFrame, within: int = HOUR) -> DataFram
     earlier = F.lag("later").over(Window.partitionBy(card).orderBy("later"))
     pairs = uses_where(~hot_cards.hold_row()).withColumn("earlier", earlier)
     if hot_cards.exist():
-        hot_pairs = with_previous(uses_where(hot_cards.hold_row()), card, "later", "earlier")
-        pairs = pairs.unionByName(hot_pairs)
+        hot_uses = materialize(uses_where(hot_cards.hold_row()))
+        pairs = pairs.unionByName(with_previous(hot_uses, card, "later", "earlier"))
     return pairs.selectExpr(
         "later.delivery_id",
         "card_number",

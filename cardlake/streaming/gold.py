@@ -29,6 +29,7 @@ from cardlake.tables.table import Table
 from cardlake.tables.versions import Batch
 
 CONTINUOUS = Trigger(seconds=6)
+TABLE_FORMATS = {"parquet": KeyedTable, "delta": DeltaKeyedTable}
 
 # Every state partition is checkpointed in every batch, even if it holds no group.
 _PARTITIONS_FOR_FEW_GROUPS = 2
@@ -52,10 +53,7 @@ def start_gold_table(
     spark, name = enriched.sparkSession, f"gold/{analysis.name}"
     totals = analysis(enriched, count_distinct)
     record = log.record if log else batch_log.announce
-    if table_format == "delta":
-        table = DeltaKeyedTable(spark, at.table(name), analysis.keys)
-    else:
-        table = KeyedTable(spark, at.table(name), totals.schema, analysis.keys)
+    table = TABLE_FORMATS[table_format](spark, at.table(name), totals.schema, analysis.keys)
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         outcome = batch_log.MERGED if table.exists() else batch_log.CREATED

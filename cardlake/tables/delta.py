@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cardlake.frames import cached
+from cardlake.frames import cached, no_rows
 from cardlake.operators.joins import require_unique_keys
 
 
 class DeltaKeyedTable:
     """The part of `KeyedTable` that the gold streams need, done by Delta's MERGE."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         try:
             from delta.tables import DeltaTable
         except ImportError as missing:
@@ -19,12 +20,15 @@ class DeltaKeyedTable:
         self._delta = DeltaTable
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.keys = tuple(keys)
 
     def exists(self) -> bool:
         return self._delta.isDeltaTable(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
         return self.spark.read.format("delta").load(self.path)
 
     def upsert(self, updates: DataFrame, check_keys: bool = True) -> int:

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from cardlake.analytics.gold import ANALYSES
 from cardlake.cli.reports import REPORTS
 from cardlake.operators.enrich import bronze_rows, enrich
+from cardlake.operators.ordered import BLOCK
 from cardlake.sources.dataset import Dataset
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# These sort something in one task, but only the summary rows of blocks.
+WITH_RUNNING_TOTAL = ("top_merchants", "amount_threshold_backtest")
+
 
 @pytest.fixture
 def data(spark, small_data) -> Dataset:
@@ -53,8 +57,8 @@ def test_filters_on_decoded_fields_do_not_parse_a_message_again(data, plan_of):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_forms_no_pairs_and_sorts_nothing_in_one_task(data, plan_of, hot_keys, name):
+def test_a_report_forms_no_pairs_and_sorts_no_rows_in_one_task(data, plan_of, hot_keys, name):
     plan = plan_of(REPORTS[name](data.transactions()))
     assert not [operator for operator in NEVER_PLANNED if operator in plan]
-    for order in re.findall(r"Sort \[(\w+)#.*\n.*Exchange SinglePartition", plan):
-        assert order == "_block", "only the one summary row per block may meet in a task"
+    sorted_whole = set(re.findall(r"Sort \[(\w+)#.*\n.*Exchange SinglePartition", plan))
+    assert sorted_whole == ({BLOCK} if name in WITH_RUNNING_TOTAL else set())

@@ -1,8 +1,10 @@
 """Stored tables: upserts, replays, interruptions and housekeeping."""
 
 import random
+import sys
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -165,4 +167,20 @@ def test_a_writer_removes_its_own_old_versions_and_only_lists_those_of_others(sp
 @pytest.mark.skipif(find_spec("delta") is not None, reason="Delta Lake is installed")
 def test_the_delta_format_says_what_it_needs(spark, path):
     with pytest.raises(RuntimeError, match="delta-spark"):
-        DeltaKeyedTable(spark, path, ["day"])
+        DeltaKeyedTable(spark, path, SCHEMA, ["day"])
+
+
+def test_delta_is_asked_for_a_null_safe_merge_on_the_whole_key(spark, path, rows, monkeypatch):
+    package = MagicMock()
+    monkeypatch.setitem(sys.modules, "delta", package)
+    monkeypatch.setitem(sys.modules, "delta.tables", package)
+    table = DeltaKeyedTable(spark, path, rows().schema, ["day", "total"])
+
+    package.DeltaTable.isDeltaTable.return_value = False
+    assert table.upsert(rows()) == 0 and table.read().isEmpty()
+
+    package.DeltaTable.isDeltaTable.return_value = True
+    assert table.upsert(rows((None, 1), (None, 2))) == 2
+    changed, condition = package.DeltaTable.forPath().alias().merge.call_args.args
+    matched = rows((None, 1), (None, 3)).alias("stored").join(changed, F.expr(condition), "semi")
+    assert_same_rows(matched, [(None, 1)])
