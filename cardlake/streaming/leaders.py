@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardlake.frames import cached
 from cardlake.functions.flags import filled
 from cardlake.functions.money import cents, from_cents
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import join_by_key, lookup
+from cardlake.storage.scratch import materialize
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.table import Table
@@ -20,6 +21,7 @@ HEAVY_ONE_IN = 200
 COUNTERS = 1000
 
 _CITY = ("merchant_city", "merchant_state")
+_MERCHANT = (*_CITY, "merchant_name")
 
 
 def city_leaders(totals: DataFrame, places: int) -> DataFrame:
@@ -31,6 +33,7 @@ def city_leaders(totals: DataFrame, places: int) -> DataFrame:
         "merchant_name",
         "transaction_count",
         from_cents("total_cents").alias("total_amount"),
+        "total_cents",
     ).where(F.col("place") <= places)
 
 
@@ -43,24 +46,34 @@ def start_city_leaderboard(
     in `city_merchant_totals`. The board is keyed by place: a newcomer replaces who held it.
     """
     spark, name = transactions.sparkSession, "city_leaderboard"
-    merchant = (*_CITY, "merchant_name")
     running = (
         transactions.where(filled("merchant_name", "merchant_city") & F.isnotnull("amount"))
-        .groupBy(*merchant)
+        .groupBy(*_MERCHANT)
         .agg(F.count("*").alias("transaction_count"), F.sum(cents()).alias("total_cents"))
     )
-    totals = KeyedTable(spark, at.table("city_merchant_totals"), running.schema, merchant)
+    totals = KeyedTable(spark, at.table("city_merchant_totals"), running.schema, _MERCHANT)
     board_schema = city_leaders(totals.read(()), places).schema
     board = KeyedTable(spark, at.table(name), board_schema, (*_CITY, "place"))
 
     def update(changed: DataFrame, _: Batch) -> None:
         with cached(changed):
             totals.upsert(changed, check_keys=False)
-            contenders = lookup(totals.read(), changed.select(*_CITY).distinct(), _CITY, "semi")
+            contenders = _contenders(changed, board.read(), totals) if board.exists() else changed
             board.upsert(city_leaders(contenders, places), check_keys=False)
 
     query = for_each_batch(running, update, at.checkpoint(name), trigger, "update")
-    return StreamJob.of(query, board.read)
+    return StreamJob.of(query, lambda: board.read().drop("total_cents"))
+
+
+def _contenders(changed: DataFrame, leaders: DataFrame, totals: KeyedTable) -> DataFrame:
+    """The leaders and the changed merchants; and only where a leader lost value, all the others."""
+    new_totals = changed.select(*_MERCHANT, F.col("total_cents").alias("new_cents"))
+    compared = join_by_key(leaders, new_totals, _MERCHANT, "left")
+    contenders = compared.where("new_cents IS NULL").select(changed.columns).unionByName(changed)
+    open_cities = materialize(compared.where("new_cents < total_cents").select(*_CITY).distinct())
+    if open_cities.isEmpty():
+        return contenders
+    return contenders.unionByName(lookup(totals.read(), open_cities, _CITY, "semi")).distinct()
 
 
 def merge_counters(summary: DataFrame, rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from cardlake.tables.table import Table
 from tests import awkward
 from tests.comparing import assert_matches_plan_sql
 from tests.feeding import feed_in_pieces
+from tests.made_up import delivery_rows, record, write_parquet
 
 WEEKLY = {"partition_days": 7}
 
@@ -108,6 +109,21 @@ def test_dying_between_two_tables_loses_nothing(
     assert_matches_plan_sql(feed_transactions(fail_then_resume), awkward_data, plan)
 
 
+def test_a_refund_lets_a_merchant_outside_the_batch_back_on_the_board(spark, tmp_path, at):
+    folder = tmp_path / "input"
+    batches = [
+        ({"a": 30.0, "b": 20.0, "c": 10.0}, "ab"),
+        ({"c": 15.0}, "ac"),
+        ({"a": -15.0}, "cb"),
+    ]
+    for number, (sales, expected) in enumerate(batches):
+        records = (record(merchant_name=name, amount=amount) for name, amount in sales.items())
+        write_parquet(folder / f"{number}.parquet", delivery_rows(records), DELIVERY)
+        stream = parquet_stream(spark, str(folder), DELIVERY)
+        board = leaders.start_city_leaderboard(stream, at, places=2).result().orderBy("place")
+        assert "".join(row.merchant_name for row in board.collect()) == expected
+
+
 def test_counted_and_set_aside_rows_make_up_the_input(spark, at, awkward_data):
     data = Dataset(spark, awkward_data)
     hours = windows.start_city_hours(data.transaction_stream(), at, **WEEKLY).result()
