@@ -7,7 +7,7 @@ sequence length and not on the corpus.
 """
 
 import heapq
-import os
+import json
 from collections.abc import Iterator, Mapping
 from math import isqrt
 from pathlib import Path
@@ -17,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cardlake.llm.batches import chunks, cut_bytes, enumerate_groups, offsets_of
 from cardlake.llm.corpus import store
-from cardlake.llm.tokenizing import TOKEN_ID, CachingEncoder
+from cardlake.llm.tokenizing import TOKEN_ID, BatchEncoder, merge_ranks
 from cardlake.operators.ordered import with_preceding
 
 SEQUENCE_LENGTH = 2048
 
+# The more text is encoded at once, the more of its words are repeats.
+_CHUNK_BYTES = 8 << 20
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -53,12 +56,14 @@ def cut_into_pieces(
     Every row is cut on its own, so repeated rows and null ids pass through. Other columns are
     ignored.
     """
-    definition = Path(tokenizer).read_text(encoding="utf-8")
+    model = Tokenizer.from_file(str(tokenizer))
+    model.no_truncation()
+    model.no_padding()
+    ranks = merge_ranks(json.loads(model.to_str()), model)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-        encoder = CachingEncoder(definition)
-        for chunk in chunks(batches):
+        encoder = BatchEncoder(model, ranks)
+        for chunk in chunks(batches, _CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             doc_tokens = np.diff(bounds) + 1
@@ -75,7 +80,8 @@ def cut_into_pieces(
                 }
             )
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text").mapInArrow(cut, _PIECES)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], sequence_length: int) -> list[Pattern]:

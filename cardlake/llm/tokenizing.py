@@ -1,21 +1,27 @@
-"""Token ids from a `tokenizers` file, computed once for each distinct word of a task."""
+"""Token ids from a `tokenizers` file, computed once for each distinct word of a batch."""
 
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from cardlake.llm.batches import cut_bytes, offsets_of, raw_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 130
+# How a byte-level pre-tokenizer splits text.
+_BYTE_LEVEL_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 _SPACE = 0x20
 # The first bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Unicode still gains letters from this first byte on, and two libraries may know different ones.
+_FIRST_UNSETTLED_LEAD = 0xE0
+_LONGEST_PLAIN_FRAGMENT = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -23,65 +29,100 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class CachingEncoder:
-    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
+def merge_ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The id of each token's bytes, if merging by lowest id is the same as the tokenizer; else {}.
+
+    That is so for a plain byte-level BPE whose ids rise with its merges, and whose merges turn the
+    bytes of every token into that token.
+    """
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if (
+        definition["normalizer"]
+        or (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or model.get("dropout")
+        or any(added["rstrip"] or " " in added["content"] for added in definition["added_tokens"])
+    ):
+        return {}
+    byte_of = _byte_alphabet()
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*byte_of, *merged]}
+    if (
+        None in ids.values()
+        or merged != sorted(merged, key=ids.get)
+        or any(len(tokenizer.model.tokenize(token)) != 1 for token in merged)
+    ):
+        return {}
+    return {bytes(map(byte_of.get, token)): number for token, number in ids.items()}
+
+
+class BatchEncoder:
+    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, but faster.
 
     A byte-level pre-tokenizer always splits before a space that is followed by anything but white
-    space. Texts are cut there, and only fragments that were not seen before are encoded. With
-    any other kind of tokenizer a whole text is one fragment.
+    space. Texts are cut there, and each distinct fragment is encoded once: plain words by tiktoken
+    with the same `merge_ranks`, the others by the tokenizer itself. Without ranks, the tokenizer
+    encodes whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_fragment = self._bytes_that_open_a_fragment()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int]):
+        self._tokenizer = tokenizer
+        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        every_byte = np.arange(256)
+        self._opens_fragment = (every_byte > _SPACE) & bool(ranks)
+        self._opens_fragment[[*_WIDE_SPACE_LEADS, *added]] = False
+        self._is_unusual = (every_byte >= _FIRST_UNSETTLED_LEAD) | np.isin(every_byte, added)
+        if ranks:
+            self._merger = tiktoken.Encoding(
+                "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
         data, offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
-        is_cut[spaces] = self._opens_fragment[data[spaces + 1]]
-        is_cut[offsets] = True
+        is_cut[self._word_starts(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = cut_bytes(data, cuts).dictionary_encode()
         ids, bounds = raw_bytes(self._ids_of(fragments.dictionary).take(fragments.indices))
         return ids.view(TOKEN_ID), bounds[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, fragments)), dtype=object)
-        is_new = np.equal(ids, None)
-        ids[is_new] = self._learn(fragments[is_new])
-        return pa.array(ids, pa.large_binary())
-
-    def _learn(self, fragments: np.ndarray) -> np.ndarray:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        flat = lists.flatten().to_numpy().astype(TOKEN_ID)
-        bounds = offsets_of(lists.value_lengths().to_numpy()) * TOKEN_ID.itemsize
-        ids = cut_bytes(flat, bounds).to_numpy(zero_copy_only=False)
-        self._known.update(zip(fragments, ids))
-        self._known_bytes += flat.nbytes + sum(map(len, texts)) + _BYTES_PER_CACHE_ENTRY * len(ids)
-        return ids
-
-    def _bytes_that_open_a_fragment(self) -> np.ndarray:
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        opens = np.zeros(256, bool)
-        if (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-        ):
-            opens[_SPACE + 1 :] = True
-            opens[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        return opens
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        spaces = np.flatnonzero(data[:-1] == _SPACE)
+        return spaces[self._opens_fragment[data[spaces + 1]]]
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(fragments)
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        is_plain = (sizes > 1) & (sizes <= _LONGEST_PLAIN_FRAGMENT)
+        is_plain &= np.isin(starts, self._word_starts(data), kind="table")
+        is_plain[np.searchsorted(starts, np.flatnonzero(self._is_unusual[data]), "right") - 1] = False
+        encoded = [self._tokenize(fragments.filter(~is_plain))]
+        if is_plain.any():
+            encoded.append(self._merge(fragments.filter(is_plain)))
+        places = np.where(is_plain, len(encoded[0]) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return pa.concat_arrays(encoded).take(places - 1)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Each word begins at a place where text is split, so they can be encoded as one text."""
+        data, offsets = raw_bytes(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode()).astype(TOKEN_ID)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return cut_bytes(ids, bounds * TOKEN_ID.itemsize)
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        encodings = (
+            self._tokenizer.encode(fragment.decode(), add_special_tokens=False)
+            for fragment in fragments.to_pylist()
+        )
+        return pa.array([np.array(each.ids, TOKEN_ID).tobytes() for each in encodings], pa.binary())
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """Byte-level vocabularies write visible Latin-1 as itself, and other bytes from U+0100 on."""
+    visible = [byte for byte in range(256) if byte != _SPACE and chr(byte).isprintable()]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {chr(byte): byte for byte in visible} | {chr(256 + at): b for at, b in enumerate(hidden)}
