@@ -1,6 +1,6 @@
 """Arrow batches of text as numpy arrays, for the steps that run inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,27 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             yield batch[rows]
 
 
+def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[slice]:
+    """The ranges of consecutive rows that have equal values in some numeric columns."""
+    columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+    starts = np.flatnonzero(starts_run(*columns)).tolist()
+    return [slice(start, end) for start, end in pairwise([*starts, len(batch)])]
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Like `chunks` for rows that are sorted by `keys`, but rows of one key stay together."""
+    waiting: list[pa.RecordBatch] = []
+    for chunk in chunks(batches, size):
+        rows = pa.concat_batches([*waiting, chunk])
+        last_group = group_bounds(rows, keys)[-1]
+        if last_group.start:
+            yield rows[: last_group.start]
+        waiting = [rows[last_group]]
+    yield from waiting
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that gives `compute` the texts chunk by chunk, with null as empty."""
 
@@ -91,6 +112,25 @@ def hash_each(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+class SpanHashes:
+    """Polynomial hashes of any spans of a sequence of symbols, each in constant time.
+
+    They can be made to collide, so use them only to find candidates.
+    """
+
+    _BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, symbols: np.ndarray):
+        count = len(symbols) + 1
+        self._sums = np.cumprod(np.full(count, self._BASE, np.uint64))
+        self._sums[1:] *= symbols
+        np.cumsum(self._sums, out=self._sums)
+        self._shifts = np.cumprod(np.full(count, pow(self._BASE, -1, 1 << 64), np.uint64))
+
+    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._shifts[starts]
+
+
 class Words:
     """The words of some texts, split at ASCII white space.
 
@@ -113,3 +153,8 @@ class Words:
         """For each text, the sum over its words of a value that is given per distinct word."""
         values = np.asarray(value_of_distinct, dtype=np.float64)[self.codes]
         return np.bincount(self.rows, values, minlength=len(self.counts))
+
+    def count(self, holds_for_distinct) -> np.ndarray:
+        """For each text, how many of its words meet a condition that is given per distinct word."""
+        holds = np.asarray(holds_for_distinct, dtype=bool)[self.codes]
+        return np.bincount(self.rows[holds], minlength=len(self.counts))

@@ -6,8 +6,6 @@ its result, while rows that share only an id are different documents. Rows witho
 referred to and are left out.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from cardlake.storage.scratch import materialize
 
 DOCUMENT = ["doc_id", "edition"]
 
-_OTHER_COLUMNS = "other_columns"
 _STORING = {
     # Once rows are in the shared folder, nothing can need the shuffles behind them again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -37,41 +34,47 @@ def store_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataF
     return store(rows), count()
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The `DOCUMENT` columns and `text`."""
-    return _keyed(docs).drop(_OTHER_COLUMNS)
-
-
-def beside_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """`texts_of` with the columns of `findings`, which has at most one row per `DOCUMENT`.
-
-    The other columns of `docs` ride along out of the way, whatever their names.
-    """
-    return _keyed(docs).join(findings.hint("shuffle_hash"), DOCUMENT, "left")
+def nested(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and all other columns in the struct `others`, where no name can clash."""
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if not _is_own(name)]
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").alias("text"),
+        F.struct(*others).alias("others"),
+    )
 
 
-def as_documents(rows: DataFrame, docs: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """Turn rows from `beside_documents` into the columns of `docs` followed by `results`.
+def unnested(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """Turn rows that stem from `nested(docs)` into the columns of `docs`, followed by `results`.
 
     A result takes the place of a column of the same name.
     """
     columns = {
-        name.lower(): F.col(name) if _is_own(name) else F.col(_OTHER_COLUMNS)[name].alias(name)
+        name.lower(): F.col(name) if _is_own(name) else F.col("others")[name].alias(name)
         for name in docs.columns
     }
     columns |= {name: value.alias(name) for name, value in results.items()}
     return rows.select(*columns.values())
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The `DOCUMENT` columns and `text`."""
+    return _keyed(docs).select(*DOCUMENT, "text")
+
+
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the `text` to rows of which there is at most one per `DOCUMENT`."""
+    return texts_of(docs).join(wanted.hint("shuffle_hash"), DOCUMENT).dropDuplicates(DOCUMENT)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """`nested(docs)` with the columns of `findings`, which has at most one row per `DOCUMENT`."""
+    return _keyed(docs).join(findings.hint("shuffle_hash"), DOCUMENT, "left")
+
+
 def _is_own(name: str) -> bool:
     return name.lower() in ("doc_id", "text")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if not _is_own(name)]
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("edition"),
-        F.col("text").alias("text"),
-        F.struct(*others).alias(_OTHER_COLUMNS),
-    )
+    return nested(docs).where("doc_id IS NOT NULL").withColumn("edition", F.xxhash64("text"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.barrier import evaluated_once
-from cardlake.llm.corpus import DOCUMENT, as_documents, beside_documents, store, texts_of
+from cardlake.llm.corpus import DOCUMENT, store, texts_of, unnested, with_findings
 from cardlake.operators.joins import lookup
 from cardlake.storage.scratch import ScratchScope
 
@@ -59,7 +59,7 @@ def find_contamination(
         return F.coalesce(F.sort_array(F.array_distinct(F.flatten(arrays))), F.array())
 
     verified = (
-        beside_documents(docs, candidates)
+        with_findings(docs, candidates)
         .withColumn("words", evaluated_once(words_of("text")))
         .withColumn("matches", F.filter("candidates", occurs))
         .withColumn("hit_words", evaluated_once(united(F.transform("matches", places))))
@@ -72,7 +72,7 @@ def find_contamination(
         "item_ids": united(F.col("matches.item_ids")),
         "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words),
     }
-    return as_documents(verified, docs, results)
+    return unnested(verified, docs, **results)
 
 
 def words_of(text: str) -> Column:

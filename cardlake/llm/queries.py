@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.chat import format_conversations, read_loss_text, read_messages
 from cardlake.llm.decontamination import find_contamination
+from cardlake.llm.jaccard import find_near_duplicates
+from cardlake.llm.line_dedup import remove_repeated_lines
+from cardlake.llm.neighbours import nearest_neighbours
 from cardlake.llm.packing import cut_into_pieces, place_pieces
+from cardlake.llm.quality import fit_quality
+from cardlake.llm.suffix_dedup import remove_repeated_passages
 from cardlake.llm.token_counts import count_tokens, read_word_pieces
 from cardlake.llm.tokenizing import tokenizer_file
+from cardlake.llm.toxicity import TOXIC_FROM, fit_toxicity
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
@@ -22,6 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of all ids, whose labels are kept for judging models and never trained on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_table(spark, folder, "documents")
@@ -37,6 +52,19 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within three edits of an earlier line."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.85 on 4-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    classes = find_near_duplicates(docs, shingle_words=4, min_percent=85)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and of what."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -51,6 +79,48 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, folder, "documents")
+    score = fit_toxicity(docs, training_labels(spark, folder)).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every hundredth one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is removed from each document, and what is left, when 100-byte repeats are cut out."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, and whether it more likely than not has the top grade.
+
+    The labels make three grades: 0 for junk, 1 for sound but toxic prose and 2 for sound prose.
+    """
+    docs = read_table(spark, folder, "documents")
+    ratings = training_labels(spark, folder).selectExpr("doc_id", "quality * (2 - toxic) AS grade")
+    graded = fit_quality(docs, ratings).grade("text", at_least=2)
+    return docs.select("doc_id", is_held_out().alias("held_out"), graded.alias("graded")).selectExpr(
+        "doc_id", "held_out", "graded.*", "graded.tail_probability >= 0.5 AS selected"
+    )
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format conversations, then read their messages and their loss text back from the result."""
     formatted = F.col("formatted")
