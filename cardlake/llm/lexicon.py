@@ -20,6 +20,7 @@ MAX_TERMS = 200_000
 
 _STEM_LETTERS = range(3, 9)
 _LEAST_TOXIC_TEXTS = 3
+_MOST_VOTES_PER_TEXT = 8
 _STANDARD_ERRORS = 2.0
 _LEAST_WEIGHT = 0.25
 # Characters that are written in place of letters to get past filters.
@@ -57,28 +58,28 @@ def terms_of(words: pa.Array) -> list[pa.Array]:
 
 def learn_lexicons(sample: DataFrame, folds: int) -> tuple[Lexicon, list[Lexicon]]:
     """From rows of `text`, `label` and `fold`: the lexicon of all, and one without each fold."""
-    toxic = sample.where("label = 1").mapInArrow(_terms_by_text, "term string, texts long")
+    toxic = sample.where("label = 1").mapInArrow(_texts_by_term, "term string, texts long")
     frequent = toxic.groupBy("term").agg(F.sum("texts").alias("texts"))
     frequent = frequent.where(F.col("texts") >= _LEAST_TOXIC_TEXTS).orderBy(F.desc("texts"), "term")
     terms = frequent.limit(MAX_TERMS).toArrow()["term"].combine_chunks()
 
-    # The texts by term, fold and label. One more term stands for any text at all.
-    texts = np.zeros((len(terms) + 1, folds, 2))
-    cells = sample.mapInArrow(partial(_count_texts, terms=terms, folds=folds), "cell long, n long")
+    # Votes by term, fold and label. Every text also gives one vote to a last term that all have.
+    votes = np.zeros((len(terms) + 1, folds, 2))
+    cells = sample.mapInArrow(partial(_count_votes, terms=terms, folds=folds), "cell long, n long")
     counted = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    texts.ravel()[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    everywhere = texts.sum(axis=1)
-    held_out = [_weighed(terms, everywhere - texts[:, fold]) for fold in range(folds)]
+    votes.ravel()[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    everywhere = votes.sum(axis=1)
+    held_out = [_weighed(terms, everywhere - votes[:, fold]) for fold in range(folds)]
     return _weighed(terms, everywhere), held_out
 
 
-def _weighed(terms: pa.Array, texts: np.ndarray) -> Lexicon:
-    """Weigh by how far the share of toxic texts surely lies above the usual one (Wilson's bound)."""
-    toxic, count, z = texts[:, 1], np.maximum(texts.sum(axis=1), 1), _STANDARD_ERRORS
+def _weighed(terms: pa.Array, votes: np.ndarray) -> Lexicon:
+    """Weigh by how far the share of toxic votes surely lies above the usual one (Wilson's bound)."""
+    toxic, count, z = votes[:, 1], np.maximum(votes.sum(axis=1), 1), _STANDARD_ERRORS
     spread = z * np.sqrt(toxic * (count - toxic) / count + z**2 / 4)
     least_share, usual = (toxic + z**2 / 2 - spread) / (count + z**2), toxic[-1] / (count[-1] + 1)
     weights = ((least_share - usual) / (1 - usual))[:-1]
-    is_marker = (weights >= _LEAST_WEIGHT) & (toxic[:-1] >= _LEAST_TOXIC_TEXTS)
+    is_marker = weights >= _LEAST_WEIGHT
     return Lexicon(dict(zip(terms.filter(is_marker).to_pylist(), weights[is_marker].tolist())))
 
 
@@ -88,31 +89,36 @@ def _numbers(terms: list[pa.Array], known: pa.Array) -> np.ndarray:
     return places.reshape(len(terms), -1)
 
 
-def _occurrences(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a term in it."""
-    number = numbers[:, words.codes]
-    pairs = np.sort((words.rows << 32 | number)[number >= 0])
-    return np.divmod(pairs[starts_run(pairs)], 1 << 32)
+def _votes(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text, the number of a term in it, and its votes: one per different word with the term."""
+    used = np.sort(words.rows << 32 | words.codes)
+    row, code = np.divmod(used[starts_run(used)], 1 << 32)
+    number = numbers[:, code]
+    pairs = np.sort((row << 32 | number)[number >= 0])
+    starts = np.flatnonzero(starts_run(pairs))
+    votes = np.minimum(np.diff(starts, append=len(pairs)), _MOST_VOTES_PER_TEXT)
+    return *np.divmod(pairs[starts], 1 << 32), votes
 
 
-def _terms_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         terms = terms_of(words.distinct)
         distinct = pa.concat_arrays(terms).drop_null().unique()
-        _, number = _occurrences(words, _numbers(terms, distinct))
+        _, number, _ = _votes(words, _numbers(terms, distinct))
         yield pa.record_batch({"term": distinct, "texts": np.bincount(number, None, len(distinct))})
 
 
-def _count_texts(
+def _count_votes(
     batches: Iterator[pa.RecordBatch], terms: pa.Array, folds: int
 ) -> Iterator[pa.RecordBatch]:
-    texts = np.zeros((len(terms) + 1, folds, 2), np.int64)
+    counts = np.zeros((len(terms) + 1, folds, 2), np.int64)
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        row, number = _occurrences(words, _numbers(terms_of(words.distinct), terms))
+        row, number, votes = _votes(words, _numbers(terms_of(words.distinct), terms))
         fold, label = chunk["fold"].to_numpy(), chunk["label"].to_numpy()
-        np.add.at(texts.ravel(), np.ravel_multi_index((number, fold[row], label[row]), texts.shape), 1)
-        np.add.at(texts[-1], (fold, label), 1)
-    cells = np.flatnonzero(texts)
-    yield pa.record_batch({"cell": cells, "n": texts.ravel()[cells]})
+        cells = np.ravel_multi_index((number, fold[row], label[row]), counts.shape)
+        np.add.at(counts.ravel(), cells, votes)
+        np.add.at(counts[-1], (fold, label), 1)
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
