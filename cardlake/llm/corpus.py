@@ -53,8 +53,9 @@ def unnested(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
         name.lower(): F.col(name) if _is_own(name) else F.col("others")[name].alias(name)
         for name in docs.columns
     }
-    columns |= {name: value.alias(name) for name, value in results.items()}
-    return rows.select(*columns.values())
+    columns |= {name: F.col("results")[name].alias(name) for name in results}
+    computed = F.struct(*(value.alias(name) for name, value in results.items()))
+    return rows.withColumn("results", computed).select(*columns.values())
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
