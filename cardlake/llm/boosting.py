@@ -10,7 +10,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees on the log-odds of a label. Node i has the children 2i + 1 and 2i + 2."""
+    """Complete binary trees on the log-odds of a label. Node i has children 2i + 1 and 2i + 2."""
 
     prior: float
     split_features: np.ndarray
@@ -19,11 +19,15 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
-        """Each tree takes a Newton step on the logistic loss, splitting at quantiles of features."""
-        quantiles = np.linspace(0, 1, _BINS)
-        edges = np.quantile(rows if len(rows) else np.zeros((1, rows.shape[1])), quantiles, axis=0).T
+        """Each tree takes a Newton step on the logistic loss, splitting at feature quantiles."""
+        edges = np.array(list(map(_bin_edges, rows.T)))
         bins = np.column_stack(list(map(np.searchsorted, edges, rows.T)))
         prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
         margins, grown = np.full(len(labels), prior), []
@@ -68,6 +72,13 @@ class Isotonic:
         return np.interp(scores, self.scores, self.chances)
 
 
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edge of each bin, halfway between a quantile and the next greater value."""
+    ordered = np.append(np.sort(values), np.inf)
+    quantiles = ordered[np.linspace(0, max(len(values) - 1, 0), _BINS, dtype=int)]
+    return (quantiles + ordered[np.searchsorted(ordered[:-1], quantiles, "right")]) / 2
+
+
 def _grow(
     bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int
 ) -> tuple[np.ndarray, ...]:
@@ -85,7 +96,8 @@ def _grow(
         gains = residual**2 / (curvature + _LEAF_PENALTY) + (
             (residual[..., -1:] - residual) ** 2 / (curvature[..., -1:] - curvature + _LEAF_PENALTY)
         )
-        feature, cut = np.divmod(gains.reshape(1 << level, -1).argmax(axis=1), _BINS)
+        # Of features that split equally well the first is taken, whatever the rounding errors.
+        feature, cut = np.divmod(gains.reshape(1 << level, -1).round(9).argmax(axis=1), _BINS)
         node = 2 * node + (bins[np.arange(count), feature[node]] > cut[node])
         features.extend(feature)
         cuts.extend(cut)

@@ -1,9 +1,9 @@
 """What the operators that compare documents with each other have in common.
 
 They work on narrow tables and join their findings back to the documents once. A document is known
-by `DOCUMENT`: its id and a hash of its text. So rows that repeat both are one document and each gets
-its result, while rows that share only an id are different documents. Rows without an id cannot be
-referred to and are left out.
+by `DOCUMENT`: its id and a hash of its text. So rows that repeat both are one document and each
+gets its result, while rows that share only an id are different documents. Rows without an id cannot
+be referred to and are left out.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -169,7 +169,7 @@ def _profile(
 def _join_tiles(
     batches: Iterator[pa.RecordBatch], shingle_words: int, min_percent: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per tile, each linked set with the first set that it reaches and the documents it links to."""
+    """Per tile, each linked set with the first set that it reaches and its number of links."""
     for batch in whole_groups(batches, TILE):
         sets = shingle_sets(batch["text"], shingle_words)
         copies, block, left_block, right_block = (
@@ -181,7 +181,7 @@ def _join_tiles(
 
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for tile in group_bounds(batch, TILE):
-            sides = (np.flatnonzero(block[tile] == side[tile]) for side in (left_block, right_block))
+            sides = (np.flatnonzero(block[tile] == own[tile]) for own in (left_block, right_block))
             a, b = similar_pairs(sets[tile], *sides, min_percent)
             if not len(a):
                 continue

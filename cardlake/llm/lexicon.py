@@ -74,7 +74,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> tuple[Lexicon, list[Lexicon
 
 
 def _weighed(terms: pa.Array, votes: np.ndarray) -> Lexicon:
-    """Weigh by how far the share of toxic votes surely lies above the usual one (Wilson's bound)."""
+    """Weigh by how far the share of toxic votes surely lies above the usual (Wilson's bound)."""
     toxic, count, z = votes[:, 1], np.maximum(votes.sum(axis=1), 1), _STANDARD_ERRORS
     spread = z * np.sqrt(toxic * (count - toxic) / count + z**2 / 4)
     least_share, usual = (toxic + z**2 / 2 - spread) / (count + z**2), toxic[-1] / (count[-1] + 1)
@@ -90,7 +90,7 @@ def _numbers(terms: list[pa.Array], known: pa.Array) -> np.ndarray:
 
 
 def _votes(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text, the number of a term in it, and its votes: one per different word with the term."""
+    """Each text, the number of a term in it, and its votes: one per distinct word that has it."""
     used = np.sort(words.rows << 32 | words.codes)
     row, code = np.divmod(used[starts_run(used)], 1 << 32)
     number = numbers[:, code]

@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-The join is by segment partition (Pass-Join; Li et al., 2011): k edits leave one of k + 1 segments of
-a line untouched, so a similar line has that segment as a substring near the same place. Hashes of
-segments and substrings bring candidates together in tiles. There each line probes an index of the
-earlier lines' segments, and what it finds is verified by banded bit-parallel edit distance.
+The join is by segment partition (Pass-Join; Li et al., 2011): k edits leave one of k + 1 segments
+of a line untouched, so a similar line has that segment as a substring near the same place. Hashes
+of segments and substrings bring candidates together in tiles. There each line probes an index of
+the earlier lines' segments, and what it finds is verified by banded bit-parallel edit distance.
 """
 
 from collections import defaultdict
@@ -49,7 +49,7 @@ _LINE = "doc_id long, edition long, line int, item long, check long, size int, k
 
 
 class Characters:
-    """The code points of some lines end to end. Line i has `lengths[i]` of them from `starts[i]`."""
+    """The code points of some lines end to end. Line i has `lengths[i]` from `starts[i]` on."""
 
     def __init__(self, lines: pa.Array):
         data, _ = raw_bytes(lines)
@@ -217,7 +217,8 @@ def _join_tiles(
         characters = Characters(batch["text"])
         histograms = characters.histograms()
         probes, segments = defaultdict(list), defaultdict(list)
-        for line, key, is_segment in zip(*map(np.ndarray.tolist, segmentation.substrings(characters))):
+        substrings = (column.tolist() for column in segmentation.substrings(characters))
+        for line, key, is_segment in zip(*substrings):
             probes[line].append(key)
             if is_segment:
                 segments[line].append(key)

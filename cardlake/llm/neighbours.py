@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by an inverted multi-index, reranked by exact distance.
 
-Every vector is filed under its cell. The cells are laid end to end and cut into shards of equal size,
-so a crowded cell spans several. A query walks the cells nearest first, goes only to the shards that
-hold them, and streams past each shard's entries there.
+Every vector is filed under its cell. The cells are laid end to end and cut into shards of equal
+size, so a crowded cell spans several. A query walks the cells nearest first, goes only to the
+shards that hold them, and streams past each shard's entries there.
 """
 
 from collections.abc import Iterator
@@ -75,11 +75,13 @@ def nearest_neighbours(
     if commonest is None:
         return no_rows(spark, StructType.fromDDL(_NEIGHBOURS))
     dimensions, total = commonest
-    vectors, queries = (rows.where(F.size("embedding") == dimensions) for rows in (vectors, queries))
+    fits = F.size("embedding") == dimensions
+    vectors, queries = vectors.where(fits), queries.where(fits)
 
     sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows).toArrow()["embedding"])
     index = MultiIndex.fit(sample, centroids)
-    wanted = max(index.share_for_recall(sample, k, recall) * total, _LEAST_ENTRIES_PER_NEIGHBOUR * k)
+    share = index.share_for_recall(sample, k, recall)
+    wanted = max(share * total, _LEAST_ENTRIES_PER_NEIGHBOUR * k)
 
     def cell_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(index.cells_of(_matrix(embeddings)), pa.int32())

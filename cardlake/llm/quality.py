@@ -1,7 +1,6 @@
 """Grading the quality of texts by ordinal regression on hashed words and word shapes."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +84,10 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     """The root of each word's and each word shape's share of a text, and its length and variety."""
     words = Words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?")
-    shapes = reduce(
-        lambda forms, rule: pc.replace_substring_regex(forms, *rule), _SHAPES.items(), words.distinct
-    ).dictionary_encode()
+    forms = words.distinct
+    for pattern, symbol in _SHAPES.items():
+        forms = pc.replace_substring_regex(forms, pattern, symbol)
+    shapes = forms.dictionary_encode()
     by_word = _shares(words, hash_each(plain))
     by_shape = _shares(words, mix(hash_each(shapes.dictionary))[shapes.indices.to_numpy()])
 

@@ -116,7 +116,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     ratings = training_labels(spark, folder).selectExpr("doc_id", "quality * (2 - toxic) AS grade")
     graded = fit_quality(docs, ratings).grade("text", at_least=2)
-    return docs.select("doc_id", is_held_out().alias("held_out"), graded.alias("graded")).selectExpr(
+    rows = docs.select("doc_id", is_held_out().alias("held_out"), graded.alias("graded"))
+    return rows.selectExpr(
         "doc_id", "held_out", "graded.*", "graded.tail_probability >= 0.5 AS selected"
     )
 

@@ -81,8 +81,8 @@ def similar_pairs(
         a, b = a[exists], b[exists]
         overlap = common_bits(ours.bitmaps, theirs.bitmaps, a, b)
         overlap = np.minimum(overlap, np.minimum(ours.largest[a], theirs.largest[b]))
-        least_sizes = np.maximum(ours.smallest[a], overlap) + np.maximum(theirs.smallest[b], overlap)
-        may_link = 100 * overlap >= min_percent * (least_sizes - overlap)
+        least_union = np.maximum(ours.smallest[a], overlap) + (theirs.smallest[b] - overlap).clip(0)
+        may_link = 100 * overlap >= min_percent * least_union
         a, b = a[may_link], b[may_link]
     differ = left[a] != right[b]
     return left[a[differ]], right[b[differ]]

@@ -88,9 +88,7 @@ def _sort_and_name(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order.astype(np.int32), names
 
 
-def _count_less(
-    rows: tuple[np.ndarray, ...], order: np.ndarray, others: tuple[np.ndarray, ...], asked: np.ndarray
-) -> np.ndarray:
+def _count_less(rows: tuple, order: np.ndarray, others: tuple, asked: np.ndarray) -> np.ndarray:
     """For each asked row of `others`, how many of `rows`, taken in sorted `order`, are less."""
     keys, other_keys = np.split(_packed(*map(np.concatenate, zip(rows, others))), 2)
     return np.searchsorted(keys.take(order), other_keys.take(asked))

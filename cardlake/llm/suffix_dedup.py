@@ -1,10 +1,10 @@
 """Removing every passage that has appeared before, found exactly by suffix arrays.
 
-A window is a string of `min_bytes` bytes. Suffixes that begin with the same window are neighbours in
-a suffix array, so only they need to be sorted together, and the array is built in shards. The shard
-of a window follows from its minimizer, the substring with the least hash. Equal windows therefore
-meet, and a window whose minimizer occurs just once needs no sorting at all. Each shard is sorted by
-the difference-cover algorithm, and adjacent prefixes are compared byte for byte.
+A window is a string of `min_bytes` bytes. Suffixes that begin with the same window are neighbours
+in a suffix array, so only they need to be sorted together, and the array is built in shards. The
+shard of a window follows from its minimizer, the substring with the least hash. Equal windows
+therefore meet, and a window whose minimizer occurs just once needs no sorting at all. Each shard is
+sorted by the difference-cover algorithm, and adjacent prefixes are compared byte for byte.
 
 A shard that is too large for one task is split at random. A repeat within a part is certain. The
 windows that come first in their part go round again, now keyed by a hash of the whole window.
@@ -40,7 +40,7 @@ SHARD_BYTES = 2 << 20
 _HASHED_AT_ONCE = 1 << 17
 _SORTED_AT_ONCE = 1 << 18
 _SHARD = ["owner", "part"]
-_RANGE = "struct<key: long, first: int, end: int>"
+_RANGES = "piece long, ranges array<struct<key: long, first: int, end: int>>"
 _VERDICT = "doc_id long, edition long, start int, windows int, text binary"
 
 
@@ -51,8 +51,8 @@ def remove_repeated_passages(
 
     Earlier means in a document with a lower `doc_id`, or further up in the same one. Strings may
     overlap but never cross documents, and are judged on the input, not on what is left. Adds, or
-    replaces, `n_bytes`, `removed_spans` (the `start` and `end` of each maximal run, in bytes from 0)
-    and `kept`, the remaining bytes; a cut may fall inside a character. `shard_bytes` bounds the
+    replaces, `n_bytes`, `removed_spans` (the `start` and `end` of each maximal run, in bytes from
+    0) and `kept`, the remaining bytes; a cut may fall inside a character. `shard_bytes` bounds the
     memory of a task and changes no result.
 
     A null text is empty, and a text shorter than `min_bytes` is kept whole. For null and repeated
@@ -70,7 +70,8 @@ def remove_repeated_passages(
         repeats, key_bytes, any_undecided = [], max(1, min_bytes // 3), True
         while any_undecided:
             pieces = _pieces(undecided, min_bytes, piece_windows)
-            shards = _shards(pieces, _shared_runs(pieces, min_bytes, key_bytes), min_bytes, shard_bytes)
+            runs = _shared_runs(pieces, min_bytes, key_bytes)
+            shards = _shards(pieces, runs, min_bytes, shard_bytes)
             verdicts, any_undecided = store_and_count(
                 shards.mapInArrow(partial(_judge_shards, min_bytes=min_bytes), _VERDICT),
                 F.isnotnull("text"),
@@ -116,7 +117,7 @@ def _shared_runs(pieces: DataFrame, min_bytes: int, key_bytes: int) -> DataFrame
     """
     with ScratchScope() as scratch:
         find = partial(_minimizers, min_bytes=min_bytes, key_bytes=key_bytes)
-        found = pieces.select("piece", "text").mapInArrow(find, f"piece long, ranges array<{_RANGE}>")
+        found = pieces.select("piece", "text").mapInArrow(find, _RANGES)
         ranges = store(found).select("piece", F.inline("ranges"))
         holders = ranges.groupBy("key").agg(F.min("piece").alias("owner"), F.count("*").alias("n"))
         owners = store(holders.where("n > 1").drop("n"))
@@ -131,7 +132,7 @@ def _shared_runs(pieces: DataFrame, min_bytes: int, key_bytes: int) -> DataFrame
 
 
 def _shards(pieces: DataFrame, runs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """The text of every run, sorted by `_SHARD`. `is_split` tells if its owner has several parts."""
+    """The text of every run, sorted by `_SHARD`, and whether its shard `is_split` in parts."""
     size = F.col("end") - F.col("first") + min_bytes - 1
     parts = runs.groupBy("owner").agg(F.ceil(F.sum(size) / shard_bytes).alias("parts"))
     wanted = (
@@ -234,7 +235,8 @@ def _repeats_earlier(
     windows = windows[windows >= 0]
     classes = np.flatnonzero(differs_from_previous(data, positions[windows], min_bytes))
     ordered = places[windows]
-    earliest = np.repeat(np.minimum.reduceat(ordered, classes), np.diff(classes, append=len(windows)))
+    sizes = np.diff(classes, append=len(windows))
+    earliest = np.repeat(np.minimum.reduceat(ordered, classes), sizes)
     is_repeat = np.empty(len(windows), bool)
     is_repeat[windows] = ordered > earliest
     return is_repeat

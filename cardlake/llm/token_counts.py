@@ -112,7 +112,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     automaton = PieceAutomaton(vocabulary)
 
     def count_run(run: str) -> tuple[int, int, int]:
-        pieces = [automaton.count(word) for word in ([run] if run.isalnum() else _WORD.findall(run))]
+        pieces = list(map(automaton.count, [run] if run.isalnum() else _WORD.findall(run)))
         unknown = pieces.count(0)
         return len(pieces), sum(pieces) + unknown, unknown
 

@@ -13,9 +13,7 @@ from cardlake.llm.batches import cut_bytes, offsets_of, raw_bytes
 TOKEN_ID = np.dtype("<u4")
 
 # How a byte-level pre-tokenizer splits text.
-_BYTE_LEVEL_SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE = 0x20
 # The first bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -68,7 +66,7 @@ class BatchEncoder:
 
     def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int]):
         self._tokenizer = tokenizer
-        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [each.content.encode()[0] for each in tokenizer.get_added_tokens_decoder().values()]
         every_byte = np.arange(256)
         self._opens_fragment = (every_byte > _SPACE) & bool(ranks)
         self._opens_fragment[[*_WIDE_SPACE_LEADS, *added]] = False
@@ -99,7 +97,8 @@ class BatchEncoder:
         starts, sizes = offsets[:-1], np.diff(offsets)
         is_plain = (sizes > 1) & (sizes <= _LONGEST_PLAIN_FRAGMENT)
         is_plain &= np.isin(starts, self._word_starts(data), kind="table")
-        is_plain[np.searchsorted(starts, np.flatnonzero(self._is_unusual[data]), "right") - 1] = False
+        unusual_bytes = np.flatnonzero(self._is_unusual[data])
+        is_plain[np.searchsorted(starts, unusual_bytes, "right") - 1] = False
         encoded = [self._tokenize(fragments.filter(~is_plain))]
         if is_plain.any():
             encoded.append(self._merge(fragments.filter(is_plain)))

@@ -26,6 +26,7 @@ TOXIC_FROM = 0.3
 MAX_TRAINING_ROWS = 20_000
 
 _FOLDS = 5
+_EXAMPLE = "family long, label int, fold long, x array<double>"
 _FAMILY_SHINGLE_WORDS = 8
 _LEXICON_TIERS = (0.25, 0.45, 0.65, 0.85)
 _NEARBY_WORDS = 3
@@ -79,7 +80,7 @@ def fit_toxicity(
         )
         lexicon, lexicons_without_fold = learn_lexicons(sample, _FOLDS)
         describe = partial(_held_out_features, lexicons=lexicons_without_fold)
-        described = sample.mapInArrow(describe, "family long, label int, fold long, x array<double>")
+        described = sample.mapInArrow(describe, _EXAMPLE)
         table = described.toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
 
     label, fold = table["label"].to_numpy(), table["fold"].to_numpy()
@@ -93,7 +94,7 @@ def fit_toxicity(
 
 
 def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row of numbers for each text: its words, its lexicon hits, and rates per word."""
+    """A row of numbers for each text: rates per word, then its lexicon hits and its words."""
     words = Words(texts)
     terms = terms_of(words.distinct)
     weights = lexicon.weigh(terms)
@@ -101,8 +102,8 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
     hits = [words.count(weights >= tier) for tier in _LEXICON_TIERS]
     counts = [
-        *hits,
         words.total(weights**3),
+        *hits,
         words.count(is_second_person),
         _weight_near(words, weights, is_second_person),
         *(
@@ -110,7 +111,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
             for pattern in _STYLE_PATTERNS.values()
         ),
     ]
-    return np.column_stack([words.counts, *hits, *(counts / np.maximum(words.counts, 1))])
+    return np.column_stack([*(counts / np.maximum(words.counts, 1)), *hits, words.counts])
 
 
 def _weight_near(words: Words, weights: np.ndarray, is_target: np.ndarray) -> np.ndarray:

@@ -19,19 +19,17 @@ def test_adjacent_messages_of_a_role_are_one_turn(spark):
     assert found.formatted == (
         r"<turn>user<text>a<more>b🙂</turn><turn>assistant<text>c<more><\/turn></turn>"
     )
-    assert [found.formatted[at : at + length] for at, length in found.loss_spans] == ["c", r"<\/turn>"]
+    assert [found.formatted[at : at + n] for at, n in found.loss_spans] == ["c", r"<\/turn>"]
 
 
 def test_any_messages_are_read_back_exactly(spark):
     random = Random(1)
-    parts = ["<", "\\", "/", ">", "turn>", "text>", "more>", "<turn>", "</turn>", "<more>", "\n", "$1"]
+    parts = [*"<\\/>\n", "turn>", "text>", "more>", "<turn>", "</turn>", "<more>", "$1"]
     texts = ODD_TEXTS + ["".join(random.choices(parts, k=random.randrange(9))) for _ in range(600)]
     texts += ["long " * 200_000, "<" + "\\" * 50_000 + "turn>"]
     roles = ["user", "assistant", "assistant", None, "<text>"]
-    rows = [
-        (random.choice([None, *range(40)]), random.choice([None, *range(9)]), random.choice(roles), text)
-        for text in texts
-    ]
+    choices = [None, *range(40)], [None, *range(9)], roles
+    rows = [(*map(random.choice, choices), text) for text in texts]
     rows += rows[:20]
     clashing = dict.fromkeys(["messages", "turns", "segments", "formatted"], F.lit(0))
 
@@ -43,7 +41,8 @@ def test_any_messages_are_read_back_exactly(spark):
 
     assert found.count() == len({row[0] for row in rows})
     for conv_id, messages, loss_text in found.collect():
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = [(turn is None, turn or 0, role or "", text or "") for turn, role, text in own]
         assert messages == [message[2:] for message in sorted(own)]
         assert loss_text == "".join(text for role, text in messages if role == "assistant")
 

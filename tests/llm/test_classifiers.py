@@ -58,8 +58,10 @@ def test_toxicity_carries_over_to_unseen_inflections(spark):
 
     texts = [insult(chr(97 + at % 20)) if at % 4 == 0 else prose(random, 42) for at in range(300)]
     rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, "no id")]
-    labels = [(at, int(at < 300 and at % 4 == 0)) for at in range(400)] + [(1, None), (None, 1), (0, 0)]
-    model = fit_toxicity(documents(spark, rows, "toxic", "label", "fold"), table(spark, labels, TOXIC))
+    labels = [(at, int(at < 300 and at % 4 == 0)) for at in range(400)]
+    labels += [(1, None), (None, 1), (0, 0)]
+    docs = documents(spark, rows, "toxic", "label", "fold")
+    model = fit_toxicity(docs, table(spark, labels, TOXIC))
 
     toxic = [insult("ish"), " ".join(insult("ery") for _ in range(5000))]
     unseen = documents(spark, enumerate([*toxic, prose(random, 200_000), *ODD_TEXTS]))

@@ -30,7 +30,8 @@ def hits(text: str | None, items: list[tuple], window_words: int) -> tuple[list,
 def test_hits_are_those_of_brute_force(spark, hot_keys, max_broadcast_shingles):
     random = Random(1)
     items = [(at, prose(random, size, 3)) for at, size in enumerate([3, 4, 5, 6, 7, 9, 15])]
-    items += [(10, items[5][1]), items[6], (11, None), (12, "?!"), (None, "ONE"), (13, "école, 日本語")]
+    items += [(10, items[5][1]), items[6], (11, None), (12, "?!"), (None, "ONE")]
+    items.append((13, "école, 日本語"))
     texts = [*ODD_TEXTS, "ÉCOLE 日本語 école-日本語", *(prose(random, size, 3) for size in range(60))]
 
     found = find_contamination(

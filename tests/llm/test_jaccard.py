@@ -1,5 +1,5 @@
 import re
-from itertools import combinations, product
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -41,15 +41,16 @@ def test_sets_at_the_threshold_share_a_key(percent):
 
 def test_the_trees_find_exactly_the_similar_pairs():
     random = Random(1)
-    sets = [set(random.sample(range(at % 7 * 30, at % 7 * 30 + 12), 1 + at % 11)) for at in range(150)]
+    sets = [{at % 7 * 30 + n for n in random.sample(range(12), 1 + at % 11)} for at in range(150)]
     arrays = [np.array(sorted(tokens), np.uint64) for tokens in sets]
     everyone, few, others = np.arange(150), np.arange(9), np.arange(9, 150)
 
     within = sorted(map(sorted, zip(*similar_pairs(arrays, everyone, everyone, 60))))
     across = sorted(zip(*similar_pairs(arrays, few, others, 60)))
 
-    assert within == [[a, b] for a, b in combinations(everyone, 2) if are_similar(sets[a], sets[b], 60)]
-    assert across == [(a, b) for a, b in product(few, others) if are_similar(sets[a], sets[b], 60)]
+    similar = [(a, b) for a, b in combinations(everyone, 2) if are_similar(sets[a], sets[b], 60)]
+    assert list(map(tuple, within)) == similar
+    assert across == [(a, b) for a, b in similar if a in few and b in others]
 
 
 def test_chains_and_hubs_reach_their_least_node(spark):
@@ -65,7 +66,7 @@ def test_chains_and_hubs_reach_their_least_node(spark):
 
 
 @pytest.mark.parametrize("width, percent, block_shingles", [(5, 80, 1 << 18), (2, 85, 400)])
-def test_classes_and_links_are_those_of_brute_force(spark, hot_keys, width, percent, block_shingles):
+def test_links_are_those_of_brute_force(spark, hot_keys, width, percent, block_shingles):
     random, texts = Random(3), ODD_TEXTS * 2
     for size in (3, 30, 64, 64, 130, 400):
         family = [prose(random, size).split()]

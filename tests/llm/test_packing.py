@@ -32,7 +32,7 @@ def test_batches_get_the_ids_of_the_tokenizer(name, has_ranks):
     ranks = merge_ranks(json.loads(tokenizer.to_str()), tokenizer)
     random = Random(1)
     parts = [*"    \n\t\x1c\x85  　'.<1é語🙂", "s", "ll", "word", "<|endoftext|>"]
-    texts = ODD_TEXTS + ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)]
+    texts = ODD_TEXTS + ["".join(random.choices(parts, k=size % 30)) for size in range(2000)]
     texts += [f"a {chr(point)}b c{chr(point)}1 ." for point in range(0x800)] + ["x " + "y" * 5000]
 
     ids, bounds = BatchEncoder(tokenizer, ranks).encode(pa.array(texts))

@@ -16,7 +16,8 @@ TOXIC, COPY, TRIMMED, NEAR_COPY, CONTAMINATED, NO_TEXT, EMPTY = range(1001, 1008
 def folder(spark, tmp_path) -> str:
     random = Random(1)
     item = prose(random, 20)
-    texts = {at: prose(random, 200) + " groble" * 4 * (at % 5 == 0) for at in range(150)}
+    texts = {at: prose(random, random.randint(180, 220)) for at in range(150)}
+    texts |= {at: texts[at] + " groble" * 4 for at in range(0, 150, 5)}
     texts |= {
         TOXIC: f"{prose(random, 200)} groble groble groble groble",
         COPY: texts[1],
@@ -29,7 +30,7 @@ def folder(spark, tmp_path) -> str:
     docs = documents(spark, [*texts.items(), (None, "no id")], "contaminated", "n_lines_removed")
     tables = {
         "documents": docs.withColumn("n_chars", F.length("text").cast("long")),
-        "labels": table(spark, [(at, int(at % 5 == 0)) for at in range(150)], "doc_id long, toxic int"),
+        "labels": spark.range(150).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic"),
         "benchmark": table(spark, [(1, item)], "item_id long, text string"),
     }
     for name, rows in tables.items():
@@ -43,7 +44,8 @@ def test_each_stage_drops_its_own_cases_only(spark, folder):
     for _, stage in filters:
         kept = store(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        dropped.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
+        before, after = ({row.doc_id for row in rows.collect()} for rows in (docs, kept))
+        dropped.append(before - after)
         docs = kept
 
     assert dropped == [{TOXIC, *range(0, 150, 5)}, {COPY, None}, {NEAR_COPY}, {CONTAMINATED}]

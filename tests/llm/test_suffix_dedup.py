@@ -20,7 +20,8 @@ def without_repeats(texts: list[str | None], min_bytes: int) -> list[tuple[list,
             if data[at : at + min_bytes] in seen:
                 is_removed[at : at + min_bytes] = b"\1" * min_bytes
             seen.add(data[at : at + min_bytes])
-        runs = [list(run) for removed, run in groupby(range(len(data)), is_removed.__getitem__) if removed]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for removed, run in stretches if removed]
         kept = bytes(byte for byte, removed in zip(data, is_removed) if not removed)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
