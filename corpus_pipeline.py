@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. All but the last return the columns of their input.
-`sf_dir` is the folder that holds the tables `documents`, `labels` and `benchmark`.
+Each stage takes all that the one before it kept, and all but the last return the columns that they
+are given. `sf_dir` is the folder that holds the tables `documents`, `labels` and `benchmark`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, in pieces that have their place in a sequence of 2,048."""
-    return place_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID))
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    return place_pieces(pieces)
 
 
 STAGES = [
