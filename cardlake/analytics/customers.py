@@ -3,12 +3,12 @@
 The windows here run over months or distinct dates, so the calendar bounds them for any user.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import dated, month_number, month_start
 from cardlake.functions.flags import filled, has_error, is_charge, went_through
-from cardlake.functions.money import cents, from_cents
+from cardlake.functions.money import cents, excess_cents, from_cents
 from cardlake.schema import IDENTITY_FIELDS
 
 MONTHLY_GAP_DAYS = (28, 31)
@@ -53,20 +53,28 @@ def card_monthly_statements(transactions: DataFrame) -> DataFrame:
     usable = transactions.where(filled(*account) & F.isnotnull("amount"))
     charged = went_through() & (F.col("amount") > 0)
     refunded = went_through() & (F.col("amount") < 0)
+
+    def total(condition: Column, part: Column) -> Column:
+        return F.sum(F.when(condition, part).otherwise(0))
+
     months = (
         dated(usable.select(*IDENTITY_FIELDS).distinct())
         .groupBy(*account, month_start())
         .agg(
             F.count_if(charged).alias("charge_count"),
             F.count_if(has_error()).alias("failed_count"),
-            F.sum(F.when(charged, cents()).otherwise(0)).alias("charges"),
-            F.sum(F.when(refunded, -cents()).otherwise(0)).alias("refunds"),
+            (total(charged, cents()) + total(charged, excess_cents())).alias("charges"),
+            (total(refunded, -cents()) - total(refunded, excess_cents())).alias("refunds"),
+            total(went_through(), cents()).alias("net"),
+            total(went_through(), excess_cents()).alias("net_excess"),
         )
     )
     so_far = Window.partitionBy(*account).orderBy("month_start")
-    balance = F.sum(F.col("charges") - F.col("refunds")).over(so_far)
-    return months.withColumn("running_total", balance).withColumns(
-        {name: from_cents(name) for name in ("charges", "refunds", "running_total")}
+    balance = F.sum("net").over(so_far) + F.sum("net_excess").over(so_far)
+    return (
+        months.withColumn("running_total", balance)
+        .withColumns({name: from_cents(name) for name in ("charges", "refunds", "running_total")})
+        .drop("net", "net_excess")
     )
 
 
@@ -74,10 +82,11 @@ def recurring_charges(transactions: DataFrame, min_charges: int = 3) -> DataFram
     """Subscriptions: runs of equal charges by one merchant on one card, about a month apart.
 
     Only charges that went through count, each date once. Any gap outside MONTHLY_GAP_DAYS ends a
-    run, so a paused subscription shows as two.
+    run, so a paused subscription shows as two. `amount_cents` is null if it exceeds 64 bits.
     """
-    keys = ("card_number", "merchant_name", "amount_cents")
-    charges = dated(transactions.where(is_charge())).withColumn("amount_cents", cents())
+    keys = ("card_number", "merchant_name", "amount_cents", "excess")
+    amounts = {"amount_cents": cents(), "excess": excess_cents()}
+    charges = dated(transactions.where(is_charge())).withColumns(amounts)
     by_date = Window.partitionBy(*keys).orderBy("event_date")
     gap = F.datediff("event_date", F.lag("event_date").over(by_date))
     return (
@@ -92,5 +101,6 @@ def recurring_charges(transactions: DataFrame, min_charges: int = 3) -> DataFram
             F.count("*").alias("charge_count"),
         )
         .where(F.col("charge_count") >= min_charges)
-        .drop("run")
+        .withColumn("amount_cents", F.expr("IF(excess = 0, try_cast(amount_cents AS LONG), NULL)"))
+        .drop("run", "excess")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import dated, month_start
 from cardlake.functions.flags import filled
-from cardlake.functions.money import cents, from_cents, summed
+from cardlake.functions.money import from_cents, summed, total_cents
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import descending_ranks, highest_values
 from cardlake.storage.scratch import materialize
@@ -23,7 +23,7 @@ def top_merchants(transactions: DataFrame, top: int = 20) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.count("*").alias("transaction_count"),
-            F.coalesce(F.sum(cents()), F.lit(0)).alias("total_cents"),
+            F.coalesce(total_cents(), F.lit(0)).alias("total_cents"),
         )
     )
 
@@ -53,7 +53,7 @@ def merchant_monthly_growth(transactions: DataFrame) -> DataFrame:
     monthly = materialize(
         dated(transactions.where(filled("merchant_name") & F.isnotnull("amount")))
         .groupBy("merchant_name", month_start())
-        .agg(F.sum(cents()).alias("total"))
+        .agg(total_cents().alias("total"))
     )
     # One row per calendar month, and four-digit years have only 108,000 of them.
     whole_months = F.broadcast(monthly.groupBy("month_start").agg(F.sum("total").alias("whole")))

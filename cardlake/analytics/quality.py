@@ -68,10 +68,10 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
         F.min("kafka_timestamp").alias("first_seen"),
         F.max("kafka_timestamp").alias("last_seen"),
     )
-    parsed = parse_framed(mark_strings(F.col("layout")), "MAP<STRING, STRING>")
+    parsed = parse_framed(mark_strings(F.col("layout")), "MAP<STRING, STRING>", "end")
     return (
         layouts.withColumn("parsed", evaluated_once(parsed))
-        .select("*", F.inline(_last_entry_per_name(framed_object(F.col("parsed")))))
+        .select("*", F.inline(_last_entry_per_name(framed_object(F.col("parsed"), "end"))))
         .withColumn("field_name", F.substr("key", F.lit(2)))
         .withColumn("json_type", marked_value_type(F.col("value")))
         .groupBy("field_name", "json_type", _field_status().alias("field_status"))

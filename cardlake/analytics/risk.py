@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import DAY, dated, timed
 from cardlake.functions.flags import filled, has_error, is_fraud, is_labelled
-from cardlake.functions.money import activity, cents, from_cents, summed
+from cardlake.functions.money import activity, cents, excess_cents, from_cents, summed
 from cardlake.operators.joins import HotKeys, lookup
 from cardlake.operators.ordered import exact_percentile, ranked_values, with_preceding
 from cardlake.storage.scratch import materialize
@@ -110,7 +110,7 @@ def user_amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> Da
     stays small for the busiest user too.
     """
     purchases = transactions.where((F.col("amount") > 0) & filled("user_id")).select(
-        "delivery_id", "user_id", cents().alias("amount"), "is_fraud"
+        "delivery_id", "user_id", (cents() + excess_cents()).alias("amount"), "is_fraud"
     )
     fences = materialize(
         ranked_values(purchases, ["user_id"], "amount")
@@ -159,23 +159,27 @@ def amount_threshold_backtest(transactions: DataFrame) -> DataFrame:
     """For every amount that occurs: what the rule "flag from this amount up" flags and catches.
 
     Together the rows are the precision-recall curve of a plain amount limit, from which a limit can
-    be chosen. Only rows with an amount and a clear label take part.
+    be chosen. Only rows with an amount and a clear label take part. Cents beyond 64 bits count as
+    the highest or lowest threshold there is, and `caught_cents` beyond 64 bits are null.
     """
+    fitting = F.when(excess_cents() == 0, cents().try_cast("long"))
+    threshold = F.coalesce(fitting, F.sign("amount").cast("long") * (2**63 - 1))
     per_amount = (
         transactions.where(F.isnotnull("amount") & is_labelled())
-        .groupBy(cents().alias("threshold_cents"))
+        .groupBy(threshold.alias("threshold_cents"))
         .agg(F.count("*").alias("rows"), F.count_if(is_fraud()).alias("frauds"))
         .withColumn("descending", -F.col("threshold_cents"))
     )
     own = {
         "flagged_count": F.col("rows"),
         "caught_count": F.col("frauds"),
-        "caught_cents": F.col("frauds") * F.col("threshold_cents"),
+        "caught_cents": F.col("frauds") * F.col("threshold_cents").cast("decimal(19)"),
     }
     totals = {"all_frauds": F.col("frauds")}
     return (
         with_preceding(per_amount, [], "descending", sums=own, totals=totals)
         .withColumns({name: F.col(name) + value for name, value in own.items()})
+        .withColumn("caught_cents", F.col("caught_cents").try_cast("long"))
         .selectExpr(
             "threshold_cents",
             *own,

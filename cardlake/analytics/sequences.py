@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import DAY, HOUR, MINUTE, event_time, timed
 from cardlake.functions.flags import CHIP, SWIPE, filled, is_charge
-from cardlake.functions.money import cents, from_cents, summed
+from cardlake.functions.money import cents, excess_cents, from_cents, summed
 from cardlake.operators.joins import HotKeys
 from cardlake.operators.ordered import (
     BLOCK,
@@ -25,6 +25,7 @@ from cardlake.operators.ordered import (
 from cardlake.storage.scratch import materialize
 
 _INSTANT = ("user_id", "event_second")
+_WEIGHTS = ("uses", "cents", "excess")
 _CHARGE = ("card_number", "merchant_name", "amount")
 
 
@@ -38,7 +39,8 @@ def user_velocity(transactions: DataFrame) -> DataFrame:
 
     def uses_where(condition: Column) -> DataFrame:
         rows = timed(transactions.where(condition & filled("user_id")))
-        return rows.select("delivery_id", *_INSTANT, F.lit(1).alias("uses"), cents().alias("cents"))
+        weights = dict(zip(_WEIGHTS, (F.lit(1), cents(), excess_cents()), strict=True))
+        return rows.withColumns(weights).select("delivery_id", *_INSTANT, *weights)
 
     hot_users = HotKeys(transactions, ["user_id"])
     paced = _with_pace(uses_where(~hot_users.hold_row()), ["user_id"])
@@ -66,15 +68,15 @@ def _with_pace(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         {
             "count_1h": trailing("uses", HOUR),
             "count_24h": trailing("uses", DAY),
-            "amount_24h": from_cents(trailing("cents", DAY)),
+            "amount_24h": from_cents(trailing("cents", DAY) + trailing("excess", DAY)),
             "seconds_since_previous": second - F.max(second).over(up_to(group, 1)),
         }
-    ).drop("uses", "cents")
+    ).drop(*_WEIGHTS)
 
 
 def _with_pace_by_second(rows: DataFrame) -> DataFrame:
     """Work out the pace once per user and second, block by block, and hand it to the rows."""
-    seconds = materialize(rows.groupBy(*_INSTANT).agg(*summed("uses", "cents")))
+    seconds = materialize(rows.groupBy(*_INSTANT).agg(*summed(*_WEIGHTS)))
     # The previous transaction may lie any number of blocks back. It joins in without weight.
     by_block = Window.partitionBy("user_id").orderBy(BLOCK)
     last_before = (
@@ -85,7 +87,7 @@ def _with_pace_by_second(rows: DataFrame) -> DataFrame:
     )
     blocked = in_time_blocks(seconds, DAY).unionByName(last_before, allowMissingColumns=True)
     paced = _with_pace(blocked, ["user_id", BLOCK]).where(in_own_block()).drop(BLOCK)
-    return HotKeys(seconds, _INSTANT, count="uses").lookup(rows.drop("uses", "cents"), paced)
+    return HotKeys(seconds, _INSTANT, count="uses").lookup(rows.drop(*_WEIGHTS), paced)
 
 
 def rapid_state_changes(transactions: DataFrame, within: int = HOUR) -> DataFrame:

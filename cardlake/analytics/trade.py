@@ -20,10 +20,10 @@ from cardlake.functions.money import (
     BANDS,
     activity,
     amount_category,
-    cents,
     from_cents,
     percentage,
     summed,
+    total_cents,
 )
 from cardlake.functions.text import empty_as_null
 from cardlake.operators.enrich import written_hour
@@ -77,7 +77,7 @@ def top_cities_by_value(transactions: DataFrame, top: int = 10) -> DataFrame:
     cities = (
         transactions.where(filled("merchant_city") & F.isnotnull("amount"))
         .groupBy(*_CITY)
-        .agg(F.count("*").alias("transaction_count"), F.sum(cents()).alias("total_cents"))
+        .agg(F.count("*").alias("transaction_count"), total_cents().alias("total_cents"))
     )
     cities = materialize(cities)
     total = F.col("total_cents")

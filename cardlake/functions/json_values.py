@@ -1,8 +1,12 @@
 """Strict JSON on top of `from_json`: a value is one well-formed UTF-8 object, or it is nothing."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECRET = f"x{token_hex(8)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,21 +21,23 @@ _PLAIN_MEMBER = r"""(?x)
     ) (?= [,}] )"""
 
 
-def parse_framed(text: Column, object_type: str) -> Column:
+def parse_framed(text: Column, object_type: str, text_field: str) -> Column:
     """Parse JSON text as a struct or map type. `framed_object` takes the result out.
 
-    `from_json` stops at the end of the first value and ignores what follows. The text is
-    therefore put inside a frame whose last field is only reached when nothing else follows.
+    `from_json` stops at the end of the first value and ignores what follows. The text is therefore
+    put in an array before a marker, an object with a secret in its `text_field`. The array's name
+    is secret too, so text that closes the array can neither forge the marker nor open it again.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    frame_type = f"objects ARRAY<{object_type}>, complete BOOLEAN, broken STRING"
-    return F.from_json(framed, frame_type, _STRICT)
+    opening, closing = f'{{"{_SECRET}":[', f',{{"{text_field}":"{_SECRET}"}}]}}'
+    framed = F.concat(F.lit(opening), text, F.lit(closing))
+    return F.from_json(framed, f"{_SECRET} ARRAY<{object_type}>, broken STRING", _STRICT)
 
 
-def framed_object(frame: Column) -> Column:
+def framed_object(frame: Column, text_field: str) -> Column:
     """The object that `parse_framed` found, or null if the text was anything but one object."""
-    well_formed = frame["complete"] & frame["broken"].isNull() & (F.size(frame["objects"]) == 1)
-    return F.when(well_formed, F.get(frame["objects"], 0))
+    objects = frame[_SECRET]
+    well_formed = frame["broken"].isNull() & (F.get(objects, 1)[text_field] == _SECRET)
+    return F.when(well_formed, F.get(objects, 0))
 
 
 def utf8_text(value: Column) -> Column:

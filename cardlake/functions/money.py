@@ -10,6 +10,9 @@ BAND_LIMITS = {"Small": 50, "Medium": 500, "Large": 2000}
 TOP_BAND = "Very Large"
 BANDS = (*BAND_LIMITS, TOP_BAND)
 
+# The cents of a trillion such amounts still fit the 38 digits of a decimal sum.
+_EXACT_BELOW = "1e24D"
+
 
 def amount_category() -> Column:
     """The band of `amount`. A refund is 'Small'; a missing amount falls in the top band."""
@@ -21,15 +24,27 @@ def cents() -> Column:
     """`amount` in whole cents, half up, so that sums and ties do not depend on row order.
 
     Nearly every amount has two decimals and needs only a multiplication. The rest go through a
-    decimal, which is much slower but takes 1.005 as written and not as 1.00499...
+    decimal, which is much slower but takes 1.005 as written and not as 1.00499... An amount too
+    large for a decimal counts 0 here and is all `excess_cents`.
     """
     return F.expr(
-        """CASE WHEN abs(amount) < 1e13D AND rint(amount * 100) / 100 = amount
-                THEN bigint(rint(amount * 100))
-                ELSE bigint(CAST(amount AS DECIMAL(30, 2)) * 100) END"""
+        f"""CASE WHEN abs(amount) < 1e13D AND rint(amount * 100) / 100 = amount
+                 THEN CAST(bigint(rint(amount * 100)) AS DECIMAL(28))
+                 WHEN abs(amount) >= {_EXACT_BELOW} THEN 0
+                 ELSE CAST(CAST(amount AS DECIMAL(28, 2)) * 100 AS DECIMAL(28)) END"""
     )
 
 
+def excess_cents() -> Column:
+    """What `cents` cannot hold, as a double. It is added up apart, so it swamps no other amount."""
+    return F.expr(f"IF(abs(amount) >= {_EXACT_BELOW}, amount * 100, 0D)")
+
+
+def total_cents() -> Column:
+    """The aggregate for all cents, as a double that is rounded only after the adding."""
+    return F.sum(cents()) + F.sum(excess_cents())
+
+
 def from_cents(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value) / 100.0
 

@@ -16,8 +16,8 @@ from cardlake.storage.scratch import ScratchScope, materialize
 _FEATURES = {
     "f_hour": r"coalesce(string(try_cast(regexp_extract(time, r'^ *(\d\d?):', 1) AS INT)), '?')",
     "f_night": r"coalesce(time RLIKE r'^ *0?[0-4]:', false)",
-    "f_size": "coalesce(string(int(sign(amount) * ceil(2 * ln(1 + abs(amount))))), '?')",
-    "f_excess": "coalesce(floor(ln(greatest(amount, 20) / 20)), 0)",
+    "f_size": "ifnull(string(try_cast(sign(amount) * ceil(2 * ln(1 + abs(amount))) AS INT)), '?')",
+    "f_excess": "coalesce(floor(ln(least(greatest(amount, 20), 1e308D) / 20)), 0)",
     "f_card_use": "coalesce(lower(use_chip), '?')",
     "f_category": "coalesce(mcc, '?')",
     "f_failed": f"coalesce(errors <> '{NO}', false)",

@@ -42,8 +42,8 @@ def encode(records: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Replace `message_value` by the record fields, and turn `message_key` into text.
 
-    No message is lost. A missing or wrongly typed field is null, and a value that is not one
-    well-formed JSON object gives a row in which every field is null.
+    No message is lost. A missing or wrongly typed field is null, as is an amount too large for a
+    double. A value that is not one well-formed JSON object gives a row of null fields.
     """
     decoded = _with_fields(messages).withColumn("message_key", key_text())
     return decoded.drop("message_value", "_declared", "_loose")
@@ -95,13 +95,15 @@ def _with_fields(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("message_value"))
     salvaged = ", ".join(f"{_typed_field(name)} AS {name}" for name in RECORD_FIELDS)
+    loose = parse_framed(text, _LOOSE_RECORD, "source")
     return (
-        messages.withColumn("_declared", parse_framed(text, RECORD.simpleString()))
-        .withColumn("_declared", framed_object(F.col("_declared")))
-        .withColumn("_loose", F.when(F.isnull("_declared"), parse_framed(text, _LOOSE_RECORD)))
-        .withColumn("_loose", framed_object(F.col("_loose")))
+        messages.withColumn("_declared", parse_framed(text, RECORD.simpleString(), "source"))
+        .withColumn("_declared", framed_object(F.col("_declared"), "source"))
+        .withColumn("_loose", F.when(F.isnull("_declared"), loose))
+        .withColumn("_loose", framed_object(F.col("_loose"), "source"))
         # As a generator, inline keeps later filters from being rewritten into a parse per field.
         .selectExpr("*", f"inline(array(coalesce(_declared, struct({salvaged}))))")
+        .withColumn("amount", F.when(F.abs("amount") < float("inf"), F.col("amount")))
     )
 
 

@@ -39,11 +39,11 @@ def with_preceding(
     `position` is a column that is never null and seldom repeats within a key; rows that share one
     are taken in any order. On a key's first row `sums` are 0 and `maxima` are null. `totals` are
     sums over the whole key. `block` is a number that never falls as the position rises; by default
-    it cuts an integer position every 2^POSITION_BITS. The rows are read twice.
+    it cuts a numeric position every 2^POSITION_BITS. The rows are read twice.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     running = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    block = F.shiftright(position, POSITION_BITS) if block is None else block
+    block = F.floor(F.col(position) / 2**POSITION_BITS) if block is None else block
     blocked = rows.withColumns({BLOCK: block, **sums, **maxima, **totals})
 
     # One opening row per block stands for all earlier blocks. Its null position sorts first.
@@ -115,7 +115,7 @@ def up_to(keys: Sequence[str], seconds_back: int) -> WindowSpec:
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The histogram of an integer column per key: `value_rows`, `lower_rows` and `key_rows`."""
+    """The histogram of whole numbers per key: `value_rows`, `lower_rows` and `key_rows`."""
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows"))
     count = F.col("value_rows")
     return with_preceding(

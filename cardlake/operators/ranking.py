@@ -12,7 +12,7 @@ def highest_values(rows: DataFrame, column: str, count: int) -> Column:
 
 
 def descending_ranks(rows: DataFrame, column: str, rank: str) -> DataFrame:
-    """Each distinct value of an integer column, with 1 plus the number of rows above it."""
-    histogram = rows.groupBy(column).count().withColumn("_descending", F.bitwise_not(column))
+    """Each distinct value of a column of whole numbers, with 1 plus the number of rows above it."""
+    histogram = rows.groupBy(column).count().withColumn("_descending", -F.col(column))
     above = with_preceding(histogram, [], "_descending", sums={rank: F.col("count")})
     return above.select(column, (F.col(rank) + 1).alias(rank))
