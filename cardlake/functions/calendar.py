@@ -21,9 +21,12 @@ _HAS_REAL_DATE = """
 """
 _HAS_EXACT_TIME = r"time RLIKE r'^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z'"
 
-_EVENT_DATE = f"IF({_HAS_REAL_DATE}, make_date(year, month, day), NULL)"
+# As SQL text, for the rules by which tables are divided.
+ARRIVAL_DATE = f"date_from_unix_date(int(floor(unix_seconds(kafka_timestamp) / {DAY})))"
+EVENT_DATE = f"IF({_HAS_REAL_DATE}, make_date(year, month, day), NULL)"
+
 _EVENT_SECOND = f"""
-    unix_date({_EVENT_DATE}) * {DAY}L
+    unix_date({EVENT_DATE}) * {DAY}L
     + try_cast(substr(time, 1, 2) AS INT) * {HOUR}
     + try_cast(substr(time, 4, 2) AS INT) * {MINUTE}
     + try_cast(substr(time, 7, 2) AS INT)
@@ -32,7 +35,7 @@ _EVENT_SECOND = f"""
 
 def event_date() -> Column:
     """The transaction's date; null unless year (four digits), month and day form a real one."""
-    return F.expr(_EVENT_DATE)
+    return F.expr(EVENT_DATE)
 
 
 def event_second() -> Column:

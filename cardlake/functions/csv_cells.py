@@ -42,6 +42,18 @@ def is_whole_part_file_row(line: Column, width: int) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(comma_width(line) == width)
 
 
+def closes_its_quotes(line: Column) -> Column:
+    """Whether a line as Spark writes it, of any width, leaves no quote open."""
+    cell = f'(?:"{_BACKSLASHED}"|(?!"))[^,]*+'
+    return ~line.contains('"') | line.rlike(rf"(?s)^{cell}(?:,{cell})*+\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line whose inner quotes are doubled ends within a quoted cell."""
+    cell = f'(?:"{_DOUBLED}"|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"(?s)^{cell}(?:,{cell})*+\z")
+
+
 def comma_width(line: Column) -> Column:
     """The number of cells that a reader sees if it splits at every comma, quoted or not."""
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 _LAST_SPACE_CHARACTER = 0x3000
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_SPACE_CHARACTER + 1))))
 
-_INTEGER = r"^ *[+-]?\d+ *\z"
-_DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
+# A line feed, which only a cell that spans lines can hold, counts as a space.
+_INTEGER = r"^[ \n]*[+-]?\d+[ \n]*\z"
+_DECIMAL = r"^[ \n]*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?[ \n]*\z"
+_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def stripped(text: Column) -> Column:
@@ -29,6 +31,11 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
+def to_instant(text: Column) -> Column:
+    """An ISO date and time that names its offset from UTC, else null."""
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+
+
 def to_finite_number(text: Column) -> Column:
     """A finite decimal number without currency sign or thousands separator, else null."""
     number = text.try_cast("double")

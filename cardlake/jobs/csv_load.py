@@ -7,7 +7,14 @@ from pyspark.sql.types import StructType
 
 from cardlake.operators.joins import lookup
 from cardlake.schema import RECORD, TEXT_LINE
-from cardlake.sources.source_csv import REJECTED_LINE, SOURCE_FIELDS, SourceFiles, stamp_ingest
+from cardlake.sources.csv_records import whole_records
+from cardlake.sources.source_csv import (
+    REJECTED_LINE,
+    SOURCE_FIELDS,
+    SourceFiles,
+    split_by_outcome,
+    stamp_ingest,
+)
 from cardlake.storage.scratch import ScratchScope, materialize
 from cardlake.tables.table import Table
 
@@ -16,39 +23,65 @@ _LINE = ["file_name", "line_no"]
 ACCEPTED_LINE = StructType([*(TEXT_LINE[name] for name in _LINE), *RECORD])
 
 
-class CsvLoad:
-    """The tables `accepted` (typed records) and `quarantine` (bad lines) under one folder.
+class LineLoad:
+    """The tables `accepted` (typed rows) and `quarantine` (bad lines) under one folder.
 
     A third, `files`, names every file that a load has begun on. Only when one of those comes
     again are the stored lines read, so a load of new files costs nothing more as the tables grow.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.accepted = Table(spark, f"{folder}/accepted", ACCEPTED_LINE)
-        self.quarantine = Table(spark, f"{folder}/quarantine", REJECTED_LINE)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        accepted: StructType,
+        rejected: StructType = REJECTED_LINE,
+    ):
+        self.accepted = Table(spark, f"{folder}/accepted", accepted)
+        self.quarantine = Table(spark, f"{folder}/quarantine", rejected)
         self._files = Table(spark, f"{folder}/files", "file_name STRING")
 
-    def load(self, lines: DataFrame, now: datetime | None = None) -> None:
-        """Add the lines that are not stored yet. A line is known by its file name and number."""
-        with ScratchScope():
-            repeated_files = self._register(lines.select("file_name").distinct())
-            parsed = stamp_ingest(SourceFiles(lines).parsed(), now)
-            _add_new(self.accepted, parsed.where("reject_reason IS NULL"), repeated_files)
-            _add_new(self.quarantine, parsed.where("reject_reason IS NOT NULL"), repeated_files)
+    def add(self, files: DataFrame, parsed: DataFrame) -> None:
+        """Store the lines of `files` by their `reject_reason`, unless they are stored already.
 
-    def outcomes(self) -> DataFrame:
-        """Every loaded line: its `reject_reason`, or else its fields."""
-        both = self.accepted.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return both.select(*_LINE, "reject_reason", *SOURCE_FIELDS)
+        A line is known by its file name and number. It is parsed once, for both tables.
+        """
+        repeated_files = self._register(files)
+        columns = dict.fromkeys([*self.accepted.schema.names, *self.quarantine.schema.names])
+        accepted, rejected = split_by_outcome(parsed.select(*columns))
+        _add_new(self.accepted, accepted, repeated_files)
+        _add_new(self.quarantine, rejected, repeated_files)
 
     def _register(self, files: DataFrame) -> DataFrame | None:
         """Note the files, and return those that were noted before, if there are any."""
         known = self._files.read()
         self._files.append(files.join(known, "file_name", "anti"), rebalance=False)
+        self._files.compact()
         repeated = known.join(files, "file_name", "semi")
         return None if repeated.isEmpty() else materialize(repeated)
 
 
+class CsvLoad(LineLoad):
+    """Source files as typed records. With `multiline`, both tables also keep a `line_count`."""
+
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False):
+        self._extent = StructType.fromDDL("line_count LONG") if multiline else StructType()
+        schemas = (StructType([*each, *self._extent]) for each in (ACCEPTED_LINE, REJECTED_LINE))
+        super().__init__(spark, folder, *schemas)
+
+    def load(self, lines: DataFrame, now: datetime | None = None) -> None:
+        """Add the lines, or with `multiline` their records, that are not stored yet."""
+        with ScratchScope():
+            records = materialize(whole_records(lines)) if self._extent else lines
+            parsed = stamp_ingest(SourceFiles(records).parsed(), now)
+            self.add(records.select("file_name").distinct(), parsed)
+
+    def outcomes(self) -> DataFrame:
+        """Every loaded line: its `reject_reason`, or else its fields."""
+        both = self.accepted.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        return both.select(*_LINE, *self._extent.names, "reject_reason", *SOURCE_FIELDS)
+
+
 def _add_new(table: Table, rows: DataFrame, repeated_files: DataFrame | None) -> None:
     rows = rows.select(*table.schema.names)
     if repeated_files is not None:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -15,10 +16,11 @@ from cardlake.schema import BRONZE, COMMITTED_FILE
 from cardlake.sources.part_files import CommittedParts, write_part_files
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.storage.files import Storage
-from cardlake.storage.scratch import ScratchScope
+from cardlake.storage.scratch import ScratchScope, materialize
 
 logger = logging.getLogger(__name__)
 
+_MOST_RUNS = 10**8
 _TAKEN_FILES, _SUMMARY = "_taken/files", "_taken/run.json"
 _TEXT_ROW = StructType([StructField(name, StringType()) for name in BRONZE.names])
 
@@ -39,6 +41,9 @@ class IncrementalExport:
     A run's folder also holds the names of the part files that it took, under `_taken`. It is put
     together aside and appears in one rename, so rows and record never disagree: an interrupted
     run leaves nothing, and a repeated one finds nothing new.
+
+    Records are merged as a binary counter carries: run 12 also lists the files of runs 9 to 11,
+    and run 8 those of all before it. After n runs, at most log2(n) + 1 records name every file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,19 +57,20 @@ class IncrementalExport:
         `lines_of` is given those files and returns their lines, and any others it likes.
         """
         before = self.last_run()
-        new = committed.join(self.taken_files(), "file_name", "anti").groupBy("file_name")
+        records = _recording_runs(before.number)
+        new = committed.join(self._taken_by(records), "file_name", "anti").groupBy("file_name")
         new, taken = counting(new.agg(F.min("committed_at").alias("committed_at")))
 
         with ScratchScope(), self._storage.staging_folder(self.folder) as staging:
-            draft = f"{staging}/run"
-            new.write.parquet(f"{draft}/{_TAKEN_FILES}")
+            files, draft = materialize(new), f"{staging}/run"
             if not taken():
                 return ExportRun(before.number, 0, 0, before.export_rows)
-            files = self._taken_by([draft])
+            merged = self._taken_by(records - _recording_runs(before.number + 1))
+            files.unionByName(merged).hint("rebalance").write.parquet(f"{draft}/{_TAKEN_FILES}")
             added = write_part_files(CommittedParts(lines_of(files), files).whole_lines, draft)
             run = ExportRun(before.number + 1, taken(), added, before.export_rows + added)
             self._storage.create_text(f"{draft}/{_SUMMARY}", json.dumps(asdict(run)))
-            self._storage.move(draft, f"{self.folder}/run={run.number:08d}")
+            self._storage.move(draft, self._run_folder(run.number))
         logger.info("export run %d added %d rows from %d files", run.number, added, run.new_files)
         return run
 
@@ -74,34 +80,42 @@ class IncrementalExport:
         def recent_lines(new: DataFrame) -> DataFrame:
             oldest = new.agg(F.unix_seconds(F.min("committed_at"))).first()[0]
             since = datetime.fromtimestamp(oldest, UTC)
-            return read_text_files(self.spark, part_files, since).all_lines()
+            return read_text_files(self.spark, part_files, since, base_names=True).all_lines()
 
         return self.run(committed_files(self.spark, part_files), recent_lines)
 
     def last_run(self) -> ExportRun:
         """The last run that took any file; all zeros before the first."""
-        runs = self._run_folders()
-        if not runs:
+
+        def is_to_come(run: int) -> bool:
+            return not self._storage.exists(self._run_folder(run))
+
+        number = bisect_left(range(1, _MOST_RUNS), True, key=is_to_come)
+        if not number:
             return ExportRun(0, 0, 0, 0)
-        return ExportRun(**json.loads(self._storage.read_text(f"{runs[-1]}/{_SUMMARY}")))
+        summary = self._storage.read_text(f"{self._run_folder(number)}/{_SUMMARY}")
+        return ExportRun(**json.loads(summary))
 
     def taken_files(self) -> DataFrame:
         """The committed files that some run has taken, whether or not they gave it a row."""
-        return self._taken_by(self._run_folders())
+        return self._taken_by(_recording_runs(self.last_run().number))
 
     def read(self) -> DataFrame:
         """The export's rows, as text."""
-        runs = self._run_folders()
-        if not runs:
+        if not self.last_run().number:
             return no_rows(self.spark, _TEXT_ROW)
-        return self.spark.read.schema(_TEXT_ROW).csv(runs, header=True)
+        return self.spark.read.schema(_TEXT_ROW).csv(f"{self.folder}/run=*", header=True)
 
-    def _taken_by(self, runs: list[str]) -> DataFrame:
+    def _taken_by(self, runs: set[int]) -> DataFrame:
         if not runs:
             return no_rows(self.spark, COMMITTED_FILE)
-        records = (f"{run}/{_TAKEN_FILES}" for run in runs)
+        records = (f"{self._run_folder(run)}/{_TAKEN_FILES}" for run in runs)
         return self.spark.read.schema(COMMITTED_FILE).parquet(*records)
 
-    def _run_folders(self) -> list[str]:
-        names = self._storage.names(self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.startswith("run=")]
+    def _run_folder(self, number: int) -> str:
+        return f"{self.folder}/run={number:08d}"
+
+
+def _recording_runs(last: int) -> set[int]:
+    """The runs whose records together name the files of all runs up to `last`, each once."""
+    return {last >> bits << bits for bits in range(last.bit_length())}

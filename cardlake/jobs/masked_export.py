@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import empty_as_null
-from cardlake.tables.stored import store
+from cardlake.storage.plain_folder import publish_parquet
 
 _SHOWN_CHARACTERS = 4
 _UNCHANGED = ("year", "month", "day", "time", "amount", "merchant_name", "merchant_city", "mcc")
@@ -41,7 +41,7 @@ def token(spark: SparkSession, card: Column, secret: str) -> Column:
 
 
 def export_masked(transactions: DataFrame, path: str, secret: str) -> DataFrame:
-    """Replace the table at `path` by the transactions without card numbers, and read it back."""
+    """Replace the Parquet at `path` by the transactions without card numbers, and read it back."""
     card = empty_as_null(F.col("card_number"))
     rows = transactions.select(
         "delivery_id",
@@ -51,4 +51,4 @@ def export_masked(transactions: DataFrame, path: str, secret: str) -> DataFrame:
         *_UNCHANGED,
         "is_fraud",
     )
-    return store(rows, path)
+    return publish_parquet(rows, path, rebalance=False)

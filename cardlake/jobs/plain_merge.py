@@ -131,6 +131,6 @@ def merge_folder(
     Files that cannot be read are skipped, and stored in `reports/unreadable_files`.
     """
     with ScratchScope():
-        folder = read_text_files(spark, f"{source}/{PART_FILE_PATTERN}")
+        folder = read_text_files(spark, f"{source}/{PART_FILE_PATTERN}", base_names=True)
         report_findings("unreadable files", folder.unreadable, f"{reports}/unreadable_files")
         return PlainMerge(folder.lines).publish(target, reports, name)

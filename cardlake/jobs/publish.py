@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.joins import HotKeys
 from cardlake.operators.messages import encode
-from cardlake.sources.source_csv import SourceFiles, stamp_ingest, with_source_fields
+from cardlake.sources.csv_records import whole_records
+from cardlake.sources.source_csv import SourceFiles, stamp_ingest
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import Topic
 from cardlake.storage.scratch import ScratchScope, materialize
@@ -27,37 +28,43 @@ def publish_source_files(
     """
     with ScratchScope():
         source = SourceFiles(lines)
-        files = materialize(_lined_up(_with_first_faults(source)))
+        parsed = materialize(source.parsed().drop("line_text"))
+        files = materialize(_lined_up(_with_first_faults(parsed, source.headers)))
         refused = report_findings("refused files", _refusals(files), f"{reports}/refused_files")
-        rows = _sequenced(source.data_lines, files.where("fault IS NULL"))
-        topic.publish(encode(stamp_ingest(with_source_fields(rows), now)))
+        rows = _sequenced(parsed, files.where("fault IS NULL"))
+        topic.publish(encode(stamp_ingest(rows, now)))
     return refused
 
 
-def publish_folder(spark: SparkSession, pattern: str, topic: Topic, reports: str) -> DataFrame:
+def publish_folder(
+    spark: SparkSession, pattern: str, topic: Topic, reports: str, multiline: bool = False
+) -> DataFrame:
     """Publish the CSV files at a path or pattern, and return those that were not published.
 
-    Files that cannot be read are skipped, and stored in `reports/unreadable_files`.
+    Files that cannot be read are skipped, and stored in `reports/unreadable_files`. With
+    `multiline`, quoted cells may span lines.
     """
     with ScratchScope():
         folder = read_text_files(spark, pattern)
         path = f"{reports}/unreadable_files"
         unreadable = report_findings("unreadable files", folder.unreadable, path)
-        refused = publish_source_files(folder.lines, topic, reports)
+        lines = materialize(whole_records(folder.lines)) if multiline else folder.lines
+        refused = publish_source_files(lines, topic, reports)
     return refused.unionByName(unreadable, allowMissingColumns=True)
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
     """The files that publishing would refuse, each with its first bad `line_no` and `reason`."""
-    return _refusals(_with_first_faults(SourceFiles(lines)))
+    source = SourceFiles(lines)
+    return _refusals(_with_first_faults(source.parsed(), source.headers))
 
 
 def _refusals(files: DataFrame) -> DataFrame:
     return files.where("fault IS NOT NULL").select("file_name", "fault.*")
 
 
-def _with_first_faults(source: SourceFiles) -> DataFrame:
-    """Per file: its `places`, the number of its `last_line`, and its first `fault`, if any."""
+def _with_first_faults(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file: the number of its `last_line`, and its first `fault`, if any."""
     line_fault = """
         min(IF(reject_reason IS NULL, NULL, struct(
             first_line AS line_no,
@@ -65,14 +72,13 @@ def _with_first_faults(source: SourceFiles) -> DataFrame:
     """
     header_fault = "struct(0L AS line_no, 'header lacks ' || array_join(lacks, ', ') AS reason)"
     return (
-        source.parsed()
-        .groupBy("file_name", "reject_reason")
+        parsed.groupBy("file_name", "reject_reason")
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
         .groupBy("file_name")
         .agg(F.expr(line_fault).alias("fault"), F.max("last_line").alias("last_line"))
-        .join(source.headers, "file_name", "full")
+        .join(headers, "file_name", "full")
         .withColumn("fault", F.expr(f"IF(size(lacks) > 0, {header_fault}, fault)"))
-        .drop("lacks")
+        .drop("lacks", "places")
     )
 
 
@@ -84,10 +90,10 @@ def _lined_up(files: DataFrame) -> DataFrame:
 
 
 def _sequenced(data_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of `files`, with `places` and a unique `sequence` that follows each file's order.
+    """The lines of `files`, with a unique `sequence` that follows each file's order.
 
     The lanes take turns at the numbers, so they need not know of each other and no line is sorted.
     """
-    slots = files.select("file_name", "places", "lane", "lane_start")
+    slots = files.select("file_name", "lane", "lane_start")
     placed = HotKeys(files, ["file_name"], count="last_line").lookup(data_lines, slots)
     return placed.withColumn("sequence", F.expr(f"(lane_start + line_no) * {_LANES} + lane"))

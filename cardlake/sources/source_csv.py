@@ -68,6 +68,15 @@ class SourceFiles:
         return typed.withColumn("reject_reason", reason).drop("places")
 
 
+def split_by_outcome(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute parsed lines once: the accepted ones without their text, and the rejected ones."""
+    is_rejected = F.isnotnull("reject_reason")
+    columns = {"line_text": F.when(is_rejected, F.col("line_text")), "is_rejected": is_rejected}
+    stored = materialize(parsed.withColumns(columns), partition_by=["is_rejected"])
+    accepted, rejected = (stored.where(F.col("is_rejected") == value) for value in (False, True))
+    return accepted.drop("is_rejected", "line_text"), rejected.drop("is_rejected")
+
+
 def with_source_fields(lines: DataFrame) -> DataFrame:
     """Add the typed SOURCE_FIELDS to lines that have their file's `places`.
 

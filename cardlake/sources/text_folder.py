@@ -1,22 +1,27 @@
 """Text files as numbered lines, the form in which the CSV jobs take their input."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.frames import no_rows
+from cardlake.frames import no_rows, stacked
 from cardlake.schema import COMMITTED_FILE, TEXT_LINE
 from cardlake.storage.files import Storage
 from cardlake.storage.scratch import materialize
 
 _UNREADABLE_FILE = StructType().add("file_name", "string").add("reason", "string")
 
-# Bytes of a file that are in none of its lines: CR LF after each, and a byte order mark.
-_LINE_END_BYTES, _ORDER_MARK_BYTES = 2, 3
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+# Spark spells the start of a local file's address in more than one way.
+_LOCAL_PREFIX = r"^file:/*(?=/)"
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
 
 
 @dataclass(frozen=True)
@@ -34,77 +39,103 @@ class TextFolder:
         return self.lines
 
 
-def read_text_files(spark: SparkSession, pattern: str, since: datetime | None = None) -> TextFolder:
-    """Read a file, a folder or a pattern within one folder. Large files are read in parallel.
+def read_text_files(
+    spark: SparkSession,
+    pattern: str,
+    since: datetime | None = None,
+    base_names: bool = False,
+    line_end: str | None = None,
+) -> TextFolder:
+    """Read a file, a folder or a pattern. Large files are read in parallel.
+
+    A file is named by its full path, or with `base_names` by the last part of it; files that share
+    that are then unreadable. Files older than `since` are not opened. Lines end in CR, LF or both,
+    unless `line_end` is given.
 
     The text is copied to a work folder once, so that all later passes see the same lines even if
     the folder changes. A line's number is its place in its file split plus the lines in the
-    splits before; only those counts are ever sorted. Files older than `since` are not opened.
+    splits before; only those counts are ever sorted.
     """
     if not Storage(spark, pattern).count_matches(pattern):
         return TextFolder(no_rows(spark, TEXT_LINE), no_rows(spark, _UNREADABLE_FILE))
-    recent = {}
+    reader = spark.read
     if since is not None:
         just_before = since.astimezone(UTC) - timedelta(seconds=1)
-        recent = {"modifiedAfter": f"{just_before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
-
-    # Listed first: a file that appears in between then waits for the next run.
-    listed = spark.read.load(pattern, "binaryFile", **recent).select(_file_name(), "length")
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **recent)
-    copy = materialize(
-        reader.text(pattern).select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = materialize(_checked_splits(listed, copy))
-    lines = copy.join(splits.where("reason IS NULL"), ["file_name", "split_start"])
+        reader = reader.options(modifiedAfter=f"{just_before:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+
+    failed: set[str] = set()
+    copy = stacked(_copies(reader.text(pattern, lineSep=line_end), failed))
+    name = _file_name(F.col("address"), base_names)
+    splits = materialize(_checked_splits(copy, name))
+    lines = copy.join(splits.where("reason IS NULL"), ["address", "split_start"])
+    failures = spark.createDataFrame(pa.table({"address": pa.array(failed, pa.string())}))
     return TextFolder(
         lines.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*TEXT_LINE.names),
-        splits.where("reason IS NOT NULL").select(*_UNREADABLE_FILE.names).distinct(),
+        failures.select(name, F.lit("read_error").alias("reason")).union(
+            splits.where("reason IS NOT NULL").select(*_UNREADABLE_FILE.names).distinct()
+        ),
     )
 
 
 def committed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files (COMMITTED_FILE) that a streaming sink has committed to a folder.
+    """The files (COMMITTED_FILE) that a streaming sink has committed to a folder, by base name.
 
     Spark lists such a folder from the sink's own log. No file is opened.
     """
     if not Storage(spark, folder).exists(folder):
         return no_rows(spark, COMMITTED_FILE)
+    name = _file_name(F.col("_metadata.file_path"), base_name=True)
     listed = spark.read.load(folder, "binaryFile")
-    return listed.select(_file_name(), "modificationTime").toDF(*COMMITTED_FILE.names)
+    return listed.select(name, "modificationTime").toDF(*COMMITTED_FILE.names)
 
 
-def _file_name() -> Column:
-    """Spark gives the name as in a URI, where a space is %20 but a plus is itself."""
-    name = F.col("_metadata.file_name")
-    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name")
+def _copies(text: DataFrame, failed: set[str], depth: int = 0) -> Iterator[DataFrame]:
+    """Stored copies of the files that can be read to their end. The others are added to `failed`.
 
-
-def _checked_splits(listed: DataFrame, copy: DataFrame) -> DataFrame:
-    """Per file split: the `shift` from read order to line number, and its file's fault, if any.
-
-    Spark skips the rest of a split after a read error, which shows as bytes unaccounted for.
+    Reads are strict, so Spark retries a passing fault and no file is taken in part. After a lasting
+    one the remaining files go on in two halves, so that many bad files cost only a few passes.
     """
-    splits = copy.groupBy("file_name", "split_start").agg(
+    address = F.col("_metadata.file_path")
+    try:
+        yield materialize(
+            text.select(
+                address.alias("address"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("read_order"),
+                F.col("value").alias("line_text"),
+            )
+        )
+    except (Py4JJavaError, PySparkException) as error:
+        named = _FAILED_FILE.search(str(error))
+        if not named or (bad := re.sub(_LOCAL_PREFIX, "", named[1])) in failed:
+            raise
+        failed.add(bad)
+        path = F.regexp_replace(address, _LOCAL_PREFIX, "")
+        for half in (0, 1):
+            in_half = (path != bad) & (F.getbit(F.xxhash64(path), F.lit(depth)) == half)
+            yield from _copies(text.where(in_half), failed, depth + 1)
+
+
+def _file_name(address: Column, base_name: bool) -> Column:
+    """Spark gives an address as a URI, where a space is %20 but a plus is itself."""
+    name = F.regexp_replace(address, ".*/" if base_name else _LOCAL_PREFIX, "")
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _checked_splits(copy: DataFrame, file_name: Column) -> DataFrame:
+    """Per file split: the `shift` from read order to line number, and its file's fault, if any."""
+    splits = copy.groupBy("address", "split_start").agg(
         F.min("read_order").alias("first_read"),
         F.count("*").alias("line_count"),
-        F.sum(F.octet_length("line_text") + _LINE_END_BYTES).alias("most_bytes"),
         F.bool_and(F.is_valid_utf8("line_text")).alias("is_utf8"),
     )
     file = Window.partitionBy("file_name")
     lines_before = F.sum("line_count").over(file.orderBy("split_start")) - F.col("line_count")
-    most_bytes = F.sum("most_bytes").over(file) + _ORDER_MARK_BYTES
-    cut_short = (most_bytes < F.col("length")) & ~F.col("file_name").rlike(_COMPRESSED)
-    reason = F.when(most_bytes.isNull() | cut_short, "read_error")
-    reason = reason.when(~F.bool_and("is_utf8").over(file), "not_utf8")
-    return (
-        listed.where("length > 0")
-        .join(splits, "file_name", "left")
-        .withColumns({"shift": lines_before - F.col("first_read"), "reason": reason})
-        .select("file_name", "split_start", "shift", "reason")
+    reason = F.when(F.min("address").over(file) != F.max("address").over(file), "repeated_name")
+    return splits.select("*", file_name).select(
+        "address",
+        "split_start",
+        "file_name",
+        (lines_before - F.col("first_read")).alias("shift"),
+        reason.when(~F.bool_and("is_utf8").over(file), "not_utf8").alias("reason"),
     )

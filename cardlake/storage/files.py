@@ -1,15 +1,14 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Storage:
     """The file system that holds `location`. Paths are given in full, as text."""
@@ -51,14 +50,13 @@ class Storage:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> "OwnPath":
-        """Write a small file that appears whole or not at all. It must not exist yet."""
+    def create_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Write a small file that appears whole or not at all. It must be new unless `replace`."""
         draft = OwnPath(self, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
         with draft.removed_on_failure():
             with closing(self._fs.create(self._path(draft.path), False)) as stream:
                 stream.write(text.encode())
-            self.move(draft.path, path)
-        return OwnPath(self, path)
+            (self.replace_file if replace else self.move)(draft.path, path)
 
     def pinned_text(self, path: str, first_value: Callable[[], str]) -> str:
         """The content of a small file, which is created with `first_value` if it is missing."""
@@ -100,14 +98,6 @@ class Storage:
         self._fs.concat(first, self._array(self._path, others))
         self.move(parts[0], target)
 
-    def copy_joined(self, parts: Sequence[str], target: str) -> None:
-        """Copy files, in order, into a new one. The bytes stream through this process."""
-        copy_bytes = self._hadoop_class("io.IOUtils").copyBytes
-        with closing(self._fs.create(self._path(target), False)) as joined:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as stream:
-                    copy_bytes(stream, joined, _COPY_BUFFER_BYTES, False)
-
     def new_folder(self, parent: str, label: str) -> "OwnPath":
         """A folder name under `parent` that nothing else uses."""
         return OwnPath(self, f"{parent}/{label}-{uuid4().hex}")
@@ -171,3 +161,33 @@ class OwnPath:
         except BaseException:
             self.remove()
             raise
+
+
+class OwnFolders:
+    """The folders that this process wrote under one path, until they are retired and removed."""
+
+    def __init__(self) -> None:
+        self._parents: dict[str, OwnPath] = {}
+        self._retired_at: dict[str, float] = {}
+
+    @staticmethod
+    @cache
+    def under(path: str) -> "OwnFolders":
+        return OwnFolders()
+
+    def add(self, parent: OwnPath, names: Iterable[str]) -> None:
+        """Note the subfolders of `parent`, each by a name that ends in its own."""
+        self._parents |= dict.fromkeys(names, parent)
+
+    def retire(self, names: Iterable[str]) -> None:
+        """Note that folders are no longer needed. Those of other processes are ignored."""
+        self._retired_at |= dict.fromkeys(self._parents.keys() & names, time.monotonic())
+
+    def remove_retired(self, after_seconds: float) -> None:
+        """Remove the folders retired that long ago, and each parent with its last subfolder."""
+        due = time.monotonic() - after_seconds
+        for name in [name for name, moment in self._retired_at.items() if moment <= due]:
+            del self._retired_at[name]
+            parent = self._parents.pop(name)
+            is_shared = parent in self._parents.values()
+            (parent.child(name.rpartition("/")[2]) if is_shared else parent).remove()

@@ -1,5 +1,6 @@
 """Working space that every executor can reach, and that survives the loss of any of them."""
 
+from collections.abc import Sequence
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -39,13 +40,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a work folder and read them from there.
 
     That cuts their lineage, and tells Spark their true size before it plans a join with them.
+    A filter on the columns in `partition_by` then reads only the rows that it keeps.
     """
     path = new_work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

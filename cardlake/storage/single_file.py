@@ -7,12 +7,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.frames import counting
+from cardlake.frames import counting, stacked
 from cardlake.storage.files import Storage
 
-# Up to this size, copying the parts in one go is quicker than starting tasks for them.
-DIRECT_COPY_BYTES = 128 << 20
-
 
 def publish_lines(lines: DataFrame, header: str, folder: str, name: str) -> int:
     """Write `header`, then `line_text` in order of `file_name` and `line_no`, as one UTF-8 file.
@@ -40,18 +37,26 @@ def _task_number(part_name: str) -> int:
 
 
 def _join_files(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Join files in order. No single process handles more than DIRECT_COPY_BYTES or one part."""
+    """Join files in order, in the best way that the file system has. Only tasks copy bytes."""
     storage = Storage(spark, target)
     sizes = {part: size for part in parts if (size := storage.size(part))}
-    if sum(sizes.values()) <= DIRECT_COPY_BYTES:
-        storage.copy_joined(list(sizes), target)
+    if storage.can_relink():
+        storage.relink(list(sizes), target)
     elif storage.is_mounted:
+        # Tasks have just written the parts there, so the mount is one that they share.
         mounted = {storage.mounted_path(part): size for part, size in sizes.items()}
         _copy_in_parallel(spark, mounted, storage.mounted_path(target))
-    elif storage.can_relink():
-        storage.relink(list(sizes), target)
     else:
-        raise OSError("this file system cannot join so large a file; export a folder instead")
+        _stream_in_one_task(spark, list(sizes), target)
+
+
+def _stream_in_one_task(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Where a file can only be written from start to end, one task reads the parts in turn."""
+    storage, folder = Storage(spark, target), f"{target}-task"
+    lines = stacked(spark.read.text(part, lineSep="\n") for part in parts)
+    lines.coalesce(1).write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    (name,) = storage.names(folder)
+    storage.move(f"{folder}/{name}", target)
 
 
 def _copy_in_parallel(spark: SparkSession, sizes: Mapping[str, int], target: str) -> None:
