@@ -15,9 +15,8 @@ from cardlake.functions.calendar import arrived_before, first_day_of, month_numb
 from cardlake.operators.enrich import enrich
 from cardlake.schema import BRONZE, DELIVERY
 from cardlake.session import changed_settings
-from cardlake.tables.partitioning import Partitioning
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.partitioning import by_month
+from cardlake.tables.table import Batch, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -37,7 +36,7 @@ class MonthlyBronze:
     """Enriched deliveries. Loads do not shuffle; `compact` tidies their files afterwards."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, SCHEMA, Partitioning.by_month(F.col("arrival_month")))
+        self.table = Table(spark, path, SCHEMA, by_month("arrival_month"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -55,29 +54,8 @@ class MonthlyBronze:
         self.table.replace(self._rows(deliveries), partitions, rebalance=False)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each month that has more files than its size needs.
-
-        Each task packs a run of small files into a large one, so nothing is shuffled. The new
-        files take over in one commit, after their rows have been counted.
-        """
-        wanted = {
-            month: files
-            for month in self.table.partitions()
-            if (files := ceil(self.table.size(month) / target_bytes)) < self.table.file_count(month)
-        }
-        if not wanted:
-            return
-        expected = self._rows_per_month(self.table.read(wanted))
-
-        def same_rows(rewritten: DataFrame) -> None:
-            found = self._rows_per_month(rewritten)
-            if found != expected:
-                raise RowCountError(f"compaction read {expected} but wrote {found}")
-
-        # Otherwise a union gives all the months that need just one file to the same task.
-        with changed_settings(self.table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-            packed = (self.table.read([month]).coalesce(files) for month, files in wanted.items())
-            self.table.replace(stacked(packed), wanted, rebalance=False, verify=same_rows)
+        """Rewrite each month that has more files than its size needs."""
+        pack_small_files(self.table, target_bytes)
 
     def files_per_month(self) -> dict[date, int]:
         """The number of data files that hold each arrival month."""
@@ -89,6 +67,29 @@ class MonthlyBronze:
         dated = enrich(deliveries).withColumn("arrival_month", utc_month("kafka_timestamp"))
         return dated.select(*SCHEMA.names)
 
-    @staticmethod
-    def _rows_per_month(rows: DataFrame) -> dict[date, int]:
-        return dict(rows.groupBy("arrival_month").count().collect())
+
+def pack_small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each partition of a table that has more files than its size needs.
+
+    Each task packs a run of small files into a large one, so nothing is shuffled. The new files
+    take over in one commit, after their rows have been counted.
+    """
+
+    def rows_per_partition(rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(F.expr(f"bigint({table.partitioning})")).count().collect())
+
+    def same_rows(rewritten: DataFrame) -> None:
+        expected, found = map(rows_per_partition, (table.read(wanted), rewritten))
+        if found != expected:
+            raise RowCountError(f"compaction read {expected} but wrote {found}")
+
+    wanted = {
+        partition: files
+        for partition in table.partitions()
+        if (files := ceil(table.size(partition) / target_bytes)) < table.file_count(partition)
+    }
+    if wanted:
+        # Otherwise a union gives all the partitions that need just one file to the same task.
+        with changed_settings(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            packed = (table.read([number]).coalesce(files) for number, files in wanted.items())
+            table.replace(stacked(packed), wanted, rebalance=False, verify=same_rows)

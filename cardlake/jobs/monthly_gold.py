@@ -1,28 +1,32 @@
-"""Gold totals refreshed by a batch job, one arrival month at a time: by upsert, or by append."""
+"""Gold totals kept by a batch job: all at once, or month by month by upsert or by append."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.analytics.gold import MERCHANT_PERFORMANCE
-from cardlake.frames import stacked
+from cardlake.analytics.gold import ANALYSES, MERCHANT_PERFORMANCE
 from cardlake.functions.calendar import arrived_before, first_day_of, month_number, utc_month
 from cardlake.functions.money import ACTIVITY, activity, summed
-from cardlake.storage.files import Storage
-from cardlake.storage.scratch import ScratchScope, new_work_folder
+from cardlake.storage.scratch import ScratchScope, materialize
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.merge import accumulate
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch, Table
 
 _WRITER = "arrival month"
 
 
+def rebuild_gold(bronze: DataFrame, folder: str) -> None:
+    """Replace each of the six gold tables in a folder by its analysis of all of bronze."""
+    for name, analysis in ANALYSES.items():
+        totals = analysis(bronze)
+        table = KeyedTable(bronze.sparkSession, f"{folder}/{name}", totals.schema, analysis.keys)
+        table.replace(totals)
+
+
 def _not_yet_in(table: Table, transactions: DataFrame) -> DataFrame:
     """The rows of the months after the table's last, so that a refresh skips the older files."""
-    last_month = table.batches(table.version).get(_WRITER)
+    last_month = table.last_batch(_WRITER)
     if last_month is None:
         return transactions
     return transactions.where(~arrived_before(first_day_of(last_month + 1)))
@@ -35,28 +39,25 @@ def _for_each_month(
     apply: Callable[[DataFrame, Batch], None],
 ) -> None:
     """Hand each arrival month's totals per key to `apply`, in order, after one pass over all."""
-    spark = transactions.sparkSession
     month = utc_month("kafka_timestamp").alias("batch_month")
     totals = transactions.groupBy(month, *keys).agg(*activity(total))
     with ScratchScope():
-        scratch = new_work_folder(spark, "monthly_totals")
-        totals.write.partitionBy("batch_month").parquet(scratch)
-        stored = spark.read.schema(totals.schema).parquet(scratch)
-        for folder in Storage(spark, scratch).names(scratch):
-            first_day = date.fromisoformat(folder.partition("=")[2])
+        stored = materialize(totals, partition_by=["batch_month"])
+        for (first_day,) in sorted(stored.select("batch_month").distinct().collect()):
             batch = Batch(_WRITER, month_number(first_day))
             apply(stored.where(F.col("batch_month") == first_day), batch)
 
 
 class MerchantTotals:
-    """Running totals per merchant, upserted month by month. Every version is kept."""
+    """Running totals per merchant, upserted month by month. `history` keeps each month's."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "merchant_name STRING, merchant_city STRING, mcc STRING, transaction_count LONG,"
             " total_amount DOUBLE, fraud_count LONG, first_month DATE, last_month DATE"
         )
-        self.table = KeyedTable(spark, path, schema, MERCHANT_PERFORMANCE.keys, keep_versions=None)
+        self.table = KeyedTable(spark, path, schema, MERCHANT_PERFORMANCE.keys)
+        self.history = Table(spark, f"{path}/history", f"{schema}, batch_month DATE")
 
     def refresh(self, transactions: DataFrame) -> None:
         """Apply the months after the last one applied. Each month must be given complete."""
@@ -69,23 +70,21 @@ class MerchantTotals:
         def upsert(totals: DataFrame, batch: Batch) -> None:
             dated = totals.withColumn("first_month", F.col("batch_month"))
             partials = dated.withColumnRenamed("batch_month", "last_month")
-            accumulate(self.table, partials, combine, batch)
+            accumulate(self.table, partials, combine, batch, check_keys=True)
+            state = self.table.read().withColumn("batch_month", F.lit(first_day_of(batch.number)))
+            self.history.append(state, batch, rebalance=False)
 
-        new_rows = _not_yet_in(self.table, transactions)
+        new_rows = _not_yet_in(self.history, transactions)
         _for_each_month(new_rows, self.table.keys, "total_amount", upsert)
 
     def versions(self) -> DataFrame:
         """The table after each `batch_month`, with what that batch did to each row."""
-        stages = [self.table.read(()).withColumn("batch_month", F.lit(None).cast("date"))]
-        for version in range(1, self.table.version + 1):
-            month = F.lit(first_day_of(self.table.batches(version)[_WRITER]))
-            stages.append(self.table.read(version=version).withColumn("batch_month", month))
         action = (
             F.when(F.col("first_month") == F.col("batch_month"), "inserted")
             .when(F.col("last_month") == F.col("batch_month"), "replaced")
             .otherwise("kept")
         )
-        return stacked(stages).select(
+        return self.history.read().select(
             "batch_month", *self.table.keys, *ACTIVITY, action.alias("upsert_action")
         )
 
@@ -96,17 +95,21 @@ class UserTotalsLog:
     _MEASURES = ("transaction_count", "total_spent", "fraud_count")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "batch_month DATE, user_id STRING, transaction_count LONG, total_spent DOUBLE,"
-            " fraud_count LONG"
-        )
-        self.table = Table(spark, path, schema)
+        totals = "user_id STRING, transaction_count LONG, total_spent DOUBLE, fraud_count LONG"
+        self.table = Table(spark, path, f"batch_month DATE, {totals}")
+        self._latest = KeyedTable(spark, f"{path}/latest", totals, ["user_id"])
 
     def refresh(self, transactions: DataFrame) -> None:
-        """Append the months after the last one appended. Each month must be given complete."""
+        """Append the months after the last one appended. Each month must be given complete.
+
+        A month is added to a table of each user's latest totals, so the log itself is never read.
+        """
 
         def append(totals: DataFrame, batch: Batch) -> None:
-            self.table.append(self._running_totals(totals), batch, rebalance=False)
+            accumulate(self._latest, totals.drop("batch_month"), summed(*self._MEASURES), batch)
+            running = self._latest.read_matching(totals)
+            dated = running.withColumn("batch_month", F.lit(first_day_of(batch.number)))
+            self.table.append(dated, batch, rebalance=False)
 
         _for_each_month(_not_yet_in(self.table, transactions), ["user_id"], "total_spent", append)
 
@@ -114,15 +117,3 @@ class UserTotalsLog:
         """All rows, with `is_current` on each user's latest."""
         latest = F.max("batch_month").over(Window.partitionBy("user_id"))
         return self.table.read().withColumn("is_current", F.col("batch_month") == latest)
-
-    def _running_totals(self, month_totals: DataFrame) -> DataFrame:
-        """Add to each new row the stored row before it. A user has at most one row a month."""
-        with_previous = Window.partitionBy("user_id").orderBy("batch_month").rowsBetween(-1, 0)
-        new = month_totals.withColumn("is_new", F.lit(True))
-        return (
-            self.table.read()
-            .unionByName(new, allowMissingColumns=True)
-            .withColumns({name: F.sum(name).over(with_previous) for name in self._MEASURES})
-            .where("is_new")
-            .drop("is_new")
-        )

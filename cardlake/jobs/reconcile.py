@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.analytics.gold import Analysis, exact_distinct
+from cardlake.storage.plain_folder import publish_parquet
 from cardlake.storage.scratch import ScratchScope, materialize
-from cardlake.tables.stored import store
 from cardlake.tables.table import Table
 
 _FINDING = """
@@ -48,7 +48,7 @@ def reconcile_gold(
     has_distinct = set(analysis.distinct) <= set(gold.schema.names)
     with ScratchScope():
         truth = materialize(analysis(bronze, exact_distinct if has_distinct else None))
-        findings = store(check_gold(gold.read(), truth, analysis), report_path)
+        findings = publish_parquet(check_gold(gold.read(), truth, analysis), report_path)
 
         def check_again(repaired: DataFrame) -> None:
             fault = check_gold(repaired, truth, analysis).where("finding <> 'ok'").first()
@@ -56,5 +56,5 @@ def reconcile_gold(
                 raise RuntimeError(f"the repair of {gold.path} would leave {fault}")
 
         if not findings.where("finding <> 'ok'").isEmpty():
-            gold.replace(truth, rebalance=False, verify=check_again)
+            gold.replace(truth, verify=check_again)
     return findings

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import event_date, utc_month
 from cardlake.operators.joins import HotKeys, join_by_key
-from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.partitioning import by_month
 from cardlake.tables.table import Table
 
 CARD = ("user_id", "card_number")
@@ -51,8 +51,7 @@ class StarSchema:
             Dimension(spark, f"{folder}/dim_merchant", "merchant_key", MERCHANT),
             Dimension(spark, f"{folder}/dim_card", "card_key", CARD),
         )
-        by_month = Partitioning.by_month(F.col("arrival_month"))
-        self.facts = Table(spark, f"{folder}/fact_transaction", _FACT, by_month)
+        self.facts = Table(spark, f"{folder}/fact_transaction", _FACT, by_month("arrival_month"))
 
     def load(self, deliveries: DataFrame) -> None:
         """Add new members, then new facts. A load can be repeated, also after an interruption."""

@@ -1,7 +1,6 @@
 """A folder that holds the input of every job as Parquet tables."""
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,14 +8,6 @@ from pyspark.sql.types import StructType
 from cardlake.schema import COMMITTED_FILE, DELIVERY, TEXT_LINE
 from cardlake.sources.file_streams import parquet_stream
 from cardlake.sources.topics import FolderTopic
-from cardlake.storage.files import Storage
-
-_DAILY_PARTITIONS_FROM_BYTES = 1 << 30
-_MOST_PARTITION_DAYS = 32
-
-# Spark cuts files into tasks of at least 4 MB, but far less compressed JSON keeps a core busy.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_MESSAGE_BYTES_PER_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -34,11 +25,8 @@ class Dataset:
         return parquet_stream(self.spark, self._path("card_transactions"), DELIVERY)
 
     def topic(self) -> FolderTopic:
-        """The transaction messages. A small topic is dealt out, so that more cores decode it."""
-        size, cores = self._size("txn_messages"), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MESSAGE_BYTES_PER_TASK)
-        is_worth_it = tasks > 1 and size < tasks * _SMALLEST_SPLIT_BYTES / 2
-        return FolderTopic(self._path("txn_messages"), tasks=tasks if is_worth_it else None)
+        """The transaction messages."""
+        return FolderTopic(self._path("txn_messages"))
 
     def messages(self) -> DataFrame:
         return self.topic().read(self.spark)
@@ -55,14 +43,6 @@ class Dataset:
         """The files that the CSV consumer committed to that folder. Entries may repeat."""
         return self._read("export_commit_log", COMMITTED_FILE)
 
-    def partition_days(self) -> int:
-        """A partition width for tables derived from the transactions that avoids tiny files."""
-        days = ceil(_DAILY_PARTITIONS_FROM_BYTES / max(self._size("card_transactions"), 1))
-        return min(days, _MOST_PARTITION_DAYS)
-
-    def _size(self, name: str) -> int:
-        return Storage(self.spark, self.folder).size(self._path(name))
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

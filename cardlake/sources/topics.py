@@ -24,8 +24,8 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10",
 }
 
-# A busy key makes its partition much larger than the others. This cuts it into several tasks.
-CONSUMER_OPTIONS = {"maxRecordsPerPartition": "500000"}
+# A busy key's partition is cut into several tasks, and a long backlog into several batches.
+CONSUMER_OPTIONS = {"maxRecordsPerPartition": "500000", "maxOffsetsPerTrigger": "1000000000"}
 
 
 class Topic(Protocol):
@@ -109,15 +109,11 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files in a folder. It takes one publisher at a time.
-
-    `tasks` deals each batch out over that many tasks, for files too few to occupy the cores.
-    """
+    """Messages as Parquet files in a folder. It takes one publisher at a time."""
 
     path: str
     limit: BatchLimit = DEFAULT_LIMIT
     partitions: int = 12
-    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
@@ -129,7 +125,7 @@ class FolderTopic:
         if skipped := self._pinned_start(spark, checkpoint, start):
             cases = " ".join(f"WHEN {part} THEN kafka_offset > {last}" for part, last in skipped)
             messages = messages.where(f"CASE kafka_partition {cases} ELSE true END")
-        return messages.repartition(self.tasks, "kafka_offset") if self.tasks else messages
+        return messages
 
     def publish(self, messages: DataFrame) -> None:
         """Offsets follow from `sequence`, so nothing is shuffled and no user loads one task.

@@ -11,8 +11,7 @@ from cardlake.operators.ordered import BLOCK, in_own_block, in_time_blocks, near
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 from cardlake.tables.keyed import KeyedTable
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch, Table
 
 BURST_SPAN, BURST_USES = 10 * MINUTE, 3
 RETRY_WAIT = 5 * MINUTE
@@ -55,9 +54,10 @@ def start_card_bursts(
     """
     spark, name = transactions.sparkSession, "card_bursts"
     rows = on_time(transactions.where(filled("card_number"))).select(*_USE)
-    past_uses = Table(spark, at.table("card_uses"), rows.schema, by_event_second(partition_days))
+    by_day = by_event_second(partition_days)
+    past_uses = Table(spark, at.table("card_uses"), rows.schema, by_day)
     alert_schema = "card_number STRING, event_second LONG, use_count LONG, burst_start TIMESTAMP"
-    alerts = KeyedTable(spark, at.table(name), alert_schema, _USE)
+    alerts = KeyedTable(spark, at.table(name), alert_schema, _USE, by_day)
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
         if past_uses.has_applied(batch):
@@ -72,6 +72,7 @@ def start_card_bursts(
                 uses = both.groupBy(*_USE).agg(F.bool_and("is_new").alias("is_new"))
             alerts.upsert(bursts(uses), check_keys=False)
             past_uses.append(new_uses, batch)
+        past_uses.compact()
 
     def read() -> DataFrame:
         return alerts.read().select("card_number", event_time(), "use_count", "burst_start")
@@ -114,6 +115,7 @@ def start_retry_matching(
             retries = successes.read(periods | {period + 1 for period in periods})
             matched = nearest_in_time(failed, retries, _ATTEMPT, RETRY_WAIT, forward=True)
             failures.upsert(matched, batch, check_keys=False)
+        successes.compact()
 
     def read() -> DataFrame:
         return failures.read().select(

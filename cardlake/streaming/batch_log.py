@@ -1,14 +1,18 @@
 """A table that says what each stream did with each batch."""
 
 import logging
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Condition, Lock
+from datetime import UTC, datetime
+from threading import Condition, RLock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQueryListener
 
+from cardlake.tables.partitioning import by_days
 from cardlake.tables.table import Table
 
 logger = logging.getLogger(__name__)
@@ -19,6 +23,7 @@ _ENTRY = (
     "stream_name STRING, batch_id BIGINT, outcome STRING, rows_written BIGINT, error STRING,"
     " logged_at TIMESTAMP"
 )
+_FLUSH_SECONDS = 60
 _EVENT_WAIT_SECONDS = 60
 
 
@@ -33,29 +38,45 @@ def announce(
 
 
 class BatchLog:
-    """One entry per attempt at a batch. A batch that failed and was replayed has several."""
+    """One entry per attempt at a batch. A batch that failed and was replayed has several.
+
+    Entries are gathered and stored together: once a minute, on a failure, and by `flush`.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _ENTRY)
-        self._lock = Lock()
+        self._table = Table(spark, path, _ENTRY, by_days("unix_seconds(logged_at)", 1))
+        self._lock = RLock()
+        self._waiting: list[tuple] = []
+        self._flushed_at = time.monotonic()
 
     def read(self) -> DataFrame:
+        self.flush()
         return self._table.read()
 
     def record(
         self, stream: str, batch: int | None, outcome: str, rows: int = 0, error: str | None = None
     ) -> None:
-        """Add an entry. Trouble with the log is reported but does not fail the stream."""
+        """Add an entry. If it cannot be stored now, it waits and does not fail the stream."""
         announce(stream, batch, outcome, rows, error)
-        values = [*map(F.lit, (stream, batch, outcome, rows, error)), F.current_timestamp()]
-        fields = zip(values, self._table.schema, strict=True)
-        columns = [value.cast(field.dataType).alias(field.name) for value, field in fields]
-        entry = self._table.spark.range(1, numPartitions=1).select(columns)
-        try:
-            with self._lock:
-                self._table.append(entry, rebalance=False)
-        except Exception:
-            logger.exception("could not log batch %s of %s", batch, stream)
+        with self._lock:
+            self._waiting.append((stream, batch, outcome, rows, error, datetime.now(UTC)))
+            if error or time.monotonic() - self._flushed_at > _FLUSH_SECONDS:
+                try:
+                    self.flush()
+                except Exception:
+                    logger.exception("could not store %d log entries yet", len(self._waiting))
+
+    def flush(self) -> None:
+        """Store the entries that are waiting."""
+        with self._lock:
+            self._flushed_at = time.monotonic()
+            if self._waiting:
+                schema = self._table.schema
+                columns = [list(values) for values in zip(*self._waiting)]
+                entries = pa.table(columns, schema=to_arrow_schema(schema))
+                self._table.append(self._table.spark.createDataFrame(entries, schema))
+                self._waiting = []
+                self._table.compact()
 
     @contextmanager
     def watching_file_sink(self, stream: str, query_name: str) -> Iterator[None]:
@@ -68,6 +89,7 @@ class BatchLog:
         finally:
             listener.wait_until_quiet()
             streams.removeListener(listener)
+            self.flush()
 
 
 class _FileSinkListener(StreamingQueryListener):

@@ -13,6 +13,7 @@ from cardlake.sources.topics import StartingPosition, Topic
 from cardlake.storage.files import Storage
 from cardlake.streaming import runtime
 from cardlake.streaming.runtime import DRAIN, Locations, StreamGroup, Trigger
+from cardlake.tables.streamed import StreamedTable
 
 NAME = "bronze/transactions"
 CONTINUOUS = Trigger(seconds=10)
@@ -65,7 +66,7 @@ class BronzeIngest:
     def read(self) -> DataFrame:
         """The rows committed so far."""
         if self.table_format == "parquet":
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return StreamedTable(self.spark, self.path, self.schema).read()
         return self.spark.read.format(self.table_format).load(self.path)
 
     def read_stream(self) -> DataFrame:

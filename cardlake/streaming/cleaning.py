@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.functions.calendar import DAY, event_date
+from cardlake.functions.calendar import DAY, EVENT_DATE
 from cardlake.functions.flags import all_null
 from cardlake.operators.messages import decode, key_text, validate
 from cardlake.schema import IDENTITY_FIELDS, MESSAGE, RECORD, RECORD_FIELDS
@@ -19,9 +19,8 @@ from cardlake.streaming.runtime import (
 )
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.merge import accumulate, insert_new
-from cardlake.tables.partitioning import Partitioning
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.partitioning import by_days
+from cardlake.tables.table import Batch, Table
 
 VALIDATED = "validated_messages"
 
@@ -60,8 +59,8 @@ def passed_messages(spark: SparkSession, at: Locations) -> DataFrame:
     return passed.withColumn("message_key", key_text()).drop("message_value", "status")
 
 
-def _by_event_date(days: int) -> Partitioning:
-    return Partitioning.by_days(F.unix_date(event_date()).cast("long") * DAY, days)
+def _by_event_date(days: int) -> str:
+    return by_days(f"unix_date({EVENT_DATE}) * {DAY}L", days)
 
 
 def start_resend_filter(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.barrier import evaluated_once
 from cardlake.functions.calendar import DAY, event_second
-from cardlake.tables.partitioning import Partitioning, period_number
+from cardlake.tables.partitioning import by_days
 
 # How far a row's arrival may lie from its event time, in either direction.
 ALLOWED_DELAY = DAY
@@ -41,12 +41,12 @@ def set_aside(transactions: DataFrame) -> DataFrame:
     return _with_reason(transactions).where("reason IS NOT NULL").drop("event_second")
 
 
-def by_event_second(days: int) -> Partitioning:
-    return Partitioning.by_days(F.col("event_second"), days)
+def by_event_second(days: int) -> str:
+    return by_days("event_second", days)
 
 
 def periods_around(rows: DataFrame, days: int, before: int = 0, after: int = 0) -> set[int]:
     """The partitions within so many seconds of a row's event time. The calendar bounds them."""
-    second = F.col("event_second")
-    span = F.sequence(period_number(second - before, days), period_number(second + after, days))
+    first, last = (F.expr(by_days(f"event_second + {step}", days)) for step in (-before, after))
+    span = F.sequence(first, last)
     return {row[0] for row in rows.select(F.explode(span)).distinct().collect()}

@@ -25,11 +25,10 @@ from cardlake.streaming.runtime import (
 )
 from cardlake.tables.delta import DeltaKeyedTable
 from cardlake.tables.keyed import KeyedTable
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.partitioning import WHOLE
+from cardlake.tables.table import Batch, Table
 
 CONTINUOUS = Trigger(seconds=6)
-TABLE_FORMATS = {"parquet": KeyedTable, "delta": DeltaKeyedTable}
 
 # Every state partition is checkpointed in every batch, even if it holds no group.
 _PARTITIONS_FOR_FEW_GROUPS = 2
@@ -53,7 +52,11 @@ def start_gold_table(
     spark, name = enriched.sparkSession, f"gold/{analysis.name}"
     totals = analysis(enriched, count_distinct)
     record = log.record if log else batch_log.announce
-    table = TABLE_FORMATS[table_format](spark, at.table(name), totals.schema, analysis.keys)
+    if table_format == "delta":
+        table = DeltaKeyedTable(spark, at.table(name), totals.schema, analysis.keys)
+    else:
+        partitioning = WHOLE if analysis.has_few_groups else None
+        table = KeyedTable(spark, at.table(name), totals.schema, analysis.keys, partitioning)
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         outcome = batch_log.MERGED if table.exists() else batch_log.CREATED

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from cardlake.frames import cached
 from cardlake.functions.flags import filled
-from cardlake.functions.money import cents, from_cents
+from cardlake.functions.money import from_cents, total_cents
 from cardlake.operators.joins import join_by_key, lookup
 from cardlake.storage.scratch import materialize
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 from cardlake.tables.keyed import KeyedTable
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch, Table
 
 WATCHED_FIELDS = ("user_id", "card_number", "merchant_name")
 
@@ -49,7 +48,7 @@ def start_city_leaderboard(
     running = (
         transactions.where(filled("merchant_name", "merchant_city") & F.isnotnull("amount"))
         .groupBy(*_MERCHANT)
-        .agg(F.count("*").alias("transaction_count"), F.sum(cents()).alias("total_cents"))
+        .agg(F.count("*").alias("transaction_count"), total_cents().alias("total_cents"))
     )
     totals = KeyedTable(spark, at.table("city_merchant_totals"), running.schema, _MERCHANT)
     board_schema = city_leaders(totals.read(()), places).schema

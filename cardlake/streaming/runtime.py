@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cardlake.session import changed_settings, runs_on_one_machine
 from cardlake.storage.files import Storage
 from cardlake.storage.scratch import ScratchScope
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch
 
 logger = logging.getLogger(__name__)
 

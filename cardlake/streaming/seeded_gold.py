@@ -8,19 +8,20 @@ from cardlake.frames import no_rows
 from cardlake.functions.money import ACTIVITY, activity, percentage, summed
 from cardlake.operators.messages import decode
 from cardlake.schema import RECORD
-from cardlake.sources.source_csv import REJECTED_LINE, SourceFiles
+from cardlake.sources.source_csv import REJECTED_LINE, SourceFiles, split_by_outcome
 from cardlake.sources.topics import StartingPosition, Topic
 from cardlake.storage.scratch import ScratchScope
 from cardlake.streaming.runtime import DRAIN, Locations, StreamJob, Trigger, for_each_batch
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.merge import accumulate
 from cardlake.tables.stored import report_findings
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch
 
 NAME = "gold/city_performance_with_history"
 QUARANTINE = "history_quarantine"
 
 _CITY = CITY_PERFORMANCE.keys
+_READ = (*_CITY, "amount", "is_fraud")
 _SUMS = (*ACTIVITY, "amount_count", "history_count")
 _HISTORY = Batch("history", 0)
 
@@ -47,9 +48,10 @@ class SeededCityGold:
             return
         with ScratchScope():
             parsed = SourceFiles(source_lines).parsed()
-            rejected = parsed.where("reject_reason IS NOT NULL").select(*REJECTED_LINE.names)
-            report_findings("rejected history lines", rejected, self._at.table(QUARANTINE))
-            self._add(parsed.where("reject_reason IS NULL"), _HISTORY)
+            accepted, rejected = split_by_outcome(parsed.select(*REJECTED_LINE.names, *_READ))
+            quarantine = self._at.table(QUARANTINE)
+            report_findings("rejected history lines", rejected.drop(*_READ), quarantine)
+            self._add(accepted, _HISTORY)
 
     def start(
         self, topic: Topic, trigger: Trigger = DRAIN, start_at: StartingPosition = "earliest"
@@ -57,7 +59,7 @@ class SeededCityGold:
         """Add every message, undecodable ones included, to its city's totals."""
         checkpoint = self._at.checkpoint(NAME)
         records = decode(topic.stream(self._spark, checkpoint, start_at))
-        live = records.select(*_CITY, "amount", "is_fraud")
+        live = records.select(*_READ)
         return StreamJob.of(for_each_batch(live, self._add, checkpoint, trigger), self.read)
 
     def read(self) -> DataFrame:

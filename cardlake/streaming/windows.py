@@ -1,5 +1,7 @@
 """Totals over spans of event time: clock hours, sliding hours and sessions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from cardlake.frames import cached
 from cardlake.functions.calendar import MINUTE, event_time
 from cardlake.functions.flags import filled, is_fraud
 from cardlake.functions.money import ACTIVITY, activity, summed
-from cardlake.operators.joins import join_by_key
+from cardlake.operators.joins import join_by_key, lookup, narrowed_to
 from cardlake.storage.scratch import materialize
 from cardlake.streaming.event_time import by_event_second, on_time, periods_around, set_aside
 from cardlake.streaming.runtime import (
@@ -18,11 +20,10 @@ from cardlake.streaming.runtime import (
     append_parquet,
     for_each_batch,
 )
-from cardlake.tables.keyed import KeyedTable
+from cardlake.tables.keyed import KeyedTable, key_buckets
 from cardlake.tables.merge import accumulate
-from cardlake.tables.partitioning import Partitioning, period_number
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.partitioning import by_days, by_hash
+from cardlake.tables.table import Batch, Table
 
 SET_ASIDE = "set_aside"
 
@@ -31,6 +32,7 @@ SESSION_GAP = 30 * MINUTE
 
 _CITY = ("merchant_city", "merchant_state")
 _MERCHANT = ("merchant_name", "merchant_city")
+_STEP = (*_MERCHANT, "event_second")
 _ALERT_MEASURES = ("transaction_count", "fraud_count", "fraud_amount")
 _ALERT = (
     "window_start TIMESTAMP, merchant_name STRING, merchant_city STRING, transaction_count LONG,"
@@ -57,7 +59,7 @@ def start_city_hours(
         at.table(name),
         city_hours(rows).schema,
         ("window_start", *_CITY),
-        Partitioning.by_days(F.unix_seconds("window_start"), partition_days),
+        _by_window_start(partition_days),
     )
     combine = [F.max("window_end").alias("window_end"), *summed(*ACTIVITY)]
 
@@ -93,11 +95,18 @@ def fraud_windows(steps: DataFrame, min_frauds: int) -> DataFrame:
 
 def window_totals(windows: DataFrame, steps: DataFrame) -> DataFrame:
     """Add up the four steps of each merchant's sliding hours."""
+    found = join_by_key(steps, _steps_of(windows), _STEP)
+    return found.groupBy("window_start", *_MERCHANT).agg(*summed(*_ALERT_MEASURES))
+
+
+def _steps_of(windows: DataFrame) -> DataFrame:
     start = F.unix_seconds("window_start")
     step_starts = F.sequence(start, start + ALERT_WINDOW - ALERT_STEP, F.lit(ALERT_STEP))
-    wanted = windows.withColumn("event_second", F.explode(step_starts))
-    found = join_by_key(steps, wanted, (*_MERCHANT, "event_second"))
-    return found.groupBy("window_start", *_MERCHANT).agg(*summed(*_ALERT_MEASURES))
+    return windows.withColumn("event_second", F.explode(step_starts))
+
+
+def _by_window_start(days: int) -> str:
+    return by_days("unix_seconds(window_start)", days)
 
 
 def start_merchant_fraud_alerts(
@@ -110,25 +119,27 @@ def start_merchant_fraud_alerts(
     """Keep one row in `merchant_alerts` per merchant and sliding hour in which fraud piles up.
 
     Each batch appends its own totals to `merchant_steps`, and alerts are added up from there, so
-    a batch that died between the two writes is completed by its replay. Counts only grow, so an
-    alert is updated but never withdrawn.
+    a batch that died between the two writes is completed by its replay. Only the windows that hold
+    one of the batch's steps are added up again. Counts only grow, so no alert is ever withdrawn.
     """
     spark, name = transactions.sparkSession, "merchant_alerts"
     rows = on_time(transactions.where(filled("merchant_name")))
     rows = rows.select(*_MERCHANT, "event_second", "amount", "is_fraud")
     by_day = by_event_second(partition_days)
     steps = Table(spark, at.table("merchant_steps"), merchant_steps(rows).schema, by_day)
-    alerts = KeyedTable(spark, at.table(name), _ALERT, ("window_start", *_MERCHANT))
+    key = ("window_start", *_MERCHANT)
+    alerts = KeyedTable(spark, at.table(name), _ALERT, key, _by_window_start(partition_days))
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
-        with cached(merchant_steps(batch_rows)) as new_steps:
-            starts = periods_around(new_steps, partition_days, before=ALERT_WINDOW - ALERT_STEP)
-            steps.append(new_steps, batch)
-        # Only windows that start in these periods can have changed. They may end in the next.
-        nearby = steps.read(starts | {period + 1 for period in starts})
-        start_period = period_number(F.unix_seconds("window_start"), partition_days)
-        changed = materialize(fraud_windows(nearby, min_frauds).where(start_period.isin(starts)))
+        new_steps, reach = materialize(merchant_steps(batch_rows)), ALERT_WINDOW - ALERT_STEP
+        steps.append(new_steps, batch)
+        nearby = steps.read(periods_around(new_steps, partition_days, reach, reach))
+        nearby = narrowed_to(nearby, new_steps, _MERCHANT)
+        alarming = _steps_of(fraud_windows(nearby, min_frauds))
+        changed = join_by_key(alarming, new_steps, _STEP, "semi")
+        changed = materialize(changed.select(*key).distinct())
         alerts.upsert(window_totals(changed, nearby), check_keys=False)
+        steps.compact()
 
     return StreamJob.of(for_each_batch(rows, apply, at.checkpoint(name), trigger), alerts.read)
 
@@ -173,29 +184,46 @@ def start_user_sessions(
 ) -> StreamJob:
     """Keep `user_sessions` current, open sessions included. A late row may join two of them.
 
-    The table is divided by the sessions' ends. A batch can reach only sessions that end after
-    its earliest row minus the gap, so it rebuilds the partitions from there on and no others.
+    The table is divided by the sessions' ends and by buckets of users. A batch is joined only with
+    the sessions of its own users that lie within reach of their rows, and rewrites only the
+    partitions in which one of those ends.
     """
-    name = "user_sessions"
+    spark, name = transactions.sparkSession, "user_sessions"
     rows = on_time(transactions.where(filled("user_id")))
     rows = rows.select("user_id", "event_second", "amount", "is_fraud")
-    by_end = Partitioning.by_days(F.unix_seconds("session_end"), partition_days)
-    table = Table(rows.sparkSession, at.table(name), session_fragments(rows).schema, by_end)
+    by_end = by_days("unix_seconds(session_end)", partition_days)
+    table = KeyedTable(
+        spark,
+        at.table(name),
+        session_fragments(rows).schema,
+        ("user_id", "session_end"),
+        by_hash(["user_id"], key_buckets(spark), within=by_end),
+    )
 
-    def within_reach(fragments: DataFrame) -> set[int]:
-        earliest = F.unix_seconds(F.min("session_start")) - SESSION_GAP
-        count, first = fragments.agg(F.count("*"), period_number(earliest, partition_days)).first()
-        return {period for period in table.partitions() if count and period >= first}
+    def within_reach(fragments: DataFrame) -> DataFrame:
+        spans = fragments.groupBy("user_id").agg(
+            (F.min("session_start") - timedelta(seconds=SESSION_GAP)).alias("since"),
+            (F.max("session_end") + timedelta(seconds=SESSION_GAP)).alias("until"),
+        )
+        first_period = F.min(F.expr(by_days("unix_seconds(since)", partition_days)))
+        first, until = spans.agg(first_period, F.unix_seconds(F.max("until"))).first()
+        if first is None:
+            return table.read(())
+        # A session may end any time later, but Parquet skips the files in which all start too late.
+        later = table.read({n for n in table.partitions() if n // key_buckets(spark) >= first})
+        begun = later.where(F.col("session_start") <= F.timestamp_seconds(F.lit(until)))
+        near = lookup(begun, materialize(spans), ["user_id"])
+        return near.where("session_start <= until AND session_end >= since").drop("since", "until")
 
     def apply(batch_rows: DataFrame, batch: Batch) -> None:
         fragments = session_fragments(batch_rows)
         if not table.exists():
-            table.replace(join_sessions(fragments), batch=batch)
+            table.append(join_sessions(fragments), batch)
         elif not table.has_applied(batch):
             with cached(fragments):
-                periods = within_reach(fragments)
-                joined = join_sessions(table.read(periods).unionByName(fragments))
-                table.replace(joined, periods, batch)
+                reached = materialize(within_reach(fragments))
+                joined = join_sessions(reached.unionByName(fragments))
+                table.upsert(joined, batch, check_keys=False, deletions=reached)
 
     query = for_each_batch(rows, apply, at.checkpoint(name), trigger)
     return StreamJob.of(query, table.read)

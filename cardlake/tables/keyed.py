@@ -1,91 +1,76 @@
 """The upsert: replace stored rows by key and insert the rest."""
 
 from collections.abc import Sequence
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardlake.frames import counting, stacked
+from cardlake.frames import cached, stacked
 from cardlake.operators.joins import join_by_key, narrowed_to, require_unique_keys
-from cardlake.tables.partitioning import Partitioning
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch, Piece, by_partition
+from cardlake.tables.partitioning import by_hash
+from cardlake.tables.table import Batch, Table
+
+# Session setting: into how many buckets the keys of a new table are hashed.
+KEY_BUCKETS_SETTING = "spark.cardlake.keyBuckets"
+DEFAULT_KEY_BUCKETS = 4
+
+
+def key_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
 
 
 class KeyedTable(Table):
     """A table with one row per key, kept current by upsert. Null is a key value like any other.
 
-    A small table is rewritten by every upsert. Any other stores just the changed rows and lets
-    them override older ones when read, so an upsert costs what it changes, not what is stored.
-    The partitioning must depend on the keys alone.
+    An upsert is an anti-join and a union over the partitions that its keys are in. Unless a
+    partitioning is given, which must depend on the keys alone, they are hash buckets of the key.
     """
 
-    rewrite_below_bytes = 64 << 20
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        partitioning: Partitioning | None = None,
-        keep_versions: int | None = 100,
+        partitioning: str | None = None,
     ):
-        super().__init__(spark, path, schema, partitioning, keep_versions)
+        super().__init__(spark, path, schema)
         self.keys = tuple(keys)
-
-    def is_small(self) -> bool:
-        """Whether rewriting the whole table is cheap."""
-        return self.partitioning is None and self.size(0) < self.rewrite_below_bytes
+        self.partitioning = (
+            partitioning or self._current.partitioning or by_hash(keys, key_buckets(spark))
+        )
 
     def read_matching(self, batch_rows: DataFrame) -> DataFrame:
-        """The current rows for the keys of a batch. No other key's versions are compared."""
-        layers = self._layers(self._current.pieces_in(self.partitions_of(batch_rows)))
-        versions = narrowed_to(_numbered(layers or [self._scan([])]), batch_rows, self.keys)
-        matching = join_by_key(versions, batch_rows.select(*self.keys), self.keys, "semi")
-        return self._newest(matching).drop("_layer")
+        """The stored rows for the keys of a batch, which is read twice and should be cached."""
+        stored = narrowed_to(self.read(self.partitions_of(batch_rows)), batch_rows, self.keys)
+        return join_by_key(stored, batch_rows.select(*self.keys), self.keys, "semi")
 
     def upsert(
-        self, updates: DataFrame, batch: Batch | None = None, check_keys: bool = True
+        self,
+        updates: DataFrame,
+        batch: Batch | None = None,
+        check_keys: bool = True,
+        deletions: DataFrame | None = None,
     ) -> int:
         """Replace the rows whose key is in `updates` and insert the others. Safe to repeat.
 
-        `check_keys` can be turned off for updates that were grouped by the key; they are then
-        computed only once. Returns the number of rows replaced or inserted.
+        Stored rows whose key is only in `deletions` go in the same step. `check_keys` can be turned
+        off for updates that were grouped by the key. Returns the number of updates.
         """
         if self.has_applied(batch):
             return 0
-        if check_keys:
-            require_unique_keys(updates, self.keys)
-        absorbed = self._current.pieces if self.is_small() else self._pieces_to_absorb()
-        older = self._layers(absorbed)
-        versions = _numbered([*older, self._conformed(updates)])
-        rows = self._rebalanced(self._newest(versions) if older else versions)
-        rows, changed = counting(rows, where=F.col("_layer") == len(older))
-        added = self._write(rows.drop("_layer"))
-        if added:
-            self._commit(added, absorbed, batch)
-        return changed()
-
-    def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
-        oldest, *changes = self._layers(pieces) or [self._scan([])]
-        if not changes:
-            return oldest
-        unchanged = join_by_key(oldest, stacked(changes).select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(self._newest(_numbered(changes)).drop("_layer"))
-
-    def _layers(self, pieces: Sequence[Piece]) -> list[DataFrame]:
-        """The first piece of every partition, then the second, and so on. None repeats a key."""
-        return [self._scan(filter(None, layer)) for layer in zip_longest(*by_partition(pieces))]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        """Each key's row with the highest `_layer`."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def _numbered(layers: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all layers, each with the index of its own as `_layer`."""
-    return stacked(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+        if not self.exists():
+            if check_keys:
+                require_unique_keys(updates, self.keys)
+            return self.append(updates, batch)
+        with cached(updates):
+            count = updates.count()
+            if check_keys:
+                require_unique_keys(updates, self.keys)
+            if count or deletions is not None:
+                changes = [updates] if deletions is None else [updates, deletions]
+                changed = stacked(rows.select(*self.keys) for rows in changes)
+                touched = self.partitions_of(changed)
+                unchanged = join_by_key(self.read(touched), changed, self.keys, "anti")
+                self.replace(unchanged.unionByName(updates), touched, batch)
+        return count

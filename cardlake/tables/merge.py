@@ -5,32 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from cardlake.frames import cached
-from cardlake.operators.joins import join_by_key, narrowed_to
+from cardlake.operators.joins import join_by_key, narrowed_to, require_unique_keys
 from cardlake.tables.keyed import KeyedTable
-from cardlake.tables.table import Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch, Table
 
 
 def accumulate(
-    table: KeyedTable, partials: DataFrame, combine: Sequence[Column], batch: Batch
+    table: KeyedTable,
+    partials: DataFrame,
+    combine: Sequence[Column],
+    batch: Batch,
+    check_keys: bool = False,
 ) -> None:
     """Add a batch's totals, one row per key, to the stored ones. A replayed batch is skipped.
 
-    `combine` holds the aggregates that turn a stored row and a new row into one.
+    `combine` holds the aggregates that turn a stored row and a new row into one. `check_keys`
+    refuses totals that hold a key twice.
     """
-
-    def added_to(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(partials).groupBy(*table.keys).agg(*combine)
-
     if table.has_applied(batch):
         return
     if not table.exists():
-        table.upsert(partials, batch, check_keys=False)
-    elif table.is_small():
-        table.replace(added_to(table.read()), batch=batch, rebalance=False)
-    else:
-        with cached(partials):
-            table.upsert(added_to(table.read_matching(partials)), batch, check_keys=False)
+        table.upsert(partials, batch, check_keys)
+        return
+    with cached(partials):
+        if check_keys:
+            require_unique_keys(partials, table.keys)
+        touched = table.partitions_of(partials)
+        stored, keys = table.read(touched), partials.select(*table.keys)
+        matching = join_by_key(narrowed_to(stored, keys, table.keys), keys, table.keys, "semi")
+        changed = matching.unionByName(partials).groupBy(*table.keys).agg(*combine)
+        unchanged = join_by_key(stored, keys, table.keys, "anti")
+        table.replace(unchanged.unionByName(changed), touched, batch)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -38,6 +43,7 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     if not table.exists():
         table.append(rows)
         return
+    table.compact()
     with cached(rows):
         stored = table.read(table.partitions_of(rows)).select(*keys)
         table.append(join_by_key(rows, narrowed_to(stored, rows, keys), keys, "anti"))

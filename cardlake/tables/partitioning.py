@@ -1,30 +1,27 @@
-"""Dividing a table into calendar periods, so a batch reads and writes only the ones it needs."""
+"""Rules that number a table's partitions, so that a batch reads and writes only those it needs.
 
-from dataclasses import dataclass
+A rule is a SQL expression over a row. It is stored with the table and cannot change.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from cardlake.functions.calendar import DAY, month_number
+from cardlake.functions.calendar import DAY
 
+WHOLE = "0"
 
-@dataclass(frozen=True)
-class Partitioning:
-    """`number` gives a row's partition. `rule` is stored with the table, so it cannot change."""
 
-    rule: str
-    number: Column
+def by_days(second: str, days: int) -> str:
+    """Periods of `days` days, from a time in epoch seconds. Rows without one share number 0."""
+    return f"coalesce(floor(({second}) / {days * DAY}), 0)"
 
-    @classmethod
-    def by_days(cls, second: Column, days: int) -> "Partitioning":
-        """Periods of `days` days, from a time in epoch seconds."""
-        return cls(f"{days} days", period_number(second, days))
 
-    @classmethod
-    def by_month(cls, day: Column) -> "Partitioning":
-        return cls("month", month_number(day))
+def by_month(day: str) -> str:
+    """The `month_number` of a date."""
+    return f"year({day}) * 12 + month({day}) - 1"
 
 
-def period_number(second: Column, days: int) -> Column:
-    """The partition that `Partitioning.by_days` gives a time. Rows without one share number 0."""
-    return F.coalesce(F.floor(second / (days * DAY)), F.lit(0))
+def by_hash(keys: Sequence[str], buckets: int, within: str = WHOLE) -> str:
+    """Each partition of another rule, cut into `buckets` by a hash of some columns."""
+    if buckets == 1:
+        return within
+    return f"({within}) * {buckets} + pmod(xxhash64({', '.join(keys)}), {buckets})"

@@ -1,43 +1,44 @@
-"""Opening a table by its path alone, and storing a result or a report as one."""
+"""Opening a table by its path alone, and storing what a job found as one."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardlake.frames import counting
 from cardlake.storage.files import Storage
 from cardlake.tables.keyed import KeyedTable
-from cardlake.tables.table import Table
-from cardlake.tables.versions import VersionFiles
+from cardlake.tables.streamed import StreamedTable
+from cardlake.tables.table import Pointer, Table
 
 logger = logging.getLogger(__name__)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table or a Delta table has been written at `path`."""
+    storage = Storage(spark, path)
+    return Pointer.load(storage, path).version > 0 or storage.exists(f"{path}/_delta_log")
+
+
 def open_table(spark: SparkSession, path: str) -> Table:
-    """Open an existing table for reading, with the schema and keys that it was written with."""
-    latest = VersionFiles(Storage(spark, path), path).load()
-    if latest.number == 0:
+    """Open an existing table, with the schema, keys and partitioning that it was written with."""
+    pointer = Pointer.load(Storage(spark, path), path)
+    if pointer.version == 0:
         raise FileNotFoundError(f"no table at {path}")
-    schema = StructType.fromJson(latest.schema)
-    if latest.keys:
-        return KeyedTable(spark, path, schema, latest.keys)
-    return Table(spark, path, schema)
+    schema = StructType.fromJson(pointer.schema)
+    if pointer.keys:
+        return KeyedTable(spark, path, schema, pointer.keys, pointer.partitioning)
+    return Table(spark, path, schema, pointer.partitioning)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table, a Delta table, or plain Parquet such as a streaming sink leaves."""
-    storage = Storage(spark, path)
-    if VersionFiles(storage, path).latest_number():
+    """The rows of a table, a Delta table, a folder that a stream writes, or plain Parquet."""
+    if Storage(spark, path).exists(f"{path}/_delta_log"):
+        return spark.read.load(path, "delta")
+    if is_stored(spark, path):
         return open_table(spark, path).read()
-    return spark.read.load(path, "delta" if storage.exists(f"{path}/_delta_log") else "parquet")
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make rows the whole content of the table at `path`, and read them from there."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows, rebalance=False)
-    return table.read()
+    if StreamedTable.is_at(spark, path):
+        return StreamedTable(spark, path).read()
+    return spark.read.parquet(path)
 
 
 def report_findings(what: str, findings: DataFrame, path: str) -> DataFrame:
@@ -45,8 +46,7 @@ def report_findings(what: str, findings: DataFrame, path: str) -> DataFrame:
 
     Only their number is logged: there may be very many, and rejected lines hold card numbers.
     """
-    findings, found = counting(findings)
-    stored = store(findings, path)
-    if found():
-        logger.warning("%s: %d, listed in %s", what, found(), path)
-    return stored
+    table = Table(findings.sparkSession, path, findings.schema)
+    if found := table.replace(findings, rebalance=False):
+        logger.warning("%s: %d, listed in %s", what, found, path)
+    return table.read()

@@ -1,110 +1,123 @@
 """Parquet tables that change in one step, which plain Parquet folders cannot.
 
-A write goes to a new folder under `data/`. It takes effect when a small file under `versions/`
-lists that folder. A job that dies halfway has therefore changed nothing, and a version can carry
-the number of the batch that made it, so that a replayed batch is recognised.
+Spark writes to a new folder under `data/`, and the write takes effect when the pointer file is
+replaced by one that names it. A job that dies halfway has therefore changed nothing. The pointer
+also holds the number of each writer's last batch, so that a replayed batch is recognised.
 """
 
-from collections import deque
+import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from cardlake.frames import counting, no_rows
-from cardlake.storage.files import OwnPath, Storage
-from cardlake.tables.partitioning import Partitioning
-from cardlake.tables.versions import Batch, Piece, Version, VersionFiles, by_partition
+from cardlake.storage.files import OwnFolders, Storage
+from cardlake.tables.partitioning import WHOLE
+
+# How long a reader may go on with folders that a later write has replaced.
+READER_SECONDS = 600
 
 _PARTITION = "partition"
+_FOLDERS_WORTH_COMPACTING = 32
+
+
+class Batch(NamedTuple):
+    """One of a writer's batches. Their numbers increase."""
+
+    writer: str
+    number: int
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after this one opened it."""
 
 
+@dataclass(frozen=True)
+class Pointer:
+    """What a table holds now. Each of its `folders` is named `data/<write>/partition=<number>`."""
+
+    version: int = 0
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    partitioning: str | None = None
+    folders: Sequence[str] = ()
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, storage: Storage, path: str) -> "Pointer":
+        """The pointer of the table at `path`. Version 0 means that there is no table."""
+        if not storage.exists(f"{path}/current.json"):
+            return cls()
+        return cls(**json.loads(storage.read_text(f"{path}/current.json")))
+
+    def save(self, storage: Storage, path: str) -> None:
+        storage.create_text(f"{path}/current.json", json.dumps(asdict(self)), replace=True)
+
+
 class Table:
     """A table as it stood when it was opened, plus what was written through this object.
 
-    A table has one writer at a time. Files that this object wrote are removed once none of the
-    last `keep_versions` versions needs them (None keeps all). Files of earlier runs are never
-    removed; `unused_folders` lists the ones that can go.
+    A table has one writer at a time. Replaced folders are removed after `READER_SECONDS` if this
+    process wrote them. Those of earlier runs are never removed; `unused_folders` lists them.
     """
 
     keys: tuple[str, ...] = ()
-    max_pieces = 16
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partitioning: Partitioning | None = None,
-        keep_versions: int | None = 100,
+        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: str = WHOLE
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
         self._storage = Storage(spark, path)
-        self._versions = VersionFiles(self._storage, self.path)
-        self._current = self._versions.load()
-        self._keep_versions = keep_versions
-        self._own: dict[str, OwnPath] = {}
-        self._superseded: deque[list[OwnPath]] = deque()
+        self._current = Pointer.load(self._storage, self.path)
+        self._own = OwnFolders.under(self.path)
 
     @property
     def version(self) -> int:
-        return self._current.number
+        return self._current.version
 
     def exists(self) -> bool:
         return self.version > 0
 
+    def last_batch(self, writer: str) -> int | None:
+        return self._current.batches.get(writer)
+
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether the table already holds this batch, so that applying it would be a replay."""
-        last = self._current.batches.get(batch.writer) if batch else None
+        last = self.last_batch(batch.writer) if batch else None
         return last is not None and batch.number <= last
 
-    def batches(self, version: int) -> dict[str, int]:
-        """The number of each writer's last batch, as of a version."""
-        return self._versions.load(version).batches
-
     def partitions(self) -> set[int]:
-        return {piece.partition for piece in self._current.pieces}
+        return set(map(_partition_of, self._current.folders))
 
     def size(self, partition: int) -> int:
         """The bytes that a partition takes."""
-        return sum(piece.size for piece in self._current.pieces_in([partition]))
+        return sum(self._storage.size(f"{self.path}/{name}") for name in self._folders([partition]))
 
     def file_count(self, partition: int) -> int:
-        pieces = self._current.pieces_in([partition])
-        return sum(self._storage.count_matches(f"{self.path}/{p.folder}/part-*") for p in pieces)
+        folders = self._folders([partition])
+        return sum(self._storage.count_matches(f"{self.path}/{name}/part-*") for name in folders)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows belong in. The calendar bounds their number."""
-        if self.partitioning is None:
+        """The partitions that rows belong in. The calendar and the buckets bound their number."""
+        if self.partitioning == WHOLE:
             return {0}
-        return {row[0] for row in rows.select(self.partitioning.number).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()}
 
-    def read(
-        self, partitions: Collection[int] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The table's rows, now or at an earlier version. A table not yet written is empty."""
-        wanted = self._current if version is None else self._versions.load(version)
-        return self._rows_of(wanted.pieces_in(partitions))
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all. A table not yet written is empty."""
+        return self._scan(self._folders(partitions))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
-        """Add rows, unless `batch` has been applied already.
-
-        `rebalance` shuffles the rows into files of even size.
-        """
-        if self.has_applied(batch):
-            return
-        absorbed = self._pieces_to_absorb()
-        rows = self._rows_of(absorbed).unionByName(rows)
-        added = self._write(self._rebalanced(rows) if rebalance or absorbed else rows)
-        if added:
-            self._commit(added, absorbed, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> int:
+        """Add rows, unless `batch` has been applied already, and return their number."""
+        return self.replace(rows, (), batch, rebalance)
 
     def replace(
         self,
@@ -113,20 +126,48 @@ class Table:
         batch: Batch | None = None,
         rebalance: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Put rows in the place of the whole table, or of the given partitions.
+    ) -> int:
+        """Put rows in the place of the given partitions, or of all, and return their number.
 
-        `verify` sees the rows as read back from the new files. If it raises, the old files stay.
+        `rebalance` shuffles the rows into files of even size. `verify` sees them as read back from
+        the new files; if it raises, the old files stay.
         """
         if self.has_applied(batch):
-            return
-        rows = self._conformed(rows)
-        added = self._write(self._rebalanced(rows) if rebalance else rows, verify)
-        self._commit(added, self._current.pieces_in(partitions), batch)
+            return 0
+        rule, keys = self._current.partitioning, tuple(self._current.keys)
+        if self.exists() and (rule, keys) != (self.partitioning, self.keys):
+            raise ValueError(f"{self.path} has partitioning {rule!r} and keys {keys}")
+
+        folder = self._storage.new_folder(f"{self.path}/data", f"{self.version + 1:010d}")
+        with folder.removed_on_failure():
+            written = self._write(rows, folder.path, rebalance)
+            write = folder.path.removeprefix(f"{self.path}/")
+            added = [f"{write}/{name}" for name in self._storage.names(folder.path) if written]
+            if verify:
+                verify(self._scan(added))
+            if Pointer.load(self._storage, self.path).version != self.version:
+                raise ConcurrentWriteError(f"{self.path} changed after version {self.version}")
+        if added:
+            self._own.add(folder, added)
+        else:
+            folder.remove()
+        if added or partitions is None or self._folders(partitions):
+            self._commit(added, set(self._folders(partitions)), batch)
+        return written
+
+    def compact(self, min_folders: int = _FOLDERS_WORTH_COMPACTING) -> None:
+        """Rewrite the partitions that so many appends have added to."""
+        appends = Counter(map(_partition_of, self._current.folders))
+        if crowded := [partition for partition, count in appends.items() if count >= min_folders]:
+            self.replace(self.read(crowded), crowded)
+
+    def release_replaced(self) -> None:
+        """Remove at once the replaced folders that this process wrote, whoever still reads them."""
+        self._own.remove_retired(after_seconds=0)
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and failed writes, for a retention policy to remove."""
-        used = {piece.folder for piece in self._current.pieces}
+        used = set(self._current.folders)
         return [
             f"{self.path}/data/{write}/{part}"
             for write in self._storage.names(f"{self.path}/data")
@@ -135,108 +176,44 @@ class Table:
             if f"data/{write}/{part}" not in used
         ]
 
-    def _scan(self, pieces: Iterable[Piece]) -> DataFrame:
-        folders = [f"{self.path}/{piece.folder}" for piece in pieces]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _folders(self, partitions: Collection[int] | None) -> list[str]:
+        folders = self._current.folders
+        return [name for name in folders if partitions is None or _partition_of(name) in partitions]
 
-    def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
-        return self._scan(pieces)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the table's columns, and in the table's session.
-
-        A stateful stream hands its batches over in a session without adaptive execution.
-        """
-        return no_rows(self.spark, self.schema).unionByName(rows)
-
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into files of even size. Spark splits the groups that are too large.
-
-        No double decides where a row goes: a retried task may round a sum differently.
-        """
-        if self.partitioning is None:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool) -> int:
+        # The union gives the rows the table's columns and session. A stateful stream hands its
+        # batches over in a session without adaptive execution, which could not split a partition.
+        rows = no_rows(self.spark, self.schema).unionByName(rows)
+        rows = rows.withColumn(_PARTITION, F.expr(self.partitioning))
+        if rebalance:
+            # No double decides where a row goes: a retried task may round a sum differently.
             exact = [field.name for field in self.schema if field.dataType != DoubleType()]
-            return rows.hint("rebalance", *(self.keys or exact))
-        return rows.withColumn(_PARTITION, self.partitioning.number).hint("rebalance", _PARTITION)
-
-    def _pieces_to_absorb(self) -> list[Piece]:
-        """The recent pieces that the next write takes in, so small writes do not pile up.
-
-        A piece is taken only once the newer ones together have outgrown it, so that a row is
-        rewritten a logarithmic number of times.
-        """
-        absorbed = []
-        for pieces in by_partition(self._current.pieces):
-            if len(pieces) >= self.max_pieces:
-                while len(pieces) > 2 and pieces[0].size > sum(p.size for p in pieces[1:]):
-                    pieces = pieces[1:]
-                absorbed += pieces
-        return absorbed
-
-    @property
-    def _rule(self) -> str | None:
-        return self.partitioning.rule if self.partitioning else None
-
-    def _write(
-        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
-    ) -> list[Piece]:
-        """Write rows to a new folder, which is no part of the table until it is committed."""
-        rule, keys = self._current.partitioning, tuple(self._current.keys)
-        if self.exists() and (rule, keys) != (self._rule, self.keys):
-            raise ValueError(f"{self.path} has partitioning {rule!r} and keys {keys}")
-
-        folder = self._storage.new_folder(f"{self.path}/data", f"{self.version + 1:010d}")
-        with folder.removed_on_failure():
-            pieces = self._write_pieces(rows, folder)
-            if verify:
-                verify(self._scan(pieces))
-            if self._versions.latest_number() != self.version:
-                raise ConcurrentWriteError(f"{self.path} changed after version {self.version}")
-        return pieces
-
-    def _write_pieces(self, rows: DataFrame, folder: OwnPath) -> list[Piece]:
-        if self.partitioning is None:
-            rows, written = counting(rows)
-            rows.write.parquet(f"{folder.path}/{_PARTITION}=0")
-        else:
-            rows, written = counting(rows.withColumn(_PARTITION, self.partitioning.number))
-            rows.write.partitionBy(_PARTITION).parquet(folder.path)
-        if not written():
-            folder.remove()
-            return []
-        self._remember(folder)
-        parts = {name: folder.child(name) for name in self._storage.names(folder.path)}
-        return [
-            Piece(int(name.partition("=")[2]), self._remember(part), self._storage.size(part.path))
-            for name, part in parts.items()
-        ]
-
-    def _commit(self, added: list[Piece], replaced: Iterable[Piece], batch: Batch | None) -> None:
-        dropped = set(replaced)
-        version = Version(
-            number=self.version + 1,
+            spread = (self.keys or exact) if self.partitioning == WHOLE else [_PARTITION]
+            rows = rows.hint("rebalance", *spread)
+        rows, written = counting(rows)
+        rows.write.partitionBy(_PARTITION).parquet(folder)
+        return written()
+
+    def _commit(self, added: list[str], replaced: set[str], batch: Batch | None) -> None:
+        pointer = Pointer(
+            version=self.version + 1,
             schema=self.schema.jsonValue(),
             keys=self.keys,
-            partitioning=self._rule,
-            pieces=[piece for piece in self._current.pieces if piece not in dropped] + added,
+            partitioning=self.partitioning,
+            folders=[name for name in self._current.folders if name not in replaced] + added,
             batches=self._current.batches | ({batch.writer: batch.number} if batch else {}),
         )
-        version_file = self._remember(self._versions.add(version))
-        self._current = version
-        folders = {piece.folder for piece in version.pieces}
-        self._expire_all_but({version_file, *folders, *(f.rpartition("/")[0] for f in folders)})
-
-    def _remember(self, own: OwnPath) -> str:
-        relative = own.path.removeprefix(f"{self.path}/")
-        self._own[relative] = own
-        return relative
-
-    def _expire_all_but(self, needed: set[str]) -> None:
-        superseded = [self._own.pop(name) for name in self._own.keys() - needed]
-        if self._keep_versions is not None:
-            self._superseded.append(superseded)
-            if len(self._superseded) >= self._keep_versions:
-                for own in self._superseded.popleft():
-                    own.remove()
+        pointer.save(self._storage, self.path)
+        self._current = pointer
+        self._own.retire(replaced)
+        self._own.remove_retired(READER_SECONDS)
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

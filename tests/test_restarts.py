@@ -23,7 +23,6 @@ from cardlake.streaming.csv_consumer import start_csv_consumer
 from cardlake.streaming.gold import start_gold_history, start_gold_table
 from cardlake.streaming.medallion import MedallionApp
 from cardlake.streaming.seeded_gold import SeededCityGold
-from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.table import Table
 from tests import awkward
 from tests.comparing import assert_matches_plan_sql
@@ -46,11 +45,6 @@ TRANSACTION_STREAMS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def as_large_tables(monkeypatch):
-    monkeypatch.setattr(KeyedTable, "rewrite_below_bytes", 0)
-
-
 @pytest.fixture
 def feed_transactions(spark, tmp_path, at):
     def feed(run: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -164,6 +164,7 @@ def test_kafka_options():
         "subscribe": "payments",
         "startingOffsets": "latest",
         "maxRecordsPerPartition": "500000",
+        "maxOffsetsPerTrigger": "1000000000",
     }
     from_time = topic.reader_options(datetime(2024, 3, 1, tzinfo=UTC))
     assert from_time["startingTimestamp"] == "1709251200000"

@@ -4,9 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cardlake.storage import scratch
 from cardlake.storage.files import Storage
+from cardlake.storage.plain_folder import publish_parquet
 from cardlake.storage.scratch import ScratchScope, materialize, shared_folder
 
 
@@ -54,3 +56,24 @@ def test_a_staging_folder_goes_away_after_a_failure(spark, tmp_path):
         Path(folder, "half written").touch()
         raise OSError("disk full")
     assert not list(tmp_path.iterdir())
+
+
+def test_a_publication_takes_the_place_of_the_last_unless_it_fails(spark, tmp_path):
+    def published() -> list[int]:
+        return sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect())
+
+    publish_parquet(spark.range(90, numPartitions=3), str(tmp_path), rebalance=False)
+    with pytest.raises(PySparkException):
+        publish_parquet(spark.range(5).selectExpr("1 DIV id AS id"), str(tmp_path))
+    with pytest.raises(FileExistsError, match="too few rows"):
+        publish_parquet(spark.range(0), str(tmp_path))
+    assert published() == list(range(90))
+    publish_parquet(spark.range(100, 110), str(tmp_path))
+    assert published() == list(range(100, 110)) and len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_folder_with_other_files_is_not_published_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish_parquet(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

@@ -10,16 +10,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardlake.functions.calendar import DAY
 from cardlake.functions.money import summed
 from cardlake.operators.joins import DuplicateKeyError
+from cardlake.storage.files import OwnFolders, Storage
+from cardlake.tables import table as tables
 from cardlake.tables.delta import DeltaKeyedTable
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.merge import accumulate, insert_new
-from cardlake.tables.partitioning import Partitioning
+from cardlake.tables.partitioning import by_days
 from cardlake.tables.stored import open_table
-from cardlake.tables.table import ConcurrentWriteError, Table
-from cardlake.tables.versions import Batch
+from cardlake.tables.table import Batch, ConcurrentWriteError, Table
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
 
@@ -36,17 +36,18 @@ def rows(spark):
     return lambda *values: frame(spark, list(values), SCHEMA)
 
 
-def by_day(days: int = 1) -> Partitioning:
-    return Partitioning.by_days(F.col("day") * DAY, days)
+def by_day(days: int = 1) -> str:
+    return by_days("day * 86400", days)
 
 
 def test_upsert_replaces_and_inserts_and_matches_null(spark, path, rows):
     table = KeyedTable(spark, path, SCHEMA, ["day"])
     table.upsert(rows((1, 10), (None, 1), (3, 3)))
+    earlier_reader = table.read()
     for _ in range(2):
         table.upsert(rows((1, 17), (2, 7), (None, 5)))
         assert_same_rows(open_table(spark, path).read(), [(1, 17), (2, 7), (3, 3), (None, 5)])
-    assert_same_rows(table.read(version=1), [(1, 10), (None, 1), (3, 3)])
+    assert_same_rows(earlier_reader, [(1, 10), (None, 1), (3, 3)])
 
 
 def test_an_empty_batch_creates_nothing(spark, path, rows):
@@ -75,34 +76,52 @@ def test_an_interrupted_upsert_leaves_the_previous_table(spark, path, rows):
     assert len(list(Path(path, "data").iterdir())) == 1
 
 
-@pytest.mark.parametrize("partition_days", [None, 8])
-def test_a_large_table_stores_only_changes_and_reads_like_a_dictionary(
-    spark, path, rows, partition_days
-):
-    table = KeyedTable(spark, path, SCHEMA, ["day"], partition_days and by_day(partition_days))
-    table.rewrite_below_bytes, table.max_pieces = 0, 4
+@pytest.mark.parametrize("partitioning", [None, by_day(8)])
+def test_upserts_and_deletions_read_like_a_dictionary(spark, path, rows, partitioning):
+    table = KeyedTable(spark, path, SCHEMA, ["day"], partitioning)
     chance, expected = random.Random(3), dict.fromkeys([None, *range(20)], 0)
     table.upsert(rows(*expected.items()))
-    first_files = set(table.read().inputFiles())
-    for step in range(1, 8):
-        changes = dict.fromkeys(chance.sample([None, *range(24)], 5), step)
-        table.upsert(rows(*changes.items()), check_keys=False)
-        expected |= changes
+    for step in range(1, 6):
+        changes, gone = (dict.fromkeys(chance.sample([None, *range(24)], 5), step) for _ in "ab")
+        table.upsert(rows(*changes.items()), check_keys=False, deletions=rows(*gone.items()))
+        expected = {day: total for day, total in expected.items() if day not in gone} | changes
         assert_same_rows(open_table(spark, path).read(), list(expected.items()))
-        if step < table.max_pieces:
-            assert first_files <= set(table.read().inputFiles())
 
 
-def test_small_appends_are_absorbed_without_rewriting_a_large_piece(spark, path, rows):
-    table = Table(spark, path, SCHEMA)
-    table.max_pieces = 3
-    table.append(spark.range(50_000).selectExpr("int(id) AS day", "xxhash64(id) AS total"))
-    large = set(table.read().inputFiles())
-    for step in range(6):
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, path, rows):
+    table = KeyedTable(spark, path, SCHEMA, ["day"])
+    table.upsert(rows(*((day, 0) for day in range(100))))
+    before = set(table.read().inputFiles())
+    table.upsert(rows((7, 1)))
+    assert len(before) > 1 and len(before - set(table.read().inputFiles())) == 1
+
+
+def test_compacting_rewrites_only_the_crowded_partitions(spark, path, rows):
+    table = Table(spark, path, SCHEMA, by_day())
+    table.append(rows((9, 9)))
+    quiet = table.read().inputFiles()
+    for step in range(3):
         table.append(rows((-1, step)))
-    files = set(table.read().inputFiles())
-    assert large <= files and len(files - large) < table.max_pieces
-    assert_same_rows(table.read().where("day < 0"), [(-1, step) for step in range(6)])
+    table.compact(min_folders=3)
+    assert table.read([9]).inputFiles() == quiet and table.file_count(-1) == 1
+    assert_same_rows(table.read([-1]), [(-1, step) for step in range(3)])
+
+
+def test_a_write_lists_only_its_own_folder(spark, path, rows, monkeypatch):
+    listed, names = [], Storage.names
+    Table(spark, path, SCHEMA).append(rows((1, 1)))
+    monkeypatch.setattr(Storage, "names", lambda *call: listed.append(call[1]) or names(*call))
+    Table(spark, path, SCHEMA).append(rows((2, 2)))
+    assert [Path(folder).name[:10] for folder in listed] == ["0000000002"]
+
+
+def test_totals_that_hold_a_key_twice_are_refused_on_request(spark, path, rows):
+    table = KeyedTable(spark, path, SCHEMA, ["day"])
+    for number in range(2):
+        with pytest.raises(DuplicateKeyError):
+            accumulate(table, rows((1, 1), (1, 2)), summed("total"), Batch("a", number), True)
+        accumulate(table, rows((1, 1)), summed("total"), Batch("a", number), True)
+    assert_same_rows(table.read(), [(1, 2)])
 
 
 def test_a_replayed_batch_is_skipped_but_another_writer_is_not(spark, path, rows):
@@ -149,19 +168,26 @@ def test_a_second_writer_is_noticed(spark, path, rows):
 
 def test_the_partitioning_cannot_change(spark, path, rows):
     Table(spark, path, SCHEMA, by_day()).append(rows((1, 1)))
-    with pytest.raises(ValueError, match="1 days"):
+    with pytest.raises(ValueError, match="has partitioning"):
         Table(spark, path, SCHEMA, by_day(7)).append(rows((2, 2)))
 
 
-def test_a_writer_removes_its_own_old_versions_and_only_lists_those_of_others(spark, path, rows):
-    Table(spark, path, SCHEMA).replace(rows((0, 0)))
-    table = Table(spark, path, SCHEMA, keep_versions=2)
-    for version in range(2, 6):
+def test_a_run_removes_its_own_old_folders_and_only_lists_those_of_others(
+    spark, path, rows, monkeypatch
+):
+    def versions_on_disk() -> list[int]:
+        return sorted(int(folder.name.split("-")[0]) for folder in Path(path, "data").iterdir())
+
+    Table(spark, path, SCHEMA).replace(rows((0, 1)))
+    OwnFolders.under.cache_clear()
+    table = Table(spark, path, SCHEMA)
+    for version in (2, 3):
         table.replace(rows((0, version)))
-    left = sorted(int(folder.name.split("-")[0]) for folder in Path(path, "data").iterdir())
-    assert left == [1, 4, 5]
-    assert_same_rows(table.read(version=4), [(0, 4)])
-    assert len(table.unused_folders()) == 2
+    assert versions_on_disk() == [1, 2, 3]
+    monkeypatch.setattr(tables, "READER_SECONDS", 0)
+    open_table(spark, path).replace(rows((0, 4)))
+    assert versions_on_disk() == [1, 4]
+    assert len(open_table(spark, path).unused_folders()) == 1
 
 
 @pytest.mark.skipif(find_spec("delta") is not None, reason="Delta Lake is installed")
