@@ -144,6 +144,16 @@ def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def table_totals(gold: DataFrame, analysis: Analysis) -> DataFrame:
+    """One row that sums up a gold table: its groups, and the transactions that they cover."""
+    return gold.agg(
+        F.count("*").alias("group_count"),
+        F.coalesce(F.sum(analysis.count), F.lit(0)).alias("transaction_count"),
+        F.sum(analysis.total).alias("total_amount"),
+        F.coalesce(F.sum("fraud_count"), F.lit(0)).alias("fraud_count"),
+    )
+
+
 def distinct_counts(results: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct counts of all six analyses: one row per analysis, group and `measure`."""
     unpivoted = [

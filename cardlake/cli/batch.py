@@ -18,23 +18,28 @@ from cardlake.cli.command import (
     committed_parts_of,
     transactions_of,
 )
-from cardlake.functions.calendar import arrived_before
-from cardlake.jobs import committed_merge
+from cardlake.functions.calendar import arrived_before, start_of
+from cardlake.jobs import committed_merge, gold_publish
 from cardlake.jobs.csv_load import CsvLoad
+from cardlake.jobs.erasure import departed_users, erase_users
 from cardlake.jobs.incremental_export import IncrementalExport
+from cardlake.jobs.ledger import MerchantLedger
+from cardlake.jobs.live_bronze import compact_streamed_bronze
 from cardlake.jobs.masked_export import export_masked
-from cardlake.jobs.monthly_bronze import TARGET_FILE_BYTES, MonthlyBronze
-from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
+from cardlake.jobs.monthly_bronze import TARGET_FILE_BYTES, MonthlyBronze, pack_small_files
+from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog, rebuild_gold
 from cardlake.jobs.plain_merge import EXPORT_NAME, merge_folder
 from cardlake.jobs.publish import publish_folder
 from cardlake.jobs.reconcile import reconcile_gold
+from cardlake.jobs.restore import BronzeRestore
 from cardlake.jobs.star_schema import StarSchema
 from cardlake.models.fraud import FraudModel
 from cardlake.operators.enrich import enrich
-from cardlake.sources.text_folder import read_text_files
+from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
 from cardlake.streaming.alerts import UserProfiles
-from cardlake.tables.stored import open_table
+from cardlake.tables.stored import open_table, read_stored
+from cardlake.tables.streamed import StreamedTable
 
 
 def month(text: str) -> date:
@@ -44,18 +49,20 @@ def month(text: str) -> date:
 
 _CSV = Option("--csv", "the source CSV files: a file, a folder or a pattern")
 _REPORT = Option("--report", "where to store what the job left out or found")
+_MULTILINE = Option("--multiline", "let quoted cells span lines", action="store_true")
+_GOLD = Option("--gold", "the folder of the six gold tables")
 
 
-@command(_CSV, TOPIC, _REPORT)
+@command(_CSV, TOPIC, _REPORT, _MULTILINE)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV rows as JSON messages keyed by user. A bad file is refused whole."""
-    publish_folder(spark, args.csv, topic_at(args.topic), args.report)
+    publish_folder(spark, args.csv, topic_at(args.topic), args.report, args.multiline)
 
 
-@command(_CSV, TABLES)
+@command(_CSV, TABLES, _MULTILINE)
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files row by row into the tables accepted and quarantine."""
-    CsvLoad(spark, args.tables).load(read_text_files(spark, args.csv).all_lines())
+    CsvLoad(spark, args.tables, args.multiline).load(read_text_files(spark, args.csv).all_lines())
 
 
 @command(
@@ -99,8 +106,61 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 @command(TABLE, Option("--file-bytes", "the size to aim for", type=int, default=TARGET_FILE_BYTES))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the small files of a backfilled bronze table into few large ones."""
-    MonthlyBronze(spark, args.table).compact(args.file_bytes)
+    """Rewrite the small files of a table, streamed bronze included, into few large ones."""
+    if StreamedTable.is_at(spark, args.table):
+        before, after = compact_streamed_bronze(spark, args.table, args.file_bytes)
+    else:
+        table = open_table(spark, args.table)
+        before = sum(map(table.file_count, table.partitions()))
+        pack_small_files(table, args.file_bytes)
+        after = sum(map(table.file_count, table.partitions()))
+    print(f"{before} files before, {after} after")
+
+
+@command(PARTS, TABLES)
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild bronze from the committed part files, into the tables accepted and quarantine."""
+    committed = committed_files(spark, args.parts)
+    lines = read_text_files(spark, args.parts, base_names=True).all_lines()
+    BronzeRestore(spark, args.tables).restore(lines, committed)
+
+
+@command(TRANSACTIONS, _GOLD)
+def build_gold(spark: SparkSession, args: Namespace) -> None:
+    """Compute the six gold tables from all transactions in one go."""
+    rebuild_gold(enrich(transactions_of(spark, args)), args.gold)
+
+
+@command(_GOLD, Option("--target", "the folder for one plain Parquet folder per table"))
+def publish_gold(spark: SparkSession, args: Namespace) -> None:
+    """Publish the six gold tables for BI tools, in the place of their last publication."""
+    gold_publish.publish_gold(spark, args.gold, args.target)
+
+
+@command(
+    TABLE,
+    _GOLD,
+    Option("--last-seen-before", "a day, in UTC", type=date.fromisoformat, default=None),
+    Option("--users", "or erase each user_id in this table", default=None),
+)
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from a backfilled bronze table and from gold, and list the folders to delete."""
+    if (args.users is None) == (args.last_seen_before is None):
+        raise ValueError("give either --users or --last-seen-before")
+    if args.users:
+        users = read_stored(spark, args.users)
+    else:
+        users = departed_users(read_stored(spark, args.table), start_of(args.last_seen_before))
+    receipt = erase_users(spark, args.table, args.gold, users)
+    receipt.tables.show(truncate=False)
+    for folder in receipt.old_folders:
+        print(f"still to be deleted: {folder}")
+
+
+@command(TRANSACTIONS, TABLE, Option("--through", "the last month, as YYYY-MM", type=month))
+def close_months(spark: SparkSession, args: Namespace) -> None:
+    """Book the months that are still open in the merchant ledger."""
+    MerchantLedger(spark, args.table).close(transactions_of(spark, args), args.through)
 
 
 @command(TRANSACTIONS, TABLES)
@@ -151,6 +211,11 @@ COMMANDS = (
     merge_incremental,
     backfill,
     compact,
+    restore,
+    build_gold,
+    publish_gold,
+    erase,
+    close_months,
     monthly_totals,
     reconcile,
     star,

@@ -59,4 +59,5 @@ def transactions_of(spark: SparkSession, args: Namespace) -> DataFrame:
 def committed_parts_of(spark: SparkSession, args: Namespace) -> CommittedParts:
     """The committed files in the folder that --parts names."""
     committed = committed_files(spark, args.parts)
-    return CommittedParts(read_text_files(spark, args.parts).all_lines(), committed)
+    lines = read_text_files(spark, args.parts, base_names=True).all_lines()
+    return CommittedParts(lines, committed)

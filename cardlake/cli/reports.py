@@ -33,7 +33,9 @@ from cardlake.models.forecast import forecast_week, unusual_hours
 from cardlake.plans.catalog import PLANS
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
-from cardlake.tables.stored import open_table, read_stored, store
+from cardlake.storage.plain_folder import publish_parquet
+from cardlake.tables.stored import open_table, read_stored
+from cardlake.tables.streamed import StreamedTable
 
 # The reports that need nothing but transactions.
 REPORTS = {
@@ -77,13 +79,13 @@ REPORTS = {
 }
 TOPIC_AUDITS = {"offsets": quality.topic_offset_audit, "schema": quality.message_schema_drift}
 
-_OUTPUT = Option("--output", "store the result in this table instead of printing it", default=None)
+_OUTPUT = Option("--output", "write Parquet to this folder instead of printing", default=None)
 _ROWS = Option("--rows", "how many rows to print", type=int, default=20)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        store(result, args.output)
+        publish_parquet(result, args.output)
     else:
         result.show(args.rows, truncate=False)
 
@@ -102,8 +104,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 @command(TRANSACTIONS, Option("--sketches", "the table for the daily sketches"), _OUTPUT, _ROWS)
 def active_users(spark: SparkSession, args: Namespace) -> None:
     """Store daily sketches of each state's users, and estimate 1, 7 and 30-day active users."""
-    sketches = store(estimates.daily_user_sketches(transactions_of(spark, args)), args.sketches)
-    _deliver(estimates.rolling_active_users(sketches), args)
+    sketches = estimates.daily_user_sketches(transactions_of(spark, args))
+    _deliver(estimates.rolling_active_users(publish_parquet(sketches, args.sketches)), args)
 
 
 @command(
@@ -129,7 +131,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 @command(PARTS, _OUTPUT, _ROWS)
 def audit_parts(spark: SparkSession, args: Namespace) -> None:
     """Show for each file in the consumer's folder what the merge would make of it."""
-    merge = PlainMerge(read_text_files(spark, f"{args.parts}/*").all_lines())
+    merge = PlainMerge(read_text_files(spark, f"{args.parts}/*", base_names=True).all_lines())
     _deliver(merge.file_report(committed_files(spark, args.parts)), args)
 
 
@@ -156,17 +158,21 @@ def show(spark: SparkSession, args: Namespace) -> None:
     read_stored(spark, args.table).show(args.rows, truncate=False)
 
 
-@command(TABLE, Option("--target", "the new folder"))
+@command(TABLE, Option("--target", "the folder to fill, or to replace an earlier copy in"))
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the current rows of a stored table to plain Parquet, which any tool can open."""
-    read_stored(spark, args.table).write.parquet(args.target)
+    publish_parquet(read_stored(spark, args.table), args.target)
 
 
 @command(TABLE)
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a stored table that its current version no longer needs."""
-    for folder in open_table(spark, args.table).unused_folders():
-        print(folder)
+    """List the folders and files of a stored table that its readers no longer need."""
+    if StreamedTable.is_at(spark, args.table):
+        paths = StreamedTable(spark, args.table).unused_paths()
+    else:
+        paths = open_table(spark, args.table).unused_folders()
+    for path in paths:
+        print(path)
 
 
 COMMANDS = (

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,11 +104,15 @@ def medallion(spark: SparkSession, args: Namespace) -> None:
     Option("analysis", "the table to keep", choices=ANALYSES),
     *_STREAM,
     _EVERY,
+    _FORMAT,
     Option("--append", "append changed totals instead of upserting them", action="store_true"),
 )
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Keep one gold table straight from the topic."""
-    start = gold_streams.start_gold_history if args.append else gold_streams.start_gold_table
+    if args.append and args.format != "parquet":
+        raise ValueError("--append keeps its history in Parquet only")
+    upsert = partial(gold_streams.start_gold_table, table_format=args.format)
+    start = gold_streams.start_gold_history if args.append else upsert
     rows, trigger = bronze_rows(_messages(spark, args, args.analysis)), Trigger(args.every)
     _await(start(rows, ANALYSES[args.analysis], _locations(args), trigger), trigger)
 

@@ -17,12 +17,13 @@ from cardlake.jobs.masked_export import export_masked
 from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge
 from cardlake.jobs.publish import publish_source_files
 from cardlake.jobs.star_schema import StarSchema
+from cardlake.operators.joins import lookup
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.part_files import CommittedParts
 from cardlake.sources.text_folder import read_text_files
 from cardlake.sources.topics import FolderTopic
-from cardlake.storage.scratch import new_work_folder
+from cardlake.storage.scratch import materialize, new_work_folder
 from cardlake.streaming.csv_consumer import start_csv_consumer
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def merge_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the file that the plain merge publishes."""
     merge, at = PlainMerge(Dataset(spark, data_dir).export_lines()), new_locations(spark, "merge")
     merge.publish(at.table("export"), at.table("reports"))
-    published = read_text_files(spark, at.table(f"export/{EXPORT_NAME}")).lines
+    published = read_text_files(spark, at.table(f"export/{EXPORT_NAME}"), line_end="\n").all_lines()
     return published.select(F.col("line_no").alias("line_position"), "line_text")
 
 
@@ -82,12 +83,15 @@ def merge_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incremental export takes and adds when it runs at the end of every month."""
     data = Dataset(spark, data_dir)
-    lines, log = data.export_lines(), data.commit_log()
-    export = IncrementalExport(spark, new_work_folder(spark, "export"))
-    month = utc_month("committed_at")
-    runs = []
+    log, month = data.commit_log(), utc_month("committed_at")
+    files = materialize(log.groupBy("file_name").agg(F.min(month).alias("run_month")))
+    # A folder lets a run open just its own files. A table of lines has to be divided for that.
+    lines = lookup(data.export_lines(), files, ["file_name"])
+    lines = materialize(lines, partition_by=["run_month"])
+    export, runs = IncrementalExport(spark, new_work_folder(spark, "export")), []
     for (run_month,) in sorted(log.select(month).distinct().collect()):
-        run = export.run(log.where(month <= run_month), lambda _: lines)
+        own_lines = lines.where(F.col("run_month") == run_month).drop("run_month")
+        run = export.run(log.where(month <= run_month), lambda _: own_lines)
         runs.append({"run_month": run_month, **asdict(run)})
     counts = dict.fromkeys(("new_files", "rows_added", "export_rows"), pa.int64())
     schema = pa.schema({"run_month": pa.date32(), **counts})

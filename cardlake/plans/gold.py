@@ -1,10 +1,17 @@
 """The six standing analyses: in batch, with distinct counts, and as gold tables kept current."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.analytics import gold
 from cardlake.analytics.gold import Analysis, DistinctCount, exact_distinct
-from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
+from cardlake.functions.calendar import utc_month
+from cardlake.jobs.erasure import departed_users, erase_users
+from cardlake.jobs.ledger import MerchantLedger
+from cardlake.jobs.monthly_bronze import MonthlyBronze
+from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog, rebuild_gold
 from cardlake.operators.enrich import enrich
 from cardlake.plans.workspace import new_locations, without_clock
 from cardlake.sources.dataset import Dataset
@@ -159,3 +166,24 @@ def gold_append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = UserTotalsLog(spark, new_work_folder(spark, "user_totals_log"))
     log.refresh(Dataset(spark, data_dir).transactions())
     return log.read()
+
+
+def monthly_close_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant ledger after closing every month in which transactions arrived."""
+    transactions = Dataset(spark, data_dir).transactions()
+    ledger = MerchantLedger(spark, new_work_folder(spark, "ledger"))
+    if last_month := transactions.agg(F.max(utc_month("kafka_timestamp"))).first()[0]:
+        ledger.close(transactions, last_month)
+    return ledger.table.read()
+
+
+def user_erasure(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2024, 2, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The receipt for erasing, from bronze and gold, the users not seen since the cut-off."""
+    at = new_locations(spark, "erasure")
+    bronze = MonthlyBronze(spark, at.table("bronze"))
+    bronze.load(Dataset(spark, data_dir).transactions())
+    rebuild_gold(bronze.read(), at.table("gold"))
+    users = departed_users(bronze.read(), cut_off)
+    return erase_users(spark, at.table("bronze"), at.table("gold"), users).tables

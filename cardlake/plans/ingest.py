@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from cardlake.jobs.csv_load import CsvLoad
 from cardlake.jobs.monthly_bronze import MonthlyBronze
 from cardlake.jobs.publish import publish_source_files, refused_files
+from cardlake.jobs.restore import BronzeRestore
 from cardlake.operators.enrich import enrich
 from cardlake.operators.messages import decode
-from cardlake.plans.workspace import drain_by_day, new_locations, without_clock
+from cardlake.plans.workspace import (
+    HISTORY_PARTITION_DAYS,
+    drain_by_period,
+    new_locations,
+    without_clock,
+)
 from cardlake.schema import MESSAGE_POSITION
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.source_csv import SOURCE_FIELDS
@@ -73,6 +79,13 @@ def bronze_backfill(
     return without_clock(bronze.read())
 
 
+def bronze_restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rebuilt from the consumer's committed part files, with each row's file and line."""
+    data, restore = Dataset(spark, data_dir), BronzeRestore(spark, new_work_folder(spark, "bronze"))
+    restore.restore(data.export_lines(), data.commit_log())
+    return without_clock(restore.accepted.read())
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that validation puts in quarantine, with their reasons and sizes."""
     topic, at = Dataset(spark, data_dir).topic(), new_locations(spark, "quarantine")
@@ -80,13 +93,14 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select(*MESSAGE_POSITION, "reason", F.length("message_value").alias("value_bytes"))
 
 
-def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_messages(
+    spark: SparkSession, data_dir: str, partition_days: int = HISTORY_PARTITION_DAYS
+) -> DataFrame:
     """Every distinct record of the topic, once."""
-    data, at = Dataset(spark, data_dir), new_locations(spark, "unique_records")
-    days = data.partition_days()
-    return cleaning.start_resend_filter(spark, data.topic(), at, partition_days=days).result()
+    topic, at = Dataset(spark, data_dir).topic(), new_locations(spark, "unique_records")
+    return cleaning.start_resend_filter(spark, topic, at, partition_days=partition_days).result()
 
 
 def current_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction, with the fraud label of its latest delivery."""
-    return drain_by_day(cleaning.start_current_transactions, Dataset(spark, data_dir))
+    return drain_by_period(cleaning.start_current_transactions, Dataset(spark, data_dir))

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import arrived_before
 from cardlake.models.anomaly import anomaly_scores
@@ -12,9 +13,9 @@ from cardlake.models.fraud import FraudModel, area_under_roc
 from cardlake.models.segments import describe_segments, segment_users
 from cardlake.plans.workspace import new_locations
 from cardlake.sources.dataset import Dataset
+from cardlake.storage.plain_folder import publish_parquet
 from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.scoring import start_fraud_scoring
-from cardlake.tables.stored import store
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,13 @@ logger = logging.getLogger(__name__)
 LEARN_FROM, WEEK_START = date(2023, 11, 1), date(2024, 4, 24)
 
 
+def _report(spark: SparkSession, metrics: dict[str, float | None], path: str) -> None:
+    """Store a model's metrics as one row, and log them."""
+    columns = (F.lit(value).cast("double").alias(name) for name, value in metrics.items())
+    publish_parquet(spark.range(1, numPartitions=1).select(*columns), path, rebalance=False)
+    logger.info("%s, stored in %s", metrics, path)
+
+
 def fraud_classifier(
     spark: SparkSession, data_dir: str, score_from: date = date(2024, 4, 1)
 ) -> DataFrame:
@@ -29,8 +37,9 @@ def fraud_classifier(
     transactions, at = Dataset(spark, data_dir).transactions(), new_locations(spark, "classifier")
     model = FraudModel.train(transactions.where(arrived_before(score_from)), at.table("model"))
     scored = model.score(transactions.where(~arrived_before(score_from)))
-    scores = store(scored.select("delivery_id", "is_fraud", "fraud_score"), at.table("scores"))
-    logger.info("area under the ROC curve: %s", area_under_roc(scores, "fraud_score"))
+    scores = scored.select("delivery_id", "is_fraud", "fraud_score")
+    scores = publish_parquet(scores, at.table("scores"), rebalance=False)
+    _report(spark, {"area_under_roc": area_under_roc(scores, "fraud_score")}, at.table("metrics"))
     return scores
 
 
@@ -51,7 +60,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's features and segment. The segments' sizes and means are stored."""
     users = segment_users(Dataset(spark, data_dir).transactions())
-    store(describe_segments(users), new_work_folder(spark, "segments"))
+    publish_parquet(describe_segments(users), new_work_folder(spark, "segments"))
     return users
 
 
@@ -60,8 +69,10 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Each state's forecast and actual number of transactions in the hours of one week."""
     forecast = forecast_week(Dataset(spark, data_dir).transactions(), learn_from, week_start)
-    forecast = store(forecast, new_work_folder(spark, "forecast"))
-    logger.info("root mean squared error: %s", forecast_errors(forecast).asDict())
+    at = new_locations(spark, "forecast")
+    forecast = publish_parquet(forecast, at.table("hours"))
+    errors = {f"rms_error_{name}": rms for name, rms in forecast_errors(forecast).asDict().items()}
+    _report(spark, errors, at.table("metrics"))
     return forecast.drop("week_earlier_count")
 
 

@@ -5,34 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.calendar import arrived_before
-from cardlake.plans.workspace import drain_by_day, new_locations
+from cardlake.plans.workspace import drain_by_period, new_locations
 from cardlake.sources.dataset import Dataset
 from cardlake.streaming import alerts, leaders, windows
 
 
 def stream_city_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's volume, value and fraud per clock hour of event time."""
-    return drain_by_day(windows.start_city_hours, Dataset(spark, data_dir))
+    return drain_by_period(windows.start_city_hours, Dataset(spark, data_dir))
 
 
 def stream_merchant_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which fraud piled up at one merchant."""
-    return drain_by_day(windows.start_merchant_fraud_alerts, Dataset(spark, data_dir))
+    return drain_by_period(windows.start_merchant_fraud_alerts, Dataset(spark, data_dir))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spending sessions, separated by half an hour of quiet."""
-    return drain_by_day(windows.start_user_sessions, Dataset(spark, data_dir))
+    return drain_by_period(windows.start_user_sessions, Dataset(spark, data_dir))
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uses of a card that are at least its third within ten minutes."""
-    return drain_by_day(alerts.start_card_bursts, Dataset(spark, data_dir))
+    return drain_by_period(alerts.start_card_bursts, Dataset(spark, data_dir))
 
 
 def stream_error_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed transaction with its successful retry, if any."""
-    return drain_by_day(alerts.start_retry_matching, Dataset(spark, data_dir))
+    return drain_by_period(alerts.start_retry_matching, Dataset(spark, data_dir))
 
 
 def stream_profile_alerts(

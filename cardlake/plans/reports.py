@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.analytics import customers, estimates, merchants, trade
 from cardlake.sources.dataset import Dataset
+from cardlake.storage.plain_folder import publish_parquet
 from cardlake.storage.scratch import new_work_folder
-from cardlake.tables.stored import store
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users per state over 1, 7 and 30 days, estimated from stored daily sketches."""
     sketches = estimates.daily_user_sketches(Dataset(spark, data_dir).transactions())
-    return estimates.rolling_active_users(store(sketches, new_work_folder(spark, "daily_users")))
+    stored = publish_parquet(sketches, new_work_folder(spark, "daily_users"))
+    return estimates.rolling_active_users(stored)
 
 
 def fraud_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud by state, category, card use and amount band, stored for the BI tool."""
     cube = trade.fraud_cube(Dataset(spark, data_dir).transactions())
-    return store(cube, new_work_folder(spark, "fraud_cube"))
+    return publish_parquet(cube, new_work_folder(spark, "fraud_cube"))

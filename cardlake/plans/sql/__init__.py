@@ -5,10 +5,12 @@ that the statements share.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 
+@cache
 def _texts(folder: Traversable) -> dict[str, str]:
     found = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=str)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
@@ -23,12 +25,13 @@ def _views_for(text: str, views: dict[str, str]) -> dict[str, str]:
     return needed
 
 
+def with_views(text: str) -> str:
+    """A statement together with the definitions of the views that it reads."""
+    needed = _views_for(text, _texts(files(__name__) / "views"))
+    defined = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed.items())
+    return f"WITH {defined}\nSELECT * FROM (\n{text})" if defined else text
+
+
 def statements() -> dict[str, str]:
     """One self-contained statement per plan name."""
-    views = _texts(files(__name__) / "views")
-    complete = {}
-    for plan, text in _texts(files(__name__)).items():
-        needed = _views_for(text, views)
-        defined = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed.items())
-        complete[plan] = f"WITH {defined}\nSELECT * FROM (\n{text})" if defined else text
-    return complete
+    return {plan: with_views(text) for plan, text in _texts(files(__name__)).items()}

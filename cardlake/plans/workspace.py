@@ -8,16 +8,21 @@ from cardlake.sources.dataset import Dataset
 from cardlake.storage.scratch import new_work_folder
 from cardlake.streaming.runtime import Locations, StreamJob
 
+# A plan takes months of history at once, so its tables need not be divided as finely as live ones.
+HISTORY_PARTITION_DAYS = 32
+
 
 def new_locations(spark: SparkSession, label: str) -> Locations:
     """Fresh places for one run's tables and checkpoints, in the shared folder."""
     return Locations.under(new_work_folder(spark, label))
 
 
-def drain_by_day(start: Callable[..., StreamJob], data: Dataset) -> DataFrame:
-    """Drain the transactions through a stream that divides its tables by event day."""
+def drain_by_period(
+    start: Callable[..., StreamJob], data: Dataset, partition_days: int = HISTORY_PARTITION_DAYS
+) -> DataFrame:
+    """Drain the transactions through a stream that divides its tables by event time."""
     at = new_locations(data.spark, start.__name__.removeprefix("start_"))
-    return start(data.transaction_stream(), at, partition_days=data.partition_days()).result()
+    return start(data.transaction_stream(), at, partition_days=partition_days).result()
 
 
 def without_clock(rows: DataFrame) -> DataFrame:

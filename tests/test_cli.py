@@ -8,7 +8,7 @@ import pytest
 from cardlake.cli import build_parser
 from cardlake.jobs.plain_merge import EXPORT_NAME
 from cardlake.schema import RECORD
-from cardlake.tables.stored import open_table
+from cardlake.tables.stored import read_stored
 from tests.made_up import SOURCE_HEADER, source_line
 
 STREAM = "--topic {0}/topic --tables {0}/tables --checkpoints {0}/checkpoints"
@@ -25,7 +25,7 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def rows_in(spark, tmp_path):
-    return lambda table: open_table(spark, str(tmp_path / table)).read().count()
+    return lambda table: read_stored(spark, str(tmp_path / table)).count()
 
 
 @pytest.fixture
@@ -42,6 +42,7 @@ def test_from_csv_files_to_the_exports(published, run, rows_in, tmp_path):
     run(f"merge-committed {parts} --target {{0}}/bi/all.csv --report {{0}}/rejected --one-file")
     run(f"merge-incremental {parts} --target {{0}}/growing")
     (tmp_path / "tables/csv_parts/stray.csv").write_text("left,behind\n")
+    run(f"restore {parts} --tables {{0}}/restored")
     run(f"dashboard {parts} --output {{0}}/days")
     run(f"audit-parts {parts} --output {{0}}/files")
 
@@ -51,7 +52,7 @@ def test_from_csv_files_to_the_exports(published, run, rows_in, tmp_path):
     assert data_rows(tmp_path / "bi" / EXPORT_NAME) == 2
     assert data_rows(tmp_path / "bi" / "all.csv") == 3
     assert data_rows(*tmp_path.glob("growing/run=*/*.csv")) == 3
-    assert rows_in("days") == 1
+    assert (rows_in("days"), rows_in("restored/accepted")) == (1, 3)
     assert rows_in("files") == len(list(tmp_path.glob("tables/csv_parts/*.csv")))
 
 
@@ -60,11 +61,14 @@ def test_from_the_topic_to_gold_and_its_check(published, run, rows_in, capsys):
     users = "--table {0}/tables/gold/user_behavior"
     run(f"medallion {STREAM} --batch-log --estimate-distinct")
     run(f"bronze {STREAM}")
+    run("compact --table {0}/tables/bronze/transactions")
+    run("unused --table {0}/tables/bronze/transactions")
+    run("publish-gold --gold {0}/tables/gold --target {0}/bi")
     run(f"reconcile user_behavior {bronze} {users} --report {{0}}/r")
     run(f"show {users}")
     run(f"unused {users}")
     assert "cities_visited" in capsys.readouterr().out
-    assert (rows_in("tables/batch_log"), rows_in("r")) == (7, 2)
+    assert (rows_in("tables/batch_log"), rows_in("r"), rows_in("bi/user_behavior")) == (7, 2, 2)
 
 
 def test_reports_on_bronze_and_on_the_topic(spark, published, run, rows_in, tmp_path):
@@ -117,6 +121,20 @@ def test_jobs_on_stored_transactions(spark, published, run, rows_in, small_data,
     assert spark.read.parquet(str(tmp_path / "tables/fraud_scores")).count() == 3
 
 
+def test_closing_and_erasing(published, run, rows_in):
+    run(f"bronze {STREAM} --positions")
+    run("backfill --transactions {0}/tables/bronze/transactions --table {0}/bronze")
+    run("build-gold --transactions {0}/bronze --gold {0}/gold")
+    run("close-months --transactions {0}/bronze --table {0}/ledger --through 2999-01")
+    run("erase --table {0}/bronze --gold {0}/gold --last-seen-before 2999-01-01")
+    assert (rows_in("ledger"), rows_in("bronze"), rows_in("gold/user_behavior")) == (2, 0, 0)
+
+
+def test_what_is_no_table_cannot_be_compacted(published, run):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("compact --table {0}/topic")
+
+
 def test_running_a_plan(run, rows_in, small_data):
     run(f"run busiest_hours --data {shlex.quote(small_data)} --output {{0}}/hours")
     assert rows_in("hours") == 8 * 24

@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 from cardlake.analytics.gold import USER_BEHAVIOR
 from cardlake.frames import stacked
 from cardlake.functions.calendar import arrived_before, event_date, month_number
-from cardlake.jobs import monthly_bronze
+from cardlake.jobs import live_bronze, monthly_bronze
+from cardlake.jobs.erasure import departed_users, erase_users
+from cardlake.jobs.ledger import MerchantLedger
+from cardlake.jobs.live_bronze import compact_streamed_bronze
 from cardlake.jobs.masked_export import export_masked, token
 from cardlake.jobs.monthly_bronze import MonthlyBronze, RowCountError
-from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog
+from cardlake.jobs.monthly_gold import MerchantTotals, UserTotalsLog, rebuild_gold
 from cardlake.jobs.reconcile import reconcile_gold
 from cardlake.jobs.star_schema import CARD, MERCHANT, StarSchema
 from cardlake.plans.exports import card_masked_export, star_schema_load
 from cardlake.plans.workspace import without_clock
+from cardlake.schema import MESSAGE
 from cardlake.sources.dataset import Dataset
+from cardlake.sources.topics import FolderTopic
+from cardlake.streaming.bronze import BronzeIngest
+from cardlake.streaming.gold import start_gold_table
+from cardlake.tables.stored import read_stored
+from cardlake.tables.streamed import StreamedTable
 from cardlake.tables.table import Table
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import record, transactions
+from tests.made_up import message_rows, record, transactions, write_parquet
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -69,6 +78,76 @@ def test_compacted_files_with_missing_rows_never_take_over(spark, fragmented, mo
     assert sorted(MonthlyBronze(spark, fragmented.table.path).read().inputFiles()) == files
 
 
+def test_streamed_bronze_is_compacted_under_its_streams(spark, tmp_path, at, monkeypatch):
+    ingest = BronzeIngest(spark, FolderTopic(str(tmp_path / "topic")), at)
+
+    def stream(offset: int, month: int) -> None:
+        sent = message_rows([record()], offset)[0] | arriving(month)
+        write_parquet(tmp_path / f"topic/{offset}.parquet", [sent], MESSAGE)
+        ingest.run()
+
+    def counted_in_gold() -> int:
+        gold = start_gold_table(ingest.read_stream(), USER_BEHAVIOR, at).result()
+        return gold.first().transaction_count
+
+    stream(0, month=1)
+    assert counted_in_gold() == 1
+    stream(1, month=1)
+    stream(2, month=2)
+    before = rows_of(ingest.read())
+    assert compact_streamed_bronze(spark, ingest.path) == (3, 2)
+    assert_same_rows(ingest.read(), before)
+    assert counted_in_gold() == 3
+
+    for path in StreamedTable(spark, ingest.path).unused_paths():
+        if path.endswith(".parquet"):
+            Path(path.removeprefix("file:")).unlink()
+    stream(3, month=2)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(live_bronze, "pack_small_files", lambda *_: 1 / 0)
+        compact_streamed_bronze(spark, ingest.path)
+    assert ingest.read().count() == 4
+    assert compact_streamed_bronze(spark, ingest.path) == (3, 2)
+    assert counted_in_gold() == read_stored(spark, ingest.path).count() == 4
+
+
+def test_the_ledger_books_late_rows_and_corrections_as_adjustments(spark, tmp_path):
+    rows = transactions(
+        spark,
+        *(arriving(1, is_fraud="Yes"), arriving(1, is_fraud="Yes"), arriving(2, is_fraud="No")),
+        *(arriving(3), arriving(4, amount=5.0), arriving(4, day=32), arriving(5, amount=1.0)),
+    )
+    for through in (JANUARY, JANUARY, date(2024, 4, 1)):
+        ledger = MerchantLedger(spark, str(tmp_path))
+        ledger.close(rows, through)
+    assert_same_rows(
+        ledger.table.read().drop("event_month", "merchant_name", "merchant_city", "mcc"),
+        [
+            (JANUARY, "regular", 1, 12.5, 1),
+            (FEBRUARY, "adjustment", 0, 0.0, -1),
+            (date(2024, 4, 1), "adjustment", 1, 5.0, 0),
+        ],
+    )
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, at, monkeypatch):
+    left = [arriving(1, user_id="leaver", mcc="1"), arriving(1, user_id="", message_key="leaver")]
+    bronze, gold = at.table("bronze"), at.table("gold")
+    MonthlyBronze(spark, bronze).load(transactions(spark, arriving(1), arriving(2), *left))
+    rebuild_gold(read_stored(spark, bronze), gold)
+    users = departed_users(read_stored(spark, bronze), datetime(2024, 2, 1, tzinfo=UTC))
+    write = Table._write
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_write", lambda *call: write(*call) if call[0].keys else 1 / 0)
+        erase_users(spark, bronze, gold, users)
+    receipt = erase_users(spark, bronze, gold, users)
+
+    assert {row.transaction_count for row in receipt.tables.collect()} == {2, 0}
+    assert receipt.old_folders == []
+    assert not any(b"leaver" in file.read_bytes() for file in Path(at.tables).rglob("*.parquet"))
+
+
 def test_monthly_totals_take_no_month_twice(spark, tmp_path):
     rows = transactions(spark, arriving(1), arriving(2), arriving(2, amount=None))
     for seen in (rows.where(arrived_before(FEBRUARY)), rows, rows):
@@ -147,6 +226,7 @@ def test_masks_and_tokens(spark, tmp_path):
         export_masked(rows, str(tmp_path), secret).select("masked_card", "card_token"),
         [(mask, expected_token(card)) for card, mask in masks.items()] + [(None, None)] * 2,
     )
+    assert spark.read.parquet(str(tmp_path)).count() == rows.count()
     stored = b"".join(path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file())
     assert b"card_number" not in stored and secret.encode() not in stored
 

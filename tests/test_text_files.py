@@ -1,7 +1,10 @@
 """Real files: reading them as lines, publishing them, and merging part files."""
 
+import csv
 import gzip
+import io
 import json
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,12 +16,13 @@ from cardlake.jobs.csv_load import CsvLoad
 from cardlake.jobs.incremental_export import ExportRun, IncrementalExport
 from cardlake.jobs.plain_merge import EXPORT_NAME, PlainMerge, merge_folder
 from cardlake.jobs.publish import publish_folder, publish_source_files
+from cardlake.jobs.restore import BronzeRestore
 from cardlake.schema import COMMITTED_FILE, MESSAGE
+from cardlake.sources.csv_records import whole_records
 from cardlake.sources.dataset import Dataset
 from cardlake.sources.part_files import HEADER, CommittedParts
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import FolderTopic
-from cardlake.storage import single_file
 from cardlake.storage.files import Storage
 from cardlake.streaming.csv_consumer import PART_FILES, start_csv_consumer
 from tests.comparing import assert_same_rows, rows_of
@@ -53,19 +57,88 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path, configure):
     files = {name: "\r\n".join(content) for name, content in texts.items()}
     folder = write_files(tmp_path, files | {"empty": "", "packed.gz": gzip.compress(b"p\n")})
     expected = [(name, *line) for name, content in texts.items() for line in enumerate(content)]
-    assert_same_rows(read_text_files(spark, folder).all_lines(), [*expected, ("packed.gz", 0, "p")])
+    found = read_text_files(spark, folder, base_names=True).all_lines()
+    assert_same_rows(found, [*expected, ("packed.gz", 0, "p")])
 
 
 def test_a_file_that_cannot_be_read_is_skipped_whole(spark, tmp_path):
-    # The second and third files are corrupted on purpose.
-    files = {"good": "a\n", "latin": b"fine\ncaf\xe9\n", "broken.gz": b"not gzip at all"}
-    folder = read_text_files(spark, write_files(tmp_path, files))
+    # All but the first two files are corrupted on purpose.
+    packed = gzip.compress("".join(f"{n}\n" for n in range(200_000)).encode())
+    files = {
+        "good": "a\n",
+        "nothing.gz": gzip.compress(b""),
+        "latin": b"fine\ncaf\xe9\n",
+        "broken.gz": b"not gzip at all",
+        "cut off+é%41.gz": packed[: len(packed) // 2],
+    }
+    folder = read_text_files(spark, write_files(tmp_path, files), base_names=True)
     assert_same_rows(folder.lines, [("good", 0, "a")])
-    assert_same_rows(folder.unreadable, [("latin", "not_utf8"), ("broken.gz", "read_error")])
+    assert_same_rows(
+        folder.unreadable,
+        [("latin", "not_utf8"), ("broken.gz", "read_error"), ("cut off+é%41.gz", "read_error")],
+    )
     with pytest.raises(OSError, match="cannot read"):
         folder.all_lines()
 
 
+def test_files_of_one_name_in_two_folders_are_each_loaded_once(spark, tmp_path):
+    for day in (1, 2):
+        write_files(tmp_path / f"d{day}", {"tx.csv": f"{SOURCE_HEADER}\n{source_line(day=day)}\n"})
+    load = CsvLoad(spark, str(tmp_path / "load"))
+    for pattern in ("d1/tx.csv", "*/tx.csv"):
+        load.load(read_text_files(spark, f"{tmp_path}/{pattern}").all_lines())
+    assert_same_rows(
+        load.accepted.read().select("file_name", "line_no", "day"),
+        [(f"{tmp_path}/d{day}/tx.csv", 1, day) for day in (1, 2)],
+    )
+    by_base_name = read_text_files(spark, f"{tmp_path}/*/tx.csv", base_names=True)
+    assert_same_rows(by_base_name.unreadable, [("tx.csv", "repeated_name")])
+
+
+def test_records_that_span_lines_end_where_the_csv_module_ends_them(spark):
+    chance, expected = random.Random(5), []
+    files = {
+        str(name): ["".join(chance.choices('a",,"', k=chance.randrange(5))) for _ in range(40)]
+        for name in range(40)
+    }
+    for name, texts in files.items():
+        reader, first = csv.reader(io.StringIO("\n".join([*texts, ""]))), 0
+        for _ in reader:
+            own = texts[first : reader.line_num]
+            expected.append((name, first, "\n".join(own), len(own)))
+            first = reader.line_num
+    assert_same_rows(whole_records(lines(spark, files)), expected)
+
+
+def test_restoring_takes_old_layouts_and_says_what_it_leaves_out(spark, tmp_path):
+    def reversed_cells(line: str) -> str:
+        return ",".join(line.split(",")[-2::-1])
+
+    # The last five lines of the first file are damaged on purpose.
+    good = part_file_line()
+    damaged = [f'{good},"open', f"{good},x", good.replace(".000Z", "", 1)]
+    damaged += [part_file_line(day="7.0"), part_file_line(amount="1e999")]
+    files = {
+        "now": ["", HEADER, part_file_line(year=""), HEADER, *damaged],
+        "old": map(reversed_cells, [HEADER, good]),
+        "twice": [f"{HEADER},mcc", f"{good},1"],
+        "uncommitted": [HEADER, good],
+    }
+    all_lines = lines(spark, files)
+    log = frame(spark, [(name, ARRIVAL) for name in ("now", "now", "old", "twice")], COMMITTED_FILE)
+    for _ in range(2):
+        restore = BronzeRestore(spark, str(tmp_path))
+        assert_same_rows(restore.restore(all_lines, log), [("twice",)])
+    assert_same_rows(
+        restore.accepted.read().select("file_name", "line_no", "year", "zip_code", "is_weekend"),
+        [("now", 2, None, "02101", "No"), ("old", 1, 2024, "02101", "Yes")],
+    )
+    assert_same_rows(
+        restore.quarantine.read().select("line_no", "reject_reason"),
+        list(enumerate(["unclosed_quote", "cell_count", "kafka_timestamp", "day", "amount"], 4)),
+    )
+
+
 def test_publishing_refuses_a_bad_file_and_says_why(spark, tmp_path):
     source = write_files(
         tmp_path / "in",
@@ -80,9 +153,9 @@ def test_publishing_refuses_a_bad_file_and_says_why(spark, tmp_path):
     assert_same_rows(
         publish_folder(spark, source, topic, str(tmp_path / "report")),
         [
-            ("dollars.csv", 2, "bad amount"),
-            ("no_zip.csv", 0, "header lacks Zip"),
-            ("binary.csv", None, "not_utf8"),
+            (f"{source}/dollars.csv", 2, "bad amount"),
+            (f"{source}/no_zip.csv", 0, "header lacks Zip"),
+            (f"{source}/binary.csv", None, "not_utf8"),
         ],
     )
     assert topic.read(spark).count() == 1
@@ -152,27 +225,20 @@ def test_without_data_the_previous_export_stays(spark, tmp_path, files):
     assert left == {EXPORT_NAME: "previous"}
 
 
-@pytest.mark.parametrize("direct_copy_bytes", [0, single_file.DIRECT_COPY_BYTES])
-def test_parts_written_by_many_tasks_are_joined_in_order(
-    spark, tmp_path, configure, monkeypatch, reports, direct_copy_bytes
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_parts_written_by_many_tasks_are_joined_in_order_on_any_store(
+    spark, tmp_path, configure, monkeypatch, reports, is_mounted
 ):
-    monkeypatch.setattr(single_file, "DIRECT_COPY_BYTES", direct_copy_bytes)
+    monkeypatch.setattr(Storage, "is_mounted", is_mounted)
+    monkeypatch.setattr(Storage, "can_relink", lambda _: False)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "13")
-    files = {f"part-{name}.csv": ["h", *(f"{name}{n}" for n in range(200))] for name in "BaÉ"}
-    PlainMerge(lines(spark, files).repartition(5)).publish(str(tmp_path), reports)
-    expected = ["h", *(line for content in files.values() for line in content[1:])]
-    assert (tmp_path / EXPORT_NAME).read_text("utf-8").splitlines() == expected
-
-
-def test_a_store_that_cannot_join_files_refuses_a_large_one(spark, tmp_path, monkeypatch, reports):
-    monkeypatch.setattr(single_file, "DIRECT_COPY_BYTES", 0)
-    monkeypatch.setattr(Storage, "is_mounted", False)
-    monkeypatch.setattr(Storage, "can_relink", lambda _: False)
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    files = {f"part-{name}.csv": ["h", *(f"{name}\r{n}" for n in range(200))] for name in "BaÉ"}
     target = write_files(tmp_path / "export", {EXPORT_NAME: "previous"})
-    with pytest.raises(OSError, match="export a folder"):
-        PlainMerge(lines(spark, {"part-1.csv": ["h", "row"]})).publish(target, reports)
-    assert [path.read_text() for path in Path(target).iterdir()] == ["previous"]
+    PlainMerge(lines(spark, files).repartition(5)).publish(target, reports)
+    expected = ["h", *(line for content in files.values() for line in content[1:]), ""]
+    assert Path(target, EXPORT_NAME).read_bytes().decode().split("\n") == expected
 
 
 def test_refreshing_the_export_without_new_messages_changes_no_row(spark, tmp_path, at, reports):
@@ -230,3 +296,12 @@ def test_the_incremental_export_takes_each_committed_file_once(spark, tmp_path,
         export.run(committed_files(spark, parts), interrupted)
     assert export.run_on_folder(parts) == ExportRun(2, 1, 1, 2)
     assert_same_rows(export.read().select("merchant_name"), [('The "Inn", Ltd.',), ("Later",)])
+
+
+def test_a_run_of_the_incremental_export_opens_few_records(spark, tmp_path):
+    export = IncrementalExport(spark, str(tmp_path))
+    for run, records in enumerate([1, 1, 2, 1, 2], 1):
+        log = frame(spark, [(f"part-{n}.csv", ARRIVAL) for n in range(run)], COMMITTED_FILE)
+        assert export.run(log, lambda _: lines(spark, {})) == ExportRun(run, 1, 0, 0)
+        taken = export.taken_files()
+        assert (taken.count(), len(taken.inputFiles())) == (run, records)
