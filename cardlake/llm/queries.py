@@ -93,6 +93,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the assistant wrote."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from each document, and what is left, when 100-byte repeats are cut out."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))

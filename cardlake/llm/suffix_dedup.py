@@ -7,7 +7,7 @@ therefore meet, and a window whose minimizer occurs just once needs no sorting a
 sorted by the difference-cover algorithm, and adjacent prefixes are compared byte for byte.
 
 A shard that is too large for one task is split at random. A repeat within a part is certain. The
-windows that come first in their part go round again, now keyed by a hash of the whole window.
+windows that come first in their part get another pass, keyed by a hash of the whole window.
 """
 
 from collections.abc import Iterator
@@ -61,7 +61,7 @@ def remove_repeated_passages(
     if not 0 < 4 * min_bytes <= shard_bytes:
         raise ValueError("min_bytes must be positive and at most a quarter of shard_bytes")
     # A shard is named after one piece. As that has fewer windows than a part of a shard, some in
-    # each part must be equal, and every further round leaves fewer.
+    # each part must be equal, and every further pass leaves fewer.
     piece_windows = shard_bytes // (4 * min_bytes)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
