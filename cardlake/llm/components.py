@@ -15,7 +15,7 @@ def least_reachable(edges: DataFrame) -> DataFrame:
     skips to its root's least root. Paths halve, so few passes are needed. The least node of a
     component has no row.
     """
-    changes = True
+    edges, changes = edges.where("root < node").select("node", "root"), True
     while changes:
         least = edges.groupBy("node").agg(F.min("root").alias("least"))
         handed_over = lookup(edges, least, ["node"]).selectExpr(

@@ -5,7 +5,7 @@ any two similar sets must share one, and each tile is joined by a dual traversal
 A tile reports one row per linked set, never its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cardlake.frames import stacked
 from cardlake.llm.batches import (
     Words,
     as_lists,
@@ -30,13 +31,10 @@ from cardlake.llm.batches import (
 from cardlake.llm.components import least_reachable, least_reachable_locally
 from cardlake.llm.corpus import DOCUMENT, store, texts_of, unnested, with_findings, with_texts
 from cardlake.llm.signature_tree import common_bits, similar_pairs, token_bitmaps
-from cardlake.llm.tiles import TILE, deal_to_tiles, with_groups
+from cardlake.llm.tiles import BLOCK_BYTES, TILE, Groups, with_groups
 from cardlake.operators.joins import lookup
 from cardlake.storage.scratch import ScratchScope
 
-BLOCK_SHINGLES = 1 << 18
-
-_MOST_SETS_PER_BLOCK = 512
 # Two halves of a 128-bit digest of a set.
 _SET = ["item", "check"]
 _PROFILE = "doc_id long, edition long, n_shingles long, item long, check long, keys array<long>"
@@ -47,13 +45,16 @@ def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
-    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingle sets share at least `min_percent` of their union.
 
-    Adds, or replaces, `n_shingles`, `component_id` (the least `doc_id` that links lead to, its own
-    included) and `n_links` (the other documents that it links to directly). `block_shingles`
-    bounds the memory of a task and changes no result.
+    Adds, or replaces, `n_shingles` and `component_id`, the least `doc_id` that links lead to, its
+    own included. With `count_links` it adds `n_links` too, the other documents that it links to
+    directly. That means comparing documents which are already known to be connected, so leave it
+    off where a text may have very many variants. `block_bytes` bounds the memory of a task and
+    changes no result.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a
     shingle is one shingle. A null or blank text has none and links to nothing. Shingles are told
@@ -62,6 +63,14 @@ def find_near_duplicates(
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
     settings = {"shingle_words": shingle_words, "min_percent": min_percent}
+
+    def join(tiles: DataFrame) -> DataFrame:
+        return store(tiles.mapInArrow(partial(_join_tiles, **settings), _LINKED)).selectExpr(
+            "struct(doc_id, edition) AS node",
+            "struct(root_id AS doc_id, root_edition AS edition) AS root",
+            "links",
+        )
+
     with ScratchScope() as scratch:
         profiles = store(texts_of(docs).mapInArrow(partial(_profile, **settings), _PROFILE))
         documents = profiles.drop("keys").distinct()
@@ -71,36 +80,43 @@ def find_near_duplicates(
             )
         )
 
-        weight = F.greatest("n_shingles", F.lit(block_shingles // _MOST_SETS_PER_BLOCK))
-        items = sets.select("item", "node.*", "copies", weight.alias("weight"))
         postings = profiles.select(F.explode("keys").alias("key"), "item")
-        candidates = with_texts(docs, with_groups(items, postings, block_shingles).drop("weight"))
-        tiles = deal_to_tiles(candidates, DOCUMENT)
-        linked = store(tiles.mapInArrow(partial(_join_tiles, **settings), _LINKED)).selectExpr(
-            "struct(doc_id, edition) AS node",
-            "struct(root_id AS doc_id, root_edition AS edition) AS root",
-            "links",
-        )
-
-        classes = (
-            sets.join(least_reachable(linked.where("root < node").drop("links")), "node", "left")
-            .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .selectExpr(
-                *_SET,
-                "coalesce(root, node).doc_id AS component_id",
-                "copies - 1 + coalesce(links, 0) AS n_links",
-            )
-        )
-        findings = scratch.keep(lookup(profiles.drop("keys"), classes, _SET).drop(*_SET).distinct())
+        candidates = with_groups(sets.select("item", "node.*", "copies"), postings)
+        groups = Groups(with_texts(docs, candidates), DOCUMENT, block_bytes)
+
+        if count_links:
+            linked = join(groups.tiles_of_open_pairs(groups.members, is_settled=F.lit(False)))
+            links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+            known = links.join(least_reachable(linked), "node", "left")
+        else:
+            known = _roots(groups, join)
+        classes = sets.join(known, "node", "left")
+        findings = lookup(profiles.select(*DOCUMENT, *_SET), classes, _SET).drop(*_SET).distinct()
+        findings = scratch.keep(findings)
 
     results = {
         "n_shingles": F.coalesce("n_shingles", F.lit(0)),
-        "component_id": F.coalesce("component_id", "doc_id"),
-        "n_links": F.coalesce("n_links", F.lit(0)),
+        "component_id": F.coalesce("root.doc_id", "node.doc_id", "doc_id"),
     }
+    if count_links:
+        results["n_links"] = F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)")
     return unnested(with_findings(docs, findings), docs, **results)
 
 
+def _roots(groups: Groups, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The least `root` of each `node`. In a crowd, the largest component so far is settled."""
+    roots = least_reachable(join(groups.tiles_within_blocks()))
+    if not groups.crowded_groups:
+        return roots
+    crowd = groups.crowd().withColumn("node", F.struct(*DOCUMENT)).join(roots, "node", "left")
+    crowd = store(crowd.withColumn("root", F.coalesce("root", "node")))
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    components = crowd.groupBy("group", "root").count().groupBy("group").agg(largest)
+    members = lookup(crowd, store(components), ["group"])
+    more = join(groups.tiles_of_open_pairs(members, F.col("root") == F.col("largest")))
+    return roots if more.isEmpty() else least_reachable(stacked([roots, more]))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles."""
     words = Words(pc.ascii_lower(texts))

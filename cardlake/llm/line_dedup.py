@@ -32,20 +32,17 @@ from cardlake.llm.batches import (
 )
 from cardlake.llm.corpus import DOCUMENT, store, texts_of, unnested, with_findings, with_texts
 from cardlake.llm.edit_distance import within_edits
-from cardlake.llm.tiles import TILE, deal_to_tiles, with_groups
+from cardlake.llm.tiles import BLOCK_BYTES, TILE, Groups, with_groups
 from cardlake.operators.joins import lookup
 from cardlake.storage.scratch import ScratchScope
 
-BLOCK_BYTES = 1 << 20
-
-_MOST_LINES_PER_BLOCK = 512
 # Hashing takes sixteen bytes for each character, which should stay in the processor's cache.
 _CHUNK_BYTES = 1 << 18
 _CHARACTER_CLASSES = 32
 # Two halves of a 128-bit digest of a line.
 _CONTENT = ["item", "check"]
 _PLACE = [*DOCUMENT, "line"]
-_LINE = "doc_id long, edition long, line int, item long, check long, size int, keys array<long>"
+_LINE = "doc_id long, edition long, line int, item long, check long, keys array<long>"
 
 
 class Characters:
@@ -133,7 +130,7 @@ def remove_repeated_lines(
         texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
         lines = store(texts.mapInArrow(partial(_describe_lines, segmentation=segmentation), _LINE))
         first = F.min(F.struct(*_PLACE)).alias("first")
-        contents = store(lines.groupBy(*_CONTENT, "size").agg(first, F.count("*").alias("copies")))
+        contents = store(lines.groupBy(*_CONTENT).agg(first, F.count("*").alias("copies")))
 
         near_copies = _near_copies(docs, lines, contents, segmentation, block_bytes)
         repeated = store(
@@ -167,27 +164,37 @@ def _near_copies(
     block_bytes: int,
 ) -> DataFrame:
     """The distinct lines that are near a different line which appears earlier."""
-    weight = F.greatest("size", F.lit(block_bytes // _MOST_LINES_PER_BLOCK)).alias("weight")
     postings = lines.select(F.explode("keys").alias("key"), "item")
     wanted = (
-        with_groups(contents.select(*_CONTENT, "first.*", weight), postings, block_bytes)
+        with_groups(contents.select(*_CONTENT, "first.*", "copies"), postings)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_list(F.struct("line", *_CONTENT, "groups")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line", *_CONTENT, "groups", "centrality")).alias("wanted"))
     )
     candidates = (
         with_texts(docs, wanted)
         .withColumn("lines", evaluated_once(F.split(F.make_valid_utf8("text"), "\n")))
         .select(*DOCUMENT, "lines", F.inline("wanted"))
-        .select(*_PLACE, *_CONTENT, "groups", F.col("lines")[F.col("line")].alias("text"))
+        .withColumn("text", F.col("lines")[F.col("line")])
+        .drop("lines")
     )
-    join = partial(_join_tiles, segmentation=segmentation)
-    return deal_to_tiles(candidates, _PLACE).mapInArrow(join, "item long, check long").distinct()
+
+    def join(tiles: DataFrame) -> DataFrame:
+        find = partial(_join_tiles, segmentation=segmentation)
+        return store(tiles.mapInArrow(find, "item long, check long").distinct())
+
+    groups = Groups(candidates, _PLACE, block_bytes)
+    found = join(groups.tiles_within_blocks())
+    if not groups.crowded_groups:
+        return found
+    # One earlier match is enough, so two lines that both have one need not be compared.
+    crowd = groups.crowd().join(found.withColumn("has_match", F.lit(True)), _CONTENT, "left")
+    return found.union(join(groups.tiles_of_open_pairs(crowd, F.isnotnull("has_match")))).distinct()
 
 
 def _describe_lines(
     batches: Iterator[pa.RecordBatch], segmentation: Segmentation
 ) -> Iterator[pa.RecordBatch]:
-    """The place, digest, size and keys of every line that is not blank."""
+    """The place, digest and keys of every line that is not blank."""
     for chunk in chunks(batches, _CHUNK_BYTES):
         split = pc.split_pattern(chunk["text"].fill_null(""), "\n")
         lines = split.flatten()
@@ -195,16 +202,14 @@ def _describe_lines(
         contents = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
         digests = np.frombuffer(b"".join(map(xxh3_128_digest, contents)), "<i8")
         line_of_key, keys, _ = segmentation.substrings(Characters(lines))
-        sizes = pc.binary_length(lines).cast(pa.int32())
         described = {
             **{name: chunk[name].take(row) for name in DOCUMENT},
             "line": number.astype(np.int32),
             "item": digests[0::2],
             "check": digests[1::2],
-            "size": sizes,
             "keys": as_lists(keys, np.bincount(line_of_key, minlength=len(lines))),
         }
-        is_blank = pc.or_(pc.equal(sizes, 0), pc.utf8_is_space(lines))
+        is_blank = pc.or_(pc.equal(lines, ""), pc.utf8_is_space(lines))
         yield pa.record_batch(described).filter(pc.invert(is_blank))
 
 

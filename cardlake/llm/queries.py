@@ -59,10 +59,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class and links, at a Jaccard similarity of 0.85 on 4-word shingles."""
+    """Each document's class, at a Jaccard similarity of 0.85 on 4-word shingles."""
     docs = read_table(spark, folder, "documents")
-    classes = find_near_duplicates(docs, shingle_words=4, min_percent=85)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = find_near_duplicates(docs, shingle_words=4, min_percent=85, count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

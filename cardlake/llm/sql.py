@@ -20,8 +20,7 @@ links AS MATERIALIZED (
     WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),
 reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
-SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 

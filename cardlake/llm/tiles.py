@@ -2,63 +2,111 @@
 
 A key that several items have is owned by the least of them, and its holders join the group of that
 owner's own least owner. So a family of near copies, which shares many keys, meets about once and
-not once per key; and since groups reach only two steps, unrelated families do not chain up. A group
-that is too heavy for one task is cut into blocks, and each pair of its blocks is a tile.
+not once per key; and since groups reach only two steps, unrelated families do not chain up.
+
+A group that is too large for one task is crowded, and is cut into blocks. The work is done in
+tiles: a tile of one block stands for the pairs within it, and a tile of two for the pairs across
+them. Comparing within the blocks first settles most of a crowd of near copies in linear time. Only
+the members that are still open then have to meet all the others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.corpus import store
+from cardlake.llm.corpus import store, store_and_count
 from cardlake.operators.joins import lookup
 
 TILE = ["group", "left_block", "right_block"]
+BLOCK_BYTES = 1 << 20
+
+_MOST_MEMBERS_PER_BLOCK = 512
 
 
-def with_groups(items: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
-    """Those of the items that share a key with another, each with its sorted `groups`.
+def with_groups(items: DataFrame, postings: DataFrame) -> DataFrame:
+    """The items that share a key with another, with their sorted `groups` and their `centrality`.
 
-    `items` has `item`, a hash of the content, and its `weight`. `postings` has `key` and `item`,
-    and may repeat. Both are read several times. Two items with a common key have a common group.
+    `items` has `item`, a hash of the content, and its number of `copies`. `postings` has `key` and
+    `item` for every copy, and is read several times. Items with a common key get a common group.
     """
-    holders = postings.groupBy("key").agg(F.min("item").alias("owner"), F.max("item").alias("last"))
+    holders = postings.groupBy("key").agg(
+        F.min("item").alias("owner"), F.max("item").alias("last"), F.count("*").alias("holders")
+    )
     owners = store(holders.where("owner < last").drop("last"))
-    owned = lookup(postings, owners.hint("shuffle_hash"), ["key"])
-    owned = store(owned.select("item", "owner").distinct())
-
+    owned = store(
+        lookup(postings, owners.hint("shuffle_hash"), ["key"])
+        .groupBy("item", "owner")
+        .agg(F.sum(F.col("holders").cast("double")).alias("holders"))
+    )
     leaders = owned.groupBy(F.col("item").alias("owner")).agg(F.min("owner").alias("group"))
-    members = lookup(owned, leaders, ["owner"]).select("item", "group").distinct()
-    members = store(members.join(items.select("item", "weight"), "item"))
-
-    blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / block_weight)).alias("blocks")
     groups = (
-        lookup(members, members.groupBy("group").agg(blocks), ["group"])
+        lookup(owned, leaders, ["owner"])
         .groupBy("item")
-        .agg(F.sort_array(F.collect_set(F.struct("group", "blocks"))).alias("groups"))
+        .agg(F.sort_array(F.collect_set("group")).alias("groups"), F.sum("holders").alias("met"))
     )
-    return items.join(groups, "item")
+    return items.join(groups, "item").withColumn("centrality", F.expr("met / copies")).drop("met")
 
 
-def deal_to_tiles(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Repeat rows from `with_groups` for each of their tiles, sorted by `TILE` and then `order`.
+class Groups:
+    """Rows from `with_groups` that have been given their `text`, dealt out to tiles.
 
-    Adds the `TILE` columns, the row's own `block` and its `earlier_groups`. A tile of one block
-    stands for the pairs within it, a tile of two blocks for the pairs across them. Two rows whose
-    earlier groups are disjoint meet for the first time.
+    Tiles come sorted by `TILE` and then by `order`. Each row also has its own `block` and its
+    `earlier_groups`; two rows whose earlier groups are disjoint share no group before this one.
     """
-    return (
-        rows.select("*", F.posexplode("groups").alias("earlier", "membership"))
-        .withColumns(
-            {
-                "group": F.col("membership.group"),
-                "block": F.pmod(F.xxhash64("item", "membership.group"), "membership.blocks"),
-                "earlier_groups": F.slice("groups.group", 1, "earlier"),
-            }
+
+    def __init__(self, rows: DataFrame, order: list[str], block_bytes: int):
+        self._order, self._block_bytes = order, block_bytes
+        weight = F.greatest(F.octet_length("text"), F.lit(block_bytes // _MOST_MEMBERS_PER_BLOCK))
+        self.members = store(
+            rows.select("*", F.posexplode("groups").alias("earlier", "group"))
+            .withColumns({"earlier_groups": F.slice("groups", 1, "earlier"), "weight": weight})
+            .drop("groups", "earlier")
         )
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("membership.blocks") - 1)))
-        .withColumn("left_block", F.least("block", "partner"))
-        .withColumn("right_block", F.greatest("block", "partner"))
-        .drop("groups", "earlier", "membership", "partner")
-        .repartition(*TILE)
-        .sortWithinPartitions(*TILE, *order)
-    )
+        hub = F.max(F.struct("centrality", "item"))["item"].alias("hub")
+        sizes = self.members.groupBy("group").agg(self._blocks(F.lit(True)).alias("blocks"), hub)
+        self._sizes, self.crowded_groups = store_and_count(sizes, F.col("blocks") > 1)
+
+    def crowd(self) -> DataFrame:
+        """The `members` of the groups that have several blocks."""
+        return lookup(self.members, self._sizes.where("blocks > 1"), ["group"], "semi")
+
+    def tiles_within_blocks(self) -> DataFrame:
+        """Each block as a tile. A group's most central member is in all, which ties them."""
+        own_block, every_block = _own_block("blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+        blocks = F.when(F.col("item") == F.col("hub"), every_block).otherwise(F.array(own_block))
+        rows = lookup(self.members, self._sizes, ["group"]).withColumn("block", F.explode(blocks))
+        return self._dealt(rows.withColumn("partner", F.col("block")))
+
+    def tiles_of_open_pairs(self, members: DataFrame, is_settled: Column) -> DataFrame:
+        """Tiles in which any two of these members of a group meet once, unless both are settled."""
+        members = members.withColumn("is_settled", is_settled)
+        sizes = members.groupBy("group").agg(
+            self._blocks(~F.col("is_settled")).alias("open"),
+            self._blocks(F.col("is_settled")).alias("settled"),
+        )
+        block = F.when(F.col("is_settled"), F.col("open") + _own_block("settled"))
+        partners = F.expr("sequence(0, IF(is_settled, open, open + settled) - 1)")
+        return self._dealt(
+            lookup(members, sizes.where("open > 0"), ["group"])
+            .withColumn("block", block.otherwise(_own_block("open")))
+            .withColumn("partner", F.explode(partners))
+        )
+
+    def _blocks(self, takes_part: Column) -> Column:
+        weight = F.sum(F.when(takes_part, F.col("weight")))
+        return F.least(F.count_if(takes_part), F.ceil(weight / self._block_bytes))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(
+                *self.members.columns,
+                "block",
+                F.least("block", "partner").alias("left_block"),
+                F.greatest("block", "partner").alias("right_block"),
+            )
+            .repartition(*TILE)
+            .sortWithinPartitions(*TILE, *self._order)
+        )
+
+
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("item", "group"), blocks)

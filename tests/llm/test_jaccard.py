@@ -65,8 +65,8 @@ def test_chains_and_hubs_reach_their_least_node(spark):
     ]
 
 
-@pytest.mark.parametrize("width, percent, block_shingles", [(5, 80, 1 << 18), (2, 85, 400)])
-def test_links_are_those_of_brute_force(spark, hot_keys, width, percent, block_shingles):
+@pytest.mark.parametrize("width, percent, block_bytes", [(5, 80, 1 << 20), (2, 85, 2400)])
+def test_links_are_those_of_brute_force(spark, hot_keys, width, percent, block_bytes):
     random, texts = Random(3), ODD_TEXTS * 2
     for size in (3, 30, 64, 64, 130, 400):
         family = [prose(random, size).split()]
@@ -79,12 +79,27 @@ def test_links_are_those_of_brute_force(spark, hot_keys, width, percent, block_s
     links = [(a, b) for a, b in pairs if are_similar(sets[a], sets[b], percent)]
 
     docs = documents(spark, enumerate(texts))
-    found = sorted(find_near_duplicates(docs, width, percent, block_shingles).collect())
+    found, uncounted = (
+        sorted(find_near_duplicates(docs, width, percent, count_links, block_bytes).collect())
+        for count_links in (True, False)
+    )
 
     assert [row.n_shingles for row in found] == list(map(len, sets))
     assert [row.component_id for row in found] == components(len(texts), links)
     assert [row.n_links for row in found] == np.bincount(np.ravel(links), None, len(texts)).tolist()
     assert keeps_other_columns(found)
+    assert uncounted == [row[:-1] for row in found]
+
+
+def test_variants_that_link_only_to_their_original_cost_linear_work(spark, rows_in_tiles):
+    random = Random(5)
+    original = prose(random, 300).split()
+    texts = [*(" ".join(edited(random, original, 6)) for _ in range(1000)), " ".join(original)]
+
+    found = find_near_duplicates(documents(spark, enumerate(texts)), 5, 80, False, 20_000)
+
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(rows_in_tiles) < 3 * len(texts)
 
 
 def test_long_texts_repeated_rows_and_missing_ids(spark):

@@ -68,6 +68,15 @@ def test_lines_go_as_by_brute_force(spark, hot_keys, max_edits, block_bytes):
     assert keeps_other_columns(cleaned)
 
 
+def test_a_crowd_of_near_copies_costs_far_less_than_all_its_pairs(spark, rows_in_tiles):
+    texts = [f"This page was last changed in revision {number:04d}." for number in range(5000)]
+
+    cleaned = remove_repeated_lines(documents(spark, enumerate(texts)), block_bytes=4400)
+
+    assert cleaned.where("text <> ''").select("doc_id").collect() == [(0,)]
+    assert sum(rows_in_tiles) < 3 * len(texts)
+
+
 def test_long_lines_repeated_rows_and_missing_ids(spark):
     line = prose(Random(4), 30_000)
     changed = f"x{line[1:90_000]}{line[90_001:]}y"
