@@ -38,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked at 0.8 similarity on 5-word shingles."""
-    classes = find_near_duplicates(nested(docs), shingle_words=5, min_percent=80)
+    classes = find_near_duplicates(nested(docs), shingle_words=5, min_percent=80, count_links=False)
     return unnested(classes.where("doc_id = component_id"), docs)
 
 
