@@ -30,6 +30,8 @@ _EXAMPLE = "family long, label int, fold long, x array<double>"
 _FAMILY_SHINGLE_WORDS = 8
 _LEXICON_TIERS = (0.25, 0.45, 0.65, 0.85)
 _NEARBY_WORDS = 3
+# Rates are taken as if a text had so many more words, or one chance hit would condemn a short one.
+_NEUTRAL_WORDS = 50
 # Second-person pronouns of English, German, French and Spanish.
 _SECOND_PERSON = """
     you your yours yourself you're u ur
@@ -111,7 +113,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
             for pattern in _STYLE_PATTERNS.values()
         ),
     ]
-    return np.column_stack([*(counts / np.maximum(words.counts, 1)), *hits, words.counts])
+    return np.column_stack([*(counts / (words.counts + _NEUTRAL_WORDS)), *hits, words.counts])
 
 
 def _weight_near(words: Words, weights: np.ndarray, is_target: np.ndarray) -> np.ndarray:
