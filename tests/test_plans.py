@@ -29,7 +29,7 @@ def on_awkward_data_with_hot_keys(spark: SparkSession, folder: str, plan: str) -
 
 
 def on_empty_tables(spark: SparkSession, folder: str, plan: str) -> None:
-    always_listed = 8 * 24 if plan == "busiest_hours" else 0
+    always_listed = {"busiest_hours": 8 * 24, "user_erasure": 7}.get(plan, 0)
     rows = PLANS[plan](spark, folder)
     if plan == "stream_batch_log":
         rows = rows.where("outcome <> 'empty'")
