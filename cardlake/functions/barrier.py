@@ -1,5 +1,7 @@
 """Keeping an expensive expression from being computed many times for one row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,12 @@ def evaluated_once(value: Column) -> Column:
     not push through a generator, even one that gives a single row.
     """
     return F.explode(F.array(value))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed only once.
+
+    An array function computes whatever its lambda mentions again for every element. Even a plain
+    binary column is copied each time, which makes a loop over a long value quadratic.
+    """
+    return F.transform(F.array(value), use)[0]

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from cardlake.functions.barrier import with_value
 from cardlake.functions.calendar import event_date, first_day_of, month_number
 from cardlake.functions.csv_cells import is_whole_part_file_row, part_file_cells, source_cells
 from cardlake.functions.money import cents
@@ -76,3 +77,9 @@ def test_event_date_knows_the_calendar(spark):
 
 def test_month_numbers_cross_the_year():
     assert first_day_of(month_number(date(2023, 12, 31)) + 1) == date(2024, 1, 1)
+
+
+def test_a_bound_value_is_the_same_for_every_element(spark):
+    copies = with_value(F.rand(), lambda drawn: F.transform(F.lit([1, 2, 3]), lambda _: drawn))
+    (found,) = spark.range(1).select(copies).first()
+    assert len(found) == 3 and len(set(found)) == 1
