@@ -39,7 +39,12 @@ class Storage:
         """The entries of a folder that Spark does not hide; none if it is missing."""
         if not self.exists(folder):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        paths = self._hadoop_class("fs.FileUtil").stat2Paths(entries)
+        # The listing leaves the JVM as one string, since asking for each entry takes several calls.
+        sequences = getattr(self._context._gateway.jvm, "scala.collection.immutable.ArraySeq")
+        listing = sequences.unsafeWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def size(self, path: str) -> int:

@@ -77,3 +77,15 @@ def test_a_folder_with_other_files_is_not_published_over(spark, tmp_path):
     with pytest.raises(FileExistsError, match="notes.txt"):
         publish_parquet(spark.range(1), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_listing_keeps_odd_names_and_leaves_out_hidden_ones(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    assert storage.names(str(tmp_path)) == storage.names(f"{tmp_path}/missing") == []
+
+    names = ["a b", "a,b", "a%20b", "line\nbreak", "é🙂", *(f"part-{at}" for at in range(5000))]
+    for name in (*names, "_SUCCESS", ".hidden"):
+        (tmp_path / name).touch()
+    (tmp_path / "month=3").mkdir()
+
+    assert storage.names(str(tmp_path)) == sorted([*names, "month=3"])
