@@ -12,9 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.barrier import evaluated_once, with_value
+from cardlake.operators.joins import HotKeys
+
 OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>"
 
 _CONTROL_TAIL = rf"(?=\\*+(?:{'|'.join(mark[1:] for mark in (OPEN, TEXT, MORE, CLOSE))}))"
+_MERGED_AT_ONCE = 16
+_TURNS_PER_TASK = 4096
+_PAGE_CHARS = 1024
 
 
 def escape(text: Column) -> Column:
@@ -35,36 +41,36 @@ def format_conversations(
     """Format rows of (`conv_id`, `turn`, `role`, `text`), giving one row per conversation.
 
     Returns `conv_id`, `formatted` and `loss_spans`: the `start` (from 0) and `length`, in code
-    points, of the text of each message by one of `loss_roles`. A row holds its whole conversation.
-    Where that could be too much, `turns_per_row` cuts conversations into ranges of so many turn
-    numbers, which are formatted apart and numbered in the column `part`.
+    points, of the text of each message by one of `loss_roles`. A conversation with too many
+    messages for one task is formatted by many, and only the finished passages are joined. Where
+    even the result could be too much for a row, `turns_per_row` cuts conversations into ranges of
+    so many turn numbers, which are formatted apart and numbered in the column `part`.
 
     Messages are ordered by turn, those without one last, and ties by role and text. A null role or
     text is empty, repeated rows are all kept, and rows without a `conv_id` form one conversation.
     Other columns are ignored, and no messages give no rows.
     """
-    keys = [F.col("conv_id")]
+    keys = ["conv_id"]
     if turns_per_row is not None:
-        keys.append(F.floor(F.col("turn") / turns_per_row).alias("part"))
+        messages = messages.withColumn("part", F.floor(F.col("turn") / turns_per_row))
+        keys.append("part")
     message = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, loss_roles)))
-    return (
-        messages.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-        .withColumn("turns", _merged_turns(F.col("messages")))
-        .withColumn("segments", segments)
-        .withColumns(
-            {
-                "formatted": F.array_join(F.transform("segments", _rendered), ""),
-                "loss_spans": _loss_spans(F.col("segments")),
-            }
-        )
-        .drop("messages", "turns", "segments")
+    rows = messages.select(*keys, message.alias("message"))
+
+    hot = HotKeys(rows, keys)
+    passages = _passages(rows.where(~hot.hold_row()), keys, loss_roles)
+    if hot.exist():
+        passages = passages.union(_long_passages(rows.where(hot.hold_row()), keys, loss_roles))
+    header = F.col("passage.first_header")
+    return passages.select(
+        *keys,
+        F.concat(header, "passage.body", F.lit(CLOSE)).alias("formatted"),
+        _shifted(F.col("passage.spans"), F.length(header)).alias("loss_spans"),
     )
 
 
@@ -81,60 +87,92 @@ def read_messages(formatted: Column) -> Column:
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped, with nothing between the spans.
 
+    Finding a code point takes a scan from the start of a string, so spans are cut from short pages.
+    """
 
-def _merged_turns(messages: Column) -> Column:
-    """Each run of messages by one role as (`role`, `texts`)."""
-    count = F.size(messages)
-    starts = F.filter(
-        F.sequence(F.lit(0), count - 1),
-        lambda at: ~messages[at]["role"].eqNullSafe(F.get(messages, at - 1)["role"]),
-    )
-    return F.zip_with(
-        starts,
-        F.slice(starts, 2, count),
-        lambda start, end: F.struct(
-            messages[start]["role"].alias("role"),
-            F.slice(messages, start + 1, F.coalesce(end, count) - start)["text"].alias("texts"),
-        ),
-    )
+    def text_of(span: Column, pages: Column) -> Column:
+        page, skipped = F.floor(span["start"] / _PAGE_CHARS), span["start"] % _PAGE_CHARS
+        held_by = F.slice(pages, page + 1, F.ceil((skipped + span["length"]) / _PAGE_CHARS))
+        return unescape(F.substr(F.array_join(held_by, ""), skipped + 1, span["length"]))
 
+    def masked(pages: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: text_of(span, pages)), "")
 
-def _segments(turn: Column, loss_roles: Sequence[str]) -> Column:
-    """Each escaped text of a turn, with the markup before and after it."""
-    header = F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(TEXT))
-    return F.transform(
-        turn["texts"],
-        lambda text, at: F.struct(
-            F.when(at == 0, header).otherwise(MORE).alias("before"),
-            escape(text).alias("text"),
-            F.when(at == F.size(turn["texts"]) - 1, CLOSE).otherwise("").alias("after"),
-            turn["role"].isin(*loss_roles).alias("has_loss"),
-        ),
-    )
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return with_value(pages, masked)
 
 
-def _rendered(segment: Column) -> Column:
-    return F.concat(segment["before"], segment["text"], segment["after"])
+def _passages(rows: DataFrame, keys: list[str], loss_roles: Sequence[str]) -> DataFrame:
+    """The `message`s of each key, in order, as one `passage`."""
+    ordered = F.sort_array(F.collect_list("message"))
+    singles = F.transform(ordered, lambda message: _passage_of(message, loss_roles))
+    return _merged(rows.groupBy(*keys).agg(singles.alias("passages")))
 
 
-def _loss_spans(segments: Column) -> Column:
-    def advance(state: Column, segment: Column) -> Column:
-        span = F.struct(
-            (state["end"] + F.length(segment["before"])).alias("start"),
-            F.length(segment["text"]).alias("length"),
-        )
-        with_span = F.concat(state["spans"], F.array(span))
+def _long_passages(rows: DataFrame, keys: list[str], loss_roles: Sequence[str]) -> DataFrame:
+    """The same as `_passages`, with each range of turn numbers sorted and formatted on its own."""
+    stretch = F.struct("message.unnumbered", F.floor(F.col("message.turn") / _TURNS_PER_TASK))
+    stretches = _passages(rows.withColumn("stretch", stretch), [*keys, "stretch"], loss_roles)
+    ordered = F.sort_array(F.collect_list(F.struct("stretch", "passage")))["passage"]
+    return _merged(stretches.groupBy(*keys).agg(ordered.alias("passages")))
+
+
+def _passage_of(message: Column, loss_roles: Sequence[str]) -> Column:
+    """One message as a passage.
+
+    A passage stands for consecutive messages. Its `body`, of so many `chars`, lacks the header of
+    its first turn and the close of its last, since either turn may go on in a neighbour.
+    """
+    header = F.concat(F.lit(OPEN), escape(message["role"]), F.lit(TEXT))
+
+    def with_body(body: Column) -> Column:
+        whole = F.array(F.struct(F.lit(0).alias("start"), F.length(body).alias("length")))
         return F.struct(
-            (state["end"] + F.length(_rendered(segment))).alias("end"),
-            F.when(segment["has_loss"], with_span).otherwise(state["spans"]).alias("spans"),
+            header.alias("first_header"),
+            header.alias("last_header"),
+            body.alias("body"),
+            F.length(body).alias("chars"),
+            F.when(message["role"].isin(*loss_roles), whole).otherwise(F.array()).alias("spans"),
         )
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    empty = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
-    return F.aggregate(segments, empty, advance, lambda state: state["spans"])
+    return with_value(escape(message["text"]), with_body)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """Replace the array `passages` by the one `passage` that they make.
+
+    Appending them one by one would copy the text once for each. They are merged a few at a time
+    instead, level by level.
+    """
+
+    def next_level(level: Column, _: Column) -> Column:
+        def merge_from(first: Column) -> Column:
+            rest = F.slice(level, first + 2, _MERGED_AT_ONCE - 1)
+            return F.aggregate(rest, level[first], _followed_by)
+
+        firsts = F.sequence(F.lit(0), F.size(level) - 1, F.lit(_MERGED_AT_ONCE))
+        return F.transform(firsts, merge_from)
+
+    levels = F.sequence(F.lit(0), F.floor(F.log(float(_MERGED_AT_ONCE), F.size("passages"))))
+    passage = F.aggregate(levels, "passages", next_level)[0]
+    return rows.withColumn("passage", evaluated_once(passage)).drop("passages")
+
+
+def _followed_by(head: Column, tail: Column) -> Column:
+    """Two passages as one. The turns that meet become one turn if they have the same role."""
+    new_turn = F.concat(F.lit(CLOSE), tail["first_header"])
+    seam = F.when(head["last_header"] == tail["first_header"], MORE).otherwise(new_turn)
+    shift = head["chars"] + F.length(seam)
+    return F.struct(
+        head["first_header"].alias("first_header"),
+        tail["last_header"].alias("last_header"),
+        F.concat(head["body"], seam, tail["body"]).alias("body"),
+        (shift + tail["chars"]).alias("chars"),
+        F.concat(head["spans"], _shifted(tail["spans"], shift)).alias("spans"),
+    )
+
+
+def _shifted(spans: Column, shift: Column) -> Column:
+    return F.transform(spans, lambda span: span.withField("start", span["start"] + shift))

@@ -1,10 +1,13 @@
 """All chat turns here are made up for the tests."""
 
+from itertools import groupby
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm.chat import format_conversations, read_loss_text, read_messages
+from cardlake.operators.joins import HotKeys
 from tests.llm.made_up import ODD_TEXTS, table
 
 MESSAGE = "conv_id long, turn long, role string, text string"
@@ -54,5 +57,50 @@ def test_long_conversations_can_be_cut_into_parts(spark):
     assert sorted(texts.collect()) == [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])]
 
 
+def formatted_by_hand(messages: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text and loss spans of messages that hold no control string."""
+    formatted, spans = "", []
+    for role, run in groupby(messages, lambda message: message[0]):
+        for at, (_, text) in enumerate(run):
+            formatted += "<more>" if at else f"<turn>{role}<text>"
+            if role == "assistant":
+                spans.append((len(formatted), len(text)))
+            formatted += text
+        formatted += "</turn>"
+    return formatted, spans
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_conversations_of_any_length_match_a_plain_loop(spark, request, is_split):
+    random = Random(2)
+    texts = ["", "é🙂\n", "a few plain words", "🙂" * 1023, "x" * 2500]
+    chats = {
+        size: [
+            (random.choice(["user", "assistant"]), *random.choices(texts, [30, 30, 30, 1, 1]))
+            for _ in range(size)
+        ]
+        for size in (1, 2, 15, 16, 17, 255, 256, 257, 4096, 4097, 30_000)
+    }
+    rows = [
+        (size, at - 5000 if at < size - 1 else None, *message)
+        for size, chat in chats.items()
+        for at, message in enumerate(chat)
+    ]
+    random.shuffle(rows)
+    messages = table(spark, rows, MESSAGE)
+    if is_split:
+        request.getfixturevalue("hot_keys")
+    assert HotKeys(messages, ["conv_id"]).exist() == is_split
+
+    loss_text = read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    found = format_conversations(messages).withColumn("loss_text", loss_text).collect()
+
+    assert sorted(row.conv_id for row in found) == list(chats)
+    for row in found:
+        chat = chats[row.conv_id]
+        assert (row.formatted, row.loss_spans) == formatted_by_hand(chat)
+        assert row.loss_text == "".join(text for role, text in chat if role == "assistant")
+
+
 def test_no_messages(spark):
     assert format_conversations(table(spark, [], MESSAGE)).collect() == []
