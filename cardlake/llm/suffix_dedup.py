@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.frames import stacked
-from cardlake.functions.barrier import evaluated_once
+from cardlake.functions.barrier import evaluated_once, with_value
 from cardlake.llm.batches import (
     SpanHashes,
     as_lists,
@@ -86,10 +86,11 @@ def remove_repeated_passages(
     rows = with_findings(docs, findings).select(
         "*", evaluated_once(F.struct(data.alias("data"), merged.alias("spans"))).alias("whole")
     )
+    spans = F.col("whole.spans")
     results = {
         "n_bytes": F.length("whole.data").cast("long"),
-        "removed_spans": F.col("whole.spans"),
-        "kept": _outside_spans(F.col("whole.data"), F.col("whole.spans")),
+        "removed_spans": spans,
+        "kept": with_value(F.col("whole.data"), lambda data: _outside_spans(data, spans)),
     }
     return unnested(rows, docs, **results)
 

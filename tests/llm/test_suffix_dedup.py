@@ -66,5 +66,16 @@ def test_long_texts_repeated_rows_and_missing_ids(spark):
     ]
 
 
+def test_a_long_text_with_thousands_of_repeats(spark):
+    # The characters around the refrain share their outer bytes, so cuts fall inside them.
+    refrain = prose(Random(3), 20)
+    text = refrain.join(f"{chr(0x4E00 + at)}{at}{chr(0x4E00 + at)}" for at in range(5000))
+
+    (found,) = remove_repeated_passages(documents(spark, [(1, text)])).collect()
+
+    assert len(found.removed_spans) > 4000
+    assert [(found.removed_spans, found.kept)] == without_repeats([text], 100)
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
