@@ -38,7 +38,7 @@ from cardlake.operators.enrich import enrich
 from cardlake.sources.text_folder import committed_files, read_text_files
 from cardlake.sources.topics import topic_at
 from cardlake.streaming.alerts import UserProfiles
-from cardlake.tables.stored import open_table, read_stored
+from cardlake.tables.stored import open_gold, open_table, read_stored
 from cardlake.tables.streamed import StreamedTable
 
 
@@ -176,7 +176,7 @@ def monthly_totals(spark: SparkSession, args: Namespace) -> None:
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check a gold table against the transactions, and repair it."""
     bronze = enrich(transactions_of(spark, args))
-    reconcile_gold(open_table(spark, args.table), bronze, ANALYSES[args.analysis], args.report)
+    reconcile_gold(open_gold(spark, args.table), bronze, ANALYSES[args.analysis], args.report)
 
 
 @command(TRANSACTIONS, TABLES)

@@ -2,7 +2,6 @@
 
 from argparse import Namespace
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,12 +108,10 @@ def medallion(spark: SparkSession, args: Namespace) -> None:
 )
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Keep one gold table straight from the topic."""
-    if args.append and args.format != "parquet":
-        raise ValueError("--append keeps its history in Parquet only")
-    upsert = partial(gold_streams.start_gold_table, table_format=args.format)
-    start = gold_streams.start_gold_history if args.append else upsert
+    start = gold_streams.start_gold_history if args.append else gold_streams.start_gold_table
     rows, trigger = bronze_rows(_messages(spark, args, args.analysis)), Trigger(args.every)
-    _await(start(rows, ANALYSES[args.analysis], _locations(args), trigger), trigger)
+    job = start(rows, ANALYSES[args.analysis], _locations(args), trigger, table_format=args.format)
+    _await(job, trigger)
 
 
 @command(Option("--csv", "the historical CSV files: a path or pattern"), *_STREAM, _EVERY)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.analytics.gold import Analysis, exact_distinct
 from cardlake.storage.plain_folder import publish_parquet
 from cardlake.storage.scratch import ScratchScope, materialize
+from cardlake.tables.delta import DeltaLakeTable
 from cardlake.tables.table import Table
 
 _FINDING = """
@@ -38,11 +39,11 @@ def check_gold(stored: DataFrame, truth: DataFrame, analysis: Analysis) -> DataF
 
 
 def reconcile_gold(
-    gold: Table, bronze: DataFrame, analysis: Analysis, report_path: str
+    gold: Table | DeltaLakeTable, bronze: DataFrame, analysis: Analysis, report_path: str
 ) -> DataFrame:
     """Store the findings at `report_path` and return them. Unless all are 'ok', repair `gold`.
 
-    The repaired files are checked in the same way before they take over. The table's stream
+    The repaired rows are checked in the same way before they take over. The table's stream
     should be stopped meanwhile.
     """
     has_distinct = set(analysis.distinct) <= set(gold.schema.names)

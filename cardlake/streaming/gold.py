@@ -13,6 +13,7 @@ from cardlake.analytics.gold import (
     estimated_distinct,
     side_by_side,
 )
+from cardlake.frames import cached
 from cardlake.streaming import batch_log
 from cardlake.streaming.batch_log import BatchLog
 from cardlake.streaming.runtime import (
@@ -23,7 +24,7 @@ from cardlake.streaming.runtime import (
     Trigger,
     for_each_batch,
 )
-from cardlake.tables.delta import DeltaKeyedTable
+from cardlake.tables.delta import DeltaKeyedTable, DeltaLakeTable
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.partitioning import WHOLE
 from cardlake.tables.table import Batch, Table
@@ -73,7 +74,11 @@ def start_gold_table(
 
 
 def start_gold_history(
-    enriched: DataFrame, analysis: Analysis, at: Locations, trigger: Trigger = DRAIN
+    enriched: DataFrame,
+    analysis: Analysis,
+    at: Locations,
+    trigger: Trigger = DRAIN,
+    table_format: str = "parquet",
 ) -> StreamJob:
     """Append each batch's changed totals to `gold_history/<analysis>` instead of upserting them.
 
@@ -81,13 +86,15 @@ def start_gold_history(
     """
     name, totals = f"gold_history/{analysis.name}", analysis(enriched)
     schema = totals.withColumn("batch_id", F.lit(0).cast("long")).schema
-    table = Table(enriched.sparkSession, at.table(name), schema)
+    kind = DeltaLakeTable if table_format == "delta" else Table
+    table = kind(enriched.sparkSession, at.table(name), schema)
 
     def append(changed: DataFrame, batch: Batch) -> None:
-        if table.has_applied(batch):
-            # A replayed batch must still be computed, or the stream's state would fall behind.
-            changed.count()
-        table.append(changed.withColumn("batch_id", F.lit(batch.number)), batch)
+        # The table skips a replayed batch, but it must be computed or the state would fall behind.
+        with cached(changed):
+            if changed.count():
+                number = F.lit(batch.number).cast("long")
+                table.append(changed.withColumn("batch_id", number), batch)
 
     def read() -> DataFrame:
         newest = F.max("batch_id").over(Window.partitionBy(*analysis.keys))

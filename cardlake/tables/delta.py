@@ -1,18 +1,21 @@
 """Gold tables in Delta Lake, for sessions that were started with its package and extension."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardlake.frames import cached, no_rows
 from cardlake.operators.joins import require_unique_keys
+from cardlake.tables.table import Batch
 
+FORMAT = "delta"
 
-class DeltaKeyedTable:
-    """The part of `KeyedTable` that the gold streams need, done by Delta's MERGE."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+class DeltaLakeTable:
+    """The part of `Table` that gold histories and repairs need, done by Delta's own commits."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         try:
             from delta.tables import DeltaTable
         except ImportError as missing:
@@ -21,7 +24,6 @@ class DeltaKeyedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keys = tuple(keys)
 
     def exists(self) -> bool:
         return self._delta.isDeltaTable(self.spark, self.path)
@@ -29,7 +31,26 @@ class DeltaKeyedTable:
     def read(self) -> DataFrame:
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.format("delta").load(self.path)
+        return self.spark.read.load(self.path, FORMAT)
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows. Delta skips the write if it already holds this batch of this writer."""
+        rows.write.save(self.path, FORMAT, "append", txnAppId=batch.writer, txnVersion=batch.number)
+
+    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Make rows the table's next version, unless `verify` raises on them."""
+        rows = no_rows(self.spark, self.schema).unionByName(rows)
+        if verify:
+            verify(rows)
+        rows.write.save(self.path, FORMAT, "overwrite")
+
+
+class DeltaKeyedTable(DeltaLakeTable):
+    """The part of `KeyedTable` that the gold streams need, done by Delta's MERGE."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = tuple(keys)
 
     def upsert(self, updates: DataFrame, check_keys: bool = True) -> int:
         """Replace the rows whose key is in `updates`, insert the others, and return how many."""
@@ -40,7 +61,7 @@ class DeltaKeyedTable:
             if changed and self.exists():
                 self._merge(updates)
             elif changed:
-                updates.write.format("delta").save(self.path)
+                updates.write.save(self.path, FORMAT)
         return changed
 
     def _merge(self, updates: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardlake.storage.files import Storage
+from cardlake.tables import delta
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.streamed import StreamedTable
 from cardlake.tables.table import Pointer, Table
@@ -13,10 +14,13 @@ from cardlake.tables.table import Pointer, Table
 logger = logging.getLogger(__name__)
 
 
+def is_delta(spark: SparkSession, path: str) -> bool:
+    return Storage(spark, path).exists(f"{path}/_delta_log")
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a table or a Delta table has been written at `path`."""
-    storage = Storage(spark, path)
-    return Pointer.load(storage, path).version > 0 or storage.exists(f"{path}/_delta_log")
+    return Pointer.load(Storage(spark, path), path).version > 0 or is_delta(spark, path)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -30,10 +34,17 @@ def open_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, pointer.partitioning)
 
 
+def open_gold(spark: SparkSession, path: str) -> Table | delta.DeltaLakeTable:
+    """Open an existing gold table, in whichever format its stream keeps it."""
+    if is_delta(spark, path):
+        return delta.DeltaLakeTable(spark, path, read_stored(spark, path).schema)
+    return open_table(spark, path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table, a Delta table, a folder that a stream writes, or plain Parquet."""
-    if Storage(spark, path).exists(f"{path}/_delta_log"):
-        return spark.read.load(path, "delta")
+    if is_delta(spark, path):
+        return spark.read.load(path, delta.FORMAT)
     if is_stored(spark, path):
         return open_table(spark, path).read()
     if StreamedTable.is_at(spark, path):
