@@ -1,10 +1,12 @@
 """The BI model: a fact table of deliveries with a card and a merchant dimension."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.frames import cached
 from cardlake.functions.calendar import event_date, utc_month
 from cardlake.operators.joins import HotKeys, join_by_key
 from cardlake.tables.partitioning import by_month
@@ -19,12 +21,18 @@ _FACT = (
 )
 
 
+def fingerprint(attributes: Sequence[str]) -> Column:
+    """A hash of the attributes, and of which are null, because xxhash64 passes over nulls."""
+    return F.xxhash64(*attributes, *map(F.isnull, attributes))
+
+
 class Dimension:
     """Distinct combinations of attributes, each under a number that never changes."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, attributes: Sequence[str]):
         self.key = key
         self.attributes = attributes
+        self.fingerprint = fingerprint(attributes).alias(f"{key}_fingerprint")
         columns = ", ".join(f"{name} STRING" for name in attributes)
         self.table = Table(spark, path, f"{key} LONG, {columns}")
 
@@ -42,6 +50,20 @@ class Dimension:
         numbered = members.withColumn(self.key, F.monotonically_increasing_id() + first_key)
         self.table.append(numbered, rebalance=False)
 
+    @contextmanager
+    def stored_keys(self) -> Iterator[tuple[DataFrame, list[str]]]:
+        """Every member's key, and the names of the columns to look it up by.
+
+        That is the fingerprint, so that a join need not move the attributes with every row. It is
+        exact for rows whose members are stored, unless two members share a fingerprint. Then the
+        columns are the attributes themselves.
+        """
+        members = self.table.read()
+        with cached(members.select(self.key, self.fingerprint)) as narrow:
+            shared = narrow.groupBy(narrow.drop(self.key).columns).count().where("count > 1")
+            keys = narrow if shared.isEmpty() else members
+            yield keys, keys.drop(self.key).columns
+
 
 class StarSchema:
     """The tables `dim_card`, `dim_merchant` and `fact_transaction` under one folder."""
@@ -55,17 +77,15 @@ class StarSchema:
 
     def load(self, deliveries: DataFrame) -> None:
         """Add new members, then new facts. A load can be repeated, also after an interruption."""
-        dates = {"event_date": event_date(), "arrival_month": utc_month("kafka_timestamp")}
-        facts = deliveries.withColumns(dates)
-        facts = facts.select("delivery_id", "amount", "is_fraud", *dates, *CARD, *MERCHANT)
-        if self.facts.exists():
-            loaded = self.facts.read(self.facts.partitions_of(facts))
-            facts = facts.join(loaded.select("delivery_id"), "delivery_id", "anti")
         for dimension in self.dimensions:
             dimension.add_members(deliveries)
-            facts = HotKeys(deliveries, dimension.attributes).lookup(facts, dimension.table.read())
-            facts = facts.drop(*dimension.attributes)
-        self.facts.append(facts, rebalance=False)
+        rows = deliveries.select("*", *(dimension.fingerprint for dimension in self.dimensions))
+        with ExitStack() as held:
+            lookups = [held.enter_context(dimension.stored_keys()) for dimension in self.dimensions]
+            facts = self._new_facts(rows, [name for _, columns in lookups for name in columns])
+            for keys, columns in lookups:
+                facts = HotKeys(rows, columns).lookup(facts, keys).drop(*columns)
+            self.facts.append(facts, rebalance=False)
 
     def read(self) -> DataFrame:
         """Every fact with the attributes of its members."""
@@ -73,3 +93,12 @@ class StarSchema:
         for dimension in reversed(self.dimensions):
             joined = HotKeys(facts, [dimension.key]).lookup(joined, dimension.table.read())
         return joined
+
+    def _new_facts(self, deliveries: DataFrame, member_columns: Sequence[str]) -> DataFrame:
+        dates = {"event_date": event_date(), "arrival_month": utc_month("kafka_timestamp")}
+        facts = deliveries.withColumns(dates)
+        facts = facts.select("delivery_id", "amount", "is_fraud", *dates, *member_columns)
+        if self.facts.exists():
+            loaded = self.facts.read(self.facts.partitions_of(facts))
+            facts = facts.join(loaded.select("delivery_id"), "delivery_id", "anti")
+        return facts
