@@ -4,6 +4,9 @@ Each window of a benchmark item is a set of short shingles, and a document that
 has all of them. At that overlap the prefix filter needs one token: the window's shingle that is
 rarest in the corpus. Only that shingle is joined to the documents. Its place in the window fixes
 where the window would have to start, and the words there are then compared exactly.
+
+The prefixes grow with the benchmark, not with the corpus. While they can be broadcast, the words
+are compared in the task that reads them, and no text is shuffled unless the caller selects it.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -19,8 +22,10 @@ from cardlake.storage.scratch import ScratchScope
 # Digits, lower-case ASCII letters and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Up to this many shingle hashes are broadcast. A larger benchmark is joined by a shuffle.
+# Up to this many shingle hashes are broadcast, and windows of up to as many bytes as those hashes.
+# A larger benchmark is joined by a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
+_HASH_BYTES = 8
 
 
 def find_contamination(
@@ -45,26 +50,26 @@ def find_contamination(
     with ScratchScope() as scratch:
         windows = store(_windows(benchmark, window_words))
         shingles = _window_shingles(windows, shingle_words)
-        sightings = store(_sightings(texts_of(docs), shingles, max_broadcast_shingles))
-        candidates = scratch.keep(_candidates(sightings, store(_prefixes(shingles, sightings))))
-
-    def occurs(candidate: Column) -> Column:
-        window = candidate["window"]
-        return F.slice("words", candidate["start"] + 1, F.size(window)) == window
+        widths, count = shingles.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
+        corpus = _text_shingles(texts_of(docs), widths)
+        sightings = _sightings(corpus, shingles, broadcast=count <= max_broadcast_shingles)
+        if _bytes_of(windows) <= _HASH_BYTES * max_broadcast_shingles:
+            prefixes = scratch.keep(_prefixes(shingles, sightings))
+            matched = with_findings(docs, _matches(corpus, prefixes))
+        else:
+            sightings = store(sightings)
+            candidates = scratch.keep(_candidates(sightings, store(_prefixes(shingles, sightings))))
+            matched = _verify(with_findings(docs, candidates))
 
     def places(match: Column) -> Column:
-        return F.sequence(match["start"], match["start"] + F.size(match["window"]) - 1)
+        return F.sequence(match["start"], match["start"] + match["length"] - 1)
 
     def united(arrays: Column) -> Column:
         return F.coalesce(F.sort_array(F.array_distinct(F.flatten(arrays))), F.array())
 
-    verified = (
-        with_findings(docs, candidates)
-        .withColumn("words", evaluated_once(words_of("text")))
-        .withColumn("matches", F.filter("candidates", occurs))
-        .withColumn("hit_words", evaluated_once(united(F.transform("matches", places))))
-    )
-    n_words, n_hit = F.size("words").cast("long"), F.size("hit_words").cast("long")
+    hit_words = united(F.transform("matches", places))
+    verified = matched.withColumn("hit_words", evaluated_once(hit_words))
+    n_words, n_hit = F.zeroifnull("n_words").cast("long"), F.size("hit_words").cast("long")
     results = {
         "n_words": n_words,
         "n_hit": n_hit,
@@ -107,42 +112,87 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _sightings(texts: DataFrame, shingles: DataFrame, max_broadcast_shingles: int) -> DataFrame:
-    """Every `place` at which a document has a `shingle` of the benchmark."""
-    widths, count = shingles.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
+def _bytes_of(windows: DataFrame) -> int:
+    """The size of the windows and their item ids, written out as text."""
+    as_text = F.struct("window", "item_ids").cast("string")
+    return windows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+
+
+def _text_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The `shingle` at each `place` of each document. Drop its `words` before any shuffle."""
     hashes = [_shingle("words", "place", width) for width in sorted(widths) or [1]]
     # Only items shorter than a shingle add a width, so there is seldom more than one.
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array_distinct(F.array(*hashes)))
-    found = (
+    return (
         texts.select(*DOCUMENT, evaluated_once(words_of("text")).alias("words"))
         .select("*", F.posexplode("words").alias("place", "word"))
-        .select(*DOCUMENT, "place", F.size("words").alias("n_words"), shingle.alias("shingle"))
+        .select(*DOCUMENT, "words", "place", shingle.alias("shingle"))
+        .withColumn("n_words", F.size("words"))
     )
-    wanted = shingles.select("shingle").distinct()
-    if count <= max_broadcast_shingles:
+
+
+def _sightings(corpus: DataFrame, shingles: DataFrame, broadcast: bool) -> DataFrame:
+    """Every `place` at which a document has a `shingle` of the benchmark."""
+    found, wanted = corpus.drop("words"), shingles.select("shingle").distinct()
+    if broadcast:
         return found.join(F.broadcast(wanted), "shingle", "semi")
     return lookup(found, wanted, ["shingle"], "semi")
 
 
 def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
     """The rarest shingle of each window, unless the corpus lacks it altogether."""
-    frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset")
+    frequencies = store(sightings.groupBy("shingle").agg(F.count("*").alias("frequency")))
+    # Of equally rare shingles the first is taken. A number, unlike a struct, needs no sort.
+    rank = F.col("frequency") * F.size("window") + F.col("offset")
     return (
         lookup(shingles, frequencies, ["shingle"], "left")
         .groupBy("window", "item_ids")
-        .agg(F.min(rarity).alias("rarest"))
-        .where("rarest.frequency > 0")
-        .select("rarest.shingle", "rarest.offset", "window", "item_ids")
+        .agg(
+            F.min_by("shingle", rank).alias("shingle"),
+            F.min_by("offset", rank).alias("offset"),
+            F.every(F.isnotnull("frequency")).alias("all_seen"),
+        )
+        .where("all_seen")
+        .drop("all_seen")
+    )
+
+
+def _occurs(window: Column, start: Column) -> Column:
+    """Whether `words` has the window from the place `start` on. Null if `start` is negative."""
+    return F.when(start >= 0, F.slice("words", start + 1, F.size(window)) == window)
+
+
+def _matches(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Per document that has words, `n_words` and the `matches` of the windows that occur in it."""
+    start = (F.col("place") - F.col("offset")).alias("start")
+    match = F.struct(start, F.size("window").alias("length"), "item_ids")
+    partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        corpus.join(F.broadcast(prefixes), "shingle", "left")
+        .withColumn("match", F.when(_occurs(F.col("window"), start), match))
+        # The first place stays even without a match, to tell the number of words.
+        .where((F.col("place") == 0) | F.isnotnull("match"))
+        # Otherwise Spark merges these narrow rows into few tasks, each with a large join table.
+        .repartition(partitions, *DOCUMENT)
+        .groupBy(*DOCUMENT)
+        .agg(F.max("n_words").alias("n_words"), F.collect_list("match").alias("matches"))
     )
 
 
 def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per document, the windows whose prefix it has at a place that leaves room for the rest."""
+    candidate = F.struct("start", F.size("window").alias("length"), "window", "item_ids")
     return (
         lookup(sightings, prefixes, ["shingle"])
         .withColumn("start", F.col("place") - F.col("offset"))
         .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words")))
         .groupBy(*DOCUMENT)
-        .agg(F.collect_list(F.struct("start", "window", "item_ids")).alias("candidates"))
+        .agg(F.collect_list(candidate).alias("candidates"))
     )
+
+
+def _verify(docs: DataFrame) -> DataFrame:
+    """Add `n_words`, and as `matches` those of a document's `candidates` that occur in its text."""
+    matches = F.filter("candidates", lambda each: _occurs(each["window"], each["start"]))
+    split = docs.withColumn("words", evaluated_once(words_of("text")))
+    return split.withColumns({"n_words": F.size("words"), "matches": matches})

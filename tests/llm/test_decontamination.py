@@ -5,6 +5,7 @@ import pytest
 
 from cardlake.llm.decontamination import WORD, find_contamination
 from tests.llm.made_up import ODD_TEXTS, documents, keeps_other_columns, prose, table
+from tests.test_star_schema import bytes_shuffled
 
 ITEM = "item_id long, text string"
 
@@ -68,3 +69,37 @@ def test_no_documents_or_no_items(spark):
     some, none = table(spark, [(1, "a")], ITEM), table(spark, [], ITEM)
     assert find_contamination(documents(spark, []), some).collect() == []
     assert not find_contamination(documents(spark, [(1, "a")]), none).first().contaminated
+
+
+@pytest.mark.parametrize("max_broadcast_shingles", [0, 3, 10**6])
+def test_repeated_ids_and_missing_texts_keep_their_own_results(spark, max_broadcast_shingles):
+    item = "a b c d e f"
+    rows = [(1, text) for text in (item, item, f"x {item}", None, "?")]
+    rows += [(2, item[2:]), (None, item)]
+
+    found = find_contamination(
+        documents(spark, rows),
+        table(spark, [(5, item), (6, item), (None, item)], ITEM),
+        max_broadcast_shingles=max_broadcast_shingles,
+    )
+
+    assert sorted(found.select("doc_id", "n_words", "hit_words", "item_ids").collect()) == [
+        *[(1, 0, [], [])] * 2,
+        *[(1, 6, [0, 1, 2, 3, 4, 5], [5, 6])] * 2,
+        (1, 7, [1, 2, 3, 4, 5, 6], [5, 6]),
+        (2, 5, [], []),
+    ]
+
+
+def test_texts_are_not_shuffled_to_be_verified(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    random = Random(3)
+    item = prose(random, 13)
+    texts = [f"{prose(random, 2000)} {item}" for _ in range(100)]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, [(1, item)], ITEM)
+
+    def count_hits() -> None:
+        found = find_contamination(docs, benchmark).select("n_words", "n_hit")
+        assert found.collect() == [(2013, 13)] * len(texts)
+
+    assert 0 < bytes_shuffled(spark, count_hits) < sum(map(len, texts)) / 20
