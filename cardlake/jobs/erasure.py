Share passes over bronze between the tables of an erasure

Symptom: user_erasure read 18 times as many rows as its input holds.
Evidence: On 1.6 million rows it read 28,851,054 in 129 stages. Each of the six gold tables scanned bronze and repeated the anti-join with the erased users, and one more scan only counted bronze.
Fix: Find the affected groups of all gold tables together and total them in one pass; a table with distinct counts keeps its own. Erased rows are counted as they are written, and hot users are looked for once.
Effect: at 1 GB of input CPU 1300 -> 1146 s, shuffle 0.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.87 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 740 -> 740 MB; at 6 GB of input CPU 4703 -> 4320 s, shuffle 5.32 -> 2.90 GB, spill 12.57 -> 12.61 GB, read 35.17 -> 23.79 GB, longest task 48 -> 61 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1246 -> 1070 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.81 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 774 -> 774 MB.

@@ -1,18 +1,26 @@
 """Erase users from a batch-kept bronze table, and their transactions from the six gold tables."""
 
 import logging
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.analytics.gold import ANALYSES, Analysis, exact_distinct, table_totals
+from cardlake.analytics.gold import (
+    ALL_KEYS,
+    ANALYSES,
+    USER_BEHAVIOR,
+    Analysis,
+    exact_distinct,
+    table_totals,
+)
 from cardlake.frames import counting, stacked
 from cardlake.functions.flags import filled, is_fraud
 from cardlake.functions.money import ACTIVITY, activity
 from cardlake.functions.text import empty_as_null
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import HotKeys, lookup, narrowed_to
 from cardlake.storage.scratch import ScratchScope, materialize
 from cardlake.tables.keyed import KeyedTable
 from cardlake.tables.stored import is_stored, open_table
@@ -20,6 +28,9 @@ from cardlake.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The groups of several gold tables at once, over the rows that `_once_per_table` makes.
+_COMBINED = Analysis("combined", ("table_name", *ALL_KEYS), flags=("fraud", "error"))
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -48,18 +59,20 @@ def erase_users(spark: SparkSession, bronze_path: str, gold: str, users: DataFra
     bronze = open_table(spark, bronze_path)
     with ScratchScope() as scratch:
         owners = materialize(users.select(F.col("user_id").alias("owner")).dropna().distinct())
+        hot_owners = HotKeys(_with_owner(bronze.read()), ["owner"])
 
         def by_owner(rows: DataFrame, how: str) -> DataFrame:
-            owner = F.coalesce(empty_as_null(F.col("user_id")), empty_as_null(F.col("message_key")))
-            return lookup(rows.withColumn("owner", owner), owners, ["owner"], how).drop("owner")
+            return hot_owners.lookup(_with_owner(rows), owners, how).drop("owner")
 
-        erased, kept = materialize(by_owner(bronze.read(), "semi")), by_owner(bronze.read(), "anti")
+        erased, erased_count = counting(by_owner(bronze.read(), "semi"))
+        erased, kept = materialize(erased), by_owner(bronze.read(), "anti")
         tables = {name: _gold_table(bronze, gold, analysis) for name, analysis in ANALYSES.items()}
-        lines = [_correct(tables[name], each, erased, kept) for name, each in ANALYSES.items()]
+        lines = _correct(tables, erased, kept)
 
-        rows_before, touched = bronze.read().count(), bronze.partitions_of(erased)
+        touched = bronze.partitions_of(erased)
         bronze.replace(by_owner(bronze.read(touched), "anti"), touched, rebalance=False)
         totals = bronze.read().agg(F.count("*").alias("group_count"), *activity())
+        rows_before = F.col("group_count") + erased_count()
         receipt = scratch.keep(stacked([_receipt_line("bronze", rows_before, 0, totals), *lines]))
 
     old_folders = []
@@ -71,6 +84,11 @@ def erase_users(spark: SparkSession, bronze_path: str, gold: str, users: DataFra
     return Receipt(receipt, old_folders)
 
 
+def _with_owner(rows: DataFrame) -> DataFrame:
+    owner = F.coalesce(empty_as_null(F.col("user_id")), empty_as_null(F.col("message_key")))
+    return rows.withColumn("owner", owner)
+
+
 def _gold_table(bronze: Table, gold: str, analysis: Analysis) -> KeyedTable:
     spark, path = bronze.spark, f"{gold}/{analysis.name}"
     if is_stored(spark, path):
@@ -79,22 +97,88 @@ def _gold_table(bronze: Table, gold: str, analysis: Analysis) -> KeyedTable:
 
 
 def _correct(
-    table: KeyedTable, analysis: Analysis, erased: DataFrame, kept: DataFrame
-) -> DataFrame:
+    tables: Mapping[str, KeyedTable], erased: DataFrame, kept: DataFrame
+) -> list[DataFrame]:
     """Replace the groups that lose transactions by what is left of them, if anything is."""
-    counted = erased.where(is_fraud()) if analysis.fraud_only else erased
-    affected, group_count = counting(counted.select(*analysis.keys).distinct())
-    affected, rows_before, rows_changed = materialize(affected), table.read().count(), 0
-    if group_count() and table.exists():
-        has_distinct = set(analysis.distinct) <= set(table.schema.names)
-        remaining = lookup(kept, affected, analysis.keys, "semi")
-        totals = analysis(remaining, exact_distinct if has_distinct else None)
-        rows_changed = table.upsert(totals, check_keys=False, deletions=affected)
-    afterwards = table_totals(table.read(), analysis)
-    return _receipt_line(analysis.name, rows_before, rows_changed, afterwards)
-
-
-def _receipt_line(name: str, rows_before: int, rows_changed: int, totals: DataFrame) -> DataFrame:
+    before = {name: table.read().count() for name, table in tables.items()}
+    changed = dict.fromkeys(tables, 0)
+    for name, affected, totals in _corrections(tables, erased, kept):
+        changed[name] = tables[name].upsert(totals, check_keys=False, deletions=affected)
+    return [
+        _receipt_line(name, before[name], changed[name], table_totals(table.read(), ANALYSES[name]))
+        for name, table in tables.items()
+    ]
+
+
+def _corrections(
+    tables: Mapping[str, KeyedTable], erased: DataFrame, kept: DataFrame
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Each stored table that loses transactions, its affected groups, and their new totals.
+
+    One pass over the kept rows serves all tables. Only one with distinct counts gets its own pass.
+    """
+    groups = _once_per_table(erased, tables).select(*_COMBINED.keys).distinct()
+    groups = materialize(groups, partition_by=["table_name"])
+    losing = {name for (name,) in groups.select("table_name").distinct().collect()}
+    names = [name for name, table in tables.items() if name in losing and table.exists()]
+    together = [name for name in names if not _has_distinct(tables[name], ANALYSES[name])]
+    if together:
+        remaining = narrowed_to(_once_per_table(kept, together), groups, _COMBINED.keys)
+        # A user with an id is erased whole or not at all, and so needs no new totals.
+        remaining = remaining.where(~_is_for([USER_BEHAVIOR]) | _has_no_user())
+        combined = materialize(_COMBINED(remaining), partition_by=["table_name"])
+    for name in names:
+        analysis = ANALYSES[name]
+        affected = groups.where(_is_for([analysis])).select(*analysis.keys)
+        if name in together:
+            totals = lookup(_part_of(combined, analysis), affected, analysis.keys, "semi")
+        else:
+            totals = analysis(lookup(kept, affected, analysis.keys, "semi"), exact_distinct)
+        yield name, affected, totals
+
+
+def _has_distinct(table: KeyedTable, analysis: Analysis) -> bool:
+    return set(analysis.distinct) <= set(table.schema.names)
+
+
+def _has_no_user() -> Column:
+    return empty_as_null(F.col("user_id")).isNull()
+
+
+def _is_for(analyses: Iterable[Analysis]) -> Column:
+    return F.col("table_name").isin([each.name for each in analyses])
+
+
+def _once_per_table(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Each row once for every `table_name` that counts it. Keys of other tables are set to null."""
+    analyses = [ANALYSES[name] for name in names]
+    keys = {
+        key: F.when(_is_for(each for each in analyses if key in each.keys), F.col(key))
+        for key in ALL_KEYS
+    }
+    return (
+        rows.withColumn("table_name", F.explode(F.lit([each.name for each in analyses])))
+        .where(_is_for(each for each in analyses if not each.fraud_only) | is_fraud())
+        .withColumns(keys)
+    )
+
+
+def _part_of(combined: DataFrame, analysis: Analysis) -> DataFrame:
+    """One table's share of the combined totals, in the columns of its analysis."""
+    return combined.where(_is_for([analysis])).select(
+        *analysis.keys,
+        F.col(_COMBINED.count).alias(analysis.count),
+        F.col(_COMBINED.total).alias(analysis.total),
+        F.col(_COMBINED.mean).alias(analysis.mean),
+        *(f"{flag}_{measure}" for flag in analysis.flags for measure in ("count", "rate")),
+        F.lit(analysis.name).alias("analysis_type"),
+        "analysis_timestamp",
+    )
+
+
+def _receipt_line(
+    name: str, rows_before: Column | int, rows_changed: int, totals: DataFrame
+) -> DataFrame:
     return totals.select(
         F.lit(name).alias("table_name"),
         F.lit(rows_before).cast("long").alias("rows_before"),
