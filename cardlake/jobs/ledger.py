Shuffle each delivery once when closing a month

Symptom: monthly_close_ledger shuffled about six times its input.
Evidence: On 1.6 million rows (0.06 GB) it shuffled 378 MB. Grouping by transaction and month moved 168 MB and left 1,559,709 rows, which the window by transaction moved again (160 MB).
Fix: Run the window over the deliveries themselves, since label changes within a month add up to the same entry. Only transactions with too many copies for one task are still grouped first. Nothing more is broadcast.
Effect: at 1 GB of input CPU 622 -> 379 s, shuffle 4.08 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.82 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 470 -> 260 MB; at 6 GB of input CPU 2346 -> 1304 s, shuffle 25.01 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.89 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 556 -> 432 s, shuffle 4.08 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.82 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -13,13 +13,14 @@ from cardlake.analytics.gold import MERCHANT_PERFORMANCE
 from cardlake.functions.calendar import (
     arrived_before,
     dated,
+    event_date,
     first_day_of,
     month_number,
     month_start,
     utc_month,
 )
-from cardlake.functions.flags import is_fraud
-from cardlake.operators.joins import narrowed_to
+from cardlake.functions.flags import YES, is_fraud
+from cardlake.operators.joins import HotKeys, narrowed_to
 from cardlake.schema import IDENTITY_FIELDS
 from cardlake.storage.scratch import ScratchScope, materialize
 from cardlake.tables.partitioning import by_month
@@ -27,6 +28,7 @@ from cardlake.tables.table import Batch, Table
 
 _WRITER = "close month"
 _GROUP = ("close_month", "event_month", *MERCHANT_PERFORMANCE.keys)
+_DELIVERY_ORDER = ("kafka_timestamp", "delivery_id", "is_fraud")
 _ENTRY = (
     "close_month DATE, event_month DATE, merchant_name STRING, merchant_city STRING, mcc STRING,"
     " entry_kind STRING, count_change LONG, amount_change DOUBLE, fraud_change LONG"
@@ -61,29 +63,39 @@ class MerchantLedger:
 
 
 def _labels_at_closes(deliveries: DataFrame) -> DataFrame:
-    """Each transaction once per month of delivery, and whether it ended that month as `fraud`."""
-    latest = F.max(F.struct("kafka_timestamp", "delivery_id", "is_fraud"))
-    event_month, close_month = month_start().alias("event_month"), utc_month("kafka_timestamp")
-    return (
-        dated(deliveries)
-        .groupBy(*IDENTITY_FIELDS, event_month, close_month.alias("close_month"))
-        .agg(latest["is_fraud"].alias("is_fraud"))
-        .withColumn("fraud", F.when(is_fraud(), 1).otherwise(0))
+    """The labelled deliveries of each transaction, among them its last of every month.
+
+    Most transactions come once, so weeding out the others is not worth a shuffle. That is done only
+    for those with too many copies for one task, which stand out by card, date and time alone.
+    """
+    labels = dated(deliveries).select(*IDENTITY_FIELDS, *_DELIVERY_ORDER)
+    hot = HotKeys(labels, ["card_number", "year", "month", "day", "time"])
+    if not hot.exist():
+        return labels
+    last_of_month = (
+        labels.where(hot.hold_row())
+        .groupBy(*IDENTITY_FIELDS, utc_month("kafka_timestamp"))
+        .agg(F.max(F.struct(*_DELIVERY_ORDER)).alias("last"))
+        .select(*IDENTITY_FIELDS, "last.*")
     )
+    return labels.where(~hot.hold_row()).unionByName(last_of_month)
 
 
 def _entries(labels: DataFrame) -> DataFrame:
-    """What each close changes. A transaction has one row a month, so its window is small."""
-    before = F.lag("fraud").over(Window.partitionBy(*IDENTITY_FIELDS).orderBy("close_month"))
-    is_new = F.isnull("fraud_before")
+    """What each close changes. A label that changes back within its month cancels out."""
+    in_order = Window.partitionBy(*IDENTITY_FIELDS).orderBy(*_DELIVERY_ORDER)
+    history = {"place": F.row_number().over(in_order), "before": F.lag("is_fraud").over(in_order)}
+    is_new, was_fraud = F.col("place") == 1, F.col("before") == YES
     return (
-        labels.withColumn("fraud_before", before)
+        labels.withColumns(history)
+        .withColumn("event_date", event_date())
+        .withColumns({"event_month": month_start(), "close_month": utc_month("kafka_timestamp")})
         .groupBy(*_GROUP)
         .agg(
             F.expr("IF(event_month < close_month, 'adjustment', 'regular') AS entry_kind"),
             F.count_if(is_new).alias("count_change"),
             F.coalesce(F.sum(F.when(is_new, F.col("amount"))), F.lit(0.0)).alias("amount_change"),
-            F.expr("sum(fraud - coalesce(fraud_before, 0)) AS fraud_change"),
+            (F.count_if(is_fraud()) - F.count_if(was_fraud)).alias("fraud_change"),
         )
         .where("count_change <> 0 OR fraud_change <> 0")
     )
